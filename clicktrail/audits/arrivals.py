@@ -1,0 +1,165 @@
+"""How events arrive: resent, late, or not at all for a while."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from clicktrail.defaults import LATENESS
+from clicktrail.functions.time import MILLISECOND, SECOND, floor_time, micros, micros_between, period_of
+from clicktrail.functions.values import sum_or_zero
+from clicktrail.operators.events import SOURCES, both_sources
+from clicktrail.operators.timeline import BLOCK, accumulate
+from clicktrail.operators.windows import event_window, flatten_window
+
+CANDIDATE_DELAYS = tuple(timedelta(seconds=seconds) for seconds in (5, 10, 20, 60, 300, 3600))
+
+
+def arrival_lag() -> Column:
+    """Microseconds from an event to its arrival. It is negative if the sender's clock runs ahead."""
+    return micros_between("event_time", "processing_ts")
+
+
+def repeated_ids(events: DataFrame) -> DataFrame:
+    """List the ids that were delivered more than once. More than one of ``versions`` means the copies disagree."""
+    return (
+        events.groupBy("event_id", "event_time", "user_id", "value")
+        .count()
+        .groupBy("event_id")
+        .agg(F.sum("count").alias("deliveries"), F.count("*").alias("versions"))
+        .where(F.col("deliveries") > 1)
+    )
+
+
+def daily_lag(events: DataFrame, threshold: timedelta = timedelta(seconds=10)) -> DataFrame:
+    """Count per arrival date the events that lag by ``threshold`` or more, and give the worst lag."""
+    return events.groupBy("processing_date").agg(
+        F.count("*").alias("events"),
+        F.count_if(arrival_lag() >= micros(threshold)).alias("delayed"),
+        F.max(arrival_lag()).alias("max_lag_us"),
+    )
+
+
+def lag_percentiles(
+    clicks: DataFrame, purchases: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 10_000
+) -> DataFrame:
+    """Estimate lag percentiles per source and arrival date, each within ``1 / accuracy`` of its true rank."""
+    quantiles = F.percentile_approx(arrival_lag(), [percent / 100 for percent in percents], accuracy)
+    columns = [F.col("quantiles")[index].alias(f"p{percent}_us") for index, percent in enumerate(percents)]
+    return (
+        both_sources(clicks, purchases)
+        .where(F.col("event_time").isNotNull())
+        .groupBy("source", "processing_date")
+        .agg(F.count("*").alias("events"), quantiles.alias("quantiles"))
+        .select("source", "processing_date", "events", *columns)
+    )
+
+
+def losses_by_delay(events: DataFrame, delays: Sequence[timedelta] = CANDIDATE_DELAYS) -> DataFrame:
+    """Count for each lateness bound the events that would be dropped if the watermark moved at every arrival.
+
+    An event's *front* is the newest event time among all that arrived strictly before it. Batches move the
+    watermark less often than that, so this is the most that a stream can lose.
+    """
+    arrivals = (
+        events.where(F.col("event_time").isNotNull())
+        .groupBy("processing_ts", "event_time")
+        .agg(F.count("*").alias("events"), F.sum("value").alias("value"))
+    )
+    # Events that arrive together are taken oldest first, so none of them can make another one late.
+    fronts = accumulate(
+        arrivals,
+        keys=[],
+        block=period_of("processing_ts", SECOND * 10),
+        order=["processing_ts", "event_time"],
+        totals={"front": (F.max, F.col("event_time"))},
+        include_own=False,
+    )
+
+    def losses(delay: timedelta) -> Column:
+        is_late = micros_between("event_time", "front") >= micros(delay)
+        return F.struct(
+            F.lit(delay // SECOND).alias("delay_seconds"),
+            sum_or_zero("events").alias("events"),
+            sum_or_zero(F.when(is_late, F.col("events"))).alias("late_events"),
+            sum_or_zero(F.when(is_late, F.col("value"))).alias("late_value"),
+        )
+
+    return fronts.agg(F.array(*map(losses, delays)).alias("sweep")).select(F.inline("sweep"))
+
+
+def with_daily_watermark(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """Add the ``watermark`` that each event meets if every arrival date is one batch; null on the first."""
+    earlier_days = Window.orderBy("processing_date").rowsBetween(Window.unboundedPreceding, -1)
+    watermark = floor_time(F.max("newest").over(earlier_days), MILLISECOND) - F.lit(lateness)
+    # One row per calendar day, which bounds both the window and the broadcast.
+    days = events.groupBy("processing_date").agg(F.max("event_time").alias("newest"))
+    return events.join(F.broadcast(days.select("processing_date", watermark.alias("watermark"))), "processing_date")
+
+
+def window_losses(purchases: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """List the sliding windows that a daily stream closes before all their purchases have arrived."""
+    rows = with_daily_watermark(purchases, lateness).select(event_window(), "watermark", "value")
+    is_lost = F.col("window.end") <= F.col("watermark")
+    windows = rows.groupBy("window").agg(
+        F.count("*").alias("full_cnt"),
+        sum_or_zero("value").alias("full_sum"),
+        F.count_if(is_lost).alias("lost_cnt"),
+        sum_or_zero(F.when(is_lost, F.col("value"))).alias("lost_sum"),
+    )
+    return flatten_window(windows.where(F.col("lost_cnt") > 0))
+
+
+def deduplication_balance(received: DataFrame, kept: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """Account for every event that a daily deduplicating stream received as late, duplicate or kept.
+
+    The counts come from the tables. A query's own metrics would count the rows of a retried task twice.
+    """
+    inputs = (
+        with_daily_watermark(received, lateness)
+        .groupBy("processing_date")
+        .agg(F.count("*").alias("received"), F.count_if(F.col("event_time") <= F.col("watermark")).alias("late"))
+    )
+    outputs = kept.groupBy("processing_date").agg(F.count("*").alias("kept"))
+    duplicates = F.col("received") - F.col("late") - F.col("kept")
+    return (
+        inputs.join(outputs, "processing_date", "left")
+        .fillna(0, ["kept"])
+        .select("processing_date", "received", "late", duplicates.alias("duplicates"), "kept")
+    )
+
+
+def silences(clicks: DataFrame, purchases: DataFrame, longer_than: timedelta = LATENESS) -> DataFrame:
+    """List the pauses in each input's arrivals, with how many events the other input delivered meanwhile.
+
+    The slower input sets the watermark of a join, so those events' results were held back.
+    """
+    others = dict(zip(SOURCES, reversed(SOURCES), strict=True))
+    instants = (
+        both_sources(clicks, purchases)
+        .groupBy("processing_ts")
+        .agg(*[F.count_if(F.col("source") == source).alias(source) for source in SOURCES])
+    )
+    timeline = {"keys": [], "block": period_of("processing_ts", BLOCK), "order": ["processing_ts"]}
+    counted = accumulate(instants, totals={f"{s}_so_far": (F.sum, F.col(s)) for s in SOURCES}, **timeline)
+
+    def arrival(source: str) -> Column:
+        mark = F.struct(F.col("processing_ts").alias("time"), F.col(f"{others[source]}_so_far").alias("others"))
+        return F.when(F.col(source) > 0, mark)
+
+    def pause(source: str) -> Column:
+        previous = F.col(f"previous_{source}")
+        others_before = F.col(f"{others[source]}_so_far") - F.col(others[source])
+        gap = F.struct(
+            F.lit(source).alias("source"),
+            previous["time"].alias("gap_start"),
+            F.col("processing_ts").alias("gap_end"),
+            micros_between(previous["time"], "processing_ts").alias("gap_us"),
+            (others_before - previous["others"]).alias("other_events"),
+        )
+        return F.when(F.col(source) > 0, gap)
+
+    previous_arrivals = {f"previous_{source}": (F.max, arrival(source)) for source in SOURCES}
+    linked = accumulate(counted, totals=previous_arrivals, include_own=False, **timeline)
+    return linked.select(F.inline(F.array(*map(pause, SOURCES)))).where(F.col("gap_us") > micros(longer_than))

@@ -16,6 +16,12 @@ def enrich(events: DataFrame, users: DataFrame, on: Sequence[str] = ("user_id",)
     return events.join(users, list(on), "left")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def user_cities(profiles: DataFrame) -> DataFrame:
     """One city per user, the least that their profiles name, so that a join never multiplies events."""
     return profiles.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("city").alias("city"))

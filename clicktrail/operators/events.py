@@ -5,16 +5,20 @@ sender's clock and drives joins, windows and watermarks. ``processing_ts`` is th
 topic; it stays the same on a replay, and its UTC date partitions the stored tables.
 """
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.time import utc_date
+from clicktrail.functions.time import DAY, utc_date
 from clicktrail.functions.values import sum_or_zero
 
 # Deliveries that agree in these columns are resends of one event.
 IDENTITY = ("event_id", "event_time", "user_id", "value")
 EVENT_COLUMNS = (*IDENTITY, "processing_ts", "processing_date")
 
+SOURCES = ("clicks", "purchases")
+
 
 def with_processing_date(rows: DataFrame) -> DataFrame:
     """Add the UTC date of arrival."""
@@ -46,6 +50,11 @@ def placed(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
 
 
+def unplaced(events: DataFrame) -> DataFrame:
+    """The events that lack a user or a time."""
+    return events.where(F.col("user_id").isNull() | F.col("event_time").isNull())
+
+
 def both_sources(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     """Stack the two inputs, with a column ``source`` that says ``clicks`` or ``purchases``."""
     return clicks.withColumn("source", F.lit("clicks")).unionByName(
@@ -72,6 +81,21 @@ def activity_totals() -> list[Column]:
     ]
 
 
-def latest_date(rows: DataFrame, time: str = "processing_ts") -> Column:
-    """Look up the latest UTC date of ``time`` and return it as a literal, which is null without rows."""
-    return F.lit(rows.agg(utc_date(F.max(time))).first()[0]).cast("date")
+def latest_date(rows: DataFrame, time: str = "processing_ts") -> date:
+    """Look up the latest UTC date of ``time``. Without rows any date will do, and it is that of the epoch."""
+    return rows.agg(utc_date(F.max(time))).first()[0] or date(1970, 1, 1)
+
+
+def arrival_dates(events: DataFrame) -> list[date]:
+    """Look up the dates on which events arrived, in order."""
+    return sorted(row[0] for row in events.select("processing_date").distinct().collect())
+
+
+def arrived_before(day: date, time: str = "processing_ts") -> Column:
+    """Whether a row arrived before a UTC date. It compares the stored column, so scans can skip files."""
+    return F.col(time) < F.lit(datetime(day.year, day.month, day.day, tzinfo=UTC))
+
+
+def arrived_on(day: date) -> Column:
+    """Whether an event arrived on a UTC date, put so that scans can skip both partitions and files."""
+    return (F.col("processing_date") == F.lit(day)) & ~arrived_before(day) & arrived_before(day + DAY)

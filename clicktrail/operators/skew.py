@@ -14,14 +14,16 @@ SALTS = 1024
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], totals: Mapping[str, tuple[Merge, Column]]
 ) -> DataFrame:
-    """Add aggregates over each row's whole group, like a window over ``keys``. Keys must not be null.
+    """Add aggregates over each row's whole group, like a window over ``keys``.
 
     A window would send a group to one task. Here it is split by a hash of ``spread_by``, the totals are put
     together from at most ``SALTS`` partial rows, and each part joins its own copy. Small groups pay nothing
     for this, since only the parts that have rows get a copy.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    parts = salted.groupBy(*keys, "_salt").agg(*[merge(value).alias(name) for name, (merge, value) in totals.items()])
-    group = Window.partitionBy(*keys)
+    # Inside a struct, null keys are equal in the join as they are in the grouping.
+    salted = rows.withColumns({"_group": F.struct(*keys), "_salt": F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))})
+    part = ["_group", "_salt"]
+    parts = salted.groupBy(*part).agg(*[merge(value).alias(name) for name, (merge, value) in totals.items()])
+    group = Window.partitionBy("_group")
     whole = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
-    return salted.join(whole, [*keys, "_salt"]).select(*rows.columns, *totals)
+    return salted.join(whole, part).select(*rows.columns, *totals)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import ATTRIBUTION_TOPIC, CLICK_TOPIC, PURCHASE_TOPIC
-from clicktrail.functions.time import utc_date
 from clicktrail.functions.values import sum_or_zero
-from clicktrail.operators.events import latest_date
+from clicktrail.operators.events import arrived_before, latest_date
 from clicktrail.operators.messages import decode_topic
 from clicktrail.operators.windows import flatten_window
 from clicktrail.plans.sql_inputs import MATCHES, in_windows, statement
@@ -145,7 +144,7 @@ def restart_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     topics_dir = new_work_dir(spark, "topics")
     clicks, purchases = (FolderTopic(name, f"{topics_dir}/{name}") for name in (CLICK_TOPIC, PURCHASE_TOPIC))
     captures = {clicks: shop.click_topic().read(spark), purchases: shop.purchase_topic().read(spark)}
-    is_early = utc_date("timestamp") < latest_date(captures[clicks].union(captures[purchases]), "timestamp")
+    is_early = arrived_before(latest_date(captures[clicks].union(captures[purchases]), "timestamp"), "timestamp")
 
     config = replace(capture_config(shop), clicks=clicks, purchases=purchases, lateness=UNLIMITED_LATENESS)
     app = Application(spark, config)

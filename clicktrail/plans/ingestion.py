@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import CLICK_TOPIC, PURCHASE_TOPIC
-from clicktrail.functions.time import MINUTE, floor_time, micros_between, utc_date
+from clicktrail.functions.time import MINUTE, floor_time, micros_between
 from clicktrail.functions.values import is_plausible
-from clicktrail.operators.events import as_clicks, as_purchases, latest_date, with_processing_date
+from clicktrail.operators.events import arrived_before, as_clicks, as_purchases, latest_date, with_processing_date
 from clicktrail.operators.messages import decode_events, encode_events
 from clicktrail.plans.sql_inputs import statement
 from clicktrail.sources.files import new_work_dir
@@ -56,7 +56,7 @@ def subscribe_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = Shop(spark, data_dir).purchase_topic().read(spark)
     # One row per topic partition.
     ends = (
-        messages.where(utc_date("timestamp") < latest_date(messages, "timestamp"))
+        messages.where(arrived_before(latest_date(messages, "timestamp"), "timestamp"))
         .groupBy("partition")
         .agg(F.max("offset").alias("end_offset"))
     )

@@ -75,3 +75,13 @@ def in_windows(relation: str) -> str:
         SELECT *, window_start + INTERVAL 10 SECOND AS window_end
         FROM (SELECT *, time_bucket(INTERVAL 5 SECOND, event_time) - to_seconds(unnest([0, 5])) AS window_start
               FROM {relation} WHERE event_time IS NOT NULL))"""
+
+
+def in_sessions(relation: str) -> str:
+    """The rows of a relation that have a user and a time, each with the ``session_start`` of its visit."""
+    return f"""(
+        SELECT *, max(opened) OVER (PARTITION BY user_id ORDER BY event_time) AS session_start
+        FROM (SELECT *, CASE WHEN event_time <= lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)
+                                                + INTERVAL 30 MINUTE
+                             THEN NULL ELSE event_time END AS opened
+              FROM {relation} WHERE user_id IS NOT NULL AND event_time IS NOT NULL))"""

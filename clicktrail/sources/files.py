@@ -111,3 +111,11 @@ def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Dat
     """Write a new Parquet table and read it back, which cuts the lineage and outlives any executor."""
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a checkpoint in the shared folder, for a plan that needs them several times."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark).path)
+    return rows.checkpoint()

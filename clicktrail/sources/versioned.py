@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clicktrail.schemas import Schema, as_struct
 from clicktrail.sources.files import Folder, OwnFolder
 
 # Replaced files stay for this many further versions, so that readers under way can finish.
@@ -43,27 +44,30 @@ class VersionedTable:
     """A stored table, optionally partitioned by one column of dates, whole numbers or plain words.
 
     Every change may carry ``notes``, which are committed with its rows. Jobs note what they have loaded
-    there, so that a repeated load can be recognised.
+    there, so that a repeated load can be recognised. With a ``schema`` the table reads as empty until the
+    first change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, schema: Schema | None = None):
         self.spark = spark
         self.partition_by = partition_by
+        self._blank = _Manifest(schema=None if schema is None else as_struct(schema).jsonValue())
         self._root = Folder(spark, path)
         self._manifests = self._root / "_manifests"
         self._last_used: dict[OwnFolder, int] = {}
 
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._current().version > 0
+    def version(self) -> int:
+        """The number of changes committed so far."""
+        names = self._manifests.names("version-")
+        return int(names[-1].removeprefix("version-").removesuffix(".json")) if names else 0
 
     def notes(self) -> Notes:
         """The latest value of every note."""
         return self._current().notes
 
-    def read(self) -> DataFrame:
-        """The current version. Filters on the partition column skip whole folders."""
-        manifest = self._current()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current version or a recent one. Filters on the partition column skip whole folders."""
+        manifest = self._current() if version is None else self._manifest(version)
         if manifest.schema is None:
             raise FileNotFoundError(f"No table has been committed at {self._root.path}")
         return self._scan(manifest.folders, StructType.fromJson(manifest.schema))
@@ -112,7 +116,7 @@ class VersionedTable:
         after = _Manifest(
             before.version + 1, rows.schema.jsonValue(), kept + added, {**before.notes, **(notes or {})}
         )
-        self._manifests.write_note(f"version-{after.version:010d}.json", json.dumps(asdict(after)))
+        self._manifests.write_note(_manifest_name(after.version), json.dumps(asdict(after)))
         self._last_used[target] = after.version
         self._discard_own_replaced_writes(after)
 
@@ -125,12 +129,16 @@ class VersionedTable:
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         paths = [f"{self._root.path}/{folder}" for folder in folders]
-        reader = self.spark.read.schema(schema).option("basePath", self._root.path)
+        reader = self.spark.read.schema(schema)
+        if paths:
+            reader = reader.option("basePath", self._root.path)
         return reader.parquet(*paths).select(*schema.names)
 
     def _current(self) -> _Manifest:
-        names = self._manifests.names("version-")
-        return _Manifest(**json.loads(self._manifests.read_note(names[-1]))) if names else _Manifest()
+        return self._manifest(self.version())
+
+    def _manifest(self, version: int) -> _Manifest:
+        return _Manifest(**json.loads(self._manifests.read_note(_manifest_name(version)))) if version else self._blank
 
     def _discard_own_replaced_writes(self, manifest: _Manifest) -> None:
         """Keep a long-running writer from filling the storage. Files of earlier runs are never touched."""
@@ -143,6 +151,10 @@ class VersionedTable:
                 del self._last_used[folder]
 
 
+def _manifest_name(version: int) -> str:
+    return f"version-{version:010d}.json"
+
+
 def _require_same_columns(stored: StructType, added: StructType) -> None:
     if {f.name: f.dataType.simpleString() for f in stored} != {f.name: f.dataType.simpleString() for f in added}:
         raise ValueError(f"Rows of {added.simpleString()} don't fit a table of {stored.simpleString()}")

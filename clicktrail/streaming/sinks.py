@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from clicktrail.session import cached
 from clicktrail.sources.versioned import Notes, VersionedTable
 
 CONSOLE_ROWS = 20
@@ -41,14 +42,11 @@ def to_console(stream: DataFrame, transcript: VersionedTable | None = None) -> D
     """
 
     def show(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             print(f"Batch {number}: {batch.count()} rows")
             batch.show(CONSOLE_ROWS, truncate=False)
             if transcript:
                 _apply_once(batch, number, transcript, transcript.append)
-        finally:
-            batch.unpersist()
 
     return stream.writeStream.foreachBatch(show)
 

@@ -2,7 +2,17 @@
 
 import pytest
 
-from clicktrail.plans import application, backfills, ingestion
+from clicktrail.plans import (
+    application,
+    attribution,
+    audits,
+    backfills,
+    business,
+    ingestion,
+    lateness,
+    maintenance,
+    streams,
+)
 from tests.helpers import assert_matches_sql
 
 STATED_JOBS = {
@@ -24,6 +34,42 @@ STATED_JOBS = {
     application.purchase_totals_job: application.TOPIC_PURCHASE_TOTALS_SQL,
     application.run_all_streams: application.DELIVERY_COUNTS_SQL,
     application.restart_all_streams: application.COUNTS_AROUND_RESTART_SQL,
+    audits.duplicate_report: audits.REPEATED_CLICK_IDS_SQL,
+    audits.lag_report: audits.DAILY_PURCHASE_LAG_SQL,
+    audits.idle_input_gaps: audits.INPUT_SILENCES_SQL,
+    audits.payload_field_drift: audits.PAYLOAD_FIELDS_SQL,
+    audits.topic_offset_audit: audits.PARTITION_OFFSETS_SQL,
+    audits.validate_user_export: audits.USER_EXPORT_PROBLEMS_SQL,
+    audits.unknown_users: audits.USERS_WITHOUT_PROFILE_SQL,
+    audits.click_burst_users: audits.BURST_CLICKERS_SQL,
+    attribution.last_touch_attribution: attribution.LAST_TOUCH_SQL,
+    attribution.multi_touch_credit: attribution.CREDIT_BY_RULE_SQL,
+    attribution.attribution_overcount: attribution.OVERCOUNT_SQL,
+    attribution.attribution_horizon_sweep: attribution.HORIZON_SWEEP_SQL,
+    attribution.conversion_by_city: attribution.CITY_CONVERSION_SQL,
+    attribution.linked_accounts: attribution.ACCOUNT_GROUPS_SQL,
+    attribution.linked_account_attribution: attribution.GROUP_LAST_TOUCH_SQL,
+    business.revenue_rollup: business.REVENUE_BY_DAY_AND_CITY_SQL,
+    business.top_spenders_by_city: business.TOP_SPENDERS_SQL,
+    business.revenue_anomalies: business.MINUTE_ANOMALIES_SQL,
+    business.session_funnel: business.VISIT_FUNNEL_SQL,
+    business.cohort_retention: business.RETENTION_BY_COHORT_SQL,
+    lateness.stream_closed_windows: lateness.CLOSED_WINDOWS_SQL,
+    lateness.stream_late_clicks: lateness.DEDUPLICATION_BALANCE_SQL,
+    lateness.stream_late_attribution: lateness.TIMELY_ATTRIBUTION_SQL,
+    lateness.watermark_delay_sweep: lateness.LOSSES_BY_DELAY_SQL,
+    lateness.window_loss_reconciliation: lateness.WINDOW_LOSSES_SQL,
+    streams.stream_deduplicated_attribution: streams.DEDUPLICATED_ATTRIBUTION_SQL,
+    streams.stream_attributed_revenue: streams.ATTRIBUTED_REVENUE_SQL,
+    streams.stream_unconverted_clicks: streams.UNCONVERTED_CLICKS_SQL,
+    streams.stream_city_traffic: streams.CITY_TRAFFIC_SQL,
+    streams.stream_user_sessions: streams.USER_SESSIONS_SQL,
+    streams.stream_user_totals_upsert: streams.LIFETIME_TOTALS_SQL,
+    streams.stream_profile_refresh: streams.CLICKS_BY_PROFILE_VERSION_SQL,
+    maintenance.merge_topic_into_archive: maintenance.MERGED_ARCHIVE_SQL,
+    maintenance.upsert_user_profiles: maintenance.UPDATED_PROFILES_SQL,
+    maintenance.restate_late_totals: maintenance.RESTATED_TOTALS_SQL,
+    maintenance.rebuild_latest_date: maintenance.REBUILT_ENRICHED_CLICKS_SQL,
 }
 
 
