@@ -47,6 +47,19 @@ def compact(table: VersionedTable, source: DataFrame | None = None, file_bytes:
         table.overwrite(regrouped, verify=lambda written: require_same_rows(source, written))
 
 
+def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Summarise each date of a compacted event table: what it holds, and its number of files before and after."""
+    day = "processing_date"
+    report = after.groupBy(day).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("event_id").alias("event_ids"),
+        F.sum("value").alias("value_sum"),
+    )
+    for name, scan in {"files_before": before, "files_after": after}.items():
+        report = report.join(file_census(scan, day).select(day, F.col("files").alias(name)), day)
+    return report
+
+
 def require_same_rows(original: DataFrame, copy: DataFrame) -> None:
     """Raise unless both sides have the same row count and the same sum of 64-bit row hashes."""
     expected, found = _fingerprint(original), _fingerprint(copy.select(*original.columns))

@@ -1,4 +1,4 @@
-"""Group totals that stay parallel when one group holds much of the data."""
+"""Steps that stay parallel when one group holds much of the data."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 Merge = Callable[[Column | str], Column]
 
 SALTS = 1024
+_COPIES_PER_LOT = 10_000
 
 
 def with_group_totals(
@@ -27,3 +28,19 @@ def with_group_totals(
     group = Window.partitionBy("_group")
     whole = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
     return salted.join(whole, part).select(*rows.columns, *totals)
+
+
+def once_per_distinct_row(rows: DataFrame, add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that adds columns to one copy of each row, and give the result to all copies.
+
+    No key tells copies apart, so a flood of them would stay together through every shuffle of the step.
+    They are counted instead, and afterwards multiplied out in lots that any task can take.
+    """
+    copies, lot = F.col("_copies"), F.col("_lot")
+    return (
+        add_columns(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+        .withColumn("_lot", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_LOT))))
+        .repartition(*rows.columns, lot)
+        .withColumn("_copy", F.explode(F.sequence(lot, F.least(lot + _COPIES_PER_LOT - 1, copies))))
+        .drop("_copies", "_lot", "_copy")
+    )
