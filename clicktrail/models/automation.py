@@ -27,6 +27,8 @@ SUSPICIOUS_DISTANCE = 5.0
 
 _UPPER_QUANTILE = 0.9
 _LEAST_SPREAD = 0.1
+_RHYTHM_SIGNALS = ("speed", "regularity")
+_FEW_GAPS = 10
 
 
 def click_behaviour(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -68,7 +70,9 @@ def score_accounts(behaviour: DataFrame, norms: Norms) -> DataFrame:
 
     def excess(name: str, signal: Column) -> Column:
         centre, spread = norms[name]
-        return F.greatest((signal - centre) / spread, F.lit(0.0))
+        # A rhythm that rests on few gaps is largely chance, so it is pulled towards the typical one.
+        trust = F.col("gaps") / (F.col("gaps") + _FEW_GAPS) if name in _RHYTHM_SIGNALS else F.lit(1.0)
+        return F.greatest(trust * (signal - centre) / spread, F.lit(0.0))
 
     excesses = {name: excess(name, signal) for name, signal in _signals().items()}
     squared_distance = reduce(add, [value * value for value in excesses.values()])
@@ -82,8 +86,7 @@ def score_accounts(behaviour: DataFrame, norms: Norms) -> DataFrame:
 
 
 def _signals() -> Features:
-    # A handful of gaps says nothing about rhythm.
-    has_rhythm = F.col("gaps") >= 10
+    has_rhythm = F.col("gaps") >= _FEW_GAPS
     return {
         "volume": F.log1p("clicks"),
         "burst": F.log1p("peak_clicks"),

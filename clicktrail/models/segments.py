@@ -26,6 +26,11 @@ def user_habits(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def habits_differ(habits: DataFrame) -> bool:
+    """Whether there are two users with different habits, which is the least that k-means can be fitted on."""
+    return len(habits.drop("user_id").distinct().take(2)) == 2
+
+
 @dataclass(frozen=True)
 class SegmentModel:
     """The scaling of the habits and the k-means centres, stored at ``path``."""

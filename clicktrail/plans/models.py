@@ -9,7 +9,7 @@ from clicktrail.models.automation import click_behaviour, learn_norms, score_acc
 from clicktrail.models.conversion import ConversionModel
 from clicktrail.models.forecast import hourly_forecast
 from clicktrail.models.purchase_value import PurchaseValueModel
-from clicktrail.models.segments import SegmentModel, user_habits
+from clicktrail.models.segments import SegmentModel, habits_differ, user_habits
 from clicktrail.models.uplift import uplift_by_city
 from clicktrail.models.user_return import UserReturnModel, daily_activity
 from clicktrail.operators.events import (
@@ -71,7 +71,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort users into four groups with similar clicking and buying habits."""
     shop = Shop(spark, data_dir)
     habits = cut_lineage(user_habits(shop.clicks(), shop.purchases()))
-    if habits.isEmpty():
+    if not habits_differ(habits):
         return habits.withColumn("segment", F.lit(0))
     model = SegmentModel(new_work_dir(spark, "segment_model"))
     model.fit(habits)
