@@ -7,14 +7,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import LATENESS
-from clicktrail.functions.time import MILLISECOND, SECOND, floor_time, micros, micros_between, period_of
+from clicktrail.functions.time import (
+    MILLISECOND,
+    MINUTE,
+    SECOND,
+    floor_div,
+    floor_time,
+    micros,
+    micros_between,
+    period_of,
+)
 from clicktrail.functions.values import sum_or_zero
-from clicktrail.operators.events import SOURCES, both_sources
-from clicktrail.operators.timeline import BLOCK, accumulate
+from clicktrail.operators.events import SOURCES, both_sources, is_click
+from clicktrail.operators.skew import look_up
+from clicktrail.operators.timeline import accumulate
 from clicktrail.operators.windows import event_window, flatten_window
+from clicktrail.sources.files import cut_lineage
 
 CANDIDATE_DELAYS = tuple(timedelta(seconds=seconds) for seconds in (5, 10, 20, 60, 300, 3600))
 
+_SLOTS_PER_BLOCK = 5_000
+
 
 def arrival_lag() -> Column:
     """Microseconds from an event to its arrival. It is negative if the sender's clock runs ahead."""
@@ -62,31 +75,29 @@ def losses_by_delay(events: DataFrame, delays: Sequence[timedelta] = CANDIDATE_D
     An event's *front* is the newest event time among all that arrived strictly before it. Batches move the
     watermark less often than that, so this is the most that a stream can lose.
     """
-    arrivals = (
-        events.where(F.col("event_time").isNotNull())
-        .groupBy("processing_ts", "event_time")
-        .agg(F.count("*").alias("events"), F.sum("value").alias("value"))
-    )
-    # Events that arrive together are taken oldest first, so none of them can make another one late.
+    timed = events.where(F.col("event_time").isNotNull()).select("processing_ts", "event_time", "value")
     fronts = accumulate(
-        arrivals,
+        timed.groupBy("processing_ts").agg(F.min("event_time").alias("oldest"), F.max("event_time").alias("newest")),
         keys=[],
-        block=period_of("processing_ts", SECOND * 10),
-        order=["processing_ts", "event_time"],
-        totals={"front": (F.max, F.col("event_time"))},
+        block=period_of("processing_ts", MINUTE),
+        order=["processing_ts"],
+        totals={"front": (F.max, F.col("newest"))},
         include_own=False,
     )
+    # Only the moments at which something arrives late are joined back to their events.
+    behind = fronts.where(micros_between("oldest", "front") >= micros(min(delays))).select("processing_ts", "front")
 
     def losses(delay: timedelta) -> Column:
         is_late = micros_between("event_time", "front") >= micros(delay)
         return F.struct(
             F.lit(delay // SECOND).alias("delay_seconds"),
-            sum_or_zero("events").alias("events"),
-            sum_or_zero(F.when(is_late, F.col("events"))).alias("late_events"),
+            F.count("*").alias("events"),
+            F.count_if(is_late).alias("late_events"),
             sum_or_zero(F.when(is_late, F.col("value"))).alias("late_value"),
         )
 
-    return fronts.agg(F.array(*map(losses, delays)).alias("sweep")).select(F.inline("sweep"))
+    sweep = timed.join(behind, "processing_ts", "left").agg(F.array(*map(losses, delays)).alias("sweep"))
+    return sweep.select(F.inline("sweep"))
 
 
 def with_daily_watermark(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
@@ -134,32 +145,49 @@ def silences(clicks: DataFrame, purchases: DataFrame, longer_than: timedelta = L
     """List the pauses in each input's arrivals, with how many events the other input delivered meanwhile.
 
     The slower input sets the watermark of a join, so those events' results were held back.
+
+    No such pause fits inside a slot of time of length ``longer_than``. So only the ends of slots are put in
+    order, and each event then learns from its own slot which pause it falls into.
     """
-    others = dict(zip(SOURCES, reversed(SOURCES), strict=True))
-    instants = (
-        both_sources(clicks, purchases)
-        .groupBy("processing_ts")
-        .agg(*[F.count_if(F.col("source") == source).alias(source) for source in SOURCES])
+    time = F.col("processing_ts")
+    arrivals = both_sources(clicks, purchases).select("source", time, period_of(time, longer_than).alias("slot"))
+    slots = cut_lineage(_slot_ends(arrivals))
+
+    def pause_ending_here(source: str) -> Column:
+        start, end = F.col(f"previous_{source}").alias("gap_start"), F.col(f"first_{source}").alias("gap_end")
+        return F.struct(F.lit(source).alias("source"), start, end)
+
+    def pause_around_event(source: str) -> Column:
+        first, last = F.col(f"first_{source}"), F.col(f"last_{source}")
+        start = F.when(time > last, last).when(first.isNull() | (time < first), F.col(f"previous_{source}"))
+        return F.struct(F.lit(source).alias("source"), start.alias("gap_start"))
+
+    pauses = (
+        slots.select(F.inline(F.array(*map(pause_ending_here, SOURCES))))
+        .withColumn("gap_us", micros_between("gap_start", "gap_end"))
+        .where(F.col("gap_us") > micros(longer_than))
+    )
+    in_other_input = F.when(is_click(), pause_around_event("purchases")).otherwise(pause_around_event("clicks"))
+    meanwhile = (
+        look_up(arrivals, slots, ["slot"])
+        .groupBy(in_other_input["source"].alias("source"), in_other_input["gap_start"].alias("gap_start"))
+        .agg(F.count("*").alias("other_events"))
+    )
+    return pauses.join(meanwhile, ["source", "gap_start"], "left").fillna(0, ["other_events"])
+
+
+def _slot_ends(arrivals: DataFrame) -> DataFrame:
+    """Each input's first and last arrival within a slot, and its last one before the slot."""
+    ends = [
+        end(F.when(F.col("source") == source, F.col("processing_ts"))).alias(f"{name}_{source}")
+        for source in SOURCES
+        for name, end in {"first": F.min, "last": F.max}.items()
+    ]
+    return accumulate(
+        arrivals.groupBy("slot").agg(*ends),
+        keys=[],
+        block=floor_div(F.col("slot"), _SLOTS_PER_BLOCK),
+        order=["slot"],
+        totals={f"previous_{source}": (F.max, F.col(f"last_{source}")) for source in SOURCES},
+        include_own=False,
     )
-    timeline = {"keys": [], "block": period_of("processing_ts", BLOCK), "order": ["processing_ts"]}
-    counted = accumulate(instants, totals={f"{s}_so_far": (F.sum, F.col(s)) for s in SOURCES}, **timeline)
-
-    def arrival(source: str) -> Column:
-        mark = F.struct(F.col("processing_ts").alias("time"), F.col(f"{others[source]}_so_far").alias("others"))
-        return F.when(F.col(source) > 0, mark)
-
-    def pause(source: str) -> Column:
-        previous = F.col(f"previous_{source}")
-        others_before = F.col(f"{others[source]}_so_far") - F.col(others[source])
-        gap = F.struct(
-            F.lit(source).alias("source"),
-            previous["time"].alias("gap_start"),
-            F.col("processing_ts").alias("gap_end"),
-            micros_between(previous["time"], "processing_ts").alias("gap_us"),
-            (others_before - previous["others"]).alias("other_events"),
-        )
-        return F.when(F.col(source) > 0, gap)
-
-    previous_arrivals = {f"previous_{source}": (F.max, arrival(source)) for source in SOURCES}
-    linked = accumulate(counted, totals=previous_arrivals, include_own=False, **timeline)
-    return linked.select(F.inline(F.array(*map(pause, SOURCES)))).where(F.col("gap_us") > micros(longer_than))

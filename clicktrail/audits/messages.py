@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.payloads import field_types, is_json_object
+from clicktrail.functions.payloads import field_types, is_json_object, outline
 from clicktrail.functions.time import floor_div, utc_date
 from clicktrail.operators.messages import payload_columns
 from clicktrail.schemas import EVENT, Schema, as_struct
 
-OFFSETS_PER_BLOCK = 1_000_000
+OFFSETS_PER_BLOCK = 50_000
 
 
 def with_fault(messages: DataFrame, schema: Schema = EVENT) -> DataFrame:
@@ -39,15 +39,13 @@ def with_fault(messages: DataFrame, schema: Schema = EVENT) -> DataFrame:
 def field_drift(messages: DataFrame, schema: Schema = EVENT) -> DataFrame:
     """Count per source and day the messages that use each top-level field with each JSON type.
 
-    Messages are first counted per list of fields, of which there are few, and only those lists are expanded.
+    Messages are first counted per outline, of which there are few, and only the outlines are parsed.
     """
     day = ["source", "processing_date"]
     shapes = (
-        messages.select(
-            "source", utc_date("timestamp").alias("processing_date"), field_types(F.col("value")).alias("fields")
-        )
-        .groupBy(*day, "fields")
+        messages.groupBy("source", utc_date("timestamp").alias("processing_date"), outline("value").alias("outline"))
         .count()
+        .withColumn("fields", field_types(F.col("outline")))
     )
     return (
         shapes.select(*day, "count", F.inline(_last_of_each_name(F.col("fields"))))
@@ -74,8 +72,7 @@ def offset_audit(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK
         "source",
         F.col("partition").alias("msg_partition"),
         floor_div(F.col("offset"), offsets_per_block).alias("block"),
-        F.struct("offset", "timestamp").alias("first"),
-        F.struct("offset", "timestamp").alias("last"),
+        *[F.col(name).alias(f"{end}_{name}") for name in ("offset", "timestamp") for end in ("first", "last")],
         F.lit(1).alias("messages"),
         F.lit(0).alias("gaps"),
         F.lit(0).alias("time_reversals"),
@@ -85,9 +82,9 @@ def offset_audit(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK
         "source",
         "msg_partition",
         "messages",
-        F.col("first.offset").alias("first_offset"),
-        F.col("last.offset").alias("last_offset"),
-        (F.col("last.offset") - F.col("first.offset") - F.col("messages") + 1).alias("missing_offsets"),
+        "first_offset",
+        "last_offset",
+        (F.col("last_offset") - F.col("first_offset") - F.col("messages") + 1).alias("missing_offsets"),
         "gaps",
         "time_reversals",
     )
@@ -95,17 +92,21 @@ def offset_audit(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK
 
 def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
     """Merge consecutive runs of messages into one per key, counting the faults at the seams."""
-    previous = F.lag("last").over(Window.partitionBy(*keys).orderBy("first.offset"))
-    is_gap = F.col("first.offset") - F.col("previous.offset") > 1
-    is_reversal = F.col("first.timestamp") < F.col("previous.timestamp")
+    in_order = Window.partitionBy(*keys).orderBy("first_offset")
+    seams = {
+        "is_gap": F.col("first_offset") - F.lag("last_offset").over(in_order) > 1,
+        "is_reversal": F.col("first_timestamp") < F.lag("last_timestamp").over(in_order),
+    }
     return (
-        runs.withColumn("previous", previous)
+        runs.withColumns(seams)
         .groupBy(*keys)
         .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.min_by("first_timestamp", "first_offset").alias("first_timestamp"),
+            F.max_by("last_timestamp", "last_offset").alias("last_timestamp"),
             F.sum("messages").alias("messages"),
-            (F.sum("gaps") + F.count_if(is_gap)).alias("gaps"),
-            (F.sum("time_reversals") + F.count_if(is_reversal)).alias("time_reversals"),
+            (F.sum("gaps") + F.count_if("is_gap")).alias("gaps"),
+            (F.sum("time_reversals") + F.count_if("is_reversal")).alias("time_reversals"),
         )
     )

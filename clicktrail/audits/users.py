@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from clicktrail.defaults import HORIZON
 from clicktrail.functions.csv_cells import is_blank, split_cells
 from clicktrail.functions.time import HOUR, floor_time
-from clicktrail.operators.events import activity_totals, both_sources, distinct_events, placed
+from clicktrail.operators.events import activity_totals, both_sources, distinct_events
 from clicktrail.operators.skew import with_group_totals
-from clicktrail.operators.timeline import Span, Total, measure_nearby
+from clicktrail.operators.timeline import Span, Total, measure_among
 from clicktrail.schemas import USER
 
 
@@ -57,13 +57,15 @@ def users_without_profile(clicks: DataFrame, purchases: DataFrame, profiles: Dat
 
 def burst_clickers(clicks: DataFrame, within: timedelta = HORIZON, at_least: int = 30) -> DataFrame:
     """List the users who reach ``at_least`` distinct clicks in less than ``within``, and their first peak."""
-    instants = distinct_events(placed(clicks)).groupBy("user_id", "event_time").agg(F.count("*").alias("clicks"))
-    loads = measure_nearby(instants, instants, {"load": Total(F.col("clicks"), Span.before(within))})
+    counted = distinct_events(clicks).withColumn("click", F.lit(1))
+    loads = measure_among(counted, {"load": Total("click", Span.before(within))})
     return (
-        loads.groupBy("user_id")
+        loads.groupBy("user_id", "load")
+        .agg(F.min("event_time").alias("first_reached"), F.count("*").alias("clicks"))
+        .groupBy("user_id")
         .agg(
             F.max("load").alias("peak_clicks"),
-            F.min_by("event_time", F.struct(-F.col("load"), "event_time")).alias("peak_time"),
+            F.max_by("first_reached", "load").alias("peak_time"),
             F.sum("clicks").alias("total_clicks"),
         )
         .where(F.col("peak_clicks") >= at_least)

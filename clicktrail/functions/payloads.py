@@ -13,6 +13,10 @@ _STANDARD_JSON = {"timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNume
 _ANY_OBJECT = "map<string,string>"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
+# Right after a key: a string of harmless characters, and the whole part of a number.
+_PLAIN_STRING = r'(\w": ?")[\w:.+-]++"'
+_WHOLE_PART = r'(\w": ?)[1-9]\d*+'
+
 
 def _text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
@@ -38,6 +42,12 @@ def render_payload(fields: list[str], time_format: str) -> Column:
     return F.to_json(F.struct(*fields), options)
 
 
+def outline(payload: str) -> Column:
+    """Blank out a payload's everyday values. Its fields and their types stay, and so does any damage."""
+    without_strings = F.regexp_replace(_text(F.col(payload)), _PLAIN_STRING, '$1"')
+    return F.regexp_replace(without_strings, _WHOLE_PART, "$1 1")
+
+
 def field_types(payload: Column) -> Column:
     """List the payload's top-level fields in order, as structs of ``field_name`` and ``json_type``.
 

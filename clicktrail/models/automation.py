@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.time import MICROSECOND, MINUTE, SECOND, micros, micros_between
 from clicktrail.models.fitting import Features
-from clicktrail.models.segments import user_habits
-from clicktrail.operators.events import distinct_events, placed
-from clicktrail.operators.timeline import BLOCK, Nearest, Span, Total, measure_nearby
+from clicktrail.operators.events import both_sources, distinct_events, is_click, is_purchase, unplaced
+from clicktrail.operators.timeline import Latest, Span, Total, measure_among
 
 # The typical value and the spread of each signal.
 Norms = Mapping[str, tuple[float, float]]
@@ -29,27 +28,32 @@ _UPPER_QUANTILE = 0.9
 _LEAST_SPREAD = 0.1
 _RHYTHM_SIGNALS = ("speed", "regularity")
 _FEW_GAPS = 10
+_LONGEST_GAP = 5 * MINUTE
 
 
 def click_behaviour(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     """Describe each account's volume, its pace and rhythm within visits, and its purchases."""
-    instants = distinct_events(placed(clicks)).groupBy("user_id", "event_time").agg(F.count("*").alias("clicks"))
-    paced = measure_nearby(
-        instants,
-        instants,
-        {
-            "load": Total(F.col("clicks"), Span.before(MINUTE)),
-            "previous": Nearest(F.col("clicks"), Span.before(BLOCK, at_least=MICROSECOND)),
-        },
-    )
-    log_gap = F.log(micros_between("previous.time", "event_time") / micros(SECOND))
-    rhythm = paced.groupBy("user_id").agg(
-        F.max("load").alias("peak_clicks"),
-        F.count(log_gap).alias("gaps"),
-        F.exp(F.avg(log_gap)).alias("typical_gap_seconds"),
-        F.stddev_pop(log_gap).alias("gap_spread"),
+    timeline = distinct_events(clicks).withColumns({"one": F.lit(1), "click": F.struct("event_time")})
+    measures = {
+        "load": Total("one", Span.before(MINUTE)),
+        "previous": Latest("click", Span.before(_LONGEST_GAP, at_least=MICROSECOND)),
+    }
+    log_gap = F.log(micros_between("previous.event_time", "event_time") / micros(SECOND))
+    paced = measure_among(timeline, measures).select("user_id", "load", log_gap.alias("log_gap"))
+    others = both_sources(distinct_events(unplaced(clicks)), distinct_events(purchases))
+    return (
+        paced.withColumn("source", F.lit("clicks"))
+        .unionByName(others.where(F.col("user_id").isNotNull()), allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(
+            F.count_if(is_click()).alias("clicks"),
+            F.count_if(is_purchase()).alias("purchases"),
+            F.coalesce(F.max("load"), F.lit(0)).alias("peak_clicks"),
+            F.count("log_gap").alias("gaps"),
+            F.exp(F.avg("log_gap")).alias("typical_gap_seconds"),
+            F.stddev_pop("log_gap").alias("gap_spread"),
+        )
     )
-    return user_habits(clicks, purchases).drop("spend").join(rhythm, "user_id", "left").fillna(0, ["peak_clicks", "gaps"])
 
 
 def learn_norms(behaviour: DataFrame) -> Norms:

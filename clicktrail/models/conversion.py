@@ -4,74 +4,48 @@ A click is judged by its own worth and by its user's track record up to the day
 stateless join with one row per user, which a stream can afford.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.values import plausible_value
-from clicktrail.models.fitting import Features, fit_classifier, with_probability
-from clicktrail.operators.enrich import enrich
-from clicktrail.operators.events import both_sources, is_click, is_purchase, placed
+from clicktrail.models.fitting import Features, fit_classifier, probability
+from clicktrail.models.track_records import TrackRecords
+from clicktrail.operators.events import first_arrivals
 from clicktrail.reports.attribution import with_conversion
-from clicktrail.session import cached
-
-_RECORD = {"clicks": F.sum, "conversions": F.sum, "purchases": F.sum, "last_event": F.max}
+from clicktrail.sources.files import scratch_dir, store
 
 
-@dataclass(frozen=True)
 class ConversionModel:
     """A classifier and the users' track records, stored together in the folder ``path``."""
 
-    path: str
+    def __init__(self, path: str):
+        self.path = path
+        self._records = TrackRecords(f"{path}/user_records")
 
     def fit(self, clicks: DataFrame, purchases: DataFrame) -> None:
         """Learn from each day's clicks and their users' records of the days before, and store the result."""
-        clicks, purchases = _first_arrivals(clicks), _first_arrivals(purchases)
-        with cached(with_conversion(clicks, purchases)) as labelled:
-            days = (
-                both_sources(labelled, purchases.withColumn("converted", F.lit(False)))
-                .groupBy("user_id", "processing_date")
-                .agg(
-                    F.count_if(is_click()).alias("clicks"),
-                    F.count_if("converted").alias("conversions"),
-                    F.count_if(is_purchase()).alias("purchases"),
-                    F.max("event_time").alias("last_event"),
-                )
-            )
-            earlier = Window.partitionBy("user_id").orderBy("processing_date").rowsBetween(Window.unboundedPreceding, -1)
-            records_by_day = days.withColumns({name: merge(name).over(earlier) for name, merge in _RECORD.items()})
-            examples = enrich(labelled, records_by_day, on=["user_id", "processing_date"])
-            fit_classifier(examples, _features(), F.col("converted"), f"{self.path}/classifier")
-
-            records = days.groupBy("user_id").agg(*[merge(name).alias(name) for name, merge in _RECORD.items()])
-            records.write.parquet(f"{self.path}/user_records")
+        converted = F.col("converted")
+        counted = {"clicks": converted.isNotNull(), "conversions": converted, "purchases": converted.isNull()}
+        with scratch_dir(clicks.sparkSession, "labelled_clicks") as scratch:
+            labelled = store(with_conversion(first_arrivals(clicks), purchases), scratch)
+            events = labelled.unionByName(first_arrivals(purchases), allowMissingColumns=True)
+            self._records.write(events, {name: applies.cast("int") for name, applies in counted.items()})
+            fit_classifier(self._records.as_of_arrival(labelled), _features(), converted, self.path)
 
     def score(self, clicks: DataFrame) -> DataFrame:
         """Add each click's ``probability`` of converting, on a table or a stream."""
-        known = enrich(clicks, clicks.sparkSession.read.parquet(f"{self.path}/user_records"))
-        return with_probability(known, _features(), f"{self.path}/classifier").select(*clicks.columns, "probability")
-
-
-def _first_arrivals(events: DataFrame) -> DataFrame:
-    grouped = placed(events).groupBy("user_id", "event_time", "value")
-    return grouped.agg(F.min("processing_date").alias("processing_date"))
+        chance = probability(clicks.sparkSession, _features(), self.path)
+        return self._records.as_of_now(clicks).select(*clicks.columns, chance.alias("probability"))
 
 
 def _features() -> Features:
-    # A click that arrives very late must not be judged by what its user did after it.
-    has_record = F.coalesce(F.col("last_event") < F.col("event_time"), F.lit(False))
-
-    def from_record(count: str) -> Column:
-        return F.when(has_record, F.col(count)).otherwise(0)
-
-    clicks, conversions = from_record("clicks"), from_record("conversions")
+    clicks, conversions = F.col("clicks"), F.col("conversions")
     # The added counts pull a short record towards a typical one.
     return {
         "log_worth": F.coalesce(F.log(plausible_value()), F.lit(0.0)),
         "lacks_worth": plausible_value().isNull(),
-        "has_record": has_record,
+        "has_record": clicks + F.col("purchases") > 0,
         "log_clicks": F.log1p(clicks),
         "conversion_log_odds": F.log((conversions + 5) / (clicks - conversions + 15)),
-        "log_purchases_per_click": F.log((from_record("purchases") + 2) / (clicks + 10)),
+        "log_purchases_per_click": F.log((F.col("purchases") + 2) / (clicks + 10)),
     }

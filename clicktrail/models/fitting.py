@@ -1,25 +1,31 @@
-"""Fitting, storing and applying the linear models. Examples have a ``label`` and named feature columns."""
+"""Fitting, storing and applying linear models over named feature columns.
 
+Spark ML does the fitting. What is stored is one weight per feature, as JSON, so that scoring is a plain
+column expression that works on tables and on streams.
+"""
+
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.session import cached
+from clicktrail.sources.files import Folder
 
 Features = Mapping[str, Column]
 
+_WEIGHTS_NOTE = "weights.json"
 _REGULARISATION = 1e-3
 _PRIOR_WEIGHT = 1e-3
 
 
 def fit_classifier(examples: DataFrame, features: Features, outcome: Column, path: str) -> None:
-    """Fit a logistic regression for a boolean outcome and store it at ``path``."""
+    """Fit a logistic regression for a boolean outcome and store it in the folder ``path``."""
     estimator = LogisticRegression(regParam=_REGULARISATION, tol=1e-5, weightCol="weight")
     _fit(estimator, examples, features, outcome, prior_labels=(0.0, 1.0), path=path)
 
@@ -27,20 +33,23 @@ def fit_classifier(examples: DataFrame, features: Features, outcome: Column, pat
 def fit_regression(
     examples: DataFrame, features: Features, target: Column, bounds: tuple[float, float], path: str
 ) -> None:
-    """Fit a linear regression, in one pass, for a target that lies within ``bounds`` and store it at ``path``."""
+    """Fit a linear regression for a target that lies within ``bounds`` and store it in the folder ``path``."""
     estimator = LinearRegression(regParam=_REGULARISATION, solver="normal", weightCol="weight")
     _fit(estimator, examples, features, target, prior_labels=bounds, path=path)
 
 
-def with_probability(rows: DataFrame, features: Features, path: str) -> DataFrame:
-    """Add the ``probability`` that the classifier stored at ``path`` gives each row of a table or stream."""
-    scored = PipelineModel.load(path).transform(rows.withColumns(dict(features)))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+def prediction(spark: SparkSession, features: Features, path: str) -> Column:
+    """The weighted sum of the features under the model stored at ``path``."""
+    model = json.loads(Folder(spark, path).read_note(_WEIGHTS_NOTE))
+    if set(model["weights"]) != set(features):
+        raise ValueError(f"The model at {path} was fitted on other features: {', '.join(model['weights'])}")
+    terms = [features[name].cast("double") * weight for name, weight in model["weights"].items()]
+    return sum(terms, F.lit(model["intercept"]))
 
 
-def with_prediction(rows: DataFrame, features: Features, path: str) -> DataFrame:
-    """Add the ``prediction`` that the model stored at ``path`` gives each row of a table or stream."""
-    return PipelineModel.load(path).transform(rows.withColumns(dict(features))).select(*rows.columns, "prediction")
+def probability(spark: SparkSession, features: Features, path: str) -> Column:
+    """The chance of the outcome under the classifier stored at ``path``."""
+    return 1 / (1 + F.exp(-prediction(spark, features, path)))
 
 
 def _fit(
@@ -52,16 +61,18 @@ def _fit(
     path: str,
 ) -> None:
     """Two nearly weightless prior rows keep the fit defined when the examples are absent or all alike."""
+    spark = examples.sparkSession
     observed = examples.select(
         *[value.cast("double").alias(name) for name, value in features.items()],
         label.cast("double").alias("label"),
         F.lit(1.0).alias("weight"),
     )
-    prior = examples.sparkSession.range(1, numPartitions=1).select(
+    prior = spark.range(1, numPartitions=1).select(
         *[F.lit(0.0).alias(name) for name in features],
         F.explode(F.lit(list(prior_labels))).alias("label"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), estimator])
     with cached(observed.unionByName(prior)) as training:
-        pipeline.fit(training).save(path)
+        fitted = estimator.fit(training.withColumn("features", array_to_vector(F.array(*features))))
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+    Folder(spark, path).write_note(_WEIGHTS_NOTE, json.dumps({"intercept": fitted.intercept, "weights": weights}))

@@ -1,78 +1,79 @@
-"""The likely value of a purchase, judged by what its user clicked and bought before it."""
+"""The likely value of a purchase, judged by what its user clicked before it.
+
+Three things tell: the last click, the clicks of the last few minutes, and those of earlier days. Earlier
+purchases add nothing to that, and without them no copy of a purchase can give its value away.
+"""
 
 import math
-from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import GREATEST_VALUE, HORIZON, LEAST_VALUE
+from clicktrail.functions.time import MICROSECOND
 from clicktrail.functions.values import is_plausible
-from clicktrail.models.fitting import Features, fit_regression, with_prediction
-from clicktrail.operators.events import both_sources, distinct_events, is_click, is_purchase, placed
-from clicktrail.operators.timeline import is_within, measure_past
+from clicktrail.models.fitting import Features, fit_regression, prediction
+from clicktrail.models.track_records import TrackRecords
+from clicktrail.operators.events import both_sources, first_arrivals, is_click, placed
+from clicktrail.operators.timeline import Latest, Span, Total, measure_nearby
 
-# Logarithms are added up as whole millionths, so that taking one out of a sum again leaves no trace of it.
-_LOG_SCALE = 1_000_000
+RECENT = timedelta(minutes=5)
 
 
-@dataclass(frozen=True)
 class PurchaseValueModel:
-    """A regression on the logarithm of the value, stored at ``path``. It predicts a median, not a mean."""
+    """A regression on the logarithm of the value, stored in the folder ``path``. It predicts a median, not a mean."""
 
-    path: str
+    def __init__(self, path: str):
+        self.path = path
+        self._records = TrackRecords(f"{path}/user_records")
 
     def fit(self, clicks: DataFrame, purchases: DataFrame) -> None:
         """Learn from the distinct purchases that have a plausible value, and store the result."""
-        examples = _with_history(distinct_events(placed(purchases).where(is_plausible())), clicks, purchases)
+        clicks, purchases = (placed(events).where(is_plausible()) for events in (clicks, purchases))
+        totals = {"past_clicks": is_click().cast("int"), "past_logs": F.when(is_click(), F.log("value"))}
+        self._records.write(both_sources(clicks, purchases), totals)
+
+        examples = _with_recent_clicks(self._records.as_of_arrival(first_arrivals(purchases)), clicks)
         bounds = (math.log(LEAST_VALUE), math.log(GREATEST_VALUE))
         fit_regression(examples, _features(), F.log("value"), bounds, self.path)
 
-    def predict(self, wanted: DataFrame, clicks: DataFrame, purchases: DataFrame) -> DataFrame:
-        """Add ``predicted_value`` to purchases that have a user and a time, whether or not they have a value."""
-        predicted = with_prediction(_with_history(wanted, clicks, purchases), _features(), self.path)
-        value = F.least(F.greatest(F.exp("prediction"), F.lit(LEAST_VALUE)), F.lit(GREATEST_VALUE))
-        return predicted.select(*wanted.columns, value.alias("predicted_value"))
-
-
-def _with_history(wanted: DataFrame, clicks: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Summarise each user's strictly earlier events, leaving out earlier versions of the purchase itself."""
-    clicked, bought = (distinct_events(placed(events).where(is_plausible())) for events in (clicks, purchases))
-    log_value = F.round(F.log("value") * _LOG_SCALE).cast("bigint")
-    history = measure_past(
-        wanted,
-        both_sources(clicked, bought),
-        {
-            "last_click": (F.max, F.when(is_click(), F.struct("event_time", "value"))),
-            "clicks": (F.sum, is_click().cast("int")),
-            "click_logs": (F.sum, F.when(is_click(), log_value)),
-            "purchases": (F.sum, is_purchase().cast("int")),
-            "purchase_logs": (F.sum, F.when(is_purchase(), log_value)),
-        },
-        strictly_before=True,
+    def predict(self, wanted: DataFrame, clicks: DataFrame) -> DataFrame:
+        """Add ``predicted_value`` to purchases, whether or not they have a value."""
+        estimate = F.exp(prediction(wanted.sparkSession, _features(), self.path))
+        value = F.least(F.greatest(estimate, F.lit(LEAST_VALUE)), F.lit(GREATEST_VALUE))
+        described = _with_recent_clicks(self._records.as_of_now(wanted), clicks.where(is_plausible()))
+        return described.select(*wanted.columns, value.alias("predicted_value"))
+
+
+def _with_recent_clicks(purchases: DataFrame, clicks: DataFrame) -> DataFrame:
+    level = F.avg(F.log("value")).alias("level")
+    instants = clicks.groupBy("user_id", "event_time").agg(
+        F.lit(1).alias("one"), level, F.struct("event_time", level).alias("click")
     )
-    # Inside a struct, null ids are equal.
-    same_id = F.struct("event_id")
-    return measure_past(
-        history.withColumn("id", same_id),
-        bought.withColumn("id", same_id),
-        {"versions": (F.sum, F.lit(1)), "version_logs": (F.sum, log_value)},
-        keys=["user_id", "id"],
-        strictly_before=True,
-    ).fillna(0, ["clicks", "click_logs", "purchases", "purchase_logs", "versions", "version_logs"])
+    recently = Span.before(RECENT, at_least=MICROSECOND)
+    measures = {
+        "last_click": Latest("click", Span.before(HORIZON, at_least=MICROSECOND)),
+        "recent_clicks": Total("one", recently),
+        "recent_logs": Total("level", recently),
+    }
+    return measure_nearby(purchases, instants, measures)
 
 
 def _features() -> Features:
     def level(name: str, count: Column, logs: Column) -> Features:
         """A mean that is trusted more the more values it has. The second term lets the fit fill in the rest."""
-        return {f"{name}_level": logs / _LOG_SCALE / (count + 1), f"{name}_doubt": 1 / (count + 1)}
+        return {f"{name}_level": logs / (count + 1), f"{name}_doubt": 1 / (count + 1)}
 
     signals = {
-        "last_click_level": F.coalesce(F.log("last_click.value"), F.lit(0.0)),
-        "never_clicked": (F.col("clicks") == 0).cast("double"),
-        **level("click", F.col("clicks"), F.col("click_logs")),
-        **level("purchase", F.col("purchases") - F.col("versions"), F.col("purchase_logs") - F.col("version_logs")),
+        **level("recent", F.col("recent_clicks"), F.col("recent_logs")),
+        **level("past", F.col("past_clicks"), F.col("past_logs")),
     }
     # Right after a click people tend to buy what they clicked, so each signal gets a second weight for that case.
-    prompted = F.coalesce(is_within("last_click.event_time", HORIZON), F.lit(False)).cast("double")
-    return {**signals, "prompted": prompted, **{f"prompted_{name}": prompted * x for name, x in signals.items()}}
+    prompted = F.col("last_click").isNotNull().cast("double")
+    return {
+        **signals,
+        **{f"prompted_{name}": prompted * signal for name, signal in signals.items()},
+        "prompted": prompted,
+        "last_click_level": F.coalesce("last_click.level", F.lit(0.0)),
+    }

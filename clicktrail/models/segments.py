@@ -1,17 +1,24 @@
 """Groups of users with similar clicking and buying habits."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.values import plausible_value
-from clicktrail.models.fitting import Features
 from clicktrail.operators.events import activity_totals, both_sources, distinct_events
-from clicktrail.session import cached
+from clicktrail.sources.files import Folder, scratch_dir, store
+
+HABITS = ("clicks", "purchases", "spend")
+
+_MODEL_NOTE = "segments.json"
+_CELLS_PER_DEVIATION = 50
+
+# The mean and the standard deviation of each habit's logarithm.
+_Scaling = dict[str, list[float | None]]
 
 
 def user_habits(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -26,36 +33,49 @@ def user_habits(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def habits_differ(habits: DataFrame) -> bool:
-    """Whether there are two users with different habits, which is the least that k-means can be fitted on."""
-    return len(habits.drop("user_id").distinct().take(2)) == 2
-
-
 @dataclass(frozen=True)
 class SegmentModel:
-    """The scaling of the habits and the k-means centres, stored at ``path``."""
+    """The scaling of the habits and the k-means centres, stored in the folder ``path``."""
 
     path: str
 
     def fit(self, habits: DataFrame, segments: int = 4, starts: int = 3) -> None:
-        """Cluster the standardised logarithms of the habits from several starts, and store the tightest result."""
-        features = _features()
-        assembler = VectorAssembler(inputCols=list(features), outputCol="unscaled")
-        vectors = assembler.transform(habits.withColumns(dict(features)))
-        scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(vectors)
-        with cached(scaler.transform(vectors).select("features")) as points:
-            fits = [KMeans(k=segments, maxIter=100, tol=2e-3, seed=seed).fit(points) for seed in range(starts)]
-        PipelineModel([assembler, scaler, min(fits, key=lambda fit: fit.summary.trainingCost)]).save(self.path)
+        """Cluster the standardised logarithms of the habits from several starts, and store the tightest result.
+
+        Users are first merged into the cells of a fine grid. So they are read twice in all, and the
+        iterations run on weighted cells, whose number stops growing with the shop.
+        """
+        moments = [F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))).alias(name) for name in HABITS]
+        scaling = habits.agg(*moments).first().asDict()
+        point = _point(scaling)
+        cells = habits.groupBy(*[F.floor(axis * _CELLS_PER_DEVIATION) for axis in point]).agg(
+            F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("users")
+        )
+        with scratch_dir(habits.sparkSession, "habit_cells") as scratch:
+            centres = _tightest_centres(store(cells.select("mean", "users"), scratch), segments, starts)
+        model = {"scaling": scaling, "centres": sorted(centres, key=sum)}
+        Folder(habits.sparkSession, self.path).write_note(_MODEL_NOTE, json.dumps(model))
 
     def assign(self, habits: DataFrame) -> DataFrame:
         """Add each user's ``segment``, numbered from the least active to the most."""
-        model = PipelineModel.load(self.path)
-        centres = model.stages[-1].clusterCenters()
-        by_activity = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
-        segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
-        clustered = model.transform(habits.withColumns(dict(_features())))
-        return clustered.select(*habits.columns, segment.cast("int").alias("segment"))
+        model = json.loads(Folder(habits.sparkSession, self.path).read_note(_MODEL_NOTE))
+        point = _point(model["scaling"])
+
+        def candidate(segment: int, centre: list[float]) -> Column:
+            distance = sum((axis - middle) ** 2 for axis, middle in zip(point, centre, strict=True))
+            return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+
+        nearest = F.array_min(F.array(*[candidate(*numbered) for numbered in enumerate(model["centres"])]))
+        return habits.withColumn("segment", nearest["segment"])
+
+
+def _point(scaling: _Scaling) -> list[Column]:
+    return [(F.log1p(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items()]
 
 
-def _features() -> Features:
-    return {f"log_{name}": F.log1p(name) for name in ("clicks", "purchases", "spend")}
+def _tightest_centres(cells: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    if len(cells.take(2)) < 2:
+        return [[0.0] * len(HABITS)]
+    points = cells.withColumn("features", array_to_vector("mean"))
+    fits = [KMeans(k=segments, weightCol="users", maxIter=100, tol=2e-3, seed=s).fit(points) for s in range(starts)]
+    return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]

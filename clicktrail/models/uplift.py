@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON
-from clicktrail.functions.time import HOUR, floor_div, micros, period_of
+from clicktrail.functions.time import HOUR, floor_div, period_of
+from clicktrail.functions.values import sum_or_zero
+from clicktrail.operators.coverage import Coverage
 from clicktrail.operators.enrich import with_city
 from clicktrail.operators.events import distinct_events, placed
 from clicktrail.operators.skew import with_group_totals
-from clicktrail.operators.timeline import Span, Total, measure_nearby
+from clicktrail.operators.timeline import Span
 
 # A city's estimate leans on that of the whole shop as much as on this many purchases of its own.
 SHRINKAGE = 50.0
@@ -57,39 +59,20 @@ def uplift_by_city(
 def _user_hours(clicks: DataFrame, purchases: DataFrame, horizon: timedelta) -> DataFrame:
     """Each user's hours with their two Mantel-Haenszel terms: one side's purchases times the other's time."""
     periods_per_hour = max(2, HOUR // horizon)
-    sales = measure_nearby(
-        distinct_events(placed(purchases)).select("user_id", "event_time"),
-        clicks,
-        {"recent_clicks": Total(F.lit(1), Span.before(horizon))},
-    ).select("user_id", period_of("event_time", horizon).alias("period"), "recent_clicks")
+    exposure = Coverage(clicks, Span.before(horizon))
+    sales = exposure.mark(distinct_events(placed(purchases)), "after_click")
+    exposed_share = F.least((F.col("head") + F.col("tail")) / exposure.period_us, F.lit(1.0))
     hours = (
-        sales.unionByName(_exposure(clicks, horizon), allowMissingColumns=True)
+        sales.select("user_id", period_of("event_time", horizon).alias("period"), "after_click")
+        .unionByName(exposure.periods().withColumn("exposed", exposed_share), allowMissingColumns=True)
         .groupBy("user_id", floor_div(F.col("period"), periods_per_hour))
         .agg(
-            F.count("recent_clicks").alias("purchases"),
-            F.count_if(F.col("recent_clicks") > 0).alias("purchases_after_click"),
-            F.coalesce(F.sum("exposed_us") / (periods_per_hour * micros(horizon)), F.lit(0.0)).alias("exposed"),
+            F.count("after_click").alias("purchases"),
+            F.count_if("after_click").alias("purchases_after_click"),
+            (sum_or_zero("exposed") / periods_per_hour).alias("exposed"),
         )
     )
     after_click, exposed = F.col("purchases_after_click"), F.col("exposed")
     return hours.withColumns(
         {"with_click": after_click * (1 - exposed), "without_click": (F.col("purchases") - after_click) * exposed}
     )
-
-
-def _exposure(clicks: DataFrame, horizon: timedelta) -> DataFrame:
-    """The exposed time per user and period of one horizon.
-
-    A period is exposed from its first click to its end, and from its start for as long as the last click of
-    the period before still counts.
-    """
-    length = micros(horizon)
-    period, into_period = period_of("event_time", horizon), F.pmod(F.unix_micros("event_time"), F.lit(length))
-    own = F.struct(period.alias("period"), F.lit(0).alias("head"), (length - into_period).alias("tail"))
-    following = F.struct((period + 1).alias("period"), into_period.alias("head"), F.lit(0).alias("tail"))
-    return (
-        placed(clicks)
-        .select("user_id", F.inline(F.array(own, following)))
-        .groupBy("user_id", "period")
-        .agg(F.least(F.max("head") + F.max("tail"), F.lit(length)).alias("exposed_us"))
-    )

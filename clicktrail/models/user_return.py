@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.time import DAY
-from clicktrail.models.fitting import Features, fit_classifier, with_probability
+from clicktrail.models.fitting import Features, fit_classifier, probability
 from clicktrail.operators.events import activity_totals, both_sources
 
 
@@ -31,8 +31,8 @@ class UserReturnModel:
 
     def score(self, activity: DataFrame, day: date) -> DataFrame:
         """Give each user seen before ``day`` a ``probability``, and say whether they ``bought`` if that is known."""
-        scored = with_probability(_users_on(activity, [day]), _features(), self.path)
-        return scored.select("user_id", "bought", "probability")
+        chance = probability(activity.sparkSession, _features(), self.path)
+        return _users_on(activity, [day]).select("user_id", "bought", chance.alias("probability"))
 
 
 def _users_on(activity: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -7,6 +7,8 @@ Joining on the user alone would compare all of a user's clicks with all of their
 So the join key also holds a slice of time. Rows of one side lie in their own slice, and rows of the other
 are copied to the next slice if their horizon reaches into it. Each pair thus meets exactly once, and a very
 active user is spread over as many tasks as they have slices.
+
+Streams need a lateness bound on both sides, from which Spark works out when it may forget a row.
 """
 
 from datetime import timedelta
@@ -16,9 +18,15 @@ from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON
 from clicktrail.functions.time import MICROSECOND, period_of
+from clicktrail.operators.copies import merge_copies, restore_copies, thin_copies
+from clicktrail.operators.deduplicate import drop_resends
+from clicktrail.operators.events import IDENTITY, placed
+from clicktrail.schemas import ATTRIBUTION
 
 # Wider slices copy fewer rows but compare more pairs that don't match.
-_HORIZONS_PER_SLICE = 4
+HORIZONS_PER_SLICE = 4
+
+_INSTANT = ("user_id", "event_time")
 
 
 def attribute(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
@@ -26,81 +34,83 @@ def attribute(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORI
 
     Every row carries the purchase's full value, and resends on either side multiply rows.
 
-    On streams, both of which need a lateness bound, a pair is emitted at once and an unmatched purchase
-    when no click can match it any more. A purchase without a time never gets there, so it is left out.
+    On streams a pair is emitted at once, and an unmatched purchase when no click can match it any more.
+    A purchase without a time never gets there, so a stream leaves it out.
     """
-    columns = ["event_id", "user_id", "value", "click_id", "click_time"]
+    purchases, clicks = purchases.select(*IDENTITY), _touches(clicks)
     if purchases.isStreaming:
-        timed = purchases.where(F.col("event_time").isNotNull())
-        return _join_clicks(timed, clicks, horizon, "left").select(*columns)
+        timed = merge_copies(purchases.where(F.col("event_time").isNotNull()), "_purchases")
+        pairs = _join_clicks(timed, merge_copies(clicks, "_clicks"), horizon, "left")
+        return restore_copies(pairs.select(*ATTRIBUTION.names, "_purchases", "_clicks"), "_purchases", "_clicks")
     # Adaptive execution can split a flood of clicks at one moment in an inner join, but not in an outer one.
     pairs = _join_clicks(purchases, clicks, horizon, "inner")
     unmatched = _unmatched_purchases(purchases, clicks, horizon)
-    return pairs.unionByName(unmatched, allowMissingColumns=True).select(*columns)
+    return pairs.unionByName(unmatched, allowMissingColumns=True).select(*ATTRIBUTION.names)
+
+
+def attribute_without_resends(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+    """Like :func:`attribute` on streams, except that an event counts once however often it is sent."""
+    purchases, clicks = (drop_resends(events.select(*IDENTITY)) for events in (purchases, clicks))
+    return _join_clicks(purchases, _touches(clicks), horizon, "left").select(*ATTRIBUTION.names)
 
 
 def purchases_after_click(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """Keep the purchase rows that at least one click matches, without forming the pairs."""
-    return _join_clicks(purchases, clicks, horizon, "left_semi")
+    """Keep the rows of a purchase stream that at least one click matches, without forming the pairs."""
+    return _join_clicks(purchases, _instants(clicks), horizon, "left_semi")
 
 
 def clicks_without_purchase(clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """Keep the click rows that match no purchase. A stream emits them once that is certain."""
-    time = F.col("event_time")
-    sales = purchases.select(
-        F.col("user_id").alias("_buyer"),
+    """Emit the streamed clicks that have a user and a time, once it is certain that they match no purchase."""
+    time, width = F.col("event_time"), horizon * HORIZONS_PER_SLICE
+    sales = _instants(purchases).select(
+        F.col("user_id").alias("_other_user"),
         time.alias("_purchase_time"),
-        _slices(time - F.lit(horizon - MICROSECOND), time, horizon * _HORIZONS_PER_SLICE).alias("_slice"),
-    )
-    condition = (
-        (F.col("user_id") == F.col("_buyer"))
-        & (period_of(time, horizon * _HORIZONS_PER_SLICE) == F.col("_slice"))
-        & _follows(F.col("_purchase_time"), time, horizon)
+        _slices(time - F.lit(horizon - MICROSECOND), time, width).alias("_slice"),
     )
+    condition = _in_slice(width) & _follows(F.col("_purchase_time"), time, horizon)
+    candidates = merge_copies(placed(clicks).select(*IDENTITY), "_clicks")
     # Spark has no anti join between two streams.
-    return clicks.join(sales, condition, "left").where(F.col("_slice").isNull()).select(*clicks.columns)
+    unmatched = candidates.join(sales, condition, "left").where(F.col("_slice").isNull())
+    return restore_copies(unmatched.select(*candidates.columns), "_clicks")
+
+
+def _touches(clicks: DataFrame) -> DataFrame:
+    return clicks.select(*_INSTANT, F.col("event_id").alias("click_id"))
+
+
+def _instants(events: DataFrame) -> DataFrame:
+    return thin_copies(events.select(*_INSTANT), _INSTANT)
 
 
 def _join_clicks(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, how: str) -> DataFrame:
-    time = F.col("event_time")
-    width = horizon * _HORIZONS_PER_SLICE
-    # Clicks without a user get no slice. Under plain equality Spark would filter them out ahead of the
-    # watermark, and they would no longer advance it.
-    start = F.when(F.col("user_id").isNotNull(), time)
-    candidates = clicks.select(
-        F.col("user_id").alias("_clicker"),
-        F.col("event_id").alias("click_id"),
-        time.alias("click_time"),
-        _slices(start, time + F.lit(horizon - MICROSECOND), width).alias("_slice"),
-    )
-    condition = (
-        F.col("user_id").eqNullSafe(F.col("_clicker"))
-        & (period_of(time, width) == F.col("_slice"))
-        & _follows(time, F.col("click_time"), horizon)
-    )
-    return purchases.join(candidates, condition, how)
+    time, width = F.col("event_time"), horizon * HORIZONS_PER_SLICE
+    candidates = clicks.withColumn("_slice", _slices(time, time + F.lit(horizon - MICROSECOND), width))
+    renamed = candidates.withColumnsRenamed({"user_id": "_other_user", "event_time": "click_time"})
+    return purchases.join(renamed, _in_slice(width) & _follows(time, F.col("click_time"), horizon), how)
 
 
 def _unmatched_purchases(purchases: DataFrame, clicks: DataFrame, horizon: timedelta) -> DataFrame:
     """A user's clicks within one horizon cover one unbroken stretch of time, so only its ends are joined."""
-    time = F.col("event_time")
-    covered = (
-        clicks.groupBy(F.col("user_id").alias("_clicker"), period_of(time, horizon))
+    time, width = F.col("event_time"), horizon * HORIZONS_PER_SLICE
+    stretches = (
+        clicks.groupBy("user_id", period_of(time, horizon))
         .agg(F.min(time).alias("_from"), (F.max(time) + F.lit(horizon - MICROSECOND)).alias("_to"))
-        .select("_clicker", "_from", "_to", _slices(F.col("_from"), F.col("_to"), horizon).alias("_slice"))
+        .withColumn("_slice", _slices(F.col("_from"), F.col("_to"), width))
+        .withColumnRenamed("user_id", "_other_user")
     )
-    condition = (
-        (F.col("user_id") == F.col("_clicker"))
-        & (period_of(time, horizon) == F.col("_slice"))
-        & time.between(F.col("_from"), F.col("_to"))
-    )
-    return purchases.join(covered, condition, "left_anti")
+    return purchases.join(stretches, _in_slice(width) & time.between(F.col("_from"), F.col("_to")), "left_anti")
 
 
 def _slices(first: Column, last: Column, width: timedelta) -> Column:
-    return F.explode(F.sequence(period_of(first, width), period_of(last, width)))
+    """One row per slice from ``first`` to ``last``, and none for a row without a user."""
+    known = F.col("user_id").isNotNull()
+    return F.explode(F.when(known, F.sequence(period_of(first, width), period_of(last, width))))
+
+
+def _in_slice(width: timedelta) -> Column:
+    """Under plain equality Spark would drop null users ahead of the watermark, which they must still advance."""
+    return F.col("user_id").eqNullSafe(F.col("_other_user")) & (period_of("event_time", width) == F.col("_slice"))
 
 
 def _follows(purchase_time: Column, click_time: Column, horizon: timedelta) -> Column:
-    """Spark derives from these two bounds when a stream may forget a row."""
     return (click_time <= purchase_time) & (purchase_time < click_time + F.lit(horizon))

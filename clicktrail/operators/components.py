@@ -3,19 +3,28 @@
 This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 Edges point from a ``node`` to a lesser ``parent``. Two rewirings take turns until every component is a star
 around its least node. They never add to the number of edges, and they at least halve a chain each time.
+
+Before each turn, every task also joins up what its own edges already connect. That needs no exchange with
+other tasks and saves most of the turns.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.skew import with_group_totals
 from clicktrail.sources.files import cut_lineage, scratch_dir, store
 
+# A task works on this many Arrow batches at a time, which is a million edges by default.
+BATCHES_AT_ONCE = 100
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two columns, with the least node of their component.
+def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
+    """Label the nodes of an undirected graph, given as two columns of ids, with the least node of their component.
 
     The result has the columns ``node`` and ``parent``. A component's least node has no row.
     """
@@ -23,12 +32,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _tidy(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")))
     with scratch_dir(links.sparkSession, "components") as scratch:
         for step in count():
-            edges = store(edges, f"{scratch}/edges-{step}")
+            edges = store(_contract(edges, batches_at_once), f"{scratch}/edges-{step}")
             if _all_stars(edges):
                 return cut_lineage(edges)
             edges = _merge_parents(store(_skip_parents(edges), f"{scratch}/skipped-{step}"))
 
 
+def _contract(edges: DataFrame, batches_at_once: int) -> DataFrame:
+    """Turn each lot of edges into the stars of the components that it forms by itself."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while lot := list(islice(batches, batches_at_once)):
+            ids, ends = np.unique(np.concatenate(pa.Table.from_batches(lot).columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(ids))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            has_parent = ids != ids[root]
+            yield pa.record_batch([ids[has_parent], ids[root][has_parent]], ["node", "parent"])
+
+    return edges.mapInArrow(contract, edges.schema)
+
+
 def _skip_parents(edges: DataFrame) -> DataFrame:
     """Point each edge at the least parent of its parent, if that has any."""
     children = edges.select(F.col("parent").alias("hub"), "node", "parent")

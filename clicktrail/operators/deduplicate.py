@@ -1,13 +1,11 @@
 """Keeping one of several deliveries. Null keys count as equal throughout."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.operators.copies import thin_copies
 from clicktrail.operators.events import IDENTITY
 
 ARRIVAL_ORDER = ("processing_ts", "event_time", "user_id", "value")
@@ -36,8 +34,11 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str] = ("event_id",), forget:
     Keys are remembered for ever unless they include the event time. With ``forget`` a key is dropped from
     the state once the watermark is a full lateness bound past it; memory is then bounded, but an id that
     returns later with a fresh time passes again.
+
+    Copies are thinned out ahead of the shuffle. Otherwise a flood under one key, such as the null id of
+    unreadable messages, would all go to one task.
     """
-    thinned = _thin_copies(stream, list(keys))
+    thinned = thin_copies(stream, keys)
     return thinned.dropDuplicatesWithinWatermark(list(keys)) if forget else thinned.dropDuplicates(list(keys))
 
 
@@ -47,21 +48,3 @@ def drop_resends(stream: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame
     Events without a time could never be forgotten, so they are left out.
     """
     return drop_repeats(stream.where(F.col("event_time").isNotNull()), keys)
-
-
-def _thin_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Reduce the copies within each Arrow batch to one.
-
-    Streaming deduplication has no step before its shuffle, so a flood under one key, such as the null id
-    of unreadable messages, would all go to one task. The copy that stays is the one least likely to be
-    dropped as late, so thinning never changes which keys come through.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            freshest_first = pc.array_sort_indices(batch["event_time"], "descending", null_placement="at_start")
-            ranked = pa.table(batch.select(keys)).take(freshest_first).append_column("_rank", [np.arange(len(batch))])
-            best = ranked.group_by(keys, use_threads=False).aggregate([("_rank", "min")])["_rank_min"]
-            yield batch.take(freshest_first.take(best.combine_chunks()).sort())
-
-    return stream.mapInArrow(thin, stream.schema)

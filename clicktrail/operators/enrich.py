@@ -5,21 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.operators.skew import look_up
 
-def enrich(events: DataFrame, users: DataFrame, on: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Give each event the columns of every matching user row, or nulls if there is none.
-
-    The user table grows with the shop, so no broadcast is forced. Spark broadcasts it while it is under
-    the session's threshold. Beyond that both sides are shuffled, and adaptive execution, which also covers
-    streams without state, splits the partitions of very active users.
-    """
-    return events.join(users, list(on), "left")
 
+def enrich(events: DataFrame, users: DataFrame, hot_users: Sequence[int] | None = None) -> DataFrame:
+    """Give each event the columns of every row of its user, or nulls if there is none.
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    The user table grows with the shop, so it is broadcast only while it is small. Beyond that both sides
+    are shuffled, and the events of ``hot_users`` are spread over many tasks; see :func:`look_up`.
+    """
+    return look_up(events, users, ["user_id"], hot_users)
 
 
 def user_cities(profiles: DataFrame) -> DataFrame:
@@ -29,4 +24,4 @@ def user_cities(profiles: DataFrame) -> DataFrame:
 
 def with_city(per_user: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each user's city, null if unknown. Aggregate per user first, so that no user dominates the join."""
-    return enrich(per_user, user_cities(profiles))
+    return per_user.join(user_cities(profiles), "user_id", "left")

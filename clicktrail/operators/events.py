@@ -45,6 +45,12 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.select(*IDENTITY).distinct()
 
 
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """One row per user, time and value, with the date on which it first arrived. Ids aren't even read."""
+    grouped = placed(events).groupBy("user_id", "event_time", "value")
+    return grouped.agg(F.min("processing_date").alias("processing_date"))
+
+
 def placed(events: DataFrame) -> DataFrame:
     """The events that have a place on a user's timeline, which takes a user and a time."""
     return events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())

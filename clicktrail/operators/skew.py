@@ -8,8 +8,46 @@ from pyspark.sql import functions as F
 # An aggregate that can be applied to its own partial results: F.sum, F.min or F.max.
 Merge = Callable[[Column | str], Column]
 
+# Into how many parts a hot group is split.
 SALTS = 1024
-_COPIES_PER_LOT = 10_000
+
+# A key is hot if it has at least one in this many rows, so there are never more hot keys than that.
+_MOST_HOT_KEYS = 500
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """Look up the most frequent values of a whole-number column, from a sketch of fixed size."""
+    top = F.call_function("approx_top_k", F.col(key), F.lit(_MOST_HOT_KEYS), F.lit(20 * _MOST_HOT_KEYS))
+    frequent, total = rows.where(F.col(key).isNotNull()).agg(top, F.count("*")).first()
+    return [value for value, count in frequent or [] if count * _MOST_HOT_KEYS >= total]
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: list[str], hot_keys: Sequence[int] | None = None) -> DataFrame:
+    """Left-join a stored table, where a few values of the first key, a whole number, may hold most of ``rows``.
+
+    A table that is small enough is broadcast. Otherwise rows with a hot or null key are salted with the
+    number of the task that read them, which splits even identical rows and is the same on a retry, and the
+    table's rows for hot keys are copied to every salt.
+
+    Hot keys are looked up unless they are given. A stream can't be searched for them in advance; those
+    that it isn't told about are split by adaptive execution, which covers streams without state.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, "left")
+    key = on[0]
+    if hot_keys is None:
+        hot_keys = [] if rows.isStreaming else find_hot_keys(rows, key)
+    is_hot = F.col(key).isin(list(hot_keys))
+    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % SALTS).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*on, "_salt"], "left")
+    return salted.drop("_salt")
 
 
 def with_group_totals(
@@ -28,19 +66,3 @@ def with_group_totals(
     group = Window.partitionBy("_group")
     whole = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
     return salted.join(whole, part).select(*rows.columns, *totals)
-
-
-def once_per_distinct_row(rows: DataFrame, add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a step that adds columns to one copy of each row, and give the result to all copies.
-
-    No key tells copies apart, so a flood of them would stay together through every shuffle of the step.
-    They are counted instead, and afterwards multiplied out in lots that any task can take.
-    """
-    copies, lot = F.col("_copies"), F.col("_lot")
-    return (
-        add_columns(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-        .withColumn("_lot", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_LOT))))
-        .repartition(*rows.columns, lot)
-        .withColumn("_copy", F.explode(F.sequence(lot, F.least(lot + _COPIES_PER_LOT - 1, copies))))
-        .drop("_copies", "_lot", "_copy")
-    )

@@ -1,10 +1,14 @@
-"""Looking along a key's timeline without forming pairs and without sorting the key in one task.
+"""Looking along a user's timeline without forming pairs and without sorting the user in one task.
 
-A window partitioned by user stalls on a user who has a large share of all events. Both operators here cut
-each timeline into blocks that are sorted independently:
+A window partitioned by user stalls on a user who has a large share of all events. The operators here cut
+each timeline into blocks of a few minutes that are sorted independently:
 
-* :func:`measure_nearby` answers questions about a bounded span around each row. Blocks overlap by that span.
-* :func:`accumulate` answers questions about all of the past. Each block starts from the total of those before.
+* :func:`measure_nearby` and :func:`measure_among` look at a bounded span around each row. Blocks overlap by
+  that span.
+* :func:`accumulate` and :func:`measure_past` look at all of the past. Each block starts from the total of
+  those before.
+
+Copies of a row share a block, so callers merge them first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,10 +19,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicktrail.functions.time import floor_div, micros, micros_between, period_of
+from clicktrail.operators.events import placed
 from clicktrail.operators.skew import Merge
 
 BLOCK = timedelta(minutes=5)
 
+# Blocks grow with their overlap, so that at most one event in three is copied.
+_REACHES_PER_BLOCK = 3
+
 
 @dataclass(frozen=True)
 class Span:
@@ -37,86 +45,89 @@ class Span:
         """From zero to just under ``horizon`` later."""
         return cls(0, micros(horizon) - 1)
 
+    @classmethod
+    def covering(cls, spans: Sequence["Span"]) -> "Span":
+        """The shortest span that holds the given ones and the row's own time."""
+        return cls(min(0, *[span.first for span in spans]), max(0, *[span.last for span in spans]))
+
+
+def overlapping_blocks(events: DataFrame, reach: Span) -> DataFrame:
+    """Copy each event into every block from which it can be seen within ``reach``.
+
+    Windows over :func:`each_block` then share one shuffle. :func:`home_rows` takes the copies out again.
+    """
+    at, width = F.col("_at"), _block_width(reach)
+    in_reach = F.sequence(floor_div(at - reach.last, width), floor_div(at - reach.first, width))
+    return (
+        placed(events)
+        .withColumn("_at", F.unix_micros("event_time"))
+        .withColumn("_block", F.explode(in_reach))
+        .withColumn("_home", F.col("_block") == floor_div(at, width))
+    )
+
+
+def each_block(*finer: str) -> WindowSpec:
+    """The window over one block of :func:`overlapping_blocks`, or over its rows that agree in ``finer``."""
+    return Window.partitionBy("user_id", "_block", *finer)
+
+
+def home_rows(blocks: DataFrame) -> DataFrame:
+    """Keep each row in its own block only, which is the one that holds all of its surroundings."""
+    return blocks.where("_home").drop("_at", "_block", "_home")
+
+
+def running_total(column: str, up_to: int) -> Column:
+    """Add up a column from the start of the block to ``up_to`` microseconds after the row's own time."""
+    return F.coalesce(F.sum(column).over(_frame(up_to)), F.lit(0))
+
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of ``value`` over the facts in the span, 0 if there are none. Use exact number types."""
+    """The sum of a column over the span, 0 if it is empty."""
 
-    value: Column
+    column: str
     span: Span
 
-    def per_instant(self) -> Column:
-        """Merge the facts that share a key and a time."""
-        return F.sum(self.value)
-
-    def read(self, facts: Column, block: WindowSpec) -> Column:
+    def over_block(self) -> Column:
         """Subtract two running sums, since Spark would add a sliding frame up anew for every row."""
+        return running_total(self.column, self.span.last) - running_total(self.column, self.span.first - 1)
 
-        def up_to(offset: int) -> Column:
-            frame = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, offset)
-            return F.coalesce(F.sum(facts).over(frame), F.lit(0))
 
-        return up_to(self.span.last) - up_to(self.span.first - 1)
+@dataclass(frozen=True)
+class Latest:
+    """The latest value in the span of a struct column whose first field is ``event_time``; null if it is empty."""
 
+    column: str
+    span: Span
 
-@dataclass(frozen=True)
-class Nearest:
-    """The latest fact in the span, or the earliest, as a struct of ``time`` and ``value``; null if none.
+    def over_block(self) -> Column:
+        """Take the greatest struct up to the end of the span, then check it against the start."""
+        found = F.max(self.column).over(_frame(self.span.last))
+        return F.when(F.unix_micros(found["event_time"]) >= F.col("_at") + self.span.first, found)
 
-    Among facts at the same instant the least non-null value wins.
-    """
 
-    value: Column
-    span: Span
-    earliest: bool = False
+Measures = Mapping[str, Total | Latest]
 
-    def per_instant(self) -> Column:
-        """Merge the facts that share a key and a time."""
-        return F.struct(F.timestamp_micros("_at").alias("time"), F.min(self.value).alias("value"))
 
-    def read(self, facts: Column, block: WindowSpec) -> Column:
-        """Take the extreme fact up to one end of the span, then check it against the other end."""
-        if self.earliest:
-            frame = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -self.span.first)
-            found = F.min(facts).over(frame)
-        else:
-            frame = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, self.span.last)
-            found = F.max(facts).over(frame)
-        offset = F.unix_micros(found["time"]) - F.col("_at")
-        return F.when(offset.between(self.span.first, self.span.last), found)
+def measure_among(events: DataFrame, measures: Measures) -> DataFrame:
+    """Add to each event that has a user and a time measures of that user's events around it."""
+    return _measured(overlapping_blocks(events, _reach(measures)), measures)
 
 
-def measure_nearby(
-    rows: DataFrame,
-    facts: DataFrame,
-    measures: Mapping[str, Total | Nearest],
-    keys: Sequence[str] = ("user_id",),
-) -> DataFrame:
-    """Add to each row measures of the facts that share its key and lie near its ``event_time``.
+def measure_nearby(rows: DataFrame, facts: DataFrame, measures: Measures) -> DataFrame:
+    """Add to each row measures of its user's facts around its time. The measured columns belong to ``facts``.
 
-    The work is that of sorting rows and facts, however many of them are near each other. Facts are merged
-    per instant before they are shuffled. A row with a null key or time stays, and sees no facts.
+    The work is that of sorting rows and facts, however many of them are near each other. A row without a
+    user or a time stays, and sees no facts.
     """
-    first = min(measure.span.first for measure in measures.values())
-    last = max(measure.span.last for measure in measures.values())
-    width = max(micros(BLOCK), last - first)
+    reach = _reach(measures)
+    measured = sorted({measure.column for measure in measures.values()})
+    seen = overlapping_blocks(facts.select("user_id", "event_time", *measured), reach).drop("_home")
     at = F.unix_micros("event_time")
-
-    instants = (
-        facts.dropna(subset=[*keys, "event_time"])
-        .withColumn("_at", at)
-        .groupBy(*keys, "_at")
-        .agg(*[measure.per_instant().alias(name) for name, measure in measures.items()])
-    )
-    blocks_in_reach = F.sequence(floor_div(F.col("_at") - last, width), floor_div(F.col("_at") - first, width))
     # Rows without a time belong to no block, so they are scattered instead of gathering in one.
-    own_block = F.coalesce(floor_div(at, width), F.xxhash64(*rows.columns))
-    timeline = rows.withColumns({"_at": at, "_block": own_block, "_asks": F.lit(True)}).unionByName(
-        instants.withColumn("_block", F.explode(blocks_in_reach)), allowMissingColumns=True
-    )
-    block = Window.partitionBy(*keys, "_block")
-    answers = {name: measure.read(F.col(name), block) for name, measure in measures.items()}
-    return timeline.withColumns(answers).where("_asks").select(*rows.columns, *measures)
+    own_block = F.coalesce(floor_div(at, _block_width(reach)), F.xxhash64(*rows.columns))
+    asking = rows.withColumns({"_at": at, "_block": own_block, "_home": F.lit(True)})
+    return _measured(asking.unionByName(seen, allowMissingColumns=True), measures).select(*rows.columns, *measures)
 
 
 def accumulate(
@@ -153,27 +164,20 @@ def accumulate(
 
 
 def measure_past(
-    rows: DataFrame,
-    facts: DataFrame,
-    totals: Mapping[str, tuple[Merge, Column]],
-    keys: Sequence[str] = ("user_id",),
-    strictly_before: bool = False,
+    rows: DataFrame, facts: DataFrame, totals: Mapping[str, tuple[Merge, Column]], key: str = "user_id"
 ) -> DataFrame:
-    """Add to each row aggregates over all facts of its key up to its ``event_time``; null without any.
+    """Add to each row aggregates over all facts of its key up to its own time; null without any.
 
-    Rows need a key and a time. Facts are merged per instant before they are shuffled.
+    Rows need a key and a time.
     """
-    instants = (
-        facts.dropna(subset=[*keys, "event_time"])
-        .groupBy(*keys, "event_time")
-        .agg(*[merge(value).alias(f"_{name}") for name, (merge, value) in totals.items()])
-        .withColumn("_asks", F.lit(False))
+    entries = facts.dropna(subset=[key, "event_time"]).select(
+        key, "event_time", F.lit(False).alias("_asks"), *[x.alias(f"_{name}") for name, (_, x) in totals.items()]
     )
     running = accumulate(
-        rows.withColumn("_asks", F.lit(True)).unionByName(instants, allowMissingColumns=True),
-        keys,
+        rows.withColumn("_asks", F.lit(True)).unionByName(entries, allowMissingColumns=True),
+        keys=[key],
         block=period_of("event_time", BLOCK),
-        order=["event_time", F.desc("_asks") if strictly_before else F.asc("_asks")],
+        order=["event_time", "_asks"],
         totals={name: (merge, F.col(f"_{name}")) for name, (merge, _) in totals.items()},
     )
     return running.where("_asks").select(*rows.columns, *totals)
@@ -182,3 +186,19 @@ def measure_past(
 def is_within(earlier: Column | str, horizon: timedelta) -> Column:
     """Whether the row's ``event_time`` is less than ``horizon`` after ``earlier``."""
     return micros_between(earlier, "event_time") < micros(horizon)
+
+
+def _reach(measures: Measures) -> Span:
+    return Span.covering([measure.span for measure in measures.values()])
+
+
+def _block_width(reach: Span) -> int:
+    return max(micros(BLOCK), _REACHES_PER_BLOCK * (reach.last - reach.first))
+
+
+def _frame(up_to: int) -> WindowSpec:
+    return each_block().orderBy("_at").rangeBetween(Window.unboundedPreceding, up_to)
+
+
+def _measured(blocks: DataFrame, measures: Measures) -> DataFrame:
+    return home_rows(blocks.withColumns({name: measure.over_block() for name, measure in measures.items()}))

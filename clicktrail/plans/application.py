@@ -1,5 +1,6 @@
 """The jobs of the streaming application, run to completion over the captured topics."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -27,6 +28,7 @@ from clicktrail.streaming.application import (
 from clicktrail.streaming.config import AppConfig
 from clicktrail.streaming.lateness import UNLIMITED_LATENESS, end_marker_message
 from clicktrail.streaming.replay import FinishedTopic
+from clicktrail.streaming.state import state_sized_for
 
 
 def capture_config(shop: Shop, with_users: bool = True) -> AppConfig:
@@ -43,10 +45,19 @@ def capture_config(shop: Shop, with_users: bool = True) -> AppConfig:
     )
 
 
+def _all_messages(shop: Shop) -> DataFrame:
+    return shop.click_topic().read(shop.spark).union(shop.purchase_topic().read(shop.spark))
+
+
+def _drained(shop: Shop, jobs: Sequence[str]) -> Application:
+    app = Application(shop.spark, capture_config(shop, with_users=CLICKS_ENRICHED in jobs))
+    with state_sized_for(_all_messages(shop)):
+        app.drain(jobs)
+    return app
+
+
 def _run_alone(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    app = Application(spark, capture_config(Shop(spark, data_dir), with_users=job == CLICKS_ENRICHED))
-    app.drain([job])
-    return app.delivered(job)
+    return _drained(Shop(spark, data_dir), [job]).delivered(job)
 
 
 def clicks_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +122,7 @@ def deduplicated_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five jobs side by side, and count the rows and the events that each one delivered."""
-    app = Application(spark, capture_config(Shop(spark, data_dir)))
-    app.drain()
+    app = _drained(Shop(spark, data_dir), JOBS)
 
     def account(job: str) -> DataFrame:
         rows = app.delivered(job)
@@ -144,7 +154,7 @@ def restart_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     topics_dir = new_work_dir(spark, "topics")
     clicks, purchases = (FolderTopic(name, f"{topics_dir}/{name}") for name in (CLICK_TOPIC, PURCHASE_TOPIC))
     captures = {clicks: shop.click_topic().read(spark), purchases: shop.purchase_topic().read(spark)}
-    is_early = arrived_before(latest_date(captures[clicks].union(captures[purchases]), "timestamp"), "timestamp")
+    is_early = arrived_before(latest_date(_all_messages(shop), "timestamp"), "timestamp")
 
     config = replace(capture_config(shop), clicks=clicks, purchases=purchases, lateness=UNLIMITED_LATENESS)
     app = Application(spark, config)
@@ -152,7 +162,8 @@ def restart_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
     for topic, messages in captures.items():
         topic.publish(messages.where(is_early))
-    app.drain(jobs)
+    with state_sized_for(_all_messages(shop)):
+        app.drain(jobs)
     rows_at_stop = {job: app.delivered(job).count() for job in jobs}
 
     for topic, messages in captures.items():

@@ -9,7 +9,7 @@ from clicktrail.operators.events import as_clicks, both_sources, is_click, is_pu
 from clicktrail.operators.windows import flatten_window, window_totals
 from clicktrail.plans.sql_inputs import MATCHES, in_windows, statement
 from clicktrail.sources.shop import Shop
-from clicktrail.streaming.lateness import bound_lateness, end_marker
+from clicktrail.streaming.lateness import as_typed_marker, bound_lateness, end_marker_message
 from clicktrail.streaming.replay import DailyReplay
 
 _MARK = "date_trunc('millisecond', max(event_time)) - INTERVAL 20 SECOND"
@@ -55,9 +55,10 @@ DEDUPLICATION_BALANCE_SQL = statement(f"""
 def stream_late_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute purchases on live streams, where the slower input sets the watermark and late rows are lost."""
     shop = Shop(spark, data_dir)
-    marker = end_marker(spark, shop.clicks().schema)
+    marker = as_typed_marker(end_marker_message(spark), shop.clicks().schema)
     # Both inputs travel in one stream, so that a day's clicks and purchases always share a batch.
-    replay = DailyReplay(both_sources(shop.clicks(), shop.purchases()), "live_attribution", both_sources(marker, marker))
+    events = both_sources(shop.clicks(), shop.purchases())
+    replay = DailyReplay(events, "live_attribution", ending=both_sources(marker, marker))
     purchases = bound_lateness(replay.stream.where(is_purchase()))
     clicks = bound_lateness(replay.stream.where(is_click()))
     return replay.run_to_table(attribute(purchases, clicks))

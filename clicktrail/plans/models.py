@@ -9,9 +9,10 @@ from clicktrail.models.automation import click_behaviour, learn_norms, score_acc
 from clicktrail.models.conversion import ConversionModel
 from clicktrail.models.forecast import hourly_forecast
 from clicktrail.models.purchase_value import PurchaseValueModel
-from clicktrail.models.segments import SegmentModel, habits_differ, user_habits
+from clicktrail.models.segments import SegmentModel, user_habits
 from clicktrail.models.uplift import uplift_by_city
 from clicktrail.models.user_return import UserReturnModel, daily_activity
+from clicktrail.operators.copies import once_per_distinct_row
 from clicktrail.operators.events import (
     IDENTITY,
     arrived_before,
@@ -21,7 +22,6 @@ from clicktrail.operators.events import (
     latest_date,
     placed,
 )
-from clicktrail.operators.skew import once_per_distinct_row
 from clicktrail.reports.attribution import with_conversion
 from clicktrail.sources.files import cut_lineage, new_work_dir
 from clicktrail.sources.shop import Shop
@@ -46,7 +46,7 @@ def click_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the values of the last day's purchases from earlier events, which also fills in missing ones."""
+    """Predict the values of the last day's purchases from earlier clicks, which also fills in missing ones."""
     shop = Shop(spark, data_dir)
     clicks, purchases = shop.clicks(), shop.purchases()
     is_past = arrived_before(_last_day(shop))
@@ -54,7 +54,7 @@ def purchase_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model.fit(clicks.where(is_past), purchases.where(is_past))
 
     wanted = placed(purchases.where(~is_past)).select(*IDENTITY)
-    return as_purchases(once_per_distinct_row(wanted, lambda rows: model.predict(rows, clicks, purchases)))
+    return as_purchases(once_per_distinct_row(wanted, lambda rows: model.predict(rows, clicks)))
 
 
 def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,6 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort users into four groups with similar clicking and buying habits."""
     shop = Shop(spark, data_dir)
     habits = cut_lineage(user_habits(shop.clicks(), shop.purchases()))
-    if not habits_differ(habits):
-        return habits.withColumn("segment", F.lit(0))
     model = SegmentModel(new_work_dir(spark, "segment_model"))
     model.fit(habits)
     return model.assign(habits)

@@ -12,13 +12,13 @@ from clicktrail.reports.audience import daily_user_sketches, rolling_reach
 from clicktrail.sources.files import new_work_dir, store
 from clicktrail.sources.shop import Shop
 from clicktrail.streaming.activity import active_users
-from clicktrail.streaming.replay import backlog
-from clicktrail.streaming.runner import drain_to_table
+from clicktrail.streaming.replay import Backlog
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct clicking users of each hour on the stream, with bounded state per hour."""
-    return drain_to_table(active_users(backlog(Shop(spark, data_dir).click_archive_stream())), "active_users")
+    backlog = Backlog(Shop(spark, data_dir), "active_users")
+    return backlog.run_to_table(active_users(backlog.clicks()))
 
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:

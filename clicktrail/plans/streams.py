@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.defaults import CLICK_TOPIC
 from clicktrail.maintenance.totals import UserTotals
-from clicktrail.operators.attribute import attribute, clicks_without_purchase
-from clicktrail.operators.deduplicate import drop_resends
+from clicktrail.operators.attribute import attribute_without_resends, clicks_without_purchase
 from clicktrail.operators.enrich import user_cities
-from clicktrail.operators.events import IDENTITY, arrived_before, as_clicks, latest_date, placed
+from clicktrail.operators.events import arrived_before, as_clicks, latest_date
 from clicktrail.operators.messages import decode_events
 from clicktrail.plans.sql_inputs import MATCHES, in_sessions, in_windows, statement
 from clicktrail.sources.files import new_work_dir, store
@@ -18,8 +17,8 @@ from clicktrail.sources.versioned import VersionedTable
 from clicktrail.streaming import activity
 from clicktrail.streaming.cooldown import CooldownTable
 from clicktrail.streaming.live_tables import to_enriched_table, to_user_totals
-from clicktrail.streaming.replay import DailyReplay, backlog
-from clicktrail.streaming.runner import await_all, drain_to_table, running, start
+from clicktrail.streaming.replay import Backlog, DailyReplay
+from clicktrail.streaming.runner import running, start
 
 _ACTIVITY = """
     count(*) FILTER (source = 'clicks') AS clicks, count(*) FILTER (source = 'purchases') AS purchases,
@@ -27,15 +26,10 @@ _ACTIVITY = """
 """
 
 
-def _backlogs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    shop = Shop(spark, data_dir)
-    return backlog(shop.click_archive_stream()), backlog(shop.purchase_archive_stream())
-
-
 def stream_deduplicated_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resends from both streams before attributing, so that they no longer inflate the result."""
-    clicks, purchases = (drop_resends(events.select(*IDENTITY)) for events in _backlogs(spark, data_dir))
-    return drain_to_table(attribute(purchases, clicks), "deduplicated_attribution")
+    backlog = Backlog(Shop(spark, data_dir), "deduplicated_attribution")
+    return backlog.run_to_table(attribute_without_resends(backlog.purchases(), backlog.clicks()))
 
 
 DEDUPLICATED_ATTRIBUTION_SQL = statement(f"""
@@ -47,8 +41,8 @@ DEDUPLICATED_ATTRIBUTION_SQL = statement(f"""
 
 def stream_attributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain attribution into the sliding totals, to see how much of each window's revenue followed a click."""
-    clicks, purchases = _backlogs(spark, data_dir)
-    return drain_to_table(activity.attributed_revenue(purchases, clicks), "attributed_revenue")
+    backlog = Backlog(Shop(spark, data_dir), "attributed_revenue")
+    return backlog.run_to_table(activity.attributed_revenue(backlog.purchases(), backlog.clicks()))
 
 
 ATTRIBUTED_REVENUE_SQL = statement(f"""
@@ -62,9 +56,8 @@ ATTRIBUTED_REVENUE_SQL = statement(f"""
 
 def stream_unconverted_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the clicks that no purchase followed within a minute, for follow-up."""
-    clicks, purchases = _backlogs(spark, data_dir)
-    unconverted = clicks_without_purchase(placed(clicks).select(*IDENTITY), purchases)
-    return drain_to_table(as_clicks(unconverted), "unconverted_clicks")
+    backlog = Backlog(Shop(spark, data_dir), "unconverted_clicks")
+    return backlog.run_to_table(as_clicks(clicks_without_purchase(backlog.clicks(), backlog.purchases())))
 
 
 UNCONVERTED_CLICKS_SQL = statement(f"""
@@ -75,8 +68,10 @@ UNCONVERTED_CLICKS_SQL = statement(f"""
 
 def stream_city_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both streams and report clicks, purchases and revenue per city and minute."""
-    cities = store(user_cities(Shop(spark, data_dir).profiles()), new_work_dir(spark, "cities"))
-    return drain_to_table(activity.city_traffic(*_backlogs(spark, data_dir), cities), "city_traffic")
+    shop = Shop(spark, data_dir)
+    backlog = Backlog(shop, "city_traffic")
+    cities = store(user_cities(shop.profiles()), f"{backlog.work_dir}/cities")
+    return backlog.run_to_table(activity.city_traffic(backlog.clicks(), backlog.purchases(), cities))
 
 
 CITY_TRAFFIC_SQL = statement(f"""
@@ -88,7 +83,8 @@ CITY_TRAFFIC_SQL = statement(f"""
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's live clicks and purchases into visits, each written once when it has ended."""
-    return drain_to_table(activity.user_sessions(*_backlogs(spark, data_dir)), "user_sessions")
+    backlog = Backlog(Shop(spark, data_dir), "user_sessions")
+    return backlog.run_to_table(activity.user_sessions(backlog.clicks(), backlog.purchases()))
 
 
 USER_SESSIONS_SQL = statement(f"""
@@ -100,7 +96,7 @@ USER_SESSIONS_SQL = statement(f"""
 def stream_user_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of lifetime purchase totals per user up to date from one batch per day."""
     replay = DailyReplay(Shop(spark, data_dir).purchases(), "user_totals")
-    totals = UserTotals(spark, f"{replay.work_dir}/user_totals")
+    totals = UserTotals(spark, replay.table_dir)
     replay.run(to_user_totals(replay.stream, totals))
     return totals.read()
 
@@ -147,8 +143,7 @@ CLICKS_BY_PROFILE_VERSION_SQL = statement("""
 
 def stream_click_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppress the clicks within ten seconds of a user's last accepted one, which deduplication lets through."""
-    work_dir = new_work_dir(spark, "click_cooldown")
-    table = CooldownTable(spark, f"{work_dir}/accepted_clicks")
-    writer = table.writer(backlog(Shop(spark, data_dir).click_archive_stream()))
-    await_all([start(spark, writer, "click_cooldown", f"{work_dir}/checkpoint", drain=True)])
+    backlog = Backlog(Shop(spark, data_dir), "accepted_clicks")
+    table = CooldownTable(spark, backlog.table_dir)
+    backlog.run(table.writer(backlog.clicks()))
     return table.accepted()

@@ -7,12 +7,13 @@ user's activity. They read what they need off each user's timeline. Resends coun
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON
-from clicktrail.functions.time import SECOND, micros_between, period_of
+from clicktrail.functions.time import SECOND, micros_between
 from clicktrail.functions.values import sum_or_zero
+from clicktrail.operators.coverage import Coverage
 from clicktrail.operators.enrich import with_city
 from clicktrail.operators.events import (
     IDENTITY,
@@ -25,14 +26,16 @@ from clicktrail.operators.events import (
     unplaced,
 )
 from clicktrail.operators.timeline import (
-    BLOCK,
-    Nearest,
+    Latest,
     Span,
     Total,
-    accumulate,
+    each_block,
+    home_rows,
     is_within,
     measure_nearby,
     measure_past,
+    overlapping_blocks,
+    running_total,
 )
 
 CANDIDATE_HORIZONS = tuple(timedelta(seconds=seconds) for seconds in (10, 30, 60, 300, 3600, 86400))
@@ -40,16 +43,19 @@ CANDIDATE_HORIZONS = tuple(timedelta(seconds=seconds) for seconds in (10, 30, 60
 
 def last_touch(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """Give each purchase its latest matching click, the one with the least id if several tie."""
-    credited = _with_latest_click(distinct_events(purchases), clicks, horizon, ["user_id"])
-    return credited.withColumn("wait_us", micros_between("click_time", "purchase_ts"))
+    click = F.struct("event_time", F.min("event_id").alias("event_id"))
+    instants = clicks.groupBy("user_id", "event_time").agg(click.alias("click"))
+    found = measure_nearby(distinct_events(purchases), instants, {"taken": Latest("click", Span.before(horizon))})
+    return _credited(found).withColumn("wait_us", micros_between("click_time", "purchase_ts"))
 
 
 def exclusive_touch(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """Let each purchase in turn take the latest matching click that no earlier purchase took.
 
     Taking turns looks sequential, but it is a stack: a click is pushed and a purchase pops. If the popped
-    click is too old, so is everything under it, for all later purchases too. The stack's height is a
-    running sum, and a purchase pops the latest click that was pushed at the height that it finds.
+    click is too old, so is everything under it, for all later purchases too. A running sum gives the level
+    at which each event acts, and on one level pushes and pops alternate. What a purchase pops depends only
+    on the events since that push, so looking back by one horizon is enough.
     """
     turn = [
         "event_time",
@@ -58,66 +64,65 @@ def exclusive_touch(purchases: DataFrame, clicks: DataFrame, horizon: timedelta
         *[F.when(is_click(), F.col(name)).desc_nulls_first() for name in ("event_id", "value")],
         *[F.asc_nulls_last(name) for name in ("event_id", "value")],
     ]
-    steps = accumulate(
-        both_sources(distinct_events(placed(clicks)), distinct_events(placed(purchases))),
-        keys=["user_id"],
-        block=period_of("event_time", BLOCK),
-        order=turn,
-        totals={"height_after": (F.sum, F.when(is_click(), 1).otherwise(-1))},
-    ).withColumn("height", F.col("height_after") + is_purchase().cast("int"))
-
-    served = _with_latest_click(steps.where(is_purchase()), steps.where(is_click()), horizon, ["user_id", "height"])
+    so_far = each_block().orderBy(*turn).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    height = F.sum(F.when(is_click(), 1).otherwise(-1)).over(so_far)
+    pushed = F.when(is_click(), F.struct("event_time", "event_id"))
+    stacked = (
+        overlapping_blocks(both_sources(distinct_events(clicks), distinct_events(purchases)), Span.before(horizon))
+        .withColumn("level", height + is_purchase().cast("int"))
+        .withColumn("popped", F.lag(pushed).over(each_block("level").orderBy(*turn)))
+        .withColumn("taken", F.when(is_within("popped.event_time", horizon), F.col("popped")))
+    )
+    served = _credited(home_rows(stacked).where(is_purchase()))
     return served.unionByName(as_purchases(distinct_events(unplaced(purchases))), allowMissingColumns=True)
 
 
-def _with_latest_click(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, keys: list[str]) -> DataFrame:
-    found = measure_nearby(purchases, clicks, {"click": Nearest(F.col("event_id"), Span.before(horizon))}, keys)
-    return as_purchases(
-        found.select(*IDENTITY, F.col("click.value").alias("click_id"), F.col("click.time").alias("click_time"))
-    )
+def _credited(purchases: DataFrame) -> DataFrame:
+    click = [F.col("taken.event_id").alias("click_id"), F.col("taken.event_time").alias("click_time")]
+    return as_purchases(purchases.select(*IDENTITY, *click))
 
 
 def credit_by_rule(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """Show what each converting click earns if purchases pay their first click, their last, or all equally.
 
-    One pass finds each purchase's first and last click and its share per click. A second pass lets every
-    click add up the shares of the purchases that follow it. Shares are decimals, so the sums are the same
-    on every run and no huge value blurs its neighbours.
+    A click matches one run of its user's purchases, which is marked by the totals ``before`` and ``through``
+    it. The click is the first for the part of that run which the click before it doesn't reach, and the last
+    for the part that the click after it misses.
     """
-    click_key = ["event_id", "event_time", "user_id"]
-    touches = placed(clicks).select(*click_key).distinct()
-    before, after = Span.before(horizon), Span.after(horizon)
-    sales = measure_nearby(
-        distinct_events(placed(purchases)).select("user_id", "event_time", "value"),
-        touches,
-        {
-            "touches": Total(F.lit(1), before),
-            "first": Nearest(F.col("event_id"), before, earliest=True),
-            "last": Nearest(F.col("event_id"), before),
-        },
-    ).where(F.col("touches") > 0)
-
-    share = F.try_divide(F.col("value").cast("decimal(10,0)"), "touches").cast("decimal(28,18)")
-    shares = measure_nearby(touches, sales, {"purchases": Total(F.lit(1), after), "linear": Total(share, after)})
-
-    def paid_to(end: str) -> DataFrame:
-        click = F.col(end)
-        return sales.select(
-            click["value"].alias("event_id"), click["time"].alias("event_time"), "user_id", F.col("value").alias(end)
-        )
-
-    return (
-        shares.where(F.col("purchases") > 0)
-        .unionByName(paid_to("first"), allowMissingColumns=True)
-        .unionByName(paid_to("last"), allowMissingColumns=True)
-        .groupBy(F.col("event_id").alias("click_id"), F.col("event_time").alias("click_time"), "user_id")
-        .agg(
-            F.sum("purchases").alias("purchases"),
-            sum_or_zero("first").alias("first_credit"),
-            sum_or_zero("last").alias("last_credit"),
-            F.sum("linear").cast("double").alias("linear_credit"),
+    earlier, later = Span.before(horizon), Span.after(horizon)
+    touches = clicks.select("event_id", "event_time", "user_id").distinct().withColumn("click", F.lit(1))
+    sales = distinct_events(purchases).drop("event_id").withColumn("sale", F.lit(1))
+    value, sharers = F.col("value"), F.col("sharers")
+
+    def mark(up_to: int) -> Column:
+        return F.struct(running_total("sale", up_to).alias("sales"), running_total("value", up_to).alias("revenue"))
+
+    def revenue_between(start: Column, end: Column) -> Column:
+        return end["revenue"] - start["revenue"]
+
+    converting = (
+        overlapping_blocks(touches.unionByName(sales, allowMissingColumns=True), Span.covering([earlier, later]))
+        .withColumn("sharers", F.greatest(Total("click", earlier).over_block(), F.lit(1)))
+        # Whole parts are added up exactly, so that an absurd value can't blur the shares that follow it.
+        .withColumns({"whole": F.call_function("div", value, sharers), "fraction": value % sharers / sharers})
+        .withColumns(
+            {
+                "purchases": Total("sale", later).over_block(),
+                "linear_credit": Total("whole", later).over_block() + Total("fraction", later).over_block(),
+                "before": mark(later.first - 1),
+                "through": mark(later.last),
+            }
         )
+        .where(F.col("click").isNotNull() & (F.col("purchases") > 0))
     )
+    forwards = each_block().orderBy(F.asc("event_time"), F.asc_nulls_last("event_id"))
+    backwards = each_block().orderBy(F.desc("event_time"), F.asc_nulls_last("event_id"))
+    ends = {
+        "first_credit": revenue_between(F.greatest("before", F.lag("through").over(forwards)), F.col("through")),
+        "last_credit": revenue_between(F.col("before"), F.least("through", F.lag("before").over(backwards))),
+    }
+    click = [F.col("event_id").alias("click_id"), F.col("event_time").alias("click_time"), "user_id"]
+    return home_rows(converting.withColumns(ends)).select(*click, "purchases", *ends, "linear_credit")
 
 
 def overcount(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
@@ -127,8 +132,8 @@ def overcount(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORI
         purchases.groupBy("processing_date", "user_id", "event_time").agg(
             F.count("*").alias("purchases"), sum_or_zero("value").alias("revenue")
         ),
-        clicks.groupBy(*IDENTITY).agg(F.count("*").alias("copies")),
-        {"deliveries": Total(F.col("copies"), before), "clicks": Total(F.lit(1), before)},
+        clicks.groupBy(*IDENTITY).agg(F.count("*").alias("copies"), F.lit(1).alias("click")),
+        {"deliveries": Total("copies", before), "clicks": Total("click", before)},
     )
     weight, clean_weight = F.greatest("deliveries", F.lit(1)), F.greatest("clicks", F.lit(1))
     return weighed.groupBy("processing_date").agg(
@@ -183,23 +188,21 @@ def horizon_sweep(
 
 def with_conversion(clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """Add ``converted``: whether the row's user bought within ``horizon`` of its time."""
-    counted = measure_nearby(clicks, purchases, {"converted": Total(F.lit(1), Span.after(horizon))})
-    return counted.withColumn("converted", F.col("converted") > 0)
+    return Coverage(purchases, Span.after(horizon)).mark(clicks, "converted")
 
 
 def city_conversion(
     purchases: DataFrame, clicks: DataFrame, profiles: DataFrame, horizon: timedelta = HORIZON
 ) -> DataFrame:
     """Give each city's share of clicks that a purchase followed. Unknown users make up the null city."""
-    instants = distinct_events(clicks).groupBy("user_id", "event_time").agg(F.count("*").alias("clicks"))
     per_user = (
-        with_conversion(instants, purchases, horizon)
+        with_conversion(distinct_events(clicks), purchases, horizon)
         .groupBy("user_id")
-        .agg(F.sum("clicks").alias("clicks"), F.sum(F.when(F.col("converted"), F.col("clicks"))).alias("converted"))
+        .agg(F.count("*").alias("clicks"), F.count_if("converted").alias("converted_clicks"))
     )
     return (
         with_city(per_user, profiles)
         .groupBy("city")
-        .agg(F.sum("clicks").alias("clicks"), sum_or_zero("converted").alias("converted_clicks"))
+        .agg(F.sum("clicks").alias("clicks"), F.sum("converted_clicks").alias("converted_clicks"))
         .withColumn("conversion_rate", F.col("converted_clicks") / F.col("clicks"))
     )

@@ -1,8 +1,6 @@
 """Learning how a click's share of the credit should depend on its age."""
 
 from datetime import timedelta
-from functools import reduce
-from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +25,17 @@ def decay_weights(
     spans = [Span.before(horizon * (band + 1) / bands, at_least=horizon * band / bands) for band in range(bands)]
     counts = measure_nearby(
         distinct_events(placed(purchases)).select("user_id", "event_time"),
-        distinct_events(clicks),
-        {name: Total(F.lit(1), span) for name, span in zip(names, spans, strict=True)},
+        distinct_events(clicks).withColumn("click", F.lit(1)),
+        {name: Total("click", span) for name, span in zip(names, spans, strict=True)},
+    )
+    patterns = cut_lineage(
+        counts.select(F.array(*names).alias("clicks"))
+        .where(F.array_max("clicks") > 0)
+        .groupBy("clicks")
+        .agg(F.count("*").alias("purchases"))
     )
-    has_match = reduce(add, map(F.col, names)) > 0
-    patterns = cut_lineage(counts.where(has_match).groupBy(*names).agg(F.count("*").alias("purchases")))
 
-    weights = dict.fromkeys(names, 1 / bands)
+    weights = [1 / bands] * bands
     if not patterns.isEmpty():
         for _ in range(iterations):
             weights = _redistribute(patterns, weights)
@@ -41,16 +43,19 @@ def decay_weights(
     outcomes = [
         F.struct(
             F.lit(band).alias("age_band"),
-            sum_or_zero(F.col(name) * F.col("purchases")).alias("pairs"),
-            F.lit(weights[name]).alias("weight"),
+            sum_or_zero(F.col("clicks")[band] * F.col("purchases")).alias("pairs"),
+            F.lit(weight).alias("weight"),
         )
-        for band, name in enumerate(names)
+        for band, weight in enumerate(weights)
     ]
     return patterns.agg(F.array(*outcomes).alias("bands")).select(F.inline("bands"))
 
 
-def _redistribute(patterns: DataFrame, weights: dict[str, float]) -> dict[str, float]:
-    claims = {name: F.col(name) * weight for name, weight in weights.items()}
-    units_per_claim = F.col("purchases") / reduce(add, claims.values())
-    shares = [(F.sum(claim * units_per_claim) / F.sum("purchases")).alias(name) for name, claim in claims.items()]
-    return patterns.agg(*shares).first().asDict()
+def _redistribute(patterns: DataFrame, weights: list[float]) -> list[float]:
+    """The weights enter the plan as one array, so that all iterations share their generated code."""
+    claims = f"zip_with(clicks, array({', '.join(f'{weight!r}D' for weight in weights)}), (n, weight) -> n * weight)"
+    unit = f"purchases / aggregate({claims}, 0D, (total, claim) -> total + claim)"
+    gains = patterns.selectExpr("*", f"{unit} AS unit").selectExpr(
+        *[f"sum(clicks[{band}] * unit) / sum(purchases)" for band in range(len(weights))]
+    )
+    return [weight * gain for weight, gain in zip(weights, gains.first(), strict=True)]

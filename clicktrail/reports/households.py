@@ -18,8 +18,7 @@ PLACEHOLDER_PHONE = "9990000000000"
 
 def account_groups(profiles: DataFrame) -> DataFrame:
     """Give each user the least id, and the size, of the group that shared phones tie them to."""
-    users = profiles.select("user_id").dropna().distinct()
-    members = _with_group(users, _linked_users(profiles))
+    members = _with_group(profiles.select("user_id").dropna(), _linked_users(profiles)).distinct()
     return with_group_totals(members, ["group_id"], ["user_id"], {"group_size": (F.sum, F.lit(1))})
 
 
@@ -34,10 +33,10 @@ def group_last_touch(
     preference = F.struct("user_id", F.col("event_id").isNull().alias("lacks_id"), "event_id")
     instants = _with_group(placed(clicks), linked).groupBy("group_id", "event_time").agg(F.min(preference).alias("by"))
     found = measure_past(
-        _with_group(distinct_events(placed(purchases)), linked),
+        _with_group(placed(purchases).select(*IDENTITY), linked).distinct(),
         instants,
         {"latest": (F.max, F.struct("event_time", "by"))},
-        keys=["group_id"],
+        key="group_id",
     )
     click = F.when(is_within("latest.event_time", horizon), F.col("latest"))
     return as_purchases(

@@ -28,6 +28,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def executor_heap_bytes(spark: SparkSession) -> int:
+    """The heap of each process that runs tasks."""
+    context = spark.sparkContext._jsc.sc()
+    return spark._jvm.Runtime.getRuntime().maxMemory() if context.isLocal() else context.executorMemory() * 2**20
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session's owner has left open."""

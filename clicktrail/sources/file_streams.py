@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.schemas import Schema
-from clicktrail.sources.files import Folder, new_work_dir
+from clicktrail.sources.files import Folder
 
 
 def watch_folder(
@@ -19,14 +19,9 @@ def watch_folder(
 
 def stream_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Stream a Parquet table from where it lies, be it a folder or a single file."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"There is no table at {path}")
     parent, separator, name = path.rstrip("/").rpartition("/")
     # Spark streams a single file only when a pattern selects it.
     pattern = "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}"
     return spark.readStream.schema(schema).parquet(parent + separator + pattern)
-
-
-def stream_rows(rows: DataFrame) -> DataFrame:
-    """Turn batch rows into a stream that delivers them once."""
-    path = new_work_dir(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return watch_folder(rows.sparkSession, path, rows.schema)

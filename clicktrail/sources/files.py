@@ -27,6 +27,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._fs.exists(self._location)
 
+    def is_mounted(self) -> bool:
+        """Whether the folder lies on a mounted disk rather than in a storage service."""
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         self._fs.mkdirs(self._location)
@@ -114,8 +118,8 @@ def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Dat
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a checkpoint in the shared folder, for a plan that needs them several times."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark).path)
-    return rows.checkpoint()
+    """Compute rows once, into a table in the shared folder, for a plan that needs them several times.
+
+    Unlike a checkpoint, the table tells the planner its true size and lets readers skip columns.
+    """
+    return store(rows, new_work_dir(rows.sparkSession, "step"))

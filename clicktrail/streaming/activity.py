@@ -9,9 +9,10 @@ from clicktrail.defaults import HORIZON, SESSION_GAP
 from clicktrail.functions.time import HOUR, MINUTE, duration_text
 from clicktrail.functions.values import sum_or_zero
 from clicktrail.operators.attribute import purchases_after_click
+from clicktrail.operators.copies import thin_copies
 from clicktrail.operators.deduplicate import drop_resends
-from clicktrail.operators.enrich import enrich, fits_broadcast
 from clicktrail.operators.events import IDENTITY, activity_totals, both_sources, placed
+from clicktrail.operators.skew import fits_broadcast
 from clicktrail.operators.windows import event_window, flatten_window
 from clicktrail.reports.audience import SKETCH_SIZE_LOG2
 
@@ -23,11 +24,12 @@ def attributed_revenue(purchases: DataFrame, clicks: DataFrame, horizon: timedel
     outer join would make a row for every pair only to merge them again.
     """
     attributed = F.col("attributed")
-    entries = purchases.withColumn("attributed", F.lit(False)).unionByName(
-        purchases_after_click(purchases, clicks, horizon).withColumn("attributed", F.lit(True))
+    sales = purchases.select(*IDENTITY)
+    entries = sales.withColumn("attributed", F.lit(False)).unionByName(
+        purchases_after_click(thin_copies(sales, IDENTITY), clicks, horizon).withColumn("attributed", F.lit(True))
     )
     windows = (
-        drop_resends(entries.select(*IDENTITY, "attributed"), [*IDENTITY, "attributed"])
+        drop_resends(entries, entries.columns)
         .groupBy(event_window())
         .agg(
             F.count_if(~attributed).alias("purchases_cnt"),
@@ -48,11 +50,11 @@ def city_traffic(clicks: DataFrame, purchases: DataFrame, cities: DataFrame, eve
     events = both_sources(clicks, purchases)
     window = event_window(every, every)
     if fits_broadcast(cities):
-        totals = enrich(events, F.broadcast(cities)).groupBy(window, "city").agg(*activity_totals())
+        totals = events.join(F.broadcast(cities), "user_id", "left").groupBy(window, "city").agg(*activity_totals())
     else:
         per_user = events.groupBy(window, "user_id").agg(*activity_totals())
         sums = [F.sum(name).alias(name) for name in ("clicks", "purchases", "revenue")]
-        totals = enrich(per_user, cities).groupBy("window", "city").agg(*sums)
+        totals = per_user.join(cities, "user_id", "left").groupBy("window", "city").agg(*sums)
     return flatten_window(totals).drop("window_end")
 
 

@@ -16,8 +16,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clicktrail.operators.attribute import attribute
-from clicktrail.operators.deduplicate import drop_repeats, drop_resends
+from clicktrail.operators.attribute import attribute, attribute_without_resends
+from clicktrail.operators.deduplicate import drop_repeats
 from clicktrail.operators.enrich import enrich
 from clicktrail.operators.events import as_clicks
 from clicktrail.operators.messages import decode_events, encode_attributions
@@ -27,7 +27,7 @@ from clicktrail.sources.user_files import read_users
 from clicktrail.sources.versioned import VersionedTable
 from clicktrail.streaming import runner, sinks
 from clicktrail.streaming.config import AppConfig
-from clicktrail.streaming.lateness import bound_lateness, without_end_marker
+from clicktrail.streaming.lateness import bound_lateness, correct_fast_clocks, without_end_marker
 
 CLICKS_ENRICHED = "clicks_enriched"
 ATTRIBUTED_TOPIC = "attributed_topic"
@@ -92,14 +92,13 @@ class Application:
         if self.config.users_dir is None:
             raise ValueError(f"The job {job} needs users_dir")
         clicks = without_end_marker(self._events(self.config.clicks, job))
-        return enrich(as_clicks(clicks), read_users(self.spark, self.config.users_dir))
+        return enrich(as_clicks(clicks), read_users(self.spark, self.config.users_dir), self.config.hot_users)
 
     def _attributed_purchases(self, job: str) -> DataFrame:
         purchases = self._timely_events(self.config.purchases, job)
         clicks = self._timely_events(self.config.clicks, job)
-        if self.config.drop_resends:
-            purchases, clicks = drop_resends(purchases), drop_resends(clicks)
-        return attribute(purchases, clicks, self.config.horizon)
+        rule = attribute_without_resends if self.config.drop_resends else attribute
+        return rule(purchases, clicks, self.config.horizon)
 
     def _purchase_totals(self, job: str) -> DataFrame:
         purchases = self._timely_events(self.config.purchases, job)
@@ -110,7 +109,10 @@ class Application:
         return as_clicks(drop_repeats(clicks, forget=self.config.forget_old_ids))
 
     def _timely_events(self, topic: Subscribable, job: str) -> DataFrame:
-        return bound_lateness(self._events(topic, job), self.config.lateness)
+        events = self._events(topic, job)
+        if self.config.max_clock_lead is not None:
+            events = correct_fast_clocks(events, self.config.max_clock_lead)
+        return bound_lateness(events, self.config.lateness)
 
     def _events(self, topic: Subscribable, job: str) -> DataFrame:
         return decode_events(topic.subscribe(self.spark, self._checkpoint(job)), self.config.event_schema)

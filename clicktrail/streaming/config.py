@@ -1,6 +1,7 @@
 """The configuration of the streaming application."""
 
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
@@ -27,8 +28,11 @@ class AppConfig:
         output_dir: Holds one table per job that stores its rows.
         checkpoint_dir: Holds one checkpoint per job.
         users_dir: The folder of user CSV files. Only enrichment needs it.
+        hot_users: Very active users, whose clicks are salted once the user files are too large to broadcast.
         event_schema: The schema of both input topics, field by field or as SQL text.
         lateness: How far an event may trail the newest one.
+        max_clock_lead: An event dated further than this after its arrival counts as of its arrival, so that
+            a wrong clock can't make all other events late. By default every clock is trusted.
         horizon: How long after a click a purchase is still attributed to it.
         window_size: The length of the purchase windows.
         window_slide: The distance between their starts.
@@ -44,8 +48,10 @@ class AppConfig:
     output_dir: str
     checkpoint_dir: str
     users_dir: str | None = None
+    hot_users: Sequence[int] = ()
     event_schema: Schema = EVENT
     lateness: timedelta = defaults.LATENESS
+    max_clock_lead: timedelta | None = None
     horizon: timedelta = defaults.HORIZON
     window_size: timedelta = defaults.WINDOW_SIZE
     window_slide: timedelta = defaults.WINDOW_SLIDE
@@ -55,8 +61,9 @@ class AppConfig:
     console_transcript: bool = False
 
     def __post_init__(self) -> None:
-        if self.lateness < timedelta(0):
-            raise ValueError("lateness must not be negative")
+        for name in ("lateness", "max_clock_lead", "batch_interval"):
+            if (getattr(self, name) or timedelta(0)) < timedelta(0):
+                raise ValueError(f"{name} must not be negative")
         if self.horizon <= timedelta(0):
             raise ValueError("horizon must be positive")
         if not timedelta(0) < self.window_slide <= self.window_size:

@@ -8,17 +8,23 @@ Everything after a marker is late, so a checkpoint that has seen one is finished
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktrail.defaults import LATENESS
-from clicktrail.functions.time import duration_text
+from clicktrail.functions.time import duration_text, micros, micros_between
+from clicktrail.operators.messages import payload_columns
 from clicktrail.schemas import ENVELOPE
+from clicktrail.sources.files import Folder
 
 # Seconds since the epoch; close to the last instant that a timestamp can hold.
 _END_OF_INPUT = 9_000_000_000_000
 
+# The marker has an id and a user, so that filters on those let it through. It has no time of arrival.
+_END_PAYLOAD = f'{{"event_id":"end","event_time":{_END_OF_INPUT},"user_id":0}}'
+_END_FILE = "end.json"
+
 # A bound under which no real event is late, while an end marker still finishes the stream.
 UNLIMITED_LATENESS = timedelta(days=36_500_000)
 
@@ -28,26 +34,40 @@ def bound_lateness(events: DataFrame, lateness: timedelta = LATENESS) -> DataFra
     return without_end_marker(events.withWatermark("event_time", duration_text(lateness)))
 
 
-def without_end_marker(events: DataFrame) -> DataFrame:
-    """Drop end markers. Spark never moves a filter on the event time ahead of the watermark."""
-    return events.where(~F.col("event_time").eqNullSafe(_end_time()))
+def correct_fast_clocks(events: DataFrame, max_lead: timedelta) -> DataFrame:
+    """Date an event by its arrival if its sender's clock is more than ``max_lead`` ahead of that.
+
+    A watermark never moves back, so one event dated next year would make all others late until then.
+    """
+    is_ahead = micros_between("processing_ts", "event_time") > micros(max_lead)
+    return events.withColumn("event_time", F.when(is_ahead, F.col("processing_ts")).otherwise(F.col("event_time")))
 
 
-def end_marker(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An end marker as a typed event. It has an id and a user, so that filters on those let it through."""
-    return _one_row(spark, schema, event_id=F.lit("end"), event_time=_end_time(), user_id=F.lit(0))
+def without_end_marker(events: DataFrame) -> DataFrame:
+    """Drop end markers. Spark never moves a filter on the event time ahead of the watermark."""
+    return events.where(~F.col("event_time").eqNullSafe(F.timestamp_seconds(F.lit(_END_OF_INPUT))))
 
 
 def end_marker_message(spark: SparkSession) -> DataFrame:
     """An end marker as a topic message."""
-    payload = f'{{"event_id":"end","event_time":{_END_OF_INPUT},"user_id":0}}'
-    return _one_row(spark, ENVELOPE, value=F.lit(payload))
+    return _in_envelope(spark.range(1, numPartitions=1).select(F.lit(_END_PAYLOAD).alias("value")))
+
+
+def end_marker_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A stream that delivers one :func:`end_marker_message`, from a file that it keeps in the folder ``path``."""
+    folder = Folder(spark, path)
+    if _END_FILE not in folder.names():
+        folder.write_note(_END_FILE, _END_PAYLOAD)
+    return _in_envelope(spark.readStream.text(path))
 
 
-def _end_time() -> Column:
-    return F.timestamp_seconds(F.lit(_END_OF_INPUT))
+def as_typed_marker(marker: DataFrame, schema: StructType) -> DataFrame:
+    """Turn an end marker's message into a row of an event table."""
+    return marker.select(payload_columns(schema))
 
 
-def _one_row(spark: SparkSession, schema: StructType, **values: Column) -> DataFrame:
-    columns = [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1, numPartitions=1).select(*columns)
+def _in_envelope(payloads: DataFrame) -> DataFrame:
+    sources = {"value": "value"}
+    return payloads.selectExpr(
+        *[f"CAST({sources.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in ENVELOPE]
+    )

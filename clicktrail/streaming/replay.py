@@ -1,5 +1,6 @@
 """Feeding stored data to streaming jobs, to reprocess it or to see what a live run would have done."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,74 +9,114 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clicktrail.operators.events import from_archive
-from clicktrail.sources.file_streams import stream_rows, watch_folder
+from clicktrail.sources.file_streams import watch_folder
 from clicktrail.sources.files import Folder, OwnFolder, new_work_dir
+from clicktrail.sources.shop import Shop
 from clicktrail.sources.topics import Subscribable
-from clicktrail.streaming.lateness import bound_lateness, end_marker, end_marker_message
-from clicktrail.streaming.runner import running, start
+from clicktrail.streaming.lateness import as_typed_marker, bound_lateness, end_marker_stream
+from clicktrail.streaming.runner import await_all, running, start
 from clicktrail.streaming.sinks import read_table, to_table
-
-
-def backlog(archive_stream: DataFrame) -> DataFrame:
-    """Events of a streamed archive under the usual lateness bound, with an end that leaves nothing pending."""
-    marker = stream_rows(end_marker(archive_stream.sparkSession, archive_stream.schema))
-    return bound_lateness(from_archive(archive_stream.unionByName(marker)))
+from clicktrail.streaming.state import state_sized_for
 
 
 @dataclass(frozen=True)
 class FinishedTopic:
-    """A topic that will get no more messages, so that one run over it leaves nothing pending."""
+    """A topic that will get no more messages, so that one run over it leaves nothing pending.
+
+    The topic must deliver all it has in one batch, since whatever follows the end marker is late.
+    """
 
     topic: Subscribable
 
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Stream the topic's messages together with an end marker."""
-        marker = end_marker_message(spark)
-        path = f"{checkpoint}/end_marker"
-        marker.write.mode("ignore").parquet(path)
-        return self.topic.subscribe(spark, checkpoint).unionByName(watch_folder(spark, path, marker.schema))
+        marker = end_marker_stream(spark, f"{checkpoint}/end_marker")
+        return self.topic.subscribe(spark, checkpoint).unionByName(marker)
+
+
+class Replay(ABC):
+    """One run of one query over stored events, with its table and checkpoint in a fresh shared folder."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self.work_dir = new_work_dir(spark, name)
+        self.table_dir = f"{self.work_dir}/{name}"
+        self.checkpoint = f"{self.work_dir}/checkpoint"
+
+    @abstractmethod
+    def run(self, writer: DataStreamWriter) -> None:
+        """Deliver all events to a query that was built on this replay's streams."""
+
+    def run_to_table(self, result: DataFrame) -> DataFrame:
+        """Deliver all events, appending ``result`` to a new table, and return the stored rows."""
+        self.run(to_table(result, self.table_dir))
+        return read_table(result, self.table_dir)
 
 
-class DailyReplay:
-    """Delivers stored events to one query in one batch per ``processing_date``, in date order.
+class Backlog(Replay):
+    """Delivers the shop's archives in one batch, from where they lie. Nothing is late and nothing stays pending."""
 
-    Build the query on :attr:`stream`, then call :meth:`run` or :meth:`run_to_table` once. The events are
-    copied in one parallel pass, and each day then arrives through a single rename. ``ending`` holds rows
-    to deliver after the last day, such as end markers.
+    def __init__(self, shop: Shop, name: str):
+        super().__init__(shop.spark, name)
+        self._shop = shop
+
+    def clicks(self) -> DataFrame:
+        """The clicks as a stream with the usual lateness bound."""
+        return self._finished(self._shop.click_archive_stream())
+
+    def purchases(self) -> DataFrame:
+        """The purchases as a stream with the usual lateness bound."""
+        return self._finished(self._shop.purchase_archive_stream())
+
+    def run(self, writer: DataStreamWriter) -> None:
+        """Deliver all events to a query that was built on :meth:`clicks` and :meth:`purchases`."""
+        with state_sized_for(self._shop.click_archive().union(self._shop.purchase_archive())):
+            await_all([start(self.spark, writer, self.name, self.checkpoint, drain=True)])
+
+    def _finished(self, archive: DataFrame) -> DataFrame:
+        marker = as_typed_marker(end_marker_stream(self.spark, f"{self.work_dir}/end_marker"), archive.schema)
+        return bound_lateness(from_archive(archive.unionByName(marker)))
+
+
+class DailyReplay(Replay):
+    """Delivers events in one batch per ``processing_date``, in date order.
+
+    The events are copied in one parallel pass, and each day then arrives through a single rename.
+    ``ending`` holds rows to deliver after the last day, such as end markers.
     """
 
     def __init__(self, events: DataFrame, name: str, ending: DataFrame | None = None):
-        self.name = name
-        self.spark = events.sparkSession
-        self.work_dir = new_work_dir(self.spark, name)
+        super().__init__(events.sparkSession, name)
+        self._events = events
+        self._ending = ending
         self._input = OwnFolder(Folder(self.spark, self.work_dir), "input-")
         self._waiting = self._input / "waiting"
         self._arrived = self._input / "arrived"
-
-        events.withColumn("day", F.unix_date("processing_date")).write.partitionBy("day").parquet(self._waiting.path)
-        self._deliveries = sorted(self._waiting.names("day="), key=lambda day: int(day.removeprefix("day=")))
-        if ending is not None:
-            ending.write.parquet((self._waiting / "ending").path)
-            self._deliveries.append("ending")
         self.stream = watch_folder(self.spark, self._arrived.path, events.schema)
 
     def run(self, writer: DataStreamWriter) -> None:
         """Deliver all days. Halfway, the query is stopped and resumed from its checkpoint, as in a deployment."""
-        half = (len(self._deliveries) + 1) // 2
         try:
-            self._deliver(writer, self._deliveries[:half])
-            self._deliver(writer, self._deliveries[half:])
+            deliveries = self._pack_deliveries()
+            half = (len(deliveries) + 1) // 2
+            with state_sized_for(self._events):
+                self._deliver(writer, deliveries[:half])
+                self._deliver(writer, deliveries[half:])
         finally:
             self._input.discard()
 
-    def run_to_table(self, result: DataFrame) -> DataFrame:
-        """Deliver all days, appending ``result`` to a new table, and return the stored rows."""
-        table = f"{self.work_dir}/{self.name}"
-        self.run(to_table(result, table))
-        return read_table(result, table)
+    def _pack_deliveries(self) -> list[str]:
+        by_day = self._events.withColumn("day", F.unix_date("processing_date"))
+        by_day.write.partitionBy("day").parquet(self._waiting.path)
+        days = sorted(self._waiting.names("day="), key=lambda day: int(day.removeprefix("day=")))
+        if self._ending is None:
+            return days
+        self._ending.write.parquet((self._waiting / "ending").path)
+        return [*days, "ending"]
 
     def _deliver(self, writer: DataStreamWriter, deliveries: Sequence[str]) -> None:
-        with running([start(self.spark, writer, self.name, f"{self.work_dir}/checkpoint")]) as (query,):
+        with running([start(self.spark, writer, self.name, self.checkpoint)]) as (query,):
             for delivery in deliveries:
                 (self._waiting / delivery).move_to(self._arrived / delivery)
                 query.processAllAvailable()

@@ -10,43 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktrail.functions.time import duration_text
-from clicktrail.session import default_settings, is_local
+from clicktrail.session import default_settings
 from clicktrail.sources.files import new_work_dir
 from clicktrail.streaming.sinks import read_table, to_table
+from clicktrail.streaming.state import state_settings
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# Seen ids and waiting clicks outgrow the heap, so state lies in RocksDB and only changes are uploaded.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# On a local disk Hadoop checksums files itself, and the default manager starts a process per rename.
-_LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
-
-def stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings that a query starts with wherever the session has none of its own.
-
-    The number of state partitions is frozen in the checkpoint. Set ``spark.sql.shuffle.partitions`` before
-    the first start if the cluster is going to grow.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if is_local(spark):
-        return {**_STATE_SETTINGS, **_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-    partitions = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
 
 
 def start(
@@ -63,7 +34,7 @@ def start(
     """
     trigger = {"availableNow": True} if drain else {"processingTime": duration_text(interval)}
     writer = writer.queryName(name).outputMode("append").option("checkpointLocation", checkpoint)
-    with default_settings(spark, stream_settings(spark)):
+    with default_settings(spark, state_settings(spark, checkpoint)):
         return writer.trigger(**trigger).start()
 
 

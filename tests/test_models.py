@@ -71,18 +71,23 @@ def test_purchase_value_model(spark, data_dir, sample_dir):
         assert (known.value - known.predicted_value).abs().mean() < 0.7 * (known.value - median).abs().mean()
 
 
-def test_a_predicted_value_uses_only_earlier_events_of_other_ids(spark, sample_dir, tmp_path):
+def test_a_predicted_value_uses_only_strictly_earlier_events_and_never_the_purchase(spark, sample_dir, tmp_path):
+    # The three users share a history. The second has more events that must not count, the third one that must.
+    first, second, third = -1, -2, -3
+    shared = [("c", 0, user, 300) for user in (first, second, third)]
+    clicks = [*shared, ("same instant", 100, second, 9), ("later", 101, second, 9), ("earlier", 50, third, 9)]
+    wanted = [("p", 100, first, None), ("p", 100, second, 9), ("p", 100, third, None)]
+
+    # The second user's later click and an earlier version of the purchase are even among the training rows.
     shop = Shop(spark, sample_dir)
     model = PurchaseValueModel(str(tmp_path / "model"))
-    model.fit(shop.clicks(), shop.purchases())
+    model.fit(
+        shop.clicks().union(events(spark, ("later", 101, second, 9))),
+        shop.purchases().union(events(spark, ("p", 50, second, 9))),
+    )
 
-    # The three users share a history. The second has more events that must not count, the third one that must.
-    clicks = [("c", 0, user, 300) for user in (1, 2, 3)] + [("same instant", 100, 2, 9), ("later", 101, 2, 9)]
-    wanted = [("p", 100, 1, None), ("p", 100, 2, 9), ("p", 100, 3, None)]
-    purchases = [*wanted, ("p", 50, 2, 9), ("same instant", 100, 2, 9), ("earlier", 50, 3, 9)]
-    predicted = model.predict(events(spark, *wanted), events(spark, *clicks), events(spark, *purchases))
-    value = dict(rows(predicted, "user_id", "predicted_value"))
-    assert value[2] == value[1] > value[3]
+    value = dict(rows(model.predict(events(spark, *wanted), events(spark, *clicks)), "user_id", "predicted_value"))
+    assert value[second] == value[first] > value[third]
 
 
 def test_user_return_model(spark, data_dir, sample_dir):
