@@ -1,4 +1,4 @@
-"""How events arrive: resent, late, or not at all for a while."""
+"""How late events arrive, and what a lateness bound makes a stream lose."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,45 +6,25 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.defaults import LATENESS
-from clicktrail.functions.time import (
-    MILLISECOND,
-    MINUTE,
-    SECOND,
-    floor_div,
-    floor_time,
-    micros,
-    micros_between,
-    period_of,
-)
+from clicktrail.defaults import HORIZON, LATENESS
+from clicktrail.functions.time import MILLISECOND, MINUTE, SECOND, floor_time, micros, micros_between, period_of
 from clicktrail.functions.values import sum_or_zero
-from clicktrail.operators.events import SOURCES, both_sources, is_click
+from clicktrail.operators.coverage import Coverage
+from clicktrail.operators.events import SOURCES, both_sources, is_click, is_purchase
 from clicktrail.operators.skew import look_up
-from clicktrail.operators.timeline import accumulate
+from clicktrail.operators.sweep import sweep
+from clicktrail.operators.timeline import Span, accumulate
 from clicktrail.operators.windows import event_window, flatten_window
 from clicktrail.sources.files import cut_lineage
 
 CANDIDATE_DELAYS = tuple(timedelta(seconds=seconds) for seconds in (5, 10, 20, 60, 300, 3600))
 
-_SLOTS_PER_BLOCK = 5_000
-
 
 def arrival_lag() -> Column:
     """Microseconds from an event to its arrival. It is negative if the sender's clock runs ahead."""
     return micros_between("event_time", "processing_ts")
 
 
-def repeated_ids(events: DataFrame) -> DataFrame:
-    """List the ids that were delivered more than once. More than one of ``versions`` means the copies disagree."""
-    return (
-        events.groupBy("event_id", "event_time", "user_id", "value")
-        .count()
-        .groupBy("event_id")
-        .agg(F.sum("count").alias("deliveries"), F.count("*").alias("versions"))
-        .where(F.col("deliveries") > 1)
-    )
-
-
 def daily_lag(events: DataFrame, threshold: timedelta = timedelta(seconds=10)) -> DataFrame:
     """Count per arrival date the events that lag by ``threshold`` or more, and give the worst lag."""
     return events.groupBy("processing_date").agg(
@@ -76,6 +56,7 @@ def losses_by_delay(events: DataFrame, delays: Sequence[timedelta] = CANDIDATE_D
     watermark less often than that, so this is the most that a stream can lose.
     """
     timed = events.where(F.col("event_time").isNotNull()).select("processing_ts", "event_time", "value")
+    moment = F.unix_micros("processing_ts").alias("moment")
     fronts = accumulate(
         timed.groupBy("processing_ts").agg(F.min("event_time").alias("oldest"), F.max("event_time").alias("newest")),
         keys=[],
@@ -85,27 +66,34 @@ def losses_by_delay(events: DataFrame, delays: Sequence[timedelta] = CANDIDATE_D
         include_own=False,
     )
     # Only the moments at which something arrives late are joined back to their events.
-    behind = fronts.where(micros_between("oldest", "front") >= micros(min(delays))).select("processing_ts", "front")
+    behind = fronts.where(micros_between("oldest", "front") >= micros(min(delays))).select(moment, "front")
 
-    def losses(delay: timedelta) -> Column:
+    def losses(delay: timedelta) -> dict[str, Column]:
         is_late = micros_between("event_time", "front") >= micros(delay)
-        return F.struct(
-            F.lit(delay // SECOND).alias("delay_seconds"),
-            F.count("*").alias("events"),
-            F.count_if(is_late).alias("late_events"),
-            sum_or_zero(F.when(is_late, F.col("value"))).alias("late_value"),
-        )
+        return {
+            "delay_seconds": F.lit(delay // SECOND),
+            "events": F.count("*"),
+            "late_events": F.count_if(is_late),
+            "late_value": sum_or_zero(F.when(is_late, F.col("value"))),
+        }
 
-    sweep = timed.join(behind, "processing_ts", "left").agg(F.array(*map(losses, delays)).alias("sweep"))
-    return sweep.select(F.inline("sweep"))
+    judged = look_up(timed.select(moment, "event_time", "value"), cut_lineage(behind), ["moment"])
+    return sweep(judged, map(losses, delays))
 
 
 def with_daily_watermark(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """Add the ``watermark`` that each event meets if every arrival date is one batch; null on the first."""
+    """Add the ``watermark`` that each event meets if every arrival date is one batch; null on the first.
+
+    Events of both sources share the watermark of the slower one, as they do in a join.
+    """
+    inputs = [F.col("source") == source for source in SOURCES] if "source" in events.columns else [F.lit(True)]
+    newest = F.array(*[F.max(F.when(is_input, F.col("event_time"))) for is_input in inputs])
     earlier_days = Window.orderBy("processing_date").rowsBetween(Window.unboundedPreceding, -1)
-    watermark = floor_time(F.max("newest").over(earlier_days), MILLISECOND) - F.lit(lateness)
+    so_far = [F.max(F.col("newest")[index]).over(earlier_days) for index in range(len(inputs))]
+    # Nulls sort first, so there is no watermark until every input has delivered a time.
+    watermark = floor_time(F.sort_array(F.array(*so_far))[0], MILLISECOND) - F.lit(lateness)
     # One row per calendar day, which bounds both the window and the broadcast.
-    days = events.groupBy("processing_date").agg(F.max("event_time").alias("newest"))
+    days = events.groupBy("processing_date").agg(newest.alias("newest"))
     return events.join(F.broadcast(days.select("processing_date", watermark.alias("watermark"))), "processing_date")
 
 
@@ -141,53 +129,30 @@ def deduplication_balance(received: DataFrame, kept: DataFrame, lateness: timede
     )
 
 
-def silences(clicks: DataFrame, purchases: DataFrame, longer_than: timedelta = LATENESS) -> DataFrame:
-    """List the pauses in each input's arrivals, with how many events the other input delivered meanwhile.
-
-    The slower input sets the watermark of a join, so those events' results were held back.
+def attribution_outcomes(
+    purchases: DataFrame, clicks: DataFrame, lateness: timedelta = LATENESS, horizon: timedelta = HORIZON
+) -> DataFrame:
+    """Total each day's purchases that have a time by what a daily attribution stream makes of them.
 
-    No such pause fits inside a slot of time of length ``longer_than``. So only the ends of slots are put in
-    order, and each event then learns from its own slot which pause it falls into.
+    The ``outcome`` is ``purchase_late`` if the purchase is dropped, ``attributed``, ``clicks_late`` if it is
+    published without a click because all of its clicks were dropped, or ``no_click`` if it really had none.
     """
-    time = F.col("processing_ts")
-    arrivals = both_sources(clicks, purchases).select("source", time, period_of(time, longer_than).alias("slot"))
-    slots = cut_lineage(_slot_ends(arrivals))
-
-    def pause_ending_here(source: str) -> Column:
-        start, end = F.col(f"previous_{source}").alias("gap_start"), F.col(f"first_{source}").alias("gap_end")
-        return F.struct(F.lit(source).alias("source"), start, end)
-
-    def pause_around_event(source: str) -> Column:
-        first, last = F.col(f"first_{source}"), F.col(f"last_{source}")
-        start = F.when(time > last, last).when(first.isNull() | (time < first), F.col(f"previous_{source}"))
-        return F.struct(F.lit(source).alias("source"), start.alias("gap_start"))
-
-    pauses = (
-        slots.select(F.inline(F.array(*map(pause_ending_here, SOURCES))))
-        .withColumn("gap_us", micros_between("gap_start", "gap_end"))
-        .where(F.col("gap_us") > micros(longer_than))
+    events = with_daily_watermark(both_sources(clicks, purchases), lateness).withColumn(
+        "is_late", F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
     )
-    in_other_input = F.when(is_click(), pause_around_event("purchases")).otherwise(pause_around_event("clicks"))
-    meanwhile = (
-        look_up(arrivals, slots, ["slot"])
-        .groupBy(in_other_input["source"].alias("source"), in_other_input["gap_start"].alias("gap_start"))
-        .agg(F.count("*").alias("other_events"))
+    sales = (
+        events.where(is_purchase() & F.col("event_time").isNotNull())
+        .groupBy("processing_date", "user_id", "event_time", "is_late")
+        .agg(F.count("*").alias("purchases"), sum_or_zero("value").alias("revenue"))
     )
-    return pauses.join(meanwhile, ["source", "gap_start"], "left").fillna(0, ["other_events"])
-
-
-def _slot_ends(arrivals: DataFrame) -> DataFrame:
-    """Each input's first and last arrival within a slot, and its last one before the slot."""
-    ends = [
-        end(F.when(F.col("source") == source, F.col("processing_ts"))).alias(f"{name}_{source}")
-        for source in SOURCES
-        for name, end in {"first": F.min, "last": F.max}.items()
-    ]
-    return accumulate(
-        arrivals.groupBy("slot").agg(*ends),
-        keys=[],
-        block=floor_div(F.col("slot"), _SLOTS_PER_BLOCK),
-        order=["slot"],
-        totals={f"previous_{source}": (F.max, F.col(f"last_{source}")) for source in SOURCES},
-        include_own=False,
+    for name, seen in {"live": events.where(is_click() & ~F.col("is_late")), "in_truth": clicks}.items():
+        sales = Coverage(seen, Span.before(horizon)).mark(sales, name)
+    outcome = (
+        F.when(F.col("is_late"), "purchase_late")
+        .when(F.col("live"), "attributed")
+        .when(F.col("in_truth"), "clicks_late")
+        .otherwise("no_click")
+    )
+    return sales.groupBy("processing_date", outcome.alias("outcome")).agg(
+        F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
     )

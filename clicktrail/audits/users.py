@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clicktrail.defaults import HORIZON
 from clicktrail.functions.csv_cells import is_blank, split_cells
 from clicktrail.functions.time import HOUR, floor_time
+from clicktrail.functions.values import whole_number
 from clicktrail.operators.events import activity_totals, both_sources, distinct_events
 from clicktrail.operators.skew import with_group_totals
 from clicktrail.operators.timeline import Span, Total, measure_among
@@ -29,7 +30,7 @@ def export_problems(lines: DataFrame) -> DataFrame:
     checked = cells.select(
         "file_name",
         "line_no",
-        F.when(F.col("user_id").rlike(r"\A[+-]?[0-9]+\z"), F.col("user_id").try_cast("int")).alias("user_id"),
+        whole_number(F.col("user_id")).alias("user_id"),
         F.col("misshapen").isNotNull().alias("misshapen"),
         F.greatest(*[F.col(name).isNull() for name in USER.names[1:]]).alias("lacks_text"),
     )

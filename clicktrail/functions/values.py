@@ -1,4 +1,4 @@
-"""Expressions on the worth of clicks and purchases."""
+"""Expressions on numbers, such as the worth of clicks and purchases."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def whole_number(text: Column) -> Column:
+    """Read digits with an optional sign as a 32-bit number. Any other text gives null."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
+
+
 def is_plausible(value: str = "value") -> Column:
     """Whether a value lies in the range that a working sender produces."""
     return F.col(value).between(LEAST_VALUE, GREATEST_VALUE)

@@ -1,6 +1,6 @@
 """Keeping the stored user table current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.schemas import PROFILE
@@ -8,6 +8,8 @@ from clicktrail.sources.files import cut_lineage
 from clicktrail.sources.user_files import read_users_in_order
 from clicktrail.sources.versioned import VersionedTable
 
+_TEXT_FIELDS = PROFILE.names[1:]
+
 
 def apply_export(profiles: VersionedTable, export_dir: str) -> None:
     """Replace or insert the users of a folder of CSV files. If the run fails, the old table stays readable.
@@ -16,7 +18,7 @@ def apply_export(profiles: VersionedTable, export_dir: str) -> None:
     ``replaced``, ``inserted`` or ``kept`` by this run.
     """
     stored = profiles.read().select(*PROFILE.names)
-    newest = cut_lineage(_last_line_per_user(read_users_in_order(profiles.spark, export_dir)))
+    newest = cut_lineage(newest_profiles(profiles.spark, export_dir))
     known = stored.select("user_id", F.lit("replaced").alias("status")).distinct()
 
     written = newest.join(known, "user_id", "left").fillna("inserted", ["status"])
@@ -24,10 +26,40 @@ def apply_export(profiles: VersionedTable, export_dir: str) -> None:
     profiles.overwrite(kept.unionByName(written))
 
 
-def _last_line_per_user(lines: DataFrame) -> DataFrame:
+def newest_profiles(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each user's last line in a folder of CSV files. Lines without a valid id are ignored."""
     return (
-        lines.where(F.col("user_id").isNotNull())
+        read_users_in_order(spark, export_dir)
+        .where(F.col("user_id").isNotNull())
         .groupBy(F.col("user_id").cast("bigint").alias("user_id"))
-        .agg(F.max_by(F.struct(*PROFILE.names[1:]), "position").alias("cells"))
+        .agg(F.max_by(F.struct(*_TEXT_FIELDS), "position").alias("cells"))
         .select("user_id", "cells.*")
     )
+
+
+def changed_fields(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """List the fields in which an export differs from the stored users, to review it before it is applied.
+
+    ``change`` is ``joined`` or ``left`` for all fields of a user who is on one side only, and ``changed`` for
+    a value that none of the user's stored rows has. Of several stored values the least is shown.
+    """
+    is_new, text = F.col("is_new"), F.col("text")
+    change = F.when(~F.col("was_stored"), "joined").when(~F.col("is_listed"), "left").otherwise("changed")
+    return (
+        stored.select(*PROFILE.names, F.lit(False).alias("is_new"))
+        .union(newest.select(*PROFILE.names, F.lit(True)))
+        .where(F.col("user_id").isNotNull())
+        .unpivot(["user_id", "is_new"], _TEXT_FIELDS, "field", "text")
+        .groupBy("user_id", "field", "text")
+        .agg(F.bool_or(~is_new).alias("is_old"), F.bool_or(is_new).alias("is_new"))
+        .groupBy("user_id", "field")
+        .agg(
+            F.bool_or("is_old").alias("was_stored"),
+            F.bool_or(is_new).alias("is_listed"),
+            F.bool_or(F.col("is_old") & is_new).alias("is_same"),
+            F.min(F.when(F.col("is_old"), text)).alias("old_value"),
+            F.min(F.when(is_new, text)).alias("new_value"),
+        )
+        .where(~F.col("is_same"))
+        .select("user_id", "field", change.alias("change"), "old_value", "new_value")
+    )

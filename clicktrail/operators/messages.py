@@ -8,13 +8,13 @@ from clicktrail.operators.events import with_processing_date
 from clicktrail.schemas import ATTRIBUTION, EVENT, Schema, as_struct
 
 
-def payload_columns(schema: Schema) -> Column:
+def payload_columns(schema: Schema, payload: str = "value") -> Column:
     """Expand a message's payload into one column per field.
 
     Through a generator the JSON is parsed exactly once. With a plain projection, Spark would copy the
     parser into every filter that it pushes down.
     """
-    return F.inline(F.array(parse_payload(F.col("value"), as_struct(schema))))
+    return F.inline(F.array(parse_payload(F.col(payload), as_struct(schema))))
 
 
 def decode_events(messages: DataFrame, schema: Schema = EVENT) -> DataFrame:

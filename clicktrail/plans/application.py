@@ -45,13 +45,9 @@ def capture_config(shop: Shop, with_users: bool = True) -> AppConfig:
     )
 
 
-def _all_messages(shop: Shop) -> DataFrame:
-    return shop.click_topic().read(shop.spark).union(shop.purchase_topic().read(shop.spark))
-
-
 def _drained(shop: Shop, jobs: Sequence[str]) -> Application:
     app = Application(shop.spark, capture_config(shop, with_users=CLICKS_ENRICHED in jobs))
-    with state_sized_for(_all_messages(shop)):
+    with state_sized_for(shop.messages()):
         app.drain(jobs)
     return app
 
@@ -154,7 +150,7 @@ def restart_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     topics_dir = new_work_dir(spark, "topics")
     clicks, purchases = (FolderTopic(name, f"{topics_dir}/{name}") for name in (CLICK_TOPIC, PURCHASE_TOPIC))
     captures = {clicks: shop.click_topic().read(spark), purchases: shop.purchase_topic().read(spark)}
-    is_early = arrived_before(latest_date(_all_messages(shop), "timestamp"), "timestamp")
+    is_early = arrived_before(latest_date(shop.messages(), "timestamp"), "timestamp")
 
     config = replace(capture_config(shop), clicks=clicks, purchases=purchases, lateness=UNLIMITED_LATENESS)
     app = Application(spark, config)
@@ -162,7 +158,7 @@ def restart_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
     for topic, messages in captures.items():
         topic.publish(messages.where(is_early))
-    with state_sized_for(_all_messages(shop)):
+    with state_sized_for(shop.messages()):
         app.drain(jobs)
     rows_at_stop = {job: app.delivered(job).count() for job in jobs}
 

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.audits import arrivals, messages, users
-from clicktrail.operators.events import both_sources
+from clicktrail.audits import lateness, messages, resends, silences, users
 from clicktrail.plans.sql_inputs import statement
 from clicktrail.sources.shop import Shop
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the click ids that were delivered more than once, and whether their copies disagree."""
-    return arrivals.repeated_ids(Shop(spark, data_dir).clicks())
+    return resends.repeated_ids(Shop(spark, data_dir).clicks())
 
 
 REPEATED_CLICK_IDS_SQL = statement("""
@@ -19,9 +18,24 @@ REPEATED_CLICK_IDS_SQL = statement("""
 """)
 
 
+def resend_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many resent clicks come too late for each candidate length of deduplication memory."""
+    return resends.resends_by_delay(Shop(spark, data_dir).clicks())
+
+
+RESENDS_BY_DELAY_SQL = statement("""
+    SELECT memory_seconds, count(*) FILTER (copy > 1) AS resends,
+           count(*) FILTER (processing_ts > first_arrival + to_seconds(memory_seconds)) AS unrecognised
+    FROM unnest([20, 60, 300, 3600, 21600, 86400]) AS memories(memory_seconds)
+    LEFT JOIN (SELECT processing_ts, row_number() OVER id AS copy, min(processing_ts) OVER id AS first_arrival
+               FROM clicks WHERE event_id IS NOT NULL WINDOW id AS (PARTITION BY event_id)) ON true
+    GROUP BY memory_seconds
+""")
+
+
 def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how late purchases arrive, to size the lateness bound."""
-    return arrivals.daily_lag(Shop(spark, data_dir).purchases())
+    return lateness.daily_lag(Shop(spark, data_dir).purchases())
 
 
 DAILY_PURCHASE_LAG_SQL = statement("""
@@ -35,7 +49,7 @@ DAILY_PURCHASE_LAG_SQL = statement("""
 def idle_input_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the silences of over 20 seconds in either input, which hold back attribution for the other."""
     shop = Shop(spark, data_dir)
-    return arrivals.silences(shop.clicks(), shop.purchases())
+    return silences.silences(shop.clicks(), shop.purchases())
 
 
 INPUT_SILENCES_SQL = statement("""
@@ -49,14 +63,9 @@ INPUT_SILENCES_SQL = statement("""
 """)
 
 
-def _both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    shop = Shop(spark, data_dir)
-    return both_sources(shop.click_topic().read(spark), shop.purchase_topic().read(spark))
-
-
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and types senders use each day, since decoding silently ignores surprises."""
-    return messages.field_drift(_both_topics(spark, data_dir))
+    return messages.field_drift(Shop(spark, data_dir).messages())
 
 
 PAYLOAD_FIELDS_SQL = statement("""
@@ -73,7 +82,7 @@ PAYLOAD_FIELDS_SQL = statement("""
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each topic partition for uneven load, missing offsets and record times that run backwards."""
-    return messages.offset_audit(_both_topics(spark, data_dir))
+    return messages.offset_audit(Shop(spark, data_dir).messages())
 
 
 PARTITION_OFFSETS_SQL = statement("""

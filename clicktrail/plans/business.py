@@ -91,3 +91,21 @@ RETENTION_BY_COHORT_SQL = statement("""
     FROM both_archives JOIN cohorts USING (user_id)
     GROUP BY cohort_date, day_offset, cohort_size
 """)
+
+
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many users have bought by each hour after they were first seen."""
+    shop = Shop(spark, data_dir)
+    return audience.first_purchase_curve(shop.clicks(), shop.purchases())
+
+
+FIRST_PURCHASE_CURVE_SQL = statement("""
+    WITH users AS (
+        SELECT min(processing_ts) FILTER (source = 'purchases') AS bought,
+               (epoch_us(coalesce(bought, any_value(archive_end))) - epoch_us(min(processing_ts))) // 3600000000 AS hour
+        FROM (SELECT *, max(processing_ts) OVER () AS archive_end FROM both_archives)
+        WHERE user_id IS NOT NULL GROUP BY user_id)
+    SELECT *, 1 - product(1 - new_buyers / waiting) OVER (ORDER BY hour) AS bought_share
+    FROM (SELECT hour, (SELECT count(*) FROM users WHERE hour >= u.hour) AS waiting, count(bought) AS new_buyers
+          FROM users u GROUP BY hour)
+""")

@@ -9,6 +9,8 @@ from clicktrail.functions.values import is_plausible
 from clicktrail.operators.events import arrived_before, as_clicks, as_purchases, latest_date, with_processing_date
 from clicktrail.operators.messages import decode_events, encode_events
 from clicktrail.plans.sql_inputs import statement
+from clicktrail.schemas import ARCHIVED_EVENT
+from clicktrail.sources.file_streams import watch_folder
 from clicktrail.sources.files import new_work_dir
 from clicktrail.sources.shop import Shop
 from clicktrail.sources.topics import FolderTopic
@@ -93,8 +95,22 @@ MESSAGES_AFTER_SUBSCRIBING_SQL = statement("""
 
 
 def source_parquet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the click archive's Parquet files, each exactly once, into a table partitioned by arrival date."""
-    return drain_to_table(with_processing_date(Shop(spark, data_dir).click_archive_stream()), "landed_clicks")
+    """Land the Parquet files of a watched folder, each exactly once, in a table partitioned by arrival date.
+
+    The click archive reaches the folder in two deliveries, the second of which is its last day.
+    """
+    archive = Shop(spark, data_dir).click_archive()
+    is_early = arrived_before(latest_date(archive))
+    work_dir = new_work_dir(spark, "landing")
+    inbox = f"{work_dir}/inbox"
+    dated = with_processing_date(watch_folder(spark, inbox, ARCHIVED_EVENT))
+
+    def deliver(clicks: DataFrame) -> DataFrame:
+        clicks.write.mode("append").parquet(inbox)
+        return drain_to_table(dated, "landed_clicks", work_dir)
+
+    deliver(archive.where(is_early))
+    return deliver(archive.where(~is_early))
 
 
 LANDED_CLICKS_SQL = statement("SELECT * FROM clicks")

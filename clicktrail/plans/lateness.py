@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.audits import arrivals
+from clicktrail.audits.lateness import attribution_outcomes, deduplication_balance, losses_by_delay, window_losses
 from clicktrail.operators.attribute import attribute
 from clicktrail.operators.deduplicate import drop_repeats
 from clicktrail.operators.events import as_clicks, both_sources, is_click, is_purchase
@@ -20,6 +20,9 @@ def _mark_before(table: str) -> str:
     return f"(SELECT {_MARK} FROM {table} WHERE processing_date < e.processing_date)"
 
 
+_LATE_FOR_JOIN = f"(event_time <= {_mark_before('clicks')} AND event_time <= {_mark_before('purchases')}) IS TRUE"
+
+
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the sliding totals that a live stream stores: without late purchases and without open windows."""
     replay = DailyReplay(Shop(spark, data_dir).purchases(), "closed_windows")
@@ -40,7 +43,7 @@ def stream_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = Shop(spark, data_dir).clicks()
     replay = DailyReplay(clicks, "timely_clicks")
     kept = replay.run_to_table(as_clicks(drop_repeats(bound_lateness(replay.stream))))
-    return arrivals.deduplication_balance(clicks, kept)
+    return deduplication_balance(clicks, kept)
 
 
 DEDUPLICATION_BALANCE_SQL = statement(f"""
@@ -65,10 +68,7 @@ def stream_late_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TIMELY_ATTRIBUTION_SQL = statement(f"""
-    WITH timely AS (
-        SELECT * FROM both_archives e
-        WHERE event_time IS NOT NULL
-          AND (event_time <= {_mark_before("clicks")} AND event_time <= {_mark_before("purchases")}) IS NOT TRUE)
+    WITH timely AS (FROM both_archives e WHERE event_time IS NOT NULL AND NOT {_LATE_FOR_JOIN})
     SELECT p.event_id, p.user_id, p.value, c.event_id AS click_id, c.event_time AS click_time
     FROM (FROM timely WHERE source = 'purchases') p LEFT JOIN (FROM timely WHERE source = 'clicks') c ON {MATCHES}
 """)
@@ -84,7 +84,7 @@ def stream_bounded_deduplication(spark: SparkSession, data_dir: str) -> DataFram
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many events of each input, and how much value, each candidate lateness bound would lose."""
     shop = Shop(spark, data_dir)
-    losses = both_sources(arrivals.losses_by_delay(shop.clicks()), arrivals.losses_by_delay(shop.purchases()))
+    losses = both_sources(losses_by_delay(shop.clicks()), losses_by_delay(shop.purchases()))
     return losses.select("source", "delay_seconds", "events", "late_events", "late_value")
 
 
@@ -105,7 +105,7 @@ LOSSES_BY_DELAY_SQL = statement("""
 
 def window_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the windows whose live totals fall short of a full recount because purchases came too late."""
-    return arrivals.window_losses(Shop(spark, data_dir).purchases())
+    return window_losses(Shop(spark, data_dir).purchases())
 
 
 WINDOW_LOSSES_SQL = statement(f"""
@@ -114,3 +114,22 @@ WINDOW_LOSSES_SQL = statement(f"""
     FROM (SELECT *, window_end <= {_mark_before("purchases")} AS is_lost FROM {in_windows("purchases")} e)
     GROUP BY window_start, window_end HAVING lost_cnt > 0
 """)
+
+
+def attribution_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how much revenue live attribution drops, or publishes without its click, through lateness."""
+    shop = Shop(spark, data_dir)
+    return attribution_outcomes(shop.purchases(), shop.clicks())
+
+
+ATTRIBUTION_OUTCOMES_SQL = statement(f"""
+    WITH judged AS (SELECT *, {_LATE_FOR_JOIN} AS is_late FROM both_archives e WHERE event_time IS NOT NULL),
+    c AS (FROM judged WHERE source = 'clicks')
+    SELECT processing_date, outcome, count(*) AS purchases, coalesce(sum(value), 0)::BIGINT AS revenue
+    FROM (SELECT *, CASE WHEN is_late THEN 'purchase_late'
+                         WHEN EXISTS (FROM c WHERE {MATCHES} AND NOT c.is_late) THEN 'attributed'
+                         WHEN EXISTS (FROM c WHERE {MATCHES}) THEN 'clicks_late'
+                         ELSE 'no_click' END AS outcome
+          FROM judged p WHERE source = 'purchases')
+    GROUP BY processing_date, outcome
+""")

@@ -1,10 +1,12 @@
-"""Upkeep of stored tables. Each job stores the shop's table in a fresh shared folder and works on it there."""
+"""Upkeep of stored tables. Jobs that change a table work on a copy of it in a fresh shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.audits.messages import with_fault
 from clicktrail.maintenance.archive import merge_messages, rebuild_enriched_day
-from clicktrail.maintenance.profiles import apply_export
+from clicktrail.maintenance.profiles import apply_export, changed_fields, newest_profiles
+from clicktrail.maintenance.repair import repair_messages
 from clicktrail.maintenance.totals import WindowTotals
 from clicktrail.operators.events import arrival_dates, latest_date
 from clicktrail.plans.backfills import enrich_clicks
@@ -53,6 +55,46 @@ UPDATED_PROFILES_SQL = statement("""
 """)
 
 
+def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who joined, who left and which fields changed between the stored users and the newest CSV export."""
+    shop = Shop(spark, data_dir)
+    return changed_fields(shop.profiles(), newest_profiles(spark, shop.restore_user_export()))
+
+
+_FIELDS = "unnest(['name', 'last_name', 'city', 'phone']) AS field, unnest([name, last_name, city, phone]) AS text"
+CHANGED_FIELDS_SQL = statement(f"""
+    WITH stored AS (SELECT user_id, {_FIELDS} FROM user_profiles WHERE user_id IS NOT NULL),
+    listed AS (SELECT user_id, {_FIELDS} FROM export_users WHERE user_id IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY file_name DESC, line_no DESC) = 1)
+    SELECT user_id, field,
+           CASE WHEN count(s.field) = 0 THEN 'joined' WHEN count(l.field) = 0 THEN 'left' ELSE 'changed' END AS change,
+           min(s.text) AS old_value, min(l.text) AS new_value
+    FROM stored s FULL JOIN listed l USING (user_id, field)
+    GROUP BY ALL HAVING change <> 'changed' OR bool_and(s.text IS DISTINCT FROM l.text)
+""")
+
+
+def repair_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the events of those faulty messages that only quote a number, rename the user or omit the action."""
+    return repair_messages(with_fault(Shop(spark, data_dir).messages()).where(F.col("reason").isNotNull()))
+
+
+REPAIRED_EVENTS_SQL = statement("""
+    WITH lenient AS (
+        SELECT source, msg_partition, msg_offset,
+               CASE WHEN user_id IS NULL THEN 'user_id' WHEN action IS NULL THEN 'action'
+                    WHEN value IS NULL THEN 'value' END AS reason,
+               event_id, event_time,
+               try_cast(regexp_extract(coalesce(payload ->> 'user_id', payload ->> 'userId'), '^[+-]?[0-9]+$')
+                        AS INTEGER) AS user_id,
+               coalesce(action, rtrim(source, 's')) AS action,
+               try_cast(regexp_extract(payload ->> 'value', '^[+-]?[0-9]+$') AS INTEGER) AS value,
+               processing_ts
+        FROM both_topics)
+    FROM lenient WHERE COLUMNS(*) IS NOT NULL
+""")
+
+
 def restate_late_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's purchases, however late, into one stored total per sliding window."""
     totals = WindowTotals(spark, new_work_dir(spark, "window_totals"))

@@ -25,6 +25,7 @@ from clicktrail.operators.events import (
     placed,
     unplaced,
 )
+from clicktrail.operators.sweep import sweep
 from clicktrail.operators.timeline import (
     Latest,
     Span,
@@ -168,22 +169,18 @@ def horizon_sweep(
     def clicks_seen(moment: int) -> Column:
         return sum_or_zero(F.when(F.col("moment") == moment, F.col("seen").cast("decimal(20,0)")))
 
-    def outcome(moment: int, horizon: timedelta) -> Column:
+    def outcome(moment: int, horizon: timedelta) -> dict[str, Column]:
         attributed = is_own_time & is_within("latest", horizon)
-        return F.struct(
-            F.lit(horizon // SECOND).alias("horizon_seconds"),
-            F.count_if(is_own_time).alias("purchases"),
-            F.count_if(attributed).alias("attributed_purchases"),
-            sum_or_zero(F.when(attributed, F.col("value"))).alias("attributed_revenue"),
-            (clicks_seen(0) - clicks_seen(moment)).cast("bigint").alias("pairs"),
-        )
-
-    outcomes = F.array(*[outcome(moment, horizon) for moment, horizon in enumerate(horizons, 1)])
-    return (
-        answers.unionByName(unplaced(sales).select(F.lit(0).alias("moment")), allowMissingColumns=True)
-        .agg(outcomes.alias("sweep"))
-        .select(F.inline("sweep"))
-    )
+        return {
+            "horizon_seconds": F.lit(horizon // SECOND),
+            "purchases": F.count_if(is_own_time),
+            "attributed_purchases": F.count_if(attributed),
+            "attributed_revenue": sum_or_zero(F.when(attributed, F.col("value"))),
+            "pairs": (clicks_seen(0) - clicks_seen(moment)).cast("bigint"),
+        }
+
+    everything = answers.unionByName(unplaced(sales).select(F.lit(0).alias("moment")), allowMissingColumns=True)
+    return sweep(everything, [outcome(moment, horizon) for moment, horizon in enumerate(horizons, 1)])
 
 
 def with_conversion(clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:

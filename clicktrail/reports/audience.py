@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import SESSION_GAP
-from clicktrail.functions.time import micros, micros_between, period_of, utc_date
+from clicktrail.functions.time import HOUR, floor_div, micros, micros_between, period_of, utc_date
 from clicktrail.operators.events import both_sources, distinct_events, is_click, is_purchase, placed
 from clicktrail.operators.timeline import BLOCK
 
@@ -65,6 +65,29 @@ def retention_by_cohort(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def first_purchase_curve(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Estimate the share of users who have bought by each hour after their first event arrived.
+
+    Users who came recently haven't had the same time to buy as the others. The Kaplan-Meier estimate counts
+    each of them as ``waiting`` only for as long as the archive can follow them.
+    """
+    events = both_sources(clicks, purchases).withColumn("at", F.unix_micros("processing_ts"))
+    archive_end = events.agg(F.max("at")).first()[0] or 0
+    waited = F.coalesce("first_purchase", F.lit(archive_end)) - F.col("first_seen")
+    hours = (
+        events.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min("at").alias("first_seen"), F.min(F.when(is_purchase(), F.col("at"))).alias("first_purchase"))
+        .groupBy(floor_div(waited, micros(HOUR)).alias("hour"))
+        .agg(F.count("*").alias("users"), F.count("first_purchase").alias("new_buyers"))
+    )
+    # One row per hour that the archive spans, which bounds these windows.
+    in_order = Window.orderBy("hour")
+    waiting = F.sum("users").over(Window.orderBy(F.desc("hour")))
+    bought_share = 1 - F.product(1 - F.col("new_buyers") / F.col("waiting")).over(in_order)
+    return hours.select("hour", waiting.alias("waiting"), "new_buyers").withColumn("bought_share", bought_share)
+
+
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """Summarise each arrival date's users in a theta sketch of bounded size.
 

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON
 from clicktrail.functions.values import sum_or_zero
 from clicktrail.operators.events import distinct_events, placed
+from clicktrail.operators.sweep import sweep
 from clicktrail.operators.timeline import Span, Total, measure_nearby
 from clicktrail.sources.files import cut_lineage
 
@@ -40,15 +41,11 @@ def decay_weights(
         for _ in range(iterations):
             weights = _redistribute(patterns, weights)
 
-    outcomes = [
-        F.struct(
-            F.lit(band).alias("age_band"),
-            sum_or_zero(F.col("clicks")[band] * F.col("purchases")).alias("pairs"),
-            F.lit(weight).alias("weight"),
-        )
-        for band, weight in enumerate(weights)
-    ]
-    return patterns.agg(F.array(*outcomes).alias("bands")).select(F.inline("bands"))
+    def outcome(band: int) -> dict[str, Column]:
+        pairs = sum_or_zero(F.col("clicks")[band] * F.col("purchases"))
+        return {"age_band": F.lit(band), "pairs": pairs, "weight": F.lit(weights[band])}
+
+    return sweep(patterns, map(outcome, range(bands)))
 
 
 def _redistribute(patterns: DataFrame, weights: list[float]) -> list[float]:

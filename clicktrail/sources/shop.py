@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clicktrail.operators.events import from_archive
+from clicktrail.operators.events import both_sources, from_archive
 from clicktrail.schemas import ARCHIVED_EVENT, FILE_LINE, PROFILE
 from clicktrail.sources.file_streams import stream_table
 from clicktrail.sources.files import new_work_dir
@@ -52,6 +52,10 @@ class Shop:
         """The captured purchase topic."""
         return CapturedTopic(self._path("purchase_messages"))
 
+    def messages(self) -> DataFrame:
+        """All messages of both captured topics, with their ``source``."""
+        return both_sources(self.click_topic().read(self.spark), self.purchase_topic().read(self.spark))
+
     def profiles(self) -> DataFrame:
         """The stored user table. A user may have several rows."""
         return self._read("user_profiles", PROFILE)

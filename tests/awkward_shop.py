@@ -83,6 +83,11 @@ DAMAGED_PAYLOADS = [
     b'{"event_id": "z", "event_time": "2024-02-28T00:00:01", "user_id": 1, "action": "click", "value": -1}',
     b'{"event_id": "n", "event_time": "2024-02-30T00:00:00Z", "User_id": 1, "extra": {"value": 4}, "tags": [1]}',
     b'{"event_id": "say \\"hi\\" \\\\", "event_time": "2024-02-28T00:00:02Z", "user_id": 2, "action": null}',
+    b'{"event_id": "r1", "event_time": "2024-02-28T00:00:03Z", "userId": 2, "value": "+5"}',
+    b'{"event_id": "r2", "event_time": "2024-02-28T00:00:04Z", "user_id": 2, "action": "click", "value": "5"}',
+    b'{"event_id": "r3", "event_time": "2024-02-28T00:00:05Z", "user_id": " 2", "userId": 2, "value": 5}',
+    b'{"a:": "b", ": 12": 3, "k\\": 12": "x\\": \\"y", "n1": 10.5e3, "zero": 0}',
+    b'{"event_id": "leading zero", "user_id": 007}',
 ]
 
 

@@ -35,6 +35,7 @@ STATED_JOBS = {
     application.run_all_streams: application.DELIVERY_COUNTS_SQL,
     application.restart_all_streams: application.COUNTS_AROUND_RESTART_SQL,
     audits.duplicate_report: audits.REPEATED_CLICK_IDS_SQL,
+    audits.resend_delay_sweep: audits.RESENDS_BY_DELAY_SQL,
     audits.lag_report: audits.DAILY_PURCHASE_LAG_SQL,
     audits.idle_input_gaps: audits.INPUT_SILENCES_SQL,
     audits.payload_field_drift: audits.PAYLOAD_FIELDS_SQL,
@@ -54,11 +55,13 @@ STATED_JOBS = {
     business.revenue_anomalies: business.MINUTE_ANOMALIES_SQL,
     business.session_funnel: business.VISIT_FUNNEL_SQL,
     business.cohort_retention: business.RETENTION_BY_COHORT_SQL,
+    business.time_to_first_purchase: business.FIRST_PURCHASE_CURVE_SQL,
     lateness.stream_closed_windows: lateness.CLOSED_WINDOWS_SQL,
     lateness.stream_late_clicks: lateness.DEDUPLICATION_BALANCE_SQL,
     lateness.stream_late_attribution: lateness.TIMELY_ATTRIBUTION_SQL,
     lateness.watermark_delay_sweep: lateness.LOSSES_BY_DELAY_SQL,
     lateness.window_loss_reconciliation: lateness.WINDOW_LOSSES_SQL,
+    lateness.attribution_loss_reconciliation: lateness.ATTRIBUTION_OUTCOMES_SQL,
     streams.stream_deduplicated_attribution: streams.DEDUPLICATED_ATTRIBUTION_SQL,
     streams.stream_attributed_revenue: streams.ATTRIBUTED_REVENUE_SQL,
     streams.stream_unconverted_clicks: streams.UNCONVERTED_CLICKS_SQL,
@@ -68,6 +71,8 @@ STATED_JOBS = {
     streams.stream_profile_refresh: streams.CLICKS_BY_PROFILE_VERSION_SQL,
     maintenance.merge_topic_into_archive: maintenance.MERGED_ARCHIVE_SQL,
     maintenance.upsert_user_profiles: maintenance.UPDATED_PROFILES_SQL,
+    maintenance.profile_changes: maintenance.CHANGED_FIELDS_SQL,
+    maintenance.repair_bad_messages: maintenance.REPAIRED_EVENTS_SQL,
     maintenance.restate_late_totals: maintenance.RESTATED_TOTALS_SQL,
     maintenance.rebuild_latest_date: maintenance.REBUILT_ENRICHED_CLICKS_SQL,
 }
