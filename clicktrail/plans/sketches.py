@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.audits.arrivals import lag_percentiles
+from clicktrail.audits.lateness import lag_percentiles
 from clicktrail.audits.users import heavy_clickers
 from clicktrail.operators.bloom import BloomTable
 from clicktrail.operators.events import both_sources
