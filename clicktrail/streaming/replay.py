@@ -96,24 +96,30 @@ class DailyReplay(Replay):
         self.stream = watch_folder(self.spark, self._arrived.path, events.schema)
 
     def run(self, writer: DataStreamWriter) -> None:
-        """Deliver all days. Halfway, the query is stopped and resumed from its checkpoint, as in a deployment."""
+        """Deliver all days, stopping the query before the last one and resuming it from its checkpoint.
+
+        A checkpoint keeps the watermark of a join, but not how far the faster input was ahead of it. Only
+        before the last day can that loss never change which rows are late.
+        """
         try:
-            deliveries = self._pack_deliveries()
-            half = (len(deliveries) + 1) // 2
+            days = self._pack_days()
+            stop = max(1, len(days) - 1)
             with state_sized_for(self._events):
-                self._deliver(writer, deliveries[:half])
-                self._deliver(writer, deliveries[half:])
+                self._deliver(writer, days[:stop])
+                self._deliver(writer, days[stop:] + self._pack_ending())
         finally:
             self._input.discard()
 
-    def _pack_deliveries(self) -> list[str]:
+    def _pack_days(self) -> list[str]:
         by_day = self._events.withColumn("day", F.unix_date("processing_date"))
         by_day.write.partitionBy("day").parquet(self._waiting.path)
-        days = sorted(self._waiting.names("day="), key=lambda day: int(day.removeprefix("day=")))
+        return sorted(self._waiting.names("day="), key=lambda day: int(day.removeprefix("day=")))
+
+    def _pack_ending(self) -> list[str]:
         if self._ending is None:
-            return days
+            return []
         self._ending.write.parquet((self._waiting / "ending").path)
-        return [*days, "ending"]
+        return ["ending"]
 
     def _deliver(self, writer: DataStreamWriter, deliveries: Sequence[str]) -> None:
         with running([start(self.spark, writer, self.name, self.checkpoint)]) as (query,):

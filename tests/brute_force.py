@@ -25,9 +25,9 @@ def by_user(events: list[tuple]) -> dict[int, list[tuple]]:
     return timelines
 
 
-def matching(purchase: tuple, timelines: dict[int, list[tuple]]) -> list[tuple]:
+def matching(purchase: tuple, timelines: dict[int, list[tuple]], horizon: timedelta = MINUTE) -> list[tuple]:
     _, time, user, _ = purchase
-    return [click for click in timelines[user] if time is not None and click[1] <= time < click[1] + MINUTE]
+    return [click for click in timelines[user] if time is not None and click[1] <= time < click[1] + horizon]
 
 
 def exclusive_attribution(purchases: list[tuple], clicks: list[tuple]) -> list[tuple]:

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clicktrail.operators.events import from_archive
-from clicktrail.schemas import ARCHIVED_EVENT, Schema, as_struct
+from clicktrail.schemas import ARCHIVED_EVENT, ENVELOPE, Schema, as_struct
 from tests.awkward_shop import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
+# Makes every table count as large.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(seconds: float | None) -> datetime | None:
     """The time that many seconds after ``START``."""
@@ -40,6 +43,16 @@ def events(spark: SparkSession, *deliveries: tuple) -> DataFrame:
     return from_archive(frame(spark, ARCHIVED_EVENT, [delivery(*row) for row in deliveries]))
 
 
+def messages(spark: SparkSession, *payloads: bytes | None) -> DataFrame:
+    """Topic messages that all arrive at ``START``."""
+    return frame(spark, ENVELOPE, [(None, payload, "any", 0, n, START, 0) for n, payload in enumerate(payloads)])
+
+
+def data_files(scan: DataFrame) -> set[str]:
+    """The files that the rows of a stored table come from."""
+    return {path for (path,) in rows(scan, "_metadata.file_path")}
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns as tuples in a fixed order, nulls last, with times in UTC."""
     return _sorted_tuples((result.select(*columns) if columns else result).toArrow())

@@ -13,7 +13,8 @@ from clicktrail.plans import (
     maintenance,
     streams,
 )
-from tests.helpers import assert_matches_sql
+from tests.awkward_shop import write_shop
+from tests.helpers import assert_matches_sql, delivery
 
 STATED_JOBS = {
     ingestion.scan_users_csv: ingestion.EXPORTED_USERS_SQL,
@@ -81,3 +82,11 @@ STATED_JOBS = {
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 def test_job_returns_what_its_statement_says(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, STATED_JOBS[job])
+
+
+def test_a_replay_remembers_an_input_that_was_ahead_and_then_fell_silent(spark, tmp_path):
+    day = 86_400
+    clicks = [delivery("c", time, arrival=n * day) for n, time in enumerate([0, 1, 2, 900, 901])]
+    purchases = [delivery("ahead", 500), delivery("late", 100, arrival=4 * day)]
+    shop = write_shop(tmp_path, click_events=clicks, purchase_events=purchases)
+    assert_matches_sql(lateness.stream_late_attribution(spark, shop), shop, lateness.TIMELY_ATTRIBUTION_SQL)
