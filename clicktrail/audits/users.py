@@ -13,7 +13,7 @@ from clicktrail.functions.values import whole_number
 from clicktrail.operators.events import activity_totals, both_sources, distinct_events
 from clicktrail.operators.skew import with_group_totals
 from clicktrail.operators.timeline import Span, Total, measure_among
-from clicktrail.schemas import USER
+from clicktrail.schemas import PERSONAL_FIELDS, USER
 
 
 def export_problems(lines: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def export_problems(lines: DataFrame) -> DataFrame:
         "line_no",
         whole_number(F.col("user_id")).alias("user_id"),
         F.col("misshapen").isNotNull().alias("misshapen"),
-        F.greatest(*[F.col(name).isNull() for name in USER.names[1:]]).alias("lacks_text"),
+        F.greatest(*[F.col(name).isNull() for name in PERSONAL_FIELDS]).alias("lacks_text"),
     )
     counted = with_group_totals(checked, ["user_id"], ["file_name", "line_no"], {"lines_with_id": (F.sum, F.lit(1))})
     problems = {

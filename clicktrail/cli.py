@@ -11,10 +11,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail import plans
-from clicktrail.operators.messages import decode_topic
+from clicktrail.operators.messages import decode_topic, encode_events
 from clicktrail.session import build_session
-from clicktrail.streaming.application import JOBS, Application
+from clicktrail.sources.shop import Shop
+from clicktrail.streaming.application import JOBS, STATEFUL_JOBS, Application
 from clicktrail.streaming.config import AppConfig
+from clicktrail.streaming.progress import logged_progress
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -32,6 +34,7 @@ def find_plans() -> dict[str, Plan]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job ends the process with its error."""
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s: %(message)s")
+    logging.getLogger("clicktrail").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
     arguments.command(arguments)
 
@@ -45,18 +48,20 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    publish = add("publish", _publish)
     stream = add("stream", _stream)
-    stream.add_argument("config", type=_config, help="a TOML configuration file")
-    stream.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS, help="run only these jobs")
-    stream.add_argument("--drain", action="store_true", help="stop after the messages that are there now")
-
+    state = add("state", _state)
     read_topic = add("read-topic", _read_topic)
-    read_topic.add_argument("config", type=_config, help="a TOML configuration file")
+    for subparser in (publish, stream, state, read_topic):
+        subparser.add_argument("config", type=_config, help="a TOML configuration file")
+    for subparser, jobs in ((stream, JOBS), (state, STATEFUL_JOBS)):
+        subparser.add_argument("--jobs", nargs="+", choices=jobs, default=jobs, help="only these jobs")
+    stream.add_argument("--drain", action="store_true", help="stop after the messages that are there now")
 
     run = add("run", _run)
     run.add_argument("job", choices=sorted(find_plans()), metavar="job", help="one of the names that 'list' gives")
-    run.add_argument("data_dir", help="the folder that holds the shop's tables")
-
+    for subparser in (publish, run):
+        subparser.add_argument("data_dir", help="the folder that holds the shop's tables")
     for subparser in (read_topic, run):
         subparser.add_argument("--output", help="store the result in this new Parquet folder instead of showing it")
 
@@ -71,13 +76,26 @@ def _config(path: str) -> AppConfig:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    """Replay the archived events to the two input topics."""
+    shop = Shop(build_session(), arguments.data_dir)
+    arguments.config.clicks.publish(encode_events(shop.click_archive()))
+    arguments.config.purchases.publish(encode_events(shop.purchase_archive()))
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Run the streaming application."""
     app = Application(build_session(), arguments.config)
-    if arguments.drain:
-        app.drain(arguments.jobs)
-    else:
-        app.run(arguments.jobs)
+    with logged_progress(app.spark):
+        if arguments.drain:
+            app.drain(arguments.jobs)
+        else:
+            app.run(arguments.jobs)
+
+
+def _state(arguments: argparse.Namespace) -> None:
+    """Count what the streaming jobs hold in their checkpoints."""
+    Application(build_session(), arguments.config).state(arguments.jobs).show(truncate=False)
 
 
 def _read_topic(arguments: argparse.Namespace) -> None:

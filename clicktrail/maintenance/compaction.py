@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clicktrail.session import cached
+from clicktrail.session import cached, side_by_side
 from clicktrail.sources.versioned import VersionedTable
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -62,7 +62,7 @@ def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def require_same_rows(original: DataFrame, copy: DataFrame) -> None:
     """Raise unless both sides have the same row count and the same sum of 64-bit row hashes."""
-    expected, found = _fingerprint(original), _fingerprint(copy.select(*original.columns))
+    expected, found = side_by_side(original.sparkSession, _fingerprint, [original, copy.select(*original.columns)])
     if expected != found:
         raise CompactionError(f"Expected {expected} but wrote {found}")
 

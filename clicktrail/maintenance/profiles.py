@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.schemas import PROFILE
+from clicktrail.schemas import PERSONAL_FIELDS, PROFILE
 from clicktrail.sources.files import cut_lineage
-from clicktrail.sources.user_files import read_users_in_order
+from clicktrail.sources.user_files import read_users, read_users_in_order
 from clicktrail.sources.versioned import VersionedTable
 
-_TEXT_FIELDS = PROFILE.names[1:]
-
 
 def apply_export(profiles: VersionedTable, export_dir: str) -> None:
     """Replace or insert the users of a folder of CSV files. If the run fails, the old table stays readable.
@@ -32,11 +30,16 @@ def newest_profiles(spark: SparkSession, export_dir: str) -> DataFrame:
         read_users_in_order(spark, export_dir)
         .where(F.col("user_id").isNotNull())
         .groupBy(F.col("user_id").cast("bigint").alias("user_id"))
-        .agg(F.max_by(F.struct(*_TEXT_FIELDS), "position").alias("cells"))
+        .agg(F.max_by(F.struct(*PERSONAL_FIELDS), "position").alias("cells"))
         .select("user_id", "cells.*")
     )
 
 
+def departed_users(stored: DataFrame, export_dir: str) -> DataFrame:
+    """The ids of the stored users whom a folder of CSV files no longer lists."""
+    return stored.select("user_id").dropna().subtract(read_users(stored.sparkSession, export_dir).select("user_id"))
+
+
 def changed_fields(stored: DataFrame, newest: DataFrame) -> DataFrame:
     """List the fields in which an export differs from the stored users, to review it before it is applied.
 
@@ -49,7 +52,7 @@ def changed_fields(stored: DataFrame, newest: DataFrame) -> DataFrame:
         stored.select(*PROFILE.names, F.lit(False).alias("is_new"))
         .union(newest.select(*PROFILE.names, F.lit(True)))
         .where(F.col("user_id").isNotNull())
-        .unpivot(["user_id", "is_new"], _TEXT_FIELDS, "field", "text")
+        .unpivot(["user_id", "is_new"], PERSONAL_FIELDS, "field", "text")
         .groupBy("user_id", "field", "text")
         .agg(F.bool_or(~is_new).alias("is_old"), F.bool_or(is_new).alias("is_new"))
         .groupBy("user_id", "field")

@@ -86,10 +86,12 @@ def _merge_into(
     with cached(additions):
         touched = [row[0] for row in additions.select(partition).distinct().collect()]
         stored = table.read().where(F.col(partition).isin(touched))
+        # Both sides have one row per key, so the shuffle that lays out the files can do the merging as well.
         merged = (
             stored.unionByName(additions)
+            .repartition(partition)
             .groupBy(partition, *keys)
             .agg(*[merge(name).alias(name) for name, merge in merges.items()])
             .select(*[F.col(field.name).cast(field.dataType) for field in stored.schema])
         )
-        table.replace_partitions(touched, merged.hint("rebalance", partition), notes)
+        table.replace_partitions(touched, merged, notes)

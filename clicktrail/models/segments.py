@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.values import plausible_value
 from clicktrail.operators.events import activity_totals, both_sources, distinct_events
+from clicktrail.session import side_by_side
 from clicktrail.sources.files import Folder, scratch_dir, store
 
 HABITS = ("clicks", "purchases", "spend")
@@ -77,5 +78,6 @@ def _tightest_centres(cells: DataFrame, segments: int, starts: int) -> list[list
     if len(cells.take(2)) < 2:
         return [[0.0] * len(HABITS)]
     points = cells.withColumn("features", array_to_vector("mean"))
-    fits = [KMeans(k=segments, weightCol="users", maxIter=100, tol=2e-3, seed=s).fit(points) for s in range(starts)]
+    attempts = [KMeans(k=segments, weightCol="users", maxIter=100, tol=2e-3, seed=seed) for seed in range(starts)]
+    fits = side_by_side(cells.sparkSession, lambda attempt: attempt.fit(points), attempts)
     return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]

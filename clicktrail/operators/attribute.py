@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON
-from clicktrail.functions.time import MICROSECOND, period_of
+from clicktrail.functions.time import MICROSECOND, micros_between, period_of
 from clicktrail.operators.copies import merge_copies, restore_copies, thin_copies
 from clicktrail.operators.deduplicate import drop_resends
 from clicktrail.operators.events import IDENTITY, placed
@@ -54,6 +54,26 @@ def attribute_without_resends(purchases: DataFrame, clicks: DataFrame, horizon:
     return _join_clicks(purchases, _touches(clicks), horizon, "left").select(*ATTRIBUTION.names)
 
 
+def attribute_to_last_click(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+    """Emit each streamed purchase once, with its latest matching click, when no later one can still arrive.
+
+    Of simultaneous clicks the least id wins. The pairs are reduced in the task that finds them.
+    """
+    sales = thin_copies(purchases.where(F.col("event_time").isNotNull()).select(*IDENTITY), IDENTITY)
+    touches = _touches(clicks)
+    preference = F.struct(
+        micros_between("click_time", "event_time").alias("wait_us"), F.col("click_id").isNull(), "click_id"
+    )
+    return (
+        _join_clicks(sales, thin_copies(touches, touches.columns), horizon, "left")
+        .select(*IDENTITY, preference.alias("click"))
+        .groupBy(*IDENTITY)
+        .agg(F.min("click").alias("click"))
+        .withColumn("click_time", F.timestamp_micros(F.unix_micros("event_time") - F.col("click.wait_us")))
+        .select(*IDENTITY, "click.click_id", "click_time", "click.wait_us")
+    )
+
+
 def purchases_after_click(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """Keep the rows of a purchase stream that at least one click matches, without forming the pairs."""
     return _join_clicks(purchases, _instants(clicks), horizon, "left_semi")

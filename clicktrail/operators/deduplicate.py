@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.copies import thin_copies
@@ -16,16 +16,11 @@ def keep_first(
 ) -> DataFrame:
     """Keep the row of each key that sorts first by ``order``, nulls last.
 
-    This is an aggregation rather than a ranking, so each task reduces its copies to one before the shuffle.
+    Spark applies the limit on the rank in every task before the shuffle, so a flood under one key arrives
+    as one row per task.
     """
-    rank = F.struct(*[part for name in order for part in _nulls_last(name)])
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), rank).alias("_row"))
-    return winners.select(*keys, "_row.*").select(*rows.columns)
-
-
-def _nulls_last(name: str) -> tuple[Column, Column]:
-    return F.col(name).isNull(), F.col(name)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str] = ("event_id",), forget: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from clicktrail.operators.events import arrived_before, latest_date
 from clicktrail.operators.messages import decode_topic
 from clicktrail.operators.windows import flatten_window
 from clicktrail.plans.sql_inputs import MATCHES, in_windows, statement
+from clicktrail.session import side_by_side
 from clicktrail.sources.files import new_work_dir
 from clicktrail.sources.shop import Shop
 from clicktrail.sources.topics import FolderTopic
@@ -141,6 +142,20 @@ DELIVERY_COUNTS_SQL = statement(f"""
 """)
 
 
+def stream_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up with topics that are still open, and count what each stateful job then holds in its checkpoint.
+
+    Waiting clicks and open windows stay few, while deduplication keeps every id that it has seen.
+    """
+    shop = Shop(spark, data_dir)
+    config = capture_config(shop, with_users=False)
+    app = Application(spark, replace(config, clicks=shop.click_topic(), purchases=shop.purchase_topic()))
+    jobs = [ATTRIBUTED_TOPIC, AGGREGATED_PURCHASES, DEDUPLICATED_CLICKS]
+    with state_sized_for(shop.messages()):
+        app.drain(jobs)
+    return app.state(jobs)
+
+
 def restart_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the application before the topics' last day, resume it, and count each output at both points.
 
@@ -156,26 +171,25 @@ def restart_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     app = Application(spark, config)
     jobs = [job for job in JOBS if job != ATTRIBUTED_CONSOLE]
 
-    for topic, messages in captures.items():
-        topic.publish(messages.where(is_early))
+    side_by_side(spark, lambda topic: topic.publish(captures[topic].where(is_early)), captures)
     with state_sized_for(shop.messages()):
         app.drain(jobs)
-    rows_at_stop = {job: app.delivered(job).count() for job in jobs}
+    rows_at_stop = side_by_side(spark, lambda job: app.delivered(job).count(), jobs)
 
-    for topic, messages in captures.items():
-        topic.publish(messages.where(~is_early).union(end_marker_message(spark)))
+    ending = end_marker_message(spark)
+    side_by_side(spark, lambda topic: topic.publish(captures[topic].where(~is_early).union(ending)), captures)
     app.drain(jobs)
     # A further run finds no new messages. Anything that it delivered again would show in the final counts.
     app.drain(jobs)
 
-    def account(job: str) -> DataFrame:
+    def account(job: str, at_stop: int) -> DataFrame:
         return app.delivered(job).agg(
             F.lit(job).alias("output_name"),
-            F.lit(rows_at_stop[job]).cast("bigint").alias("rows_at_stop"),
+            F.lit(at_stop).cast("bigint").alias("rows_at_stop"),
             F.count("*").alias("rows_at_end"),
         )
 
-    return reduce(DataFrame.union, map(account, jobs))
+    return reduce(DataFrame.union, map(account, jobs, rows_at_stop))
 
 
 COUNTS_AROUND_RESTART_SQL = statement(f"""

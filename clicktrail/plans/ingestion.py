@@ -10,6 +10,7 @@ from clicktrail.operators.events import arrived_before, as_clicks, as_purchases,
 from clicktrail.operators.messages import decode_events, encode_events
 from clicktrail.plans.sql_inputs import statement
 from clicktrail.schemas import ARCHIVED_EVENT
+from clicktrail.session import side_by_side
 from clicktrail.sources.file_streams import watch_folder
 from clicktrail.sources.files import new_work_dir
 from clicktrail.sources.shop import Shop
@@ -146,7 +147,9 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
         topic.publish(encode_events(archive))
         return topic.read(spark).select("topic", F.col("value").cast("string"))
 
-    return publish(CLICK_TOPIC, shop.click_archive()).union(publish(PURCHASE_TOPIC, shop.purchase_archive()))
+    archives = [shop.click_archive(), shop.purchase_archive()]
+    clicks, purchases = side_by_side(spark, publish, [CLICK_TOPIC, PURCHASE_TOPIC], archives)
+    return clicks.union(purchases)
 
 
 PUBLISHED_EVENTS_SQL = statement("""

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.audits.lateness import attribution_outcomes, deduplication_balance, losses_by_delay, window_losses
+from clicktrail.audits.state import peak_state_by_delay
+from clicktrail.defaults import HORIZON
 from clicktrail.operators.attribute import attribute
 from clicktrail.operators.deduplicate import drop_repeats
 from clicktrail.operators.events import as_clicks, both_sources, is_click, is_purchase
 from clicktrail.operators.windows import flatten_window, window_totals
 from clicktrail.plans.sql_inputs import MATCHES, in_windows, statement
+from clicktrail.session import side_by_side
 from clicktrail.sources.shop import Shop
 from clicktrail.streaming.lateness import as_typed_marker, bound_lateness, end_marker_message
 from clicktrail.streaming.replay import DailyReplay
@@ -84,7 +87,7 @@ def stream_bounded_deduplication(spark: SparkSession, data_dir: str) -> DataFram
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many events of each input, and how much value, each candidate lateness bound would lose."""
     shop = Shop(spark, data_dir)
-    losses = both_sources(losses_by_delay(shop.clicks()), losses_by_delay(shop.purchases()))
+    losses = both_sources(*side_by_side(spark, losses_by_delay, [shop.clicks(), shop.purchases()]))
     return losses.select("source", "delay_seconds", "events", "late_events", "late_value")
 
 
@@ -103,6 +106,29 @@ LOSSES_BY_DELAY_SQL = statement("""
 """)
 
 
+def join_state_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many events the attribution join must hold at its peak under each candidate lateness bound."""
+    shop = Shop(spark, data_dir)
+    peaks = both_sources(peak_state_by_delay(shop.clicks(), HORIZON), peak_state_by_delay(shop.purchases()))
+    return peaks.select("source", "delay_seconds", "peak_events", "peak_time")
+
+
+PEAK_STATE_BY_DELAY_SQL = statement("""
+    WITH delays AS (
+        SELECT source, unnest([5, 10, 20, 60, 300, 3600]) AS delay_seconds
+        FROM unnest(['clicks', 'purchases']) AS sources(source)),
+    seconds AS (
+        SELECT source, date_trunc('second', event_time) AS second, count(*) AS events
+        FROM both_archives WHERE event_time IS NOT NULL GROUP BY ALL)
+    SELECT source, delay_seconds, coalesce(max(held), 0)::BIGINT AS peak_events,
+           first(second ORDER BY held DESC, second) AS peak_time
+    FROM (SELECT *, sum(events) OVER (PARTITION BY source, delay_seconds ORDER BY epoch(second)
+                                      RANGE delay_seconds + if(source = 'clicks', 60, 0) - 1 PRECEDING) AS held
+          FROM delays LEFT JOIN seconds USING (source))
+    GROUP BY source, delay_seconds
+""")
+
+
 def window_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the windows whose live totals fall short of a full recount because purchases came too late."""
     return window_losses(Shop(spark, data_dir).purchases())

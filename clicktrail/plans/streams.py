@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.defaults import CLICK_TOPIC
 from clicktrail.maintenance.totals import UserTotals
-from clicktrail.operators.attribute import attribute_without_resends, clicks_without_purchase
+from clicktrail.operators.attribute import attribute_to_last_click, attribute_without_resends, clicks_without_purchase
 from clicktrail.operators.enrich import user_cities
-from clicktrail.operators.events import arrived_before, as_clicks, latest_date
+from clicktrail.operators.events import arrived_before, as_clicks, as_purchases, latest_date
 from clicktrail.operators.messages import decode_events
+from clicktrail.plans.attribution import LAST_TOUCH_SQL
 from clicktrail.plans.sql_inputs import MATCHES, in_sessions, in_windows, statement
 from clicktrail.sources.files import new_work_dir, store
 from clicktrail.sources.shop import Shop
@@ -39,6 +40,15 @@ DEDUPLICATED_ATTRIBUTION_SQL = statement(f"""
 """)
 
 
+def stream_last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each streamed purchase to its latest click only, so that live revenue figures add up."""
+    backlog = Backlog(Shop(spark, data_dir), "last_touch_attribution")
+    return backlog.run_to_table(as_purchases(attribute_to_last_click(backlog.purchases(), backlog.clicks())))
+
+
+LIVE_LAST_TOUCH_SQL = f"SELECT * FROM ({LAST_TOUCH_SQL}) WHERE purchase_ts IS NOT NULL"
+
+
 def stream_attributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain attribution into the sliding totals, to see how much of each window's revenue followed a click."""
     backlog = Backlog(Shop(spark, data_dir), "attributed_revenue")

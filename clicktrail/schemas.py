@@ -86,5 +86,8 @@ PROFILE = _fields(
     user_id=LongType(), name=StringType(), last_name=StringType(), city=StringType(), phone=StringType()
 )
 
+# What a profile says about a person.
+PERSONAL_FIELDS = PROFILE.names[1:]
+
 # A line of a text file, in a table that holds a capture of a folder.
 FILE_LINE = _fields(file_name=StringType(), line_no=LongType(), line_text=StringType())

@@ -1,10 +1,15 @@
-"""Creating a Spark session and adjusting its settings for one job."""
+"""Creating a Spark session, adjusting its settings for one job and keeping it busy."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Noting the Python line of every column expression makes plans several times slower to build.
@@ -55,3 +60,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, work: Callable[..., Result], *arguments: Iterable) -> list[Result]:
+    """Like ``map``, for independent Spark actions that are each too small to fill the cluster."""
+    with ThreadPoolExecutor() as pool:
+        # Each call is wrapped on its own, so that no two threads share one set of job properties.
+        calls = [pool.submit(inheritable_thread_target(spark)(work), *call) for call in zip(*arguments, strict=True)]
+        return [call.result() for call in calls]

@@ -23,6 +23,15 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    def fresh(self, prefix: str) -> "OwnPath":
+        """A subfolder under a name that nothing has used before."""
+        return OwnPath(self.spark, f"{self.path}/{prefix}{uuid.uuid4().hex}")
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._fs.exists(self._location)
@@ -55,7 +64,7 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_note(self, name: str, text: str) -> "OwnPath":
         """Create a small text file that appears whole or not at all. An existing file is never replaced."""
         draft = self._hadoop_path(self._location, f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
@@ -64,6 +73,7 @@ class Folder:
         finally:
             stream.close()
         self._rename(draft, self._hadoop_path(self._location, name))
+        return OwnPath(self.spark, f"{self.path}/{name}")
 
     def _rename(self, source, target) -> None:
         if self._fs.exists(target):
@@ -72,15 +82,11 @@ class Folder:
             raise OSError(f"Could not rename {source.toString()} to {target.toString()}")
 
 
-class OwnFolder(Folder):
-    """A folder under a name that nothing has used before. Only such a folder can be discarded."""
-
-    def __init__(self, parent: Folder, prefix: str):
-        self.name = f"{prefix}{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+class OwnPath(Folder):
+    """What this run made through :meth:`Folder.fresh` or :meth:`Folder.write_note`. Nothing else can be discarded."""
 
     def discard(self) -> None:
-        """Remove the folder with everything that this run wrote into it."""
+        """Remove the note, or the folder with everything that this run wrote into it."""
         self._fs.delete(self._location, True)
 
 
@@ -98,13 +104,13 @@ def shared_root(spark: SparkSession) -> Folder:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh shared folder for the tables and checkpoints of one run."""
-    return OwnFolder(shared_root(spark), f"{purpose}-").path
+    return shared_root(spark).fresh(f"{purpose}-").path
 
 
 @contextmanager
 def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
     """The path of a fresh shared folder that is removed when the block ends."""
-    folder = OwnFolder(shared_root(spark), f"{purpose}-")
+    folder = shared_root(spark).fresh(f"{purpose}-")
     try:
         yield folder.path
     finally:

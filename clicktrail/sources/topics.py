@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicktrail.schemas import CAPTURED_MESSAGE, ENVELOPE
 from clicktrail.sources.file_streams import stream_table
-from clicktrail.sources.files import Folder, OwnFolder
+from clicktrail.sources.files import Folder
 
 Start = Literal["earliest", "latest"]
 
@@ -107,7 +107,7 @@ class FolderTopic:
             "timestampType": F.lit(0),
         }
         missing = {name: value for name, value in assigned.items() if name not in messages.columns}
-        draft = OwnFolder(root, "_draft-")
+        draft = root.fresh("_draft-")
         envelope = [F.col(column.name).cast(column.dataType) for column in ENVELOPE]
         messages.withColumns(missing).select(*envelope).write.parquet(draft.path)
         draft.move_to(root / f"segment={segment}")

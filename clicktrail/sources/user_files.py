@@ -38,19 +38,14 @@ def restore_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_F
     # One row per file to be written, which is no more than a listing of the folder.
     pieces = (
         filled.groupBy("file_name", "piece")
-        .agg(F.min("line_no").alias("first_line"))
-        .select(
-            "file_name",
-            "piece",
-            F.min("first_line").over(Window.partitionBy("file_name")).alias("header_line"),
-            F.format_string("%09d", F.row_number().over(Window.orderBy("file_name", "piece"))).alias("file"),
-        )
+        .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
+        .withColumn("file", F.format_string("%09d", F.row_number().over(Window.orderBy("file_name", "piece"))))
+        .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
     )
-    bodies = filled.join(pieces, ["file_name", "piece"]).where(F.col("line_no") > F.col("header_line"))
-    headers = lines.join(pieces.withColumnRenamed("header_line", "line_no"), ["file_name", "line_no"])
+    needs_header = (F.col("line_no") == F.col("first.line_no")) & (F.col("line_no") > F.col("header.line_no"))
     (
-        bodies.select("file", "line_no", "line_text")
-        .unionByName(headers.select("file", "line_no", "line_text"))
+        filled.join(pieces, ["file_name", "piece"])
+        .select("file", "line_no", F.concat_ws("\n", F.when(needs_header, F.col("header.line_text")), "line_text"))
         .repartition("file")
         .sortWithinPartitions("file", "line_no")
         .drop("line_no")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clicktrail.schemas import Schema, as_struct
-from clicktrail.sources.files import Folder, OwnFolder
+from clicktrail.sources.files import Folder, OwnPath
 
 # Replaced files stay for this many further versions, so that readers under way can finish.
 GRACE_VERSIONS = 10
@@ -54,7 +54,7 @@ class VersionedTable:
         self._blank = _Manifest(schema=None if schema is None else as_struct(schema).jsonValue())
         self._root = Folder(spark, path)
         self._manifests = self._root / "_manifests"
-        self._last_used: dict[OwnFolder, int] = {}
+        self._last_used: dict[OwnPath, int] = {}
 
     def version(self) -> int:
         """The number of changes committed so far."""
@@ -91,8 +91,12 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Paths that the current version doesn't need, for the owner's retention policy to clear."""
-        used = self._current().writes
-        return [f"{self._root.path}/{name}" for name in self._root.names("write=") if name not in used]
+        current = self._current()
+        unused = [name for name in self._root.names("write=") if name not in current.writes]
+        if self.partition_by:
+            partitions = {folder for name in current.writes for folder in self._partitions(self._root / name)}
+            unused += sorted(partitions - set(current.folders))
+        return [f"{self._root.path}/{folder}" for folder in unused]
 
     def _change(
         self,
@@ -105,7 +109,7 @@ class VersionedTable:
         kept = [folder for folder in before.folders if keeps(folder)]
         if kept:
             _require_same_columns(StructType.fromJson(before.schema), rows.schema)
-        target = OwnFolder(self._root, "write=w")
+        target = self._root.fresh("write=w")
         try:
             added = self._write(rows, target)
             if verify:
@@ -116,16 +120,19 @@ class VersionedTable:
         after = _Manifest(
             before.version + 1, rows.schema.jsonValue(), kept + added, {**before.notes, **(notes or {})}
         )
-        self._manifests.write_note(_manifest_name(after.version), json.dumps(asdict(after)))
-        self._last_used[target] = after.version
-        self._discard_own_replaced_writes(after)
+        manifest_file = self._manifests.write_note(_manifest_name(after.version), json.dumps(asdict(after)))
+        self._last_used.update({target: after.version, manifest_file: after.version})
+        self._discard_own_replaced_files(after)
 
-    def _write(self, rows: DataFrame, target: OwnFolder) -> list[str]:
+    def _write(self, rows: DataFrame, target: OwnPath) -> list[str]:
         if self.partition_by is None:
             rows.write.parquet(target.path)
             return [target.name]
         rows.write.partitionBy(self.partition_by).parquet(target.path)
-        return [f"{target.name}/{name}" for name in target.names(f"{self.partition_by}=")]
+        return self._partitions(target)
+
+    def _partitions(self, write: Folder) -> list[str]:
+        return [f"{write.name}/{name}" for name in write.names(f"{self.partition_by}=")]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         paths = [f"{self._root.path}/{folder}" for folder in folders]
@@ -140,8 +147,8 @@ class VersionedTable:
     def _manifest(self, version: int) -> _Manifest:
         return _Manifest(**json.loads(self._manifests.read_note(_manifest_name(version)))) if version else self._blank
 
-    def _discard_own_replaced_writes(self, manifest: _Manifest) -> None:
-        """Keep a long-running writer from filling the storage. Files of earlier runs are never touched."""
+    def _discard_own_replaced_files(self, manifest: _Manifest) -> None:
+        """Keep a long-running writer from piling up data and manifests. Those of earlier runs are never touched."""
         used = manifest.writes
         for folder, version in list(self._last_used.items()):
             if folder.name in used:

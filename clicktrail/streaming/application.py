@@ -12,10 +12,13 @@ Each job has its own checkpoint, so any of them can be left out, fail or catch u
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clicktrail.audits.state import stored_state
 from clicktrail.operators.attribute import attribute, attribute_without_resends
 from clicktrail.operators.deduplicate import drop_repeats
 from clicktrail.operators.enrich import enrich
@@ -34,7 +37,8 @@ ATTRIBUTED_TOPIC = "attributed_topic"
 ATTRIBUTED_CONSOLE = "attributed_console"
 AGGREGATED_PURCHASES = "aggregated_purchases"
 DEDUPLICATED_CLICKS = "deduplicated_clicks"
-JOBS = (CLICKS_ENRICHED, ATTRIBUTED_TOPIC, ATTRIBUTED_CONSOLE, AGGREGATED_PURCHASES, DEDUPLICATED_CLICKS)
+STATEFUL_JOBS = (ATTRIBUTED_TOPIC, ATTRIBUTED_CONSOLE, AGGREGATED_PURCHASES, DEDUPLICATED_CLICKS)
+JOBS = (CLICKS_ENRICHED, *STATEFUL_JOBS)
 
 
 class Application:
@@ -69,6 +73,11 @@ class Application:
             return VersionedTable(self.spark, self._output(job)).read()
         return sinks.read_table(self._rows(job), self._output(job))
 
+    def state(self, jobs: Sequence[str] = STATEFUL_JOBS) -> DataFrame:
+        """How many entries the checkpoint of each ``job`` holds. In attribution, purchases are the left side."""
+        counts = [stored_state(self.spark, self._checkpoint(job)).select(F.lit(job).alias("job"), "*") for job in jobs]
+        return reduce(DataFrame.union, counts)
+
     def _writer(self, job: str) -> DataStreamWriter:
         rows = self._rows(job)
         if job == ATTRIBUTED_TOPIC:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicktrail.operators.events import from_archive
 from clicktrail.sources.file_streams import watch_folder
-from clicktrail.sources.files import Folder, OwnFolder, new_work_dir
+from clicktrail.sources.files import Folder, new_work_dir
 from clicktrail.sources.shop import Shop
 from clicktrail.sources.topics import Subscribable
 from clicktrail.streaming.lateness import as_typed_marker, bound_lateness, end_marker_stream
@@ -90,7 +90,7 @@ class DailyReplay(Replay):
         super().__init__(events.sparkSession, name)
         self._events = events
         self._ending = ending
-        self._input = OwnFolder(Folder(self.spark, self.work_dir), "input-")
+        self._input = Folder(self.spark, self.work_dir).fresh("input-")
         self._waiting = self._input / "waiting"
         self._arrived = self._input / "arrived"
         self.stream = watch_folder(self.spark, self._arrived.path, events.schema)

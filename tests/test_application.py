@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from clicktrail import cli
+from clicktrail.sources.shop import Shop
 from clicktrail.sources.topics import FolderTopic, KafkaTopic
 from clicktrail.streaming import state
 from clicktrail.streaming.application import (
@@ -22,6 +24,7 @@ from clicktrail.streaming.application import (
     Application,
 )
 from clicktrail.streaming.config import AppConfig
+from clicktrail.streaming.progress import ProgressLog
 from tests.helpers import at, messages, rows, settings
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -74,6 +77,28 @@ def test_the_command_line_runs_all_jobs_and_reads_the_topic_back(spark, config_f
     assert rows(spark.read.parquet(f"{tmp_path}/typed"), "event_id", "click_id") == [("sale-1", "click-1")] * 2
 
 
+def test_the_command_line_replays_an_archive_and_shows_the_state_that_it_leaves(
+    spark, config_file, config, awkward_dir, capsys
+):
+    cli.main(["publish", str(config_file), awkward_dir])
+    cli.main(["stream", str(config_file), "--drain", "--jobs", DEDUPLICATED_CLICKS])
+    cli.main(["state", str(config_file), "--jobs", DEDUPLICATED_CLICKS])
+    shop = Shop(spark, awkward_dir)
+    assert config.purchases.read(spark).count() == shop.purchases().count()
+    assert f"|dedupe|NULL|{len(set(rows(shop.clicks(), 'event_id')))} " in capsys.readouterr().out
+
+
+def test_late_rows_are_logged_as_a_warning(spark, config, caplog):
+    for click in [("on time", 100), ("late", 0)]:
+        send(spark, config.clicks, click)
+        [query] = Application(spark, config).start([DEDUPLICATED_CLICKS], drain=True)
+        query.awaitTermination()
+        for progress in query.recentProgress:
+            ProgressLog().onQueryProgress(QueryProgressEvent(progress))
+    warnings = [record.getMessage() for record in caplog.records if record.levelname == "WARNING"]
+    assert warnings == ["Query deduplicated_clicks dropped 1 late rows in batch 2"]
+
+
 def test_the_command_line_lists_and_runs_ready_made_jobs(config_file, awkward_dir, capsys):
     cli.main(["list"])
     assert "lag_report                       Measure per day how late" in capsys.readouterr().out

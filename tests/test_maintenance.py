@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from clicktrail.maintenance.archive import merge_messages, rebuild_enriched_day
 from clicktrail.maintenance.compaction import CompactionError, compact, require_same_rows
+from clicktrail.maintenance.erasure import erase_profiles
 from clicktrail.maintenance.profiles import apply_export
 from clicktrail.maintenance.totals import WindowTotals
+from clicktrail.operators.enrich import enrich
 from clicktrail.operators.events import latest_date
 from clicktrail.plans.backfills import enrich_clicks
 from clicktrail.plans.maintenance import MERGED_ARCHIVE_SQL, REBUILT_ENRICHED_CLICKS_SQL
@@ -64,6 +66,17 @@ def test_an_export_can_be_applied_again_and_a_missing_one_changes_nothing(spark,
     assert rows(profiles.read(), *PROFILE.names) == updated
 
 
+def test_erasure_rewrites_only_the_days_that_hold_the_users_data(spark, shop, table):
+    clicks = events(spark, ("a", 0, 5, 1, 0), ("b", 0, 9, 1, 0), ("c", 0, 9, 1, 86_400), ("d", 0, None, 1, 0))
+    table.overwrite(enrich(clicks, shop.profiles()))
+    second_day = data_files(table.read().where("event_id = 'c'"))
+    for _ in range(2):
+        erase_profiles(table, frame(spark, "user_id bigint", [(5,), (5,), (404,), (None,)]))
+    assert rows(table.read(), "event_id", "name") == [("a", None), ("b", "Eve"), ("c", "Eve"), ("d", None)]
+    assert data_files(table.read().where("event_id = 'c'")) == second_day
+    assert table.version() == 2
+
+
 def test_a_late_purchase_restates_its_windows_and_a_repeated_load_counts_once(spark, tmp_path):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     purchases = events(spark, ("on time", 1, 1, 10, 1), ("late", 6, 1, None, 86_400))

@@ -55,3 +55,21 @@ def test_bounded_deduplication_forgets_exactly_the_expired_ids(spark, data_dir):
         mark = newest.replace(microsecond=newest.microsecond // 1000 * 1000) - bound
         watermark = max(mark, watermark or mark)
         remembered = {key: time for key, time in [*remembered.items(), *emitted[day]] if watermark < time + bound}
+
+
+def test_the_state_report_counts_every_seen_id_and_only_recent_events(spark, data_dir):
+    facts = """
+        WITH recent AS (
+            FROM both_topics WHERE event_time >= (
+                SELECT min(newest) - INTERVAL 81 SECOND
+                FROM (SELECT max(event_time) AS newest FROM both_topics GROUP BY source)))
+        SELECT (SELECT count(*) FROM (SELECT DISTINCT event_id FROM topic_clicks)),
+               count(*) FILTER (source = 'purchases'), count(*) FILTER (source = 'clicks')
+        FROM recent"""
+    [(ids, purchases, clicks)] = sql_rows(data_dir, statement(facts))
+    report = rows(application.stream_state_report(spark, data_dir), "job", "side", "entries")
+    entries = {(job, side): count for job, side, count in report}
+    assert entries["deduplicated_clicks", None] == ids
+    assert bool(purchases) <= entries["attributed_topic", "left"] <= purchases
+    # A click near the end of a slice of time also waits in the next one.
+    assert bool(clicks) <= entries["attributed_topic", "right"] <= 2 * clicks

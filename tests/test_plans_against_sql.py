@@ -61,9 +61,11 @@ STATED_JOBS = {
     lateness.stream_late_clicks: lateness.DEDUPLICATION_BALANCE_SQL,
     lateness.stream_late_attribution: lateness.TIMELY_ATTRIBUTION_SQL,
     lateness.watermark_delay_sweep: lateness.LOSSES_BY_DELAY_SQL,
+    lateness.join_state_sweep: lateness.PEAK_STATE_BY_DELAY_SQL,
     lateness.window_loss_reconciliation: lateness.WINDOW_LOSSES_SQL,
     lateness.attribution_loss_reconciliation: lateness.ATTRIBUTION_OUTCOMES_SQL,
     streams.stream_deduplicated_attribution: streams.DEDUPLICATED_ATTRIBUTION_SQL,
+    streams.stream_last_touch_attribution: streams.LIVE_LAST_TOUCH_SQL,
     streams.stream_attributed_revenue: streams.ATTRIBUTED_REVENUE_SQL,
     streams.stream_unconverted_clicks: streams.UNCONVERTED_CLICKS_SQL,
     streams.stream_city_traffic: streams.CITY_TRAFFIC_SQL,

@@ -90,6 +90,7 @@ def test_a_table_change_touches_only_its_partitions_and_leaves_old_versions_read
     assert data_files(table.read().where("part = 1")) == untouched
     assert rows(table.read(version=1)) == [(1, 1), (2, 2)]
     assert table.notes() == {"loaded": "first"}
+    assert [Path(folder).name for folder in table.unused_folders()] == ["part=2"]
 
 
 def test_a_failed_or_unfitting_change_leaves_no_trace(spark, tmp_path):
@@ -109,6 +110,7 @@ def test_a_writer_clears_its_own_replaced_files_but_never_those_of_another_run(s
     for value in ("replaced", "current"):
         table.overwrite(texts(spark, value))
     assert len(table.unused_folders()) == 1
+    assert len(list(tmp_path.glob("_manifests/version-*"))) == 2
     assert (rows(table.read(version=1)), rows(table.read())) == ([("earlier run",)], [("current",)])
 
 
