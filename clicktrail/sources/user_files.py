@@ -7,7 +7,7 @@ from clicktrail.functions.csv_cells import CSV_DIALECT, is_blank
 from clicktrail.functions.time import floor_div
 from clicktrail.schemas import USER, Schema
 
-LINES_PER_FILE = 1_000_000
+LINES_PER_FILE = 100_000
 
 
 def read_users(spark: SparkSession, path: str, schema: Schema = USER) -> DataFrame:

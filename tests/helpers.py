@@ -1,9 +1,10 @@
 """Building small inputs and comparing results."""
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -53,6 +54,13 @@ def data_files(scan: DataFrame) -> set[str]:
     return {path for (path,) in rows(scan, "_metadata.file_path")}
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns as tuples in a fixed order, nulls last, with times in UTC."""
     return _sorted_tuples((result.select(*columns) if columns else result).toArrow())

@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL returns exactly that, on realistic, awkward and empty data."""
 
+import re
+
 import pytest
 
 from clicktrail.plans import (
@@ -14,7 +16,7 @@ from clicktrail.plans import (
     streams,
 )
 from tests.awkward_shop import write_shop
-from tests.helpers import assert_matches_sql, delivery
+from tests.helpers import assert_matches_sql, delivery, plan_of
 
 STATED_JOBS = {
     ingestion.scan_users_csv: ingestion.EXPORTED_USERS_SQL,
@@ -83,7 +85,9 @@ STATED_JOBS = {
 
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 def test_job_returns_what_its_statement_says(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, STATED_JOBS[job])
+    result = job(spark, data_dir)
+    assert_matches_sql(result, data_dir, STATED_JOBS[job])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 def test_a_replay_remembers_an_input_that_was_ahead_and_then_fell_silent(spark, tmp_path):
