@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON, LATENESS
-from clicktrail.functions.time import MILLISECOND, MINUTE, SECOND, floor_time, micros, micros_between, period_of
+from clicktrail.functions.time import (
+    MILLISECOND,
+    MINUTE,
+    SECOND,
+    floor_time,
+    micros,
+    micros_between,
+    period_of,
+    shifted,
+)
 from clicktrail.functions.values import sum_or_zero
 from clicktrail.operators.coverage import Coverage
 from clicktrail.operators.events import SOURCES, both_sources, is_click, is_purchase
@@ -91,7 +100,7 @@ def with_daily_watermark(events: DataFrame, lateness: timedelta = LATENESS) -> D
     earlier_days = Window.orderBy("processing_date").rowsBetween(Window.unboundedPreceding, -1)
     so_far = [F.max(F.col("newest")[index]).over(earlier_days) for index in range(len(inputs))]
     # Nulls sort first, so there is no watermark until every input has delivered a time.
-    watermark = floor_time(F.sort_array(F.array(*so_far))[0], MILLISECOND) - F.lit(lateness)
+    watermark = shifted(floor_time(F.sort_array(F.array(*so_far))[0], MILLISECOND), -lateness)
     # One row per calendar day, which bounds both the window and the broadcast.
     days = events.groupBy("processing_date").agg(newest.alias("newest"))
     return events.join(F.broadcast(days.select("processing_date", watermark.alias("watermark"))), "processing_date")

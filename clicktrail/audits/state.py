@@ -19,6 +19,8 @@ def stored_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
     The query may be running. ``fullest_partition`` far above the average shows a key that is too hot.
     """
+    # Reading RocksDB state needs the coordinator that a session only creates along with its query manager.
+    _ = spark.streams
     # One row per stateful step of the query's plan.
     steps = spark.read.format("state-metadata").load(checkpoint).select("operatorId", "operatorName", "numPartitions")
 

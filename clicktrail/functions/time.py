@@ -56,3 +56,8 @@ def utc_hour(time: Column | str) -> Column:
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)
+
+
+def shifted(time: Column | str, length: timedelta) -> Column:
+    """A time plus a duration. An interval of a day or more would follow the session's summer time instead."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(length))

@@ -9,13 +9,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.session import cached
-from clicktrail.sources.files import Folder
+from clicktrail.sources.files import Folder, scratch_dir, store
 
 Features = Mapping[str, Column]
 
@@ -23,11 +22,26 @@ _WEIGHTS_NOTE = "weights.json"
 _REGULARISATION = 1e-3
 _PRIOR_WEIGHT = 1e-3
 
+# The classifiers' features are logarithms and flags, so examples that share a cell differ by about a fifth at most.
+_CELLS_PER_UNIT = 5
+
+
+def merge_into_cells(examples: DataFrame, cells_per_unit: int) -> DataFrame:
+    """Replace the rows in each cell of a grid over all columns by their mean, with their number as ``weight``.
+
+    An iterative fit then reads the examples only once. It runs on the cells, whose number stops growing with
+    the shop, and every example still counts.
+    """
+    cell = [F.floor(F.col(name) * cells_per_unit) for name in examples.columns]
+    means = [F.avg(name).alias(name) for name in examples.columns]
+    return examples.groupBy(*cell).agg(*means, F.count("*").alias("weight")).select(*examples.columns, "weight")
+
 
 def fit_classifier(examples: DataFrame, features: Features, outcome: Column, path: str) -> None:
     """Fit a logistic regression for a boolean outcome and store it in the folder ``path``."""
     estimator = LogisticRegression(regParam=_REGULARISATION, tol=1e-5, weightCol="weight")
-    _fit(estimator, examples, features, outcome, prior_labels=(0.0, 1.0), path=path)
+    cells = merge_into_cells(_as_numbers(examples, features, outcome), _CELLS_PER_UNIT)
+    _fit(estimator, cells, list(features), prior_labels=(0.0, 1.0), path=path)
 
 
 def fit_regression(
@@ -35,7 +49,8 @@ def fit_regression(
 ) -> None:
     """Fit a linear regression for a target that lies within ``bounds`` and store it in the folder ``path``."""
     estimator = LinearRegression(regParam=_REGULARISATION, solver="normal", weightCol="weight")
-    _fit(estimator, examples, features, target, prior_labels=bounds, path=path)
+    observed = _as_numbers(examples, features, target).withColumn("weight", F.lit(1.0))
+    _fit(estimator, observed, list(features), prior_labels=bounds, path=path)
 
 
 def prediction(spark: SparkSession, features: Features, path: str) -> Column:
@@ -52,27 +67,20 @@ def probability(spark: SparkSession, features: Features, path: str) -> Column:
     return 1 / (1 + F.exp(-prediction(spark, features, path)))
 
 
-def _fit(
-    estimator: Estimator,
-    examples: DataFrame,
-    features: Features,
-    label: Column,
-    prior_labels: Sequence[float],
-    path: str,
-) -> None:
+def _as_numbers(examples: DataFrame, features: Features, label: Column) -> DataFrame:
+    return examples.select(*[value.cast("double").alias(name) for name, value in {**features, "label": label}.items()])
+
+
+def _fit(estimator: Estimator, observed: DataFrame, names: list[str], prior_labels: Sequence[float], path: str) -> None:
     """Two nearly weightless prior rows keep the fit defined when the examples are absent or all alike."""
-    spark = examples.sparkSession
-    observed = examples.select(
-        *[value.cast("double").alias(name) for name, value in features.items()],
-        label.cast("double").alias("label"),
-        F.lit(1.0).alias("weight"),
-    )
+    spark = observed.sparkSession
     prior = spark.range(1, numPartitions=1).select(
-        *[F.lit(0.0).alias(name) for name in features],
+        *[F.lit(0.0).alias(name) for name in names],
         F.explode(F.lit(list(prior_labels))).alias("label"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
-    with cached(observed.unionByName(prior)) as training:
-        fitted = estimator.fit(training.withColumn("features", array_to_vector(F.array(*features))))
-    weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+    with scratch_dir(spark, "examples") as scratch:
+        training = store(observed.unionByName(prior), scratch)
+        fitted = estimator.fit(VectorAssembler(inputCols=names, outputCol="features").transform(training))
+    weights = dict(zip(names, fitted.coefficients.toArray().tolist(), strict=True))
     Folder(spark, path).write_note(_WEIGHTS_NOTE, json.dumps({"intercept": fitted.intercept, "weights": weights}))

@@ -4,11 +4,12 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.values import plausible_value
+from clicktrail.models.fitting import merge_into_cells
 from clicktrail.operators.events import activity_totals, both_sources, distinct_events
 from clicktrail.session import side_by_side
 from clicktrail.sources.files import Folder, scratch_dir, store
@@ -41,19 +42,12 @@ class SegmentModel:
     path: str
 
     def fit(self, habits: DataFrame, segments: int = 4, starts: int = 3) -> None:
-        """Cluster the standardised logarithms of the habits from several starts, and store the tightest result.
-
-        Users are first merged into the cells of a fine grid. So they are read twice in all, and the
-        iterations run on weighted cells, whose number stops growing with the shop.
-        """
+        """Cluster the standardised logarithms of the habits from several starts, and store the tightest result."""
         moments = [F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))).alias(name) for name in HABITS]
         scaling = habits.agg(*moments).first().asDict()
-        point = _point(scaling)
-        cells = habits.groupBy(*[F.floor(axis * _CELLS_PER_DEVIATION) for axis in point]).agg(
-            F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("users")
-        )
+        cells = merge_into_cells(habits.select(*_point(scaling)).toDF(*HABITS), _CELLS_PER_DEVIATION)
         with scratch_dir(habits.sparkSession, "habit_cells") as scratch:
-            centres = _tightest_centres(store(cells.select("mean", "users"), scratch), segments, starts)
+            centres = _tightest_centres(store(cells, scratch), segments, starts)
         model = {"scaling": scaling, "centres": sorted(centres, key=sum)}
         Folder(habits.sparkSession, self.path).write_note(_MODEL_NOTE, json.dumps(model))
 
@@ -77,7 +71,7 @@ def _point(scaling: _Scaling) -> list[Column]:
 def _tightest_centres(cells: DataFrame, segments: int, starts: int) -> list[list[float]]:
     if len(cells.take(2)) < 2:
         return [[0.0] * len(HABITS)]
-    points = cells.withColumn("features", array_to_vector("mean"))
-    attempts = [KMeans(k=segments, weightCol="users", maxIter=100, tol=2e-3, seed=seed) for seed in range(starts)]
+    points = VectorAssembler(inputCols=HABITS, outputCol="features").transform(cells)
+    attempts = [KMeans(k=segments, weightCol="weight", maxIter=100, tol=2e-3, seed=seed) for seed in range(starts)]
     fits = side_by_side(cells.sparkSession, lambda attempt: attempt.fit(points), attempts)
     return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON
-from clicktrail.functions.time import MICROSECOND, micros_between, period_of
+from clicktrail.functions.time import DAY, MICROSECOND, micros_between, period_of, shifted
 from clicktrail.operators.copies import merge_copies, restore_copies, thin_copies
 from clicktrail.operators.deduplicate import drop_resends
 from clicktrail.operators.events import IDENTITY, placed
@@ -59,8 +59,7 @@ def attribute_to_last_click(purchases: DataFrame, clicks: DataFrame, horizon: ti
 
     Of simultaneous clicks the least id wins. The pairs are reduced in the task that finds them.
     """
-    sales = thin_copies(purchases.where(F.col("event_time").isNotNull()).select(*IDENTITY), IDENTITY)
-    touches = _touches(clicks)
+    sales, touches = drop_resends(purchases.select(*IDENTITY)), _touches(clicks)
     preference = F.struct(
         micros_between("click_time", "event_time").alias("wait_us"), F.col("click_id").isNull(), "click_id"
     )
@@ -85,7 +84,7 @@ def clicks_without_purchase(clicks: DataFrame, purchases: DataFrame, horizon: ti
     sales = _instants(purchases).select(
         F.col("user_id").alias("_other_user"),
         time.alias("_purchase_time"),
-        _slices(time - F.lit(horizon - MICROSECOND), time, width).alias("_slice"),
+        _slices(shifted(time, MICROSECOND - horizon), time, width).alias("_slice"),
     )
     condition = _in_slice(width) & _follows(F.col("_purchase_time"), time, horizon)
     candidates = merge_copies(placed(clicks).select(*IDENTITY), "_clicks")
@@ -104,7 +103,7 @@ def _instants(events: DataFrame) -> DataFrame:
 
 def _join_clicks(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, how: str) -> DataFrame:
     time, width = F.col("event_time"), horizon * HORIZONS_PER_SLICE
-    candidates = clicks.withColumn("_slice", _slices(time, time + F.lit(horizon - MICROSECOND), width))
+    candidates = clicks.withColumn("_slice", _slices(time, shifted(time, horizon - MICROSECOND), width))
     renamed = candidates.withColumnsRenamed({"user_id": "_other_user", "event_time": "click_time"})
     return purchases.join(renamed, _in_slice(width) & _follows(time, F.col("click_time"), horizon), how)
 
@@ -114,7 +113,7 @@ def _unmatched_purchases(purchases: DataFrame, clicks: DataFrame, horizon: timed
     time, width = F.col("event_time"), horizon * HORIZONS_PER_SLICE
     stretches = (
         clicks.groupBy("user_id", period_of(time, horizon))
-        .agg(F.min(time).alias("_from"), (F.max(time) + F.lit(horizon - MICROSECOND)).alias("_to"))
+        .agg(F.min(time).alias("_from"), shifted(F.max(time), horizon - MICROSECOND).alias("_to"))
         .withColumn("_slice", _slices(F.col("_from"), F.col("_to"), width))
         .withColumnRenamed("user_id", "_other_user")
     )
@@ -133,4 +132,13 @@ def _in_slice(width: timedelta) -> Column:
 
 
 def _follows(purchase_time: Column, click_time: Column, horizon: timedelta) -> Column:
-    return (click_time <= purchase_time) & (purchase_time < click_time + F.lit(horizon))
+    """Spark bounds a join's state only by intervals, so the horizon is added in that form.
+
+    Each interval stays under a day, where summer time can't bend it. No two are equal, since Spark would
+    count equal ones only once.
+    """
+    expiry, step = click_time, DAY
+    while horizon:
+        step = min(step - MICROSECOND, horizon)
+        expiry, horizon = expiry + F.lit(step), horizon - step
+    return (click_time <= purchase_time) & (purchase_time < expiry)

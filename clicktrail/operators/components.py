@@ -32,16 +32,16 @@ def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONC
     edges = _tidy(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")))
     with scratch_dir(links.sparkSession, "components") as scratch:
         for step in count():
-            edges = store(_contract(edges, batches_at_once), f"{scratch}/edges-{step}")
+            edges = store(_join_within_tasks(edges, batches_at_once), f"{scratch}/edges-{step}")
             if _all_stars(edges):
                 return cut_lineage(edges)
             edges = _merge_parents(store(_skip_parents(edges), f"{scratch}/skipped-{step}"))
 
 
-def _contract(edges: DataFrame, batches_at_once: int) -> DataFrame:
+def _join_within_tasks(edges: DataFrame, batches_at_once: int) -> DataFrame:
     """Turn each lot of edges into the stars of the components that it forms by itself."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while lot := list(islice(batches, batches_at_once)):
             ids, ends = np.unique(np.concatenate(pa.Table.from_batches(lot).columns), return_inverse=True)
             ends, root = ends.reshape(2, -1), np.arange(len(ids))
@@ -52,7 +52,7 @@ def _contract(edges: DataFrame, batches_at_once: int) -> DataFrame:
             has_parent = ids != ids[root]
             yield pa.record_batch([ids[has_parent], ids[root][has_parent]], ["node", "parent"])
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(to_stars, edges.schema)
 
 
 def _skip_parents(edges: DataFrame) -> DataFrame:

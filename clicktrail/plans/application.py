@@ -156,6 +156,16 @@ def stream_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return app.state(jobs)
 
 
+# The ids that have been seen, and the events within the lateness bound and the horizon of the slower input.
+STATE_BOUNDS_SQL = statement("""
+    SELECT (SELECT count(*) FROM (SELECT DISTINCT event_id FROM topic_clicks)) AS click_ids,
+           count(*) FILTER (source = 'purchases') AS purchases, count(*) FILTER (source = 'clicks') AS clicks
+    FROM both_topics
+    WHERE event_time >= (SELECT min(newest) - INTERVAL 81 SECOND
+                         FROM (SELECT max(event_time) AS newest FROM both_topics GROUP BY source))
+""")
+
+
 def restart_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the application before the topics' last day, resume it, and count each output at both points.
 

@@ -135,7 +135,8 @@ def click_burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
 BURST_CLICKERS_SQL = statement("""
     SELECT user_id, max(recent) AS peak_clicks, first(event_time ORDER BY recent DESC, event_time) AS peak_time,
            count(*) AS total_clicks
-    FROM (SELECT *, count(*) OVER (PARTITION BY user_id ORDER BY epoch_us(event_time) RANGE 59999999 PRECEDING) AS recent
+    FROM (SELECT *, count(*) OVER (PARTITION BY user_id ORDER BY epoch_us(event_time)
+                                   RANGE 59999999 PRECEDING) AS recent
           FROM distinct_clicks WHERE user_id IS NOT NULL AND event_time IS NOT NULL)
     GROUP BY user_id HAVING peak_clicks >= 30
 """)

@@ -1,4 +1,7 @@
-"""Models over the archive. The predictive ones are fitted on all but its last day and then tried on that day."""
+"""Models over the archive. The predictive ones are fitted on all but its last day and then tried on that day.
+
+The statements give the columns that are facts rather than estimates.
+"""
 
 from datetime import date
 
@@ -22,11 +25,15 @@ from clicktrail.operators.events import (
     latest_date,
     placed,
 )
+from clicktrail.plans.sql_inputs import MATCHES, statement
 from clicktrail.reports.attribution import with_conversion
 from clicktrail.sources.files import cut_lineage, new_work_dir
 from clicktrail.sources.shop import Shop
 from clicktrail.streaming.runner import drain_to_table
 
+_LAST_DAY = "(SELECT max(processing_date) FROM both_archives)"
+_IS_SCORED = f"processing_date = {_LAST_DAY} AND user_id IS NOT NULL AND event_time IS NOT NULL"
+
 
 def _last_day(shop: Shop) -> date:
     return latest_date(both_sources(shop.clicks(), shop.purchases()))
@@ -45,6 +52,12 @@ def click_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_clicks(judged.select("event_id", "event_time", "user_id", "converted", "probability"))
 
 
+LAST_DAY_CONVERSIONS_SQL = statement(f"""
+    SELECT event_id, event_time AS click_ts, user_id, EXISTS (FROM purchases p WHERE {MATCHES}) AS converted
+    FROM clicks c WHERE {_IS_SCORED}
+""")
+
+
 def purchase_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the values of the last day's purchases from earlier clicks, which also fills in missing ones."""
     shop = Shop(spark, data_dir)
@@ -57,6 +70,16 @@ def purchase_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_purchases(once_per_distinct_row(wanted, lambda rows: model.predict(rows, clicks)))
 
 
+LAST_DAY_PURCHASES_SQL = statement(f"""
+    SELECT event_id, event_time AS purchase_ts, user_id, value FROM purchases WHERE {_IS_SCORED}
+""")
+
+# The constant prediction that the model has to beat.
+EARLIER_MEDIAN_VALUE_SQL = statement(f"""
+    SELECT median(value) FROM purchases WHERE value BETWEEN 1 AND 1000 AND processing_date < {_LAST_DAY}
+""")
+
+
 def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which of the users known before the last day buy on it."""
     shop = Shop(spark, data_dir)
@@ -67,6 +90,12 @@ def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(activity, day)
 
 
+RETURNING_BUYERS_SQL = statement(f"""
+    SELECT user_id, bool_or(source = 'purchases' AND processing_date = {_LAST_DAY}) AS bought
+    FROM both_archives WHERE user_id IS NOT NULL GROUP BY user_id HAVING min(processing_date) < {_LAST_DAY}
+""")
+
+
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort users into four groups with similar clicking and buying habits."""
     shop = Shop(spark, data_dir)
@@ -76,18 +105,41 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.assign(habits)
 
 
+USER_HABITS_SQL = statement("""
+    SELECT user_id, count(*) FILTER (source = 'clicks') AS clicks, count(*) FILTER (source = 'purchases') AS purchases,
+           coalesce(sum(value) FILTER (source = 'purchases' AND value BETWEEN 1 AND 1000), 0)::BIGINT AS spend
+    FROM (SELECT DISTINCT source, event_id, event_time, user_id, value FROM both_archives)
+    WHERE user_id IS NOT NULL GROUP BY user_id
+""")
+
+
 def purchase_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last day's hourly purchase arrivals from the days before, next to what really arrived."""
     purchases = Shop(spark, data_dir).purchases()
     return hourly_forecast(purchases, latest_date(purchases))
 
 
+# The flat forecast that the hourly one has to beat.
+EARLIER_HOURLY_MEAN_SQL = statement("""
+    SELECT count(*) / 24 / count(DISTINCT processing_date) FROM purchases
+    WHERE processing_date < (SELECT max(processing_date) FROM purchases)
+""")
+
+
 def click_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per city how many purchases the clicks caused, beyond what the same users would have bought."""
     shop = Shop(spark, data_dir)
     return uplift_by_city(shop.clicks(), shop.purchases(), shop.profiles())
 
 
+PURCHASES_AFTER_CLICK_SQL = statement(f"""
+    SELECT city, count(*) AS purchases,
+           count(*) FILTER (EXISTS (FROM clicks c WHERE {MATCHES})) AS purchases_after_click
+    FROM distinct_purchases p LEFT JOIN cities USING (user_id)
+    WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY city
+""")
+
+
 def bot_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how automated each account looks from its click rhythm, its volume and its lack of purchases."""
     shop = Shop(spark, data_dir)

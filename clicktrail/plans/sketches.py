@@ -1,4 +1,4 @@
-"""Estimates from summaries that are far smaller than the events."""
+"""Estimates from summaries that are far smaller than the events. The statements give the exact answers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from clicktrail.audits.users import heavy_clickers
 from clicktrail.operators.bloom import BloomTable
 from clicktrail.operators.events import both_sources
 from clicktrail.operators.messages import decode_events
+from clicktrail.plans.sql_inputs import statement
 from clicktrail.reports.audience import daily_user_sketches, rolling_reach
 from clicktrail.sources.files import new_work_dir, store
 from clicktrail.sources.shop import Shop
@@ -21,6 +22,12 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.run_to_table(active_users(backlog.clicks()))
 
 
+EXACT_ACTIVE_USERS_SQL = statement("""
+    SELECT date_trunc('hour', event_time) AS window_start, count(*) AS clicks, count(DISTINCT user_id) AS active_users
+    FROM clicks WHERE event_time IS NOT NULL GROUP BY ALL
+""")
+
+
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch of users per day, and estimate daily, three-day and cumulative audience from those."""
     shop = Shop(spark, data_dir)
@@ -28,17 +35,38 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_reach(store(sketches, new_work_dir(spark, "daily_users")))
 
 
+EXACT_REACH_SQL = statement("""
+    SELECT day, count(DISTINCT user_id) FILTER (processing_date = day) AS day_users,
+           count(DISTINCT user_id) FILTER (processing_date >= day - 2) AS three_day_users,
+           count(DISTINCT user_id) AS total_users
+    FROM (SELECT DISTINCT processing_date AS day FROM both_archives) JOIN both_archives ON processing_date <= day
+    GROUP BY day
+""")
+
+
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the arrival lag per input and day."""
     shop = Shop(spark, data_dir)
     return lag_percentiles(shop.clicks(), shop.purchases())
 
 
+SORTED_LAGS_SQL = statement("""
+    SELECT source, processing_date, list_sort(list(epoch_us(processing_ts) - epoch_us(event_time))) AS lags
+    FROM both_archives WHERE event_time IS NOT NULL GROUP BY ALL
+""")
+
+
 def approx_heavy_clickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the users with 1% or more of an hour's clicks, without a counter for every user."""
     return heavy_clickers(Shop(spark, data_dir).clicks())
 
 
+HOURLY_CLICKS_PER_USER_SQL = statement("""
+    SELECT date_trunc('hour', processing_ts) AS hour_start, user_id, count(*) AS clicks
+    FROM clicks WHERE user_id IS NOT NULL GROUP BY ALL
+""")
+
+
 def approx_new_click_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the topic's click ids that a Bloom filter of the archive shows to be new.
 
@@ -53,3 +81,10 @@ def approx_new_click_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("deliveries"), F.min("processing_ts").alias("first_seen"))
     )
     return archived.certainly_absent(incoming, "event_id")
+
+
+NEW_CLICK_IDS_SQL = statement("""
+    SELECT event_id, count(*) AS deliveries, min(processing_ts) AS first_seen
+    FROM topic_clicks ANTI JOIN clicks USING (event_id)
+    WHERE event_id IS NOT NULL GROUP BY event_id
+""")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON
-from clicktrail.functions.time import SECOND, micros_between
+from clicktrail.functions.time import SECOND, micros_between, shifted
 from clicktrail.functions.values import sum_or_zero
 from clicktrail.operators.coverage import Coverage
 from clicktrail.operators.enrich import with_city
@@ -155,12 +155,8 @@ def horizon_sweep(
     each purchase asks for the running click count at those moments, and all horizons share one pass.
     """
     sales = distinct_events(purchases)
-    steps_back = F.array(*[F.lit(step) for step in (timedelta(0), *horizons)])
-    moments = (
-        placed(sales)
-        .select("user_id", "value", "event_time", F.posexplode(steps_back).alias("moment", "back"))
-        .select("user_id", "value", "moment", (F.col("event_time") - F.col("back")).alias("event_time"))
-    )
+    times = F.array(*[shifted("event_time", -back) for back in (timedelta(0), *horizons)])
+    moments = placed(sales).select("user_id", "value", F.posexplode(times).alias("moment", "event_time"))
     answers = measure_past(
         moments, distinct_events(clicks), {"seen": (F.sum, F.lit(1)), "latest": (F.max, F.col("event_time"))}
     )

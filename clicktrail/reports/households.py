@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicktrail.functions.time import DAY
 from clicktrail.operators.components import connected_components
 from clicktrail.operators.enrich import enrich
-from clicktrail.operators.events import IDENTITY, as_purchases, distinct_events, placed
+from clicktrail.operators.events import IDENTITY, as_purchases, placed
 from clicktrail.operators.skew import with_group_totals
 from clicktrail.operators.timeline import is_within, measure_past
 

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event
+from uuid import UUID
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming.listener import (
@@ -14,13 +16,24 @@ from pyspark.sql.streaming.listener import (
 
 log = logging.getLogger(__name__)
 
+_FLUSH_SECONDS = 10
+
 
 class ProgressLog(StreamingQueryListener):
     """Logs every batch, and warns of rows that came too late, which Spark drops without a word."""
 
+    def __init__(self) -> None:
+        self._ended: dict[UUID, Event] = {}
+
+    def flush(self) -> None:
+        """Wait for the last lines of stopped queries, since Spark delivers its events in the background."""
+        for ended in list(self._ended.values()):
+            ended.wait(_FLUSH_SECONDS)
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         """Log the name that belongs to a query's id."""
         log.info("Query %s started as %s", event.name, event.id)
+        self._ended[event.runId] = Event()
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         """Log a finished batch."""
@@ -41,14 +54,16 @@ class ProgressLog(StreamingQueryListener):
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         """Log the end of a query. Its failure is reported by whoever waits for it."""
         log.info("Query %s ended", event.id)
+        self._ended.setdefault(event.runId, Event()).set()
 
 
 @contextmanager
 def logged_progress(spark: SparkSession) -> Iterator[None]:
-    """Log the progress of the session's queries for the length of the block."""
+    """Log the progress of the queries that run within the block."""
     listener = ProgressLog()
     spark.streams.addListener(listener)
     try:
         yield
     finally:
+        listener.flush()
         spark.streams.removeListener(listener)

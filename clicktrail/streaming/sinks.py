@@ -1,5 +1,6 @@
 """Where streams deliver their rows. Each function prepares a writer for :func:`runner.start`."""
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,7 @@ def to_console(stream: DataFrame, transcript: VersionedTable | None = None) -> D
         with cached(batch):
             print(f"Batch {number}: {batch.count()} rows")
             batch.show(CONSOLE_ROWS, truncate=False)
+            sys.stdout.flush()
             if transcript:
                 _apply_once(batch, number, transcript, transcript.append)
 

@@ -8,10 +8,10 @@ from tests.awkward_shop import write_awkward_shop, write_shop
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a zone far from UTC, so that any reliance on the session's zone shows."""
+    """A local session in a zone with an odd offset and summer time, so that any reliance on the zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -30,7 +30,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """Ten times the sample, enough to judge the accuracy of estimates."""
+    """Ten times the sample, enough to measure the accuracy of estimates."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -1,6 +1,8 @@
 """The streaming application from its configuration file to its outputs. The users here are made up."""
 
 import json
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -60,7 +62,7 @@ def send(spark, topic: FolderTopic, *events: tuple[str, float]) -> None:
     topic.publish(messages(spark, *[json.dumps(event).encode() for event in fields]))
 
 
-def test_the_command_line_runs_all_jobs_and_reads_the_topic_back(spark, config_file, config, tmp_path, capsys):
+def test_the_command_line_runs_all_jobs_and_reads_the_topic_back(spark, config_file, config, tmp_path, capsys, caplog):
     send(spark, config.clicks, ("click-1", 0), ("click-1", 0), ("click-2", 500))
     send(spark, config.purchases, ("sale-1", 7), ("sale-2", 400))
     cli.main(["stream", str(config_file), "--drain"])
@@ -72,20 +74,23 @@ def test_the_command_line_runs_all_jobs_and_reads_the_topic_back(spark, config_f
     assert {path.name for path in (tmp_path / "checkpoint").iterdir()} == set(JOBS)
     assert len(list(tmp_path.glob("output/*/processing_date=2024-01-01"))) == 3
     assert capsys.readouterr().out.count("|sale-1  |1      |5    |click-1 |") == 2
+    assert caplog.text.count(" ended") == len(JOBS)
 
     cli.main(["read-topic", str(config_file), "--output", f"{tmp_path}/typed"])
     assert rows(spark.read.parquet(f"{tmp_path}/typed"), "event_id", "click_id") == [("sale-1", "click-1")] * 2
 
 
 def test_the_command_line_replays_an_archive_and_shows_the_state_that_it_leaves(
-    spark, config_file, config, awkward_dir, capsys
+    spark, config_file, config, awkward_dir
 ):
     cli.main(["publish", str(config_file), awkward_dir])
     cli.main(["stream", str(config_file), "--drain", "--jobs", DEDUPLICATED_CLICKS])
-    cli.main(["state", str(config_file), "--jobs", DEDUPLICATED_CLICKS])
+    # A process of its own, in which no stream has ever run.
+    command = [sys.executable, "-m", "clicktrail", "state", str(config_file), "--jobs", DEDUPLICATED_CLICKS]
+    shown = subprocess.check_output(command, cwd=EXAMPLES.parent, text=True, timeout=300)
     shop = Shop(spark, awkward_dir)
     assert config.purchases.read(spark).count() == shop.purchases().count()
-    assert f"|dedupe|NULL|{len(set(rows(shop.clicks(), 'event_id')))} " in capsys.readouterr().out
+    assert f"|dedupe|NULL|{len(set(rows(shop.clicks(), 'event_id')))} " in shown
 
 
 def test_late_rows_are_logged_as_a_warning(spark, config, caplog):
@@ -178,7 +183,8 @@ def test_state_goes_to_the_heap_only_if_the_whole_input_fits(spark, monkeypatch)
         assert spark.conf.get(state.PROVIDER, None) is None
 
 
-def test_the_example_configuration_is_valid():
+def test_the_example_configurations_are_valid():
+    assert isinstance(AppConfig.from_toml((EXAMPLES / "folders.toml").read_text()).clicks, FolderTopic)
     config = AppConfig.from_toml((EXAMPLES / "kafka.toml").read_text())
     assert config.purchases == KafkaTopic("stream-purchases", "broker.example:9092", "latest")
     assert (config.attributions.name, config.batch_interval) == ("attributed-purchases", timedelta(seconds=10))

@@ -98,7 +98,7 @@ def test_compaction_turns_the_output_of_a_stream_into_one_file_per_small_partiti
 
 
 def test_compaction_spreads_a_large_partition_even_if_its_rows_are_identical(spark, table):
-    copies = spark.range(800, numPartitions=8).select(F.lit("copy").alias("id"), F.current_date().alias("processing_date"))
+    copies = spark.range(800, numPartitions=8).selectExpr("'copy' AS id", "date '2024-01-01' AS processing_date")
     table.overwrite(copies)
     compact(table, file_bytes=1)
     assert rows(table.read()) == rows(table.read(version=1))

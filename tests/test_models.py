@@ -14,15 +14,12 @@ from clicktrail.models.forecast import hourly_forecast
 from clicktrail.models.purchase_value import PurchaseValueModel
 from clicktrail.models.uplift import uplift_by_city
 from clicktrail.plans import models
-from clicktrail.plans.sql_inputs import MATCHES, statement
 from clicktrail.schemas import PROFILE
 from clicktrail.sources.shop import Shop
 from tests.awkward_shop import write_shop
 from tests.helpers import assert_matches_sql, delivery, events, frame, rows, sql_rows
 
 DAY = 86_400
-LAST_DAY = "(SELECT max(processing_date) FROM both_archives)"
-ON_LAST_DAY = f"processing_date = {LAST_DAY} AND user_id IS NOT NULL AND event_time IS NOT NULL"
 
 
 def to_pandas(result) -> pd.DataFrame:
@@ -36,10 +33,7 @@ def area_under_roc(outcome: pd.Series, score: pd.Series) -> float:
 
 def test_conversion_model(spark, data_dir, sample_dir):
     result = models.click_conversion_model(spark, data_dir).cache()
-    facts = f"""
-        SELECT event_id, event_time AS click_ts, user_id, EXISTS (FROM purchases p WHERE {MATCHES}) AS converted
-        FROM clicks c WHERE {ON_LAST_DAY}"""
-    assert_matches_sql(result.drop("probability"), data_dir, statement(facts))
+    assert_matches_sql(result.drop("probability"), data_dir, models.LAST_DAY_CONVERSIONS_SQL)
     scored = to_pandas(result)
     assert scored.probability.between(0, 1).all()
     if data_dir == sample_dir:
@@ -60,13 +54,11 @@ def test_a_late_click_is_not_judged_by_what_its_user_did_afterwards(spark, tmp_p
 
 def test_purchase_value_model(spark, data_dir, sample_dir):
     result = models.purchase_value_model(spark, data_dir).cache()
-    facts = f"SELECT event_id, event_time AS purchase_ts, user_id, value FROM purchases WHERE {ON_LAST_DAY}"
-    assert_matches_sql(result.drop("predicted_value"), data_dir, statement(facts))
+    assert_matches_sql(result.drop("predicted_value"), data_dir, models.LAST_DAY_PURCHASES_SQL)
     predicted = to_pandas(result)
     assert predicted.predicted_value.between(1, 1000).all()
     if data_dir == sample_dir:
-        earlier = f"SELECT median(value) FROM purchases WHERE value BETWEEN 1 AND 1000 AND processing_date < {LAST_DAY}"
-        [(median,)] = sql_rows(data_dir, statement(earlier))
+        [(median,)] = sql_rows(data_dir, models.EARLIER_MEDIAN_VALUE_SQL)
         known = predicted[predicted.value.between(1, 1000)]
         assert (known.value - known.predicted_value).abs().mean() < 0.7 * (known.value - median).abs().mean()
 
@@ -92,10 +84,7 @@ def test_a_predicted_value_uses_only_strictly_earlier_events_and_never_the_purch
 
 def test_user_return_model(spark, data_dir, sample_dir):
     result = models.user_return_model(spark, data_dir)
-    facts = f"""
-        SELECT user_id, bool_or(source = 'purchases' AND processing_date = {LAST_DAY}) AS bought
-        FROM both_archives WHERE user_id IS NOT NULL GROUP BY user_id HAVING min(processing_date) < {LAST_DAY}"""
-    assert_matches_sql(result.drop("probability"), data_dir, statement(facts))
+    assert_matches_sql(result.drop("probability"), data_dir, models.RETURNING_BUYERS_SQL)
     scored = to_pandas(result)
     assert scored.probability.between(0, 1).all()
     if data_dir == sample_dir:
@@ -114,13 +103,7 @@ def test_the_predicted_day_has_no_say_in_its_probabilities(spark, tmp_path):
 
 def test_user_segments(spark, data_dir, sample_dir):
     result = models.user_segments(spark, data_dir)
-    facts = """
-        SELECT user_id, count(*) FILTER (source = 'clicks') AS clicks,
-               count(*) FILTER (source = 'purchases') AS purchases,
-               coalesce(sum(value) FILTER (source = 'purchases' AND value BETWEEN 1 AND 1000), 0)::BIGINT AS spend
-        FROM (SELECT DISTINCT source, event_id, event_time, user_id, value FROM both_archives)
-        WHERE user_id IS NOT NULL GROUP BY user_id"""
-    assert_matches_sql(result.drop("segment"), data_dir, statement(facts))
+    assert_matches_sql(result.drop("segment"), data_dir, models.USER_HABITS_SQL)
     users = to_pandas(result)
     assert users.segment.between(0, 3).all()
     if data_dir == sample_dir:
@@ -141,8 +124,7 @@ def test_identical_users_share_a_segment(spark, tmp_path):
 
 def test_forecast_beats_a_flat_one(spark, large_dir):
     hours = to_pandas(models.purchase_volume_forecast(spark, large_dir))
-    earlier = f"SELECT count(*) / 24 / count(DISTINCT processing_date) FROM purchases WHERE processing_date < {LAST_DAY}"
-    [(flat,)] = sql_rows(large_dir, statement(earlier))
+    [(flat,)] = sql_rows(large_dir, models.EARLIER_HOURLY_MEAN_SQL)
     assert len(hours) == 24
     assert (hours.actual - hours.forecast).abs().mean() < 0.4 * (hours.actual - flat).abs().mean()
 
@@ -177,13 +159,9 @@ def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_keen_users(spark):
 
 
 def test_uplift_accounts_for_every_purchase_on_a_timeline(spark, data_dir):
-    facts = f"""
-        SELECT city, count(*) AS purchases,
-               count(*) FILTER (EXISTS (FROM clicks c WHERE {MATCHES})) AS purchases_after_click
-        FROM distinct_purchases p LEFT JOIN cities USING (user_id)
-        WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY city"""
     result = models.click_uplift_model(spark, data_dir).where(F.col("purchases") > 0)
-    assert_matches_sql(result.select("city", "purchases", "purchases_after_click"), data_dir, statement(facts))
+    counts = result.select("city", "purchases", "purchases_after_click")
+    assert_matches_sql(counts, data_dir, models.PURCHASES_AFTER_CLICK_SQL)
 
 
 def test_scripts_stand_out_from_people(spark):
@@ -204,6 +182,6 @@ def test_scripts_stand_out_from_people(spark):
 
 
 def test_every_account_gets_a_bot_score(spark, data_dir):
-    scores = rows(models.bot_user_scores(spark, data_dir), "user_id", "bot_score")
-    users = sql_rows(data_dir, statement("SELECT DISTINCT user_id FROM both_archives WHERE user_id IS NOT NULL"))
-    assert [(user,) for user, score in scores if 0 <= score < 1] == users
+    scores = rows(models.bot_user_scores(spark, data_dir), "user_id", "clicks", "purchases", "bot_score")
+    assert [row[:3] for row in scores] == [row[:3] for row in sql_rows(data_dir, models.USER_HABITS_SQL)]
+    assert all(0 <= row[3] < 1 for row in scores)

@@ -1,7 +1,7 @@
 """The building blocks on tables, against worked examples and against plain Python."""
 
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from clicktrail.operators.windows import flatten_window, window_totals
 from clicktrail.sources.shop import Shop
 from tests import brute_force
 from tests.brute_force import read_events
-from tests.helpers import NO_BROADCAST, assert_same_rows, at, events, frame, rows, settings
+from tests.helpers import NO_BROADCAST, START, assert_same_rows, at, events, frame, rows, settings
 
 SPANS = [Span.before(MINUTE), Span.after(MINUTE), Span.before(30 * MINUTE, at_least=5 * SECOND)]
 
@@ -38,6 +38,13 @@ def test_a_click_matches_from_the_same_instant_to_just_under_the_horizon(spark):
     ]
 
 
+def test_a_horizon_of_a_day_is_24_hours_even_when_the_clocks_change(spark):
+    eve = (datetime(2024, 3, 9, 12, tzinfo=UTC) - START).total_seconds()
+    purchases = events(spark, ("in time", eve + 86_399), ("too late", eve + 86_400))
+    pairs = attribute(purchases, events(spark, ("c", eve)), timedelta(days=1))
+    assert rows(pairs, "event_id", "click_id") == [("in time", "c"), ("too late", None)]
+
+
 def test_resends_on_both_sides_multiply_pairs(spark):
     pairs = attribute(events(spark, *[("p", 5)] * 2), events(spark, *[("c", 0)] * 3))
     assert rows(pairs, "event_id", "click_id") == [("p", "c")] * 6
@@ -63,8 +70,9 @@ def test_each_purchase_counts_in_every_window_that_holds_it(spark):
 
 
 def test_the_first_delivery_wins_and_nulls_lose_ties(spark):
-    deliveries = [("a", 1, 1, 1, 9), ("a", None, 1, 2, 5), ("a", 7, 1, 3, 5), ("A", 0, 1, 4), (None, 2, 1, 5), (None, 3)]
-    assert rows(keep_first(events(spark, *deliveries)), "event_id", "value") == [("A", 4), ("a", 3), (None, 5)]
+    copies = [("a", 1, 1, 1, 9), ("a", None, 1, 2, 5), ("a", 7, 1, 3, 5)]
+    kept = keep_first(events(spark, *copies, ("A", 0, 1, 4), (None, 2, 1, 5), (None, 3)))
+    assert rows(kept, "event_id", "value") == [("A", 4), ("a", 3), (None, 5)]
 
 
 @pytest.mark.parametrize("hot_users", [None, [], [1, 404]])
@@ -97,7 +105,8 @@ def test_copies_come_back_in_their_original_number(spark):
 
 def test_thinning_keeps_the_copy_that_is_least_likely_to_be_late(spark):
     copies = events(spark, ("a", 1), ("a", 9), ("a", 5), ("b", 9), ("b", None), (None, 1), (None, 2)).coalesce(1)
-    assert rows(thin_copies(copies, ["event_id"]), "event_id", "event_time") == [("a", at(9)), ("b", None), (None, at(2))]
+    thinned = thin_copies(copies, ["event_id"])
+    assert rows(thinned, "event_id", "event_time") == [("a", at(9)), ("b", None), (None, at(2))]
 
 
 @pytest.mark.parametrize("span", SPANS, ids=str)
@@ -119,8 +128,8 @@ def test_nearby_measures_and_coverage_equal_looking_at_every_click(spark, awkwar
 def test_past_measures_carry_over_from_block_to_block(spark):
     clicks = events(spark, ("a", 0, 1, 1), ("b", 299, 1, 2), ("c", 90_000, 1, 4), ("d", 0, 2, 8), ("e", None, 1, 16))
     asking = events(spark, ("before", -1), ("tied", 299), ("between", 5_000), ("after", 90_000), ("stranger", 9, 3))
-    seen = measure_past(asking, clicks, {"seen": (F.sum, F.col("value"))})
-    assert dict(rows(seen, "event_id", "seen")) == {"before": None, "tied": 3, "between": 3, "after": 7, "stranger": None}
+    seen = rows(measure_past(asking, clicks, {"seen": (F.sum, F.col("value"))}), "event_id", "seen")
+    assert dict(seen) == {"before": None, "tied": 3, "between": 3, "after": 7, "stranger": None}
 
 
 @pytest.mark.parametrize("cooldowns_per_block", [1, 2, 60])

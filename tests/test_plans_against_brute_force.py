@@ -4,8 +4,7 @@ from collections import defaultdict
 from datetime import timedelta
 
 from clicktrail.plans import application, attribution, lateness, streams
-from clicktrail.plans.ingestion import DECODED_CLICKS_SQL
-from clicktrail.plans.sql_inputs import statement
+from clicktrail.plans.ingestion import DECODED_CLICKS_SQL, LANDED_CLICKS_SQL
 from tests import brute_force
 from tests.brute_force import read_events
 from tests.helpers import assert_same_rows, rows, sql_rows
@@ -38,7 +37,7 @@ def test_deduplication_keeps_one_whole_message_per_id(spark, data_dir):
 def test_bounded_deduplication_forgets_exactly_the_expired_ids(spark, data_dir):
     bound = timedelta(seconds=20)
     batches, emitted = defaultdict(list), defaultdict(list)
-    for event_id, day, time in sql_rows(data_dir, statement("SELECT event_id, processing_date, event_time FROM clicks")):
+    for event_id, time, *_, day in sql_rows(data_dir, LANDED_CLICKS_SQL):
         if event_id is not None and time is not None:
             batches[day].append((event_id, time))
     for event_id, day, time in rows(lateness.stream_bounded_deduplication(spark, data_dir)):
@@ -58,15 +57,7 @@ def test_bounded_deduplication_forgets_exactly_the_expired_ids(spark, data_dir):
 
 
 def test_the_state_report_counts_every_seen_id_and_only_recent_events(spark, data_dir):
-    facts = """
-        WITH recent AS (
-            FROM both_topics WHERE event_time >= (
-                SELECT min(newest) - INTERVAL 81 SECOND
-                FROM (SELECT max(event_time) AS newest FROM both_topics GROUP BY source)))
-        SELECT (SELECT count(*) FROM (SELECT DISTINCT event_id FROM topic_clicks)),
-               count(*) FILTER (source = 'purchases'), count(*) FILTER (source = 'clicks')
-        FROM recent"""
-    [(ids, purchases, clicks)] = sql_rows(data_dir, statement(facts))
+    [(ids, purchases, clicks)] = sql_rows(data_dir, application.STATE_BOUNDS_SQL)
     report = rows(application.stream_state_report(spark, data_dir), "job", "side", "entries")
     entries = {(job, side): count for job, side, count in report}
     assert entries["deduplicated_clicks", None] == ids

@@ -70,8 +70,9 @@ def test_the_user_table_is_broadcast_only_while_it_is_small(spark, sample_dir):
 
 def test_a_flood_of_identical_clicks_is_split_by_adaptive_execution(spark):
     def at_seconds(count: int, second: str) -> DataFrame:
-        columns = ["'same' AS event_id", f"timestamp_seconds({second}) AS event_time", "id * 0 AS user_id", "1 AS value"]
-        return spark.range(count, numPartitions=8).selectExpr(*columns)
+        return spark.range(count, numPartitions=8).selectExpr(
+            "'same' AS event_id", f"timestamp_seconds({second}) AS event_time", "id * 0 AS user_id", "1 AS value"
+        )
 
     tiny_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

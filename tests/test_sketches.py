@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from clicktrail.audits.users import heavy_clickers
 from clicktrail.operators.bloom import BloomTable
 from clicktrail.plans import sketches
-from clicktrail.plans.sql_inputs import statement
 from clicktrail.reports.audience import daily_user_sketches, rolling_reach
 from tests.helpers import at, rows, sql_rows
 
@@ -21,20 +20,14 @@ def close_to(count: int):
 
 
 def test_active_users_per_hour(spark, data_dir):
-    exact = """
-        SELECT date_trunc('hour', event_time), count(*), count(DISTINCT user_id)
-        FROM clicks WHERE event_time IS NOT NULL GROUP BY ALL"""
-    expected = [(hour, clicks, close_to(users)) for hour, clicks, users in sql_rows(data_dir, statement(exact))]
+    exact = sql_rows(data_dir, sketches.EXACT_ACTIVE_USERS_SQL)
+    expected = [(hour, clicks, close_to(users)) for hour, clicks, users in exact]
     assert rows(sketches.approx_active_users(spark, data_dir)) == expected
 
 
 def test_rolling_reach_follows_the_calendar(spark, data_dir):
-    exact = """
-        SELECT day, count(DISTINCT user_id) FILTER (processing_date = day) AS one,
-               count(DISTINCT user_id) FILTER (processing_date >= day - 2) AS three, count(DISTINCT user_id)
-        FROM (SELECT DISTINCT processing_date AS day FROM both_archives) JOIN both_archives ON processing_date <= day
-        GROUP BY day"""
-    expected = [(day, *map(close_to, counts)) for day, *counts in sql_rows(data_dir, statement(exact))]
+    exact = sql_rows(data_dir, sketches.EXACT_REACH_SQL)
+    expected = [(day, *map(close_to, counts)) for day, *counts in exact]
     assert rows(sketches.approx_rolling_reach(spark, data_dir)) == expected
 
 
@@ -49,11 +42,9 @@ def test_a_full_sketch_is_bounded_accurate_and_blind_to_repeats(spark):
 
 
 def test_lag_percentiles_are_real_lags_of_nearly_the_right_rank(spark, data_dir):
-    exact = """
-        SELECT source, processing_date, list_sort(list(epoch_us(processing_ts) - epoch_us(event_time)))
-        FROM both_archives WHERE event_time IS NOT NULL GROUP BY ALL"""
+    exact = sql_rows(data_dir, sketches.SORTED_LAGS_SQL)
     estimates = rows(sketches.approx_lag_percentiles(spark, data_dir))
-    for estimate, (source, day, lags) in zip(estimates, sql_rows(data_dir, statement(exact)), strict=True):
+    for estimate, (source, day, lags) in zip(estimates, exact, strict=True):
         assert estimate[:3] == (source, day, len(lags))
         slack = 0.001 * len(lags) + 1
         for share, lag in zip([0.5, 0.95, 0.99], estimate[3:], strict=True):
@@ -77,8 +68,8 @@ def check_heavy_clickers(reported: list[tuple], counts: list[tuple]) -> None:
 
 
 def test_heavy_clickers(spark, data_dir):
-    exact = "SELECT date_trunc('hour', processing_ts), user_id, count(*) FROM clicks WHERE user_id NOT NULL GROUP BY ALL"
-    check_heavy_clickers(rows(sketches.approx_heavy_clickers(spark, data_dir)), sql_rows(data_dir, statement(exact)))
+    exact = sql_rows(data_dir, sketches.HOURLY_CLICKS_PER_USER_SQL)
+    check_heavy_clickers(rows(sketches.approx_heavy_clickers(spark, data_dir)), exact)
 
 
 def test_heavy_clickers_among_far_more_users_than_counters(spark):
@@ -90,10 +81,7 @@ def test_heavy_clickers_among_far_more_users_than_counters(spark):
 
 
 def test_click_screen_passes_new_ids_only_and_nearly_all_of_them(spark, data_dir):
-    exact = """
-        SELECT event_id, count(*), min(processing_ts) FROM topic_clicks ANTI JOIN clicks USING (event_id)
-        WHERE event_id IS NOT NULL GROUP BY event_id"""
-    new = sql_rows(data_dir, statement(exact))
+    new = sql_rows(data_dir, sketches.NEW_CLICK_IDS_SQL)
     passed = rows(sketches.approx_new_click_filter(spark, data_dir))
     assert set(passed) <= set(new)
     assert 0 <= len(new) - len(passed) <= max(5, 0.01 * len(new))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -92,6 +93,14 @@ def test_after_a_restart_clicks_still_wait_and_the_watermark_needs_both_inputs_a
     assert step(clicks=[("c3", 1000, 4)], purchases=[("p1", 9), ("p2", 1000, 3)]) == [("alone", None), ("p1", "c1")]
 
 
+def test_a_click_waits_for_a_horizon_of_days_and_is_then_forgotten(inputs):
+    step = inputs.stepper(attribute(inputs.purchases, inputs.clicks, timedelta(days=2)), "event_id", "click_id")
+    assert step(clicks=[("c", 0), ("tick", 172_000, None)], purchases=[("p", 172_000)]) == [("p", "c")]
+    assert inputs.state_rows(joinSide="right") > 0
+    assert step(clicks=[("tick", 173_000, None)], purchases=[("last", 172_799), ("tick", 173_000)]) == [("last", "c")]
+    assert inputs.state_rows(joinSide="right") == 0
+
+
 def test_resends_are_recognised_in_later_batches(inputs):
     step = inputs.stepper(attribute_without_resends(inputs.purchases, inputs.clicks), "event_id", "click_id")
     arrivals = {"clicks": [("c", 0)] * 2, "purchases": [("p", 5)] * 2}
