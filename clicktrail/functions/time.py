@@ -61,3 +61,16 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 def shifted(time: Column | str, length: timedelta) -> Column:
     """A time plus a duration. An interval of a day or more would follow the session's summer time instead."""
     return F.timestamp_micros(F.unix_micros(time) + micros(length))
+
+
+def plus_intervals(time: Column, length: timedelta) -> Column:
+    """Like :func:`shifted` for a positive duration, in the only form from which Spark can bound a join's state.
+
+    Each interval stays under a day, where summer time can't bend it. No two are equal, since Spark would
+    count equal ones only once.
+    """
+    step = DAY
+    while length:
+        step = min(step - MICROSECOND, length)
+        time, length = time + F.lit(step), length - step
+    return time

@@ -6,7 +6,8 @@ users and null times match nothing.
 Joining on the user alone would compare all of a user's clicks with all of their purchases, in one task.
 So the join key also holds a slice of time. Rows of one side lie in their own slice, and rows of the other
 are copied to the next slice if their horizon reaches into it. Each pair thus meets exactly once, and a very
-active user is spread over as many tasks as they have slices.
+active user is spread over as many tasks as they have slices. Where it only matters whether a row has a
+match, no pairs are formed at all.
 
 Streams need a lateness bound on both sides, from which Spark works out when it may forget a row.
 """
@@ -17,17 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON
-from clicktrail.functions.time import DAY, MICROSECOND, micros_between, period_of, shifted
-from clicktrail.operators.copies import merge_copies, restore_copies, thin_copies
+from clicktrail.functions.time import MICROSECOND, period_of, plus_intervals, shifted
+from clicktrail.operators.copies import merge_copies, restore_copies
 from clicktrail.operators.deduplicate import drop_resends
 from clicktrail.operators.events import IDENTITY, placed
+from clicktrail.operators.timeline import Span
+from clicktrail.operators.windows import event_window
 from clicktrail.schemas import ATTRIBUTION
 
 # Wider slices copy fewer rows but compare more pairs that don't match.
 HORIZONS_PER_SLICE = 4
 
-_INSTANT = ("user_id", "event_time")
-
 
 def attribute(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """Give one row per purchase and matching click, and one with null click columns per unmatched purchase.
@@ -44,7 +45,7 @@ def attribute(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORI
         return restore_copies(pairs.select(*ATTRIBUTION.names, "_purchases", "_clicks"), "_purchases", "_clicks")
     # Adaptive execution can split a flood of clicks at one moment in an inner join, but not in an outer one.
     pairs = _join_clicks(purchases, clicks, horizon, "inner")
-    unmatched = _unmatched_purchases(purchases, clicks, horizon)
+    unmatched = _join_stretches(purchases, clicks, Span.before(horizon), "left_anti")
     return pairs.unionByName(unmatched, allowMissingColumns=True).select(*ATTRIBUTION.names)
 
 
@@ -54,91 +55,58 @@ def attribute_without_resends(purchases: DataFrame, clicks: DataFrame, horizon:
     return _join_clicks(purchases, _touches(clicks), horizon, "left").select(*ATTRIBUTION.names)
 
 
-def attribute_to_last_click(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """Emit each streamed purchase once, with its latest matching click, when no later one can still arrive.
-
-    Of simultaneous clicks the least id wins. The pairs are reduced in the task that finds them.
-    """
-    sales, touches = drop_resends(purchases.select(*IDENTITY)), _touches(clicks)
-    preference = F.struct(
-        micros_between("click_time", "event_time").alias("wait_us"), F.col("click_id").isNull(), "click_id"
-    )
-    return (
-        _join_clicks(sales, thin_copies(touches, touches.columns), horizon, "left")
-        .select(*IDENTITY, preference.alias("click"))
-        .groupBy(*IDENTITY)
-        .agg(F.min("click").alias("click"))
-        .withColumn("click_time", F.timestamp_micros(F.unix_micros("event_time") - F.col("click.wait_us")))
-        .select(*IDENTITY, "click.click_id", "click_time", "click.wait_us")
-    )
-
-
 def purchases_after_click(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """Keep the rows of a purchase stream that at least one click matches, without forming the pairs."""
-    return _join_clicks(purchases, _instants(clicks), horizon, "left_semi")
+    """Keep the purchases that at least one click matches. A stream emits them up to a horizon later."""
+    return _join_stretches(purchases, clicks, Span.before(horizon), "left_semi")
 
 
 def clicks_without_purchase(clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """Emit the streamed clicks that have a user and a time, once it is certain that they match no purchase."""
-    time, width = F.col("event_time"), horizon * HORIZONS_PER_SLICE
-    sales = _instants(purchases).select(
-        F.col("user_id").alias("_other_user"),
-        time.alias("_purchase_time"),
-        _slices(shifted(time, MICROSECOND - horizon), time, width).alias("_slice"),
-    )
-    condition = _in_slice(width) & _follows(F.col("_purchase_time"), time, horizon)
+    """Emit the streamed clicks that have a user and a time but match no purchase, two horizons after their time."""
     candidates = merge_copies(placed(clicks).select(*IDENTITY), "_clicks")
     # Spark has no anti join between two streams.
-    unmatched = candidates.join(sales, condition, "left").where(F.col("_slice").isNull())
+    unmatched = _join_stretches(candidates, purchases, Span.after(horizon), "left").where(F.col("_slice").isNull())
     return restore_copies(unmatched.select(*candidates.columns), "_clicks")
 
 
 def _touches(clicks: DataFrame) -> DataFrame:
-    return clicks.select(*_INSTANT, F.col("event_id").alias("click_id"))
-
-
-def _instants(events: DataFrame) -> DataFrame:
-    return thin_copies(events.select(*_INSTANT), _INSTANT)
+    return clicks.select("user_id", "event_time", F.col("event_id").alias("click_id"))
 
 
 def _join_clicks(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, how: str) -> DataFrame:
-    time, width = F.col("event_time"), horizon * HORIZONS_PER_SLICE
-    candidates = clicks.withColumn("_slice", _slices(time, shifted(time, horizon - MICROSECOND), width))
-    renamed = candidates.withColumnsRenamed({"user_id": "_other_user", "event_time": "click_time"})
-    return purchases.join(renamed, _in_slice(width) & _follows(time, F.col("click_time"), horizon), how)
+    time, click_time = F.col("event_time"), F.col("click_time")
+    matches = (click_time <= time) & (time < plus_intervals(click_time, horizon))
+    reach = (click_time, shifted(click_time, horizon - MICROSECOND))
+    renamed = clicks.withColumnRenamed("event_time", "click_time")
+    return _join_in_slices(purchases, renamed, reach, matches, horizon * HORIZONS_PER_SLICE, how)
 
 
-def _unmatched_purchases(purchases: DataFrame, clicks: DataFrame, horizon: timedelta) -> DataFrame:
-    """A user's clicks within one horizon cover one unbroken stretch of time, so only its ends are joined."""
-    time, width = F.col("event_time"), horizon * HORIZONS_PER_SLICE
-    stretches = (
-        clicks.groupBy("user_id", period_of(time, horizon))
-        .agg(F.min(time).alias("_from"), shifted(F.max(time), horizon - MICROSECOND).alias("_to"))
-        .withColumn("_slice", _slices(F.col("_from"), F.col("_to"), width))
-        .withColumnRenamed("user_id", "_other_user")
-    )
-    return purchases.join(stretches, _in_slice(width) & time.between(F.col("_from"), F.col("_to")), "left_anti")
-
-
-def _slices(first: Column, last: Column, width: timedelta) -> Column:
-    """One row per slice from ``first`` to ``last``, and none for a row without a user."""
-    known = F.col("user_id").isNotNull()
-    return F.explode(F.when(known, F.sequence(period_of(first, width), period_of(last, width))))
-
+def _join_stretches(rows: DataFrame, events: DataFrame, span: Span, how: str) -> DataFrame:
+    """Join rows to the stretches of time from which their user has one of ``events`` within ``span``.
 
-def _in_slice(width: timedelta) -> Column:
-    """Under plain equality Spark would drop null users ahead of the watermark, which they must still advance."""
-    return F.col("user_id").eqNullSafe(F.col("_other_user")) & (period_of("event_time", width) == F.col("_slice"))
-
-
-def _follows(purchase_time: Column, click_time: Column, horizon: timedelta) -> Column:
-    """Spark bounds a join's state only by intervals, so the horizon is added in that form.
-
-    Each interval stays under a day, where summer time can't bend it. No two are equal, since Spark would
-    count equal ones only once.
+    However many events fall into a window as long as the span, they make one unbroken stretch. So a row
+    meets at most two, and a very active user costs no more per row than any other.
     """
-    expiry, step = click_time, DAY
-    while horizon:
-        step = min(step - MICROSECOND, horizon)
-        expiry, horizon = expiry + F.lit(step), horizon - step
-    return (click_time <= purchase_time) & (purchase_time < expiry)
+    time, ahead, behind = F.col("event_time"), span.last * MICROSECOND, -span.first * MICROSECOND
+    length = ahead + behind + MICROSECOND
+    stretches = (
+        events.groupBy("user_id", event_window(length, length))
+        .agg(shifted(F.min(time), -ahead).alias("_from"), shifted(F.max(time), behind).alias("_to"))
+        .select("user_id", "_from", "_to", F.window_time("window").alias("_closed"))
+    )
+    reach, closed = (F.col("_from"), F.col("_to")), F.col("_closed")
+    is_covered = time.between(*reach)
+    if rows.isStreaming:
+        # This follows from the rest, but it is what tells Spark how long either side must wait for the other.
+        is_covered &= (time < plus_intervals(closed, length)) & (closed < plus_intervals(time, length + ahead))
+    return _join_in_slices(rows, stretches, reach, is_covered, length * HORIZONS_PER_SLICE, how)
+
+
+def _join_in_slices(
+    rows: DataFrame, others: DataFrame, reach: tuple[Column, Column], condition: Column, width: timedelta, how: str
+) -> DataFrame:
+    """Join rows to ``others`` of the same user, each of which can only match times within its ``reach``."""
+    slices = F.when(F.col("user_id").isNotNull(), F.sequence(*[period_of(end, width) for end in reach]))
+    sliced = others.withColumn("_slice", F.explode(slices)).withColumnRenamed("user_id", "_other_user")
+    # Under plain equality Spark would drop null users ahead of the watermark, which they must still advance.
+    same_user = F.col("user_id").eqNullSafe(F.col("_other_user"))
+    return rows.join(sliced, same_user & (period_of("event_time", width) == F.col("_slice")) & condition, how)

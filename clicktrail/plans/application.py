@@ -161,8 +161,9 @@ STATE_BOUNDS_SQL = statement("""
     SELECT (SELECT count(*) FROM (SELECT DISTINCT event_id FROM topic_clicks)) AS click_ids,
            count(*) FILTER (source = 'purchases') AS purchases, count(*) FILTER (source = 'clicks') AS clicks
     FROM both_topics
-    WHERE event_time >= (SELECT min(newest) - INTERVAL 81 SECOND
-                         FROM (SELECT max(event_time) AS newest FROM both_topics GROUP BY source))
+    WHERE event_time IS NOT NULL
+      AND (event_time + INTERVAL 81 SECOND < ALL (SELECT max(event_time) FROM topic_clicks
+                                                  UNION SELECT max(event_time) FROM topic_purchases)) IS NOT TRUE
 """)
 
 

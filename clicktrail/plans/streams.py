@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.defaults import CLICK_TOPIC
 from clicktrail.maintenance.totals import UserTotals
-from clicktrail.operators.attribute import attribute_to_last_click, attribute_without_resends, clicks_without_purchase
+from clicktrail.operators.attribute import attribute_without_resends, clicks_without_purchase
 from clicktrail.operators.enrich import user_cities
-from clicktrail.operators.events import arrived_before, as_clicks, as_purchases, latest_date
+from clicktrail.operators.events import arrived_before, as_clicks, latest_date
 from clicktrail.operators.messages import decode_events
 from clicktrail.plans.attribution import LAST_TOUCH_SQL
 from clicktrail.plans.sql_inputs import MATCHES, in_sessions, in_windows, statement
@@ -17,6 +17,7 @@ from clicktrail.sources.user_files import read_users
 from clicktrail.sources.versioned import VersionedTable
 from clicktrail.streaming import activity
 from clicktrail.streaming.cooldown import CooldownTable
+from clicktrail.streaming.last_touch import to_last_touch_table
 from clicktrail.streaming.live_tables import to_enriched_table, to_user_totals
 from clicktrail.streaming.replay import Backlog, DailyReplay
 from clicktrail.streaming.runner import running, start
@@ -43,7 +44,9 @@ DEDUPLICATED_ATTRIBUTION_SQL = statement(f"""
 def stream_last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each streamed purchase to its latest click only, so that live revenue figures add up."""
     backlog = Backlog(Shop(spark, data_dir), "last_touch_attribution")
-    return backlog.run_to_table(as_purchases(attribute_to_last_click(backlog.purchases(), backlog.clicks())))
+    table = VersionedTable(spark, backlog.table_dir)
+    backlog.run(to_last_touch_table(backlog.purchases(), backlog.clicks(), table))
+    return table.read()
 
 
 LIVE_LAST_TOUCH_SQL = f"SELECT * FROM ({LAST_TOUCH_SQL}) WHERE purchase_ts IS NOT NULL"

@@ -9,7 +9,6 @@ from clicktrail.defaults import HORIZON, SESSION_GAP
 from clicktrail.functions.time import HOUR, MINUTE, duration_text
 from clicktrail.functions.values import sum_or_zero
 from clicktrail.operators.attribute import purchases_after_click
-from clicktrail.operators.copies import thin_copies
 from clicktrail.operators.deduplicate import drop_resends
 from clicktrail.operators.events import IDENTITY, activity_totals, both_sources, placed
 from clicktrail.operators.skew import fits_broadcast
@@ -21,22 +20,18 @@ def attributed_revenue(purchases: DataFrame, clicks: DataFrame, horizon: timedel
     """Total the distinct purchases of each sliding window, and those of them that followed a click.
 
     Every purchase enters once unmarked, and once more, marked, if a semi join finds a click for it. An
-    outer join would make a row for every pair only to merge them again.
+    outer join could find it twice.
     """
     attributed = F.col("attributed")
-    sales = purchases.select(*IDENTITY)
+    sales = drop_resends(purchases.select(*IDENTITY))
     entries = sales.withColumn("attributed", F.lit(False)).unionByName(
-        purchases_after_click(thin_copies(sales, IDENTITY), clicks, horizon).withColumn("attributed", F.lit(True))
+        purchases_after_click(sales, clicks, horizon).withColumn("attributed", F.lit(True))
     )
-    windows = (
-        drop_resends(entries, entries.columns)
-        .groupBy(event_window())
-        .agg(
-            F.count_if(~attributed).alias("purchases_cnt"),
-            sum_or_zero(F.when(~attributed, F.col("value"))).alias("purchases_sum"),
-            F.count_if(attributed).alias("attributed_cnt"),
-            sum_or_zero(F.when(attributed, F.col("value"))).alias("attributed_sum"),
-        )
+    windows = entries.groupBy(event_window()).agg(
+        F.count_if(~attributed).alias("purchases_cnt"),
+        sum_or_zero(F.when(~attributed, F.col("value"))).alias("purchases_sum"),
+        F.count_if(attributed).alias("attributed_cnt"),
+        sum_or_zero(F.when(attributed, F.col("value"))).alias("attributed_sum"),
     )
     return flatten_window(windows)
 

@@ -16,8 +16,10 @@ from clicktrail.operators.events import from_archive
 from clicktrail.operators.windows import flatten_window, window_totals
 from clicktrail.schemas import ARCHIVED_EVENT
 from clicktrail.sources.file_streams import watch_folder
+from clicktrail.sources.versioned import VersionedTable
 from clicktrail.streaming import activity, runner, sinks
 from clicktrail.streaming.cooldown import CooldownTable
+from clicktrail.streaming.last_touch import to_last_touch_table
 from clicktrail.streaming.lateness import bound_lateness
 from clicktrail.streaming.live_tables import to_user_totals
 from tests.helpers import at, delivery, frame, rows, settings
@@ -157,6 +159,17 @@ def test_the_cooldown_follows_event_time_across_batches(spark, inputs, tmp_path)
     assert step(("f", 26), ("g", 1000, 2)) == ([("a", 2), ("d", 1), ("e", 0)], [])
 
 
+def test_last_touch_waits_for_a_better_click_that_arrives_later(spark, inputs, tmp_path):
+    def step(**arrivals: list[tuple]) -> list[tuple]:
+        table = VersionedTable(spark, f"{tmp_path}/result")
+        inputs.run(to_last_touch_table(inputs.purchases, inputs.clicks, table), **arrivals)
+        return rows(table.read(), "event_id", "click_id")
+
+    assert step(clicks=[("early", 30)], purchases=[("p", 61)]) == []
+    assert step(clicks=[("better", 59), ("tick", 100, 2)], purchases=[("p", 61), ("tick", 100, None)]) == []
+    assert step(clicks=[("tick", 140, 2)], purchases=[("open", 140)]) == [("p", "better"), ("tick", None)]
+
+
 def test_a_batch_that_is_repeated_after_a_crash_adds_to_the_totals_once(spark, inputs, tmp_path):
     def step(*purchases: tuple) -> list[tuple]:
         totals = UserTotals(spark, f"{tmp_path}/result")
