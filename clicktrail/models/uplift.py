@@ -20,8 +20,8 @@ from clicktrail.functions.values import sum_or_zero
 from clicktrail.operators.coverage import Coverage
 from clicktrail.operators.enrich import with_city
 from clicktrail.operators.events import distinct_events, placed
-from clicktrail.operators.skew import with_group_totals
 from clicktrail.operators.timeline import Span
+from clicktrail.sources.files import cut_lineage
 
 # A city's estimate leans on that of the whole shop as much as on this many purchases of its own.
 SHRINKAGE = 50.0
@@ -37,15 +37,12 @@ def uplift_by_city(
     """
     sums = [F.sum(name).alias(name) for name in ("purchases", "purchases_after_click", "with_click", "without_click")]
     per_user = _user_hours(clicks, purchases, horizon).groupBy("user_id").agg(*sums)
-    per_city = with_city(per_user, profiles).groupBy("city").agg(F.count("*").alias("users"), *sums)
-    pooled = with_group_totals(
-        per_city, [], ["city"], {f"all_{name}": (F.sum, F.col(name)) for name in ("with_click", "without_click")}
-    )
+    per_city = cut_lineage(with_city(per_user, profiles).groupBy("city").agg(F.count("*").alias("users"), *sums))
 
-    overall_share = F.try_divide("all_without_click", "all_with_click")
+    overall_share = F.lit(per_city.agg(F.try_divide(F.sum("without_click"), F.sum("with_click"))).first()[0])
     share_anyway = (F.col("without_click") + SHRINKAGE * overall_share) / (F.col("with_click") + SHRINKAGE)
     after_click = F.col("purchases_after_click")
-    return pooled.select(
+    return per_city.select(
         "city",
         "users",
         "purchases",

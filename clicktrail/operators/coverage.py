@@ -35,6 +35,8 @@ class Coverage:
         return (
             placed(self.events)
             .select("user_id", F.inline(F.array(own, following)))
+            # A join would add this filter by itself. With it everywhere, all uses of the periods share one shuffle.
+            .where(F.col("period").isNotNull())
             .groupBy("user_id", "period")
             .agg(F.max("head").alias("head"), F.max("tail").alias("tail"))
         )

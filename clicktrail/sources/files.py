@@ -97,8 +97,8 @@ def shared_root(spark: SparkSession) -> Folder:
     if path is None:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        path = tempfile.mkdtemp(prefix="clicktrail-")
-        context.setCheckpointDir(path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="clicktrail-"))
+        path = context.getCheckpointDir()
     return Folder(spark, path)
 
 
