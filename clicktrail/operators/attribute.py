@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON
-from clicktrail.functions.time import MICROSECOND, period_of, plus_intervals, shifted
+from clicktrail.functions.time import MICROSECOND, micros, micros_between, period_of, plus_intervals, shifted
+from clicktrail.operators.bundles import bundle_events
 from clicktrail.operators.copies import merge_copies, restore_copies
 from clicktrail.operators.deduplicate import drop_resends
-from clicktrail.operators.events import IDENTITY, placed
-from clicktrail.operators.timeline import Span
+from clicktrail.operators.events import IDENTITY
 from clicktrail.operators.windows import event_window
 from clicktrail.schemas import ATTRIBUTION
 
@@ -30,22 +30,26 @@ from clicktrail.schemas import ATTRIBUTION
 HORIZONS_PER_SLICE = 4
 
 
-def attribute(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+def attribute(
+    purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON, click_bundle: timedelta = MICROSECOND
+) -> DataFrame:
     """Give one row per purchase and matching click, and one with null click columns per unmatched purchase.
 
     Every row carries the purchase's full value, and resends on either side multiply rows.
 
     On streams a pair is emitted at once, and an unmatched purchase when no click can match it any more.
     A purchase without a time never gets there, so a stream leaves it out.
+
+    A user's clicks that arrive together and fall into one period of ``click_bundle`` wait as one row. Some
+    minutes make a busy stream much cheaper. Unmatched purchases then wait that much longer, and a late
+    click still counts if it shares its bundle with a timely one.
     """
     purchases, clicks = purchases.select(*IDENTITY), _touches(clicks)
     if purchases.isStreaming:
-        timed = merge_copies(purchases.where(F.col("event_time").isNotNull()), "_purchases")
-        pairs = _join_clicks(timed, merge_copies(clicks, "_clicks"), horizon, "left")
-        return restore_copies(pairs.select(*ATTRIBUTION.names, "_purchases", "_clicks"), "_purchases", "_clicks")
+        return _attribute_in_bundles(purchases, clicks, horizon, click_bundle)
     # Adaptive execution can split a flood of clicks at one moment in an inner join, but not in an outer one.
     pairs = _join_clicks(purchases, clicks, horizon, "inner")
-    unmatched = _join_stretches(purchases, clicks, Span.before(horizon), "left_anti")
+    unmatched = _join_stretches(purchases, clicks, horizon, "left_anti")
     return pairs.unionByName(unmatched, allowMissingColumns=True).select(*ATTRIBUTION.names)
 
 
@@ -57,15 +61,35 @@ def attribute_without_resends(purchases: DataFrame, clicks: DataFrame, horizon:
 
 def purchases_after_click(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """Keep the purchases that at least one click matches. A stream emits them up to a horizon later."""
-    return _join_stretches(purchases, clicks, Span.before(horizon), "left_semi")
+    return _join_stretches(purchases, clicks, horizon, "left_semi")
 
 
-def clicks_without_purchase(clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """Emit the streamed clicks that have a user and a time but match no purchase, two horizons after their time."""
-    candidates = merge_copies(placed(clicks).select(*IDENTITY), "_clicks")
-    # Spark has no anti join between two streams.
-    unmatched = _join_stretches(candidates, purchases, Span.after(horizon), "left").where(F.col("_slice").isNull())
-    return restore_copies(unmatched.select(*candidates.columns), "_clicks")
+def clicks_without_purchase(
+    clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON, horizons_per_bundle: int = 1
+) -> DataFrame:
+    """Emit the streamed clicks that have a user and a time, once it is certain that they match no purchase.
+
+    A user's clicks wait in bundles. Each meets at most one row, which has the first and the last purchase of
+    every horizon that the bundle reaches into. Longer bundles are cheaper but come out later.
+    """
+    time, closed, period = F.col("event_time"), F.col("_closed"), horizon * horizons_per_bundle
+
+    def stretch(number: int) -> Column:
+        bought = F.when(period_of(time, horizon) - period_of("window.start", horizon) == number, time)
+        return F.struct(shifted(F.min(bought), MICROSECOND - horizon).alias("from"), F.max(bought).alias("to"))
+
+    sales = (
+        purchases.select(event_window(period + horizon, period), "user_id", time)
+        .groupBy("user_id", "window")
+        .agg(F.array(*map(stretch, range(horizons_per_bundle + 1))).alias("_stretches"))
+        .select("user_id", "_stretches", F.window_time("window").alias("_closed"))
+    )
+    reach = (shifted(closed, MICROSECOND - horizon - period), shifted(closed, -horizon))
+    in_period = (plus_intervals(time, horizon) <= closed) & (closed < plus_intervals(time, period + horizon))
+    joined = _join_in_slices(bundle_events(clicks.select(*IDENTITY), period), sales, reach, in_period, horizon, "left")
+    converted = F.exists("_stretches", lambda bought: time.between(bought["from"], bought["to"]))
+    unconverted = joined.select("user_id", "_stretches", F.inline("events")).where(~converted.eqNullSafe(True))
+    return restore_copies(unconverted.select(*IDENTITY, "copies"), "copies")
 
 
 def _touches(clicks: DataFrame) -> DataFrame:
@@ -77,34 +101,50 @@ def _join_clicks(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, ho
     matches = (click_time <= time) & (time < plus_intervals(click_time, horizon))
     reach = (click_time, shifted(click_time, horizon - MICROSECOND))
     renamed = clicks.withColumnRenamed("event_time", "click_time")
-    return _join_in_slices(purchases, renamed, reach, matches, horizon * HORIZONS_PER_SLICE, how)
+    return _join_in_slices(purchases, renamed, reach, matches, horizon, how)
+
+
+def _attribute_in_bundles(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, period: timedelta) -> DataFrame:
+    time, last = F.col("event_time"), F.col("_last")
 
+    def matches(click: Column) -> Column:
+        return micros_between(click["event_time"], time).between(0, micros(horizon) - 1)
 
-def _join_stretches(rows: DataFrame, events: DataFrame, span: Span, how: str) -> DataFrame:
-    """Join rows to the stretches of time from which their user has one of ``events`` within ``span``.
+    sales = merge_copies(purchases.where(time.isNotNull()), "_purchases")
+    bundles = bundle_events(clicks, period).withColumnRenamed("event_time", "_last")
+    reach = (F.col("events")[0]["event_time"], shifted(last, horizon - MICROSECOND))
+    is_near = (time < plus_intervals(last, horizon)) & (last < plus_intervals(time, period))
+    joined = _join_in_slices(sales, bundles, reach, is_near & F.exists("events", matches), horizon, "left")
+    pairs = joined.select("event_id", "user_id", "value", "_purchases", F.inline_outer(F.filter("events", matches)))
+    named = pairs.withColumnRenamed("event_time", "click_time")
+    return restore_copies(named, "_purchases", "copies").select(*ATTRIBUTION.names)
 
-    However many events fall into a window as long as the span, they make one unbroken stretch. So a row
-    meets at most two, and a very active user costs no more per row than any other.
+
+def _join_stretches(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, how: str) -> DataFrame:
+    """Join purchases to the stretches of time in which they would match a click.
+
+    However many clicks a user has within one horizon, they cover one unbroken stretch. So a purchase meets
+    at most two, and a very active user costs no more per purchase than any other.
     """
-    time, ahead, behind = F.col("event_time"), span.last * MICROSECOND, -span.first * MICROSECOND
-    length = ahead + behind + MICROSECOND
+    time, closed = F.col("event_time"), F.col("_closed")
     stretches = (
-        events.groupBy("user_id", event_window(length, length))
-        .agg(shifted(F.min(time), -ahead).alias("_from"), shifted(F.max(time), behind).alias("_to"))
+        clicks.groupBy("user_id", event_window(horizon, horizon))
+        .agg(F.min(time).alias("_from"), shifted(F.max(time), horizon - MICROSECOND).alias("_to"))
         .select("user_id", "_from", "_to", F.window_time("window").alias("_closed"))
     )
-    reach, closed = (F.col("_from"), F.col("_to")), F.col("_closed")
+    reach = (F.col("_from"), F.col("_to"))
     is_covered = time.between(*reach)
-    if rows.isStreaming:
+    if purchases.isStreaming:
         # This follows from the rest, but it is what tells Spark how long either side must wait for the other.
-        is_covered &= (time < plus_intervals(closed, length)) & (closed < plus_intervals(time, length + ahead))
-    return _join_in_slices(rows, stretches, reach, is_covered, length * HORIZONS_PER_SLICE, how)
+        is_covered &= (time < plus_intervals(closed, horizon)) & (closed < plus_intervals(time, horizon))
+    return _join_in_slices(purchases, stretches, reach, is_covered, horizon, how)
 
 
 def _join_in_slices(
-    rows: DataFrame, others: DataFrame, reach: tuple[Column, Column], condition: Column, width: timedelta, how: str
+    rows: DataFrame, others: DataFrame, reach: tuple[Column, Column], condition: Column, horizon: timedelta, how: str
 ) -> DataFrame:
     """Join rows to ``others`` of the same user, each of which can only match times within its ``reach``."""
+    width = horizon * HORIZONS_PER_SLICE
     slices = F.when(F.col("user_id").isNotNull(), F.sequence(*[period_of(end, width) for end in reach]))
     sliced = others.withColumn("_slice", F.explode(slices)).withColumnRenamed("user_id", "_other_user")
     # Under plain equality Spark would drop null users ahead of the watermark, which they must still advance.

@@ -1,0 +1,42 @@
+"""Letting a user's neighbouring events wait in the state of a stream join as one row.
+
+A join pays for every row that it stores, looks at and evicts, far more than for the bytes in it.
+"""
+
+from collections.abc import Iterator
+from datetime import timedelta
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from clicktrail.functions.time import micros
+
+
+def bundle_events(stream: DataFrame, period: timedelta) -> DataFrame:
+    """Give one row per user, period and Arrow batch, which bounds its size. Events without a user or time go.
+
+    ``events`` lists the distinct events in time order, each with its number of ``copies``. The row's
+    ``event_time`` is that of the last one, so it is late only if all of them are.
+    """
+    names, period_us = stream.columns, micros(period)
+    event = StructType([StructField(f.name, f.dataType) for f in stream.schema if f.name != "user_id"])
+    event_fields = event.add("copies", "long").names
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            for required in ("user_id", "event_time"):
+                merged = merged.filter(merged[required].is_valid())
+            if not len(merged):
+                continue
+            merged = merged.sort_by([("user_id", "ascending"), ("event_time", "ascending")])
+            [rows] = merged.rename_columns({"count_all": "copies"}).combine_chunks().to_batches()
+            users, periods = rows["user_id"].to_numpy(), rows["event_time"].cast("int64").to_numpy() // period_us
+            lasts = np.flatnonzero(np.append((users[1:] != users[:-1]) | (periods[1:] != periods[:-1]), True))
+            events = pa.ListArray.from_arrays(np.append(0, lasts + 1), rows.select(event_fields).to_struct_array())
+            yield rows.select(["user_id", "event_time"]).take(lasts).append_column("events", events)
+
+    fields = [stream.schema["user_id"], stream.schema["event_time"], StructField("events", ArrayType(event))]
+    return stream.mapInArrow(bundle, StructType(fields))

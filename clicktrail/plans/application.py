@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.defaults import ATTRIBUTION_TOPIC, CLICK_TOPIC, PURCHASE_TOPIC
+from clicktrail.defaults import ATTRIBUTION_TOPIC, CLICK_TOPIC, HORIZON, PURCHASE_TOPIC
 from clicktrail.functions.values import sum_or_zero
+from clicktrail.operators.attribute import HORIZONS_PER_SLICE
 from clicktrail.operators.events import arrived_before, latest_date
 from clicktrail.operators.messages import decode_topic
 from clicktrail.operators.windows import flatten_window
@@ -42,6 +43,8 @@ def capture_config(shop: Shop, with_users: bool = True) -> AppConfig:
         output_dir=f"{work_dir}/output",
         checkpoint_dir=f"{work_dir}/checkpoints",
         users_dir=shop.restore_user_export() if with_users else None,
+        # Nothing in a backlog is late, so bundling changes no result.
+        click_bundle=HORIZON * HORIZONS_PER_SLICE,
         console_transcript=True,
     )
 
@@ -148,7 +151,7 @@ def stream_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Waiting clicks and open windows stay few, while deduplication keeps every id that it has seen.
     """
     shop = Shop(spark, data_dir)
-    config = capture_config(shop, with_users=False)
+    config = replace(capture_config(shop, with_users=False), click_bundle=AppConfig.click_bundle)
     app = Application(spark, replace(config, clicks=shop.click_topic(), purchases=shop.purchase_topic()))
     jobs = [ATTRIBUTED_TOPIC, AGGREGATED_PURCHASES, DEDUPLICATED_CLICKS]
     with state_sized_for(shop.messages()):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.defaults import CLICK_TOPIC
 from clicktrail.maintenance.totals import UserTotals
-from clicktrail.operators.attribute import attribute_without_resends, clicks_without_purchase
+from clicktrail.operators.attribute import HORIZONS_PER_SLICE, attribute_without_resends, clicks_without_purchase
 from clicktrail.operators.enrich import user_cities
 from clicktrail.operators.events import arrived_before, as_clicks, latest_date
 from clicktrail.operators.messages import decode_events
@@ -70,7 +70,8 @@ ATTRIBUTED_REVENUE_SQL = statement(f"""
 def stream_unconverted_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the clicks that no purchase followed within a minute, for follow-up."""
     backlog = Backlog(Shop(spark, data_dir), "unconverted_clicks")
-    return backlog.run_to_table(as_clicks(clicks_without_purchase(backlog.clicks(), backlog.purchases())))
+    unconverted = clicks_without_purchase(backlog.clicks(), backlog.purchases(), horizons_per_bundle=HORIZONS_PER_SLICE)
+    return backlog.run_to_table(as_clicks(unconverted))
 
 
 UNCONVERTED_CLICKS_SQL = statement(f"""

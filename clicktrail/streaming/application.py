@@ -106,8 +106,9 @@ class Application:
     def _attributed_purchases(self, job: str) -> DataFrame:
         purchases = self._timely_events(self.config.purchases, job)
         clicks = self._timely_events(self.config.clicks, job)
-        rule = attribute_without_resends if self.config.drop_resends else attribute
-        return rule(purchases, clicks, self.config.horizon)
+        if self.config.drop_resends:
+            return attribute_without_resends(purchases, clicks, self.config.horizon)
+        return attribute(purchases, clicks, self.config.horizon, self.config.click_bundle)
 
     def _purchase_totals(self, job: str) -> DataFrame:
         purchases = self._timely_events(self.config.purchases, job)

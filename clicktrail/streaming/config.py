@@ -7,6 +7,7 @@ from datetime import timedelta
 from typing import Any
 
 from clicktrail import defaults
+from clicktrail.functions.time import MICROSECOND
 from clicktrail.schemas import EVENT, Schema
 from clicktrail.sources.topics import FolderTopic, KafkaTopic, Publishable, Subscribable
 
@@ -34,6 +35,8 @@ class AppConfig:
         max_clock_lead: An event dated further than this after its arrival counts as of its arrival, so that
             a wrong clock can't make all other events late. By default every clock is trusted.
         horizon: How long after a click a purchase is still attributed to it.
+        click_bundle: A user's clicks within such a period wait for purchases as one row. Some minutes make
+            attribution much cheaper, but delay unmatched purchases by as much and let some late clicks count.
         window_size: The length of the purchase windows.
         window_slide: The distance between their starts.
         batch_interval: The least time from one batch to the next.
@@ -53,6 +56,7 @@ class AppConfig:
     lateness: timedelta = defaults.LATENESS
     max_clock_lead: timedelta | None = None
     horizon: timedelta = defaults.HORIZON
+    click_bundle: timedelta = MICROSECOND
     window_size: timedelta = defaults.WINDOW_SIZE
     window_slide: timedelta = defaults.WINDOW_SLIDE
     batch_interval: timedelta = timedelta(0)
@@ -64,8 +68,9 @@ class AppConfig:
         for name in ("lateness", "max_clock_lead", "batch_interval"):
             if (getattr(self, name) or timedelta(0)) < timedelta(0):
                 raise ValueError(f"{name} must not be negative")
-        if self.horizon <= timedelta(0):
-            raise ValueError("horizon must be positive")
+        for name in ("horizon", "click_bundle"):
+            if getattr(self, name) <= timedelta(0):
+                raise ValueError(f"{name} must be positive")
         if not timedelta(0) < self.window_slide <= self.window_size:
             raise ValueError("window_slide must be positive and at most window_size")
 

@@ -1,9 +1,11 @@
 """Events that arrive out of order over many batches, but never late, give the same results as a table of them."""
 
 import random
+from functools import partial
 
 import pytest
 
+from clicktrail.functions.time import SECOND
 from clicktrail.operators.attribute import attribute, clicks_without_purchase
 from clicktrail.operators.events import IDENTITY, both_sources, is_click, is_purchase
 from clicktrail.reports.attribution import last_touch, with_conversion
@@ -44,7 +46,7 @@ def traffic(spark):
         yield Traffic(spark)
 
 
-@pytest.mark.parametrize("operator", [attribute, attributed_revenue])
+@pytest.mark.parametrize("operator", [attribute, partial(attribute, click_bundle=90 * SECOND), attributed_revenue])
 def test_attribution(traffic, operator):
     streamed = traffic.replay.run_to_table(operator(traffic.live_purchases, traffic.live_clicks))
     assert rows(streamed) == rows(operator(traffic.purchases, traffic.clicks))
