@@ -31,7 +31,7 @@ HORIZONS_PER_SLICE = 4
 
 
 def attribute(
-    purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON, click_bundle: timedelta = MICROSECOND
+    purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON, click_bundle: timedelta | None = None
 ) -> DataFrame:
     """Give one row per purchase and matching click, and one with null click columns per unmatched purchase.
 
@@ -40,13 +40,18 @@ def attribute(
     On streams a pair is emitted at once, and an unmatched purchase when no click can match it any more.
     A purchase without a time never gets there, so a stream leaves it out.
 
-    A user's clicks that arrive together and fall into one period of ``click_bundle`` wait as one row. Some
-    minutes make a busy stream much cheaper. Unmatched purchases then wait that much longer, and a late
-    click still counts if it shares its bundle with a timely one.
+    With ``click_bundle``, a user's clicks that arrive together and fall into one such period wait as one row.
+    Some minutes about halve the work of a busy join. Unmatched purchases then wait that much longer, and a
+    late click still counts if it shares its bundle with a timely one.
     """
     purchases, clicks = purchases.select(*IDENTITY), _touches(clicks)
     if purchases.isStreaming:
-        return _attribute_in_bundles(purchases, clicks, horizon, click_bundle)
+        timed = merge_copies(purchases.where(F.col("event_time").isNotNull()), "_purchases")
+        if click_bundle:
+            pairs = _join_bundles(timed, clicks, horizon, click_bundle)
+        else:
+            pairs = _join_clicks(timed, merge_copies(clicks, "copies"), horizon, "left")
+        return restore_copies(pairs.select(*ATTRIBUTION.names, "_purchases", "copies"), "_purchases", "copies")
     # Adaptive execution can split a flood of clicks at one moment in an inner join, but not in an outer one.
     pairs = _join_clicks(purchases, clicks, horizon, "inner")
     unmatched = _join_stretches(purchases, clicks, horizon, "left_anti")
@@ -104,20 +109,18 @@ def _join_clicks(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, ho
     return _join_in_slices(purchases, renamed, reach, matches, horizon, how)
 
 
-def _attribute_in_bundles(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, period: timedelta) -> DataFrame:
+def _join_bundles(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, period: timedelta) -> DataFrame:
     time, last = F.col("event_time"), F.col("_last")
 
     def matches(click: Column) -> Column:
         return micros_between(click["event_time"], time).between(0, micros(horizon) - 1)
 
-    sales = merge_copies(purchases.where(time.isNotNull()), "_purchases")
     bundles = bundle_events(clicks, period).withColumnRenamed("event_time", "_last")
     reach = (F.col("events")[0]["event_time"], shifted(last, horizon - MICROSECOND))
     is_near = (time < plus_intervals(last, horizon)) & (last < plus_intervals(time, period))
-    joined = _join_in_slices(sales, bundles, reach, is_near & F.exists("events", matches), horizon, "left")
+    joined = _join_in_slices(purchases, bundles, reach, is_near & F.exists("events", matches), horizon, "left")
     pairs = joined.select("event_id", "user_id", "value", "_purchases", F.inline_outer(F.filter("events", matches)))
-    named = pairs.withColumnRenamed("event_time", "click_time")
-    return restore_copies(named, "_purchases", "copies").select(*ATTRIBUTION.names)
+    return pairs.withColumnRenamed("event_time", "click_time")
 
 
 def _join_stretches(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, how: str) -> DataFrame:

@@ -151,7 +151,7 @@ def stream_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Waiting clicks and open windows stay few, while deduplication keeps every id that it has seen.
     """
     shop = Shop(spark, data_dir)
-    config = replace(capture_config(shop, with_users=False), click_bundle=AppConfig.click_bundle)
+    config = replace(capture_config(shop, with_users=False), click_bundle=None)
     app = Application(spark, replace(config, clicks=shop.click_topic(), purchases=shop.purchase_topic()))
     jobs = [ATTRIBUTED_TOPIC, AGGREGATED_PURCHASES, DEDUPLICATED_CLICKS]
     with state_sized_for(shop.messages()):

@@ -7,7 +7,6 @@ from datetime import timedelta
 from typing import Any
 
 from clicktrail import defaults
-from clicktrail.functions.time import MICROSECOND
 from clicktrail.schemas import EVENT, Schema
 from clicktrail.sources.topics import FolderTopic, KafkaTopic, Publishable, Subscribable
 
@@ -56,7 +55,7 @@ class AppConfig:
     lateness: timedelta = defaults.LATENESS
     max_clock_lead: timedelta | None = None
     horizon: timedelta = defaults.HORIZON
-    click_bundle: timedelta = MICROSECOND
+    click_bundle: timedelta | None = None
     window_size: timedelta = defaults.WINDOW_SIZE
     window_slide: timedelta = defaults.WINDOW_SLIDE
     batch_interval: timedelta = timedelta(0)
@@ -65,12 +64,11 @@ class AppConfig:
     console_transcript: bool = False
 
     def __post_init__(self) -> None:
-        for name in ("lateness", "max_clock_lead", "batch_interval"):
+        for name in ("lateness", "max_clock_lead", "click_bundle", "batch_interval"):
             if (getattr(self, name) or timedelta(0)) < timedelta(0):
                 raise ValueError(f"{name} must not be negative")
-        for name in ("horizon", "click_bundle"):
-            if getattr(self, name) <= timedelta(0):
-                raise ValueError(f"{name} must be positive")
+        if self.horizon <= timedelta(0):
+            raise ValueError("horizon must be positive")
         if not timedelta(0) < self.window_slide <= self.window_size:
             raise ValueError("window_slide must be positive and at most window_size")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clicktrail.functions.time import MICROSECOND, MINUTE
+from clicktrail.functions.time import MINUTE
 from clicktrail.maintenance.totals import UserTotals
 from clicktrail.operators.attribute import attribute, attribute_without_resends, clicks_without_purchase
 from clicktrail.operators.deduplicate import drop_repeats
@@ -104,7 +104,7 @@ def test_a_click_waits_for_a_horizon_of_days_and_is_then_forgotten(inputs):
     assert inputs.state_rows(joinSide="right") == 0
 
 
-@pytest.mark.parametrize(("bundle", "credited"), [(MICROSECOND, ["timely"]), (MINUTE, ["late", "timely"])])
+@pytest.mark.parametrize(("bundle", "credited"), [(None, ["timely"]), (MINUTE, ["late", "timely"])])
 def test_a_late_click_counts_only_in_a_bundle_with_a_timely_one(inputs, bundle, credited):
     step = inputs.stepper(attribute(inputs.purchases, inputs.clicks, click_bundle=bundle), "click_id")
     assert step(clicks=[("tick", 30, 2)], purchases=[("p", 30)]) == []
