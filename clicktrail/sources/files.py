@@ -28,6 +28,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same to every reader."""
+        return self._fs.makeQualified(self._location).toString()
+
     def fresh(self, prefix: str) -> "OwnPath":
         """A subfolder under a name that nothing has used before."""
         return OwnPath(self.spark, f"{self.path}/{prefix}{uuid.uuid4().hex}")
@@ -64,12 +69,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> "OwnPath":
-        """Create a small text file that appears whole or not at all. An existing file is never replaced."""
+    def write_note(self, name: str, content: str | bytes) -> "OwnPath":
+        """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft = self._hadoop_path(self._location, f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self._rename(draft, self._hadoop_path(self._location, name))
