@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktrail.llm.arrays import offsets_of_equal
 from clicktrail.operators.components import connected_components
@@ -28,21 +29,23 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same name."""
-    places = _places(rows)
-    return _restore_names(rows, rows.select("*", record).toDF(*places, "record").select(*places, "record.*"))
+    return _restore_names(rows, _unpacked(rows.select("*", record)))
 
 
-def attach(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, *results: Column | str) -> DataFrame:
+def attach(
+    rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, *results: Column | str, unpack: bool = False
+) -> DataFrame:
     """Add ``results``, computed from the row of a stored table that has each row's keys, or from nulls if none has.
 
     The first key is a whole number, whose hot values are salted. Entries of ``keys`` that are no column of
     the table are just handed on to ``results``. These replace columns of the same name, and no other column
-    of ``rows`` can get in the way, whatever it is called.
+    of ``rows`` can get in the way, whatever it is called. With ``unpack``, the one result is a struct of them.
     """
     places = _places(rows)
     keyed = rows.select("*", *keys.values()).toDF(*places, *keys)
     joined = look_up(keyed, table, [key for key in keys if key in table.columns])
-    return _restore_names(rows, joined.select(*places, *results))
+    extended = joined.select(*places, *results)
+    return _restore_names(rows, _unpacked(extended) if unpack else extended)
 
 
 def tiled(members: DataFrame, node: str, part_size: int) -> DataFrame:
@@ -64,7 +67,7 @@ def tiled(members: DataFrame, node: str, part_size: int) -> DataFrame:
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], kernel: Callable[..., Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame, keys: Sequence[str], kernel: Callable[..., Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Call ``kernel(batch, offsets)`` on many whole groups at a time, each a run of the batch.
 
@@ -98,8 +101,14 @@ def _places(rows: DataFrame) -> list[str]:
     return [f"_{place}" for place in range(len(rows.columns))]
 
 
+def _unpacked(rows: DataFrame) -> DataFrame:
+    """Number the columns, and put the fields of the last one in its place."""
+    *places, last = _places(rows)
+    return rows.toDF(*places, last).select(*places, f"{last}.*")
+
+
 def _restore_names(rows: DataFrame, extended: DataFrame) -> DataFrame:
-    """Give the columns that ``extended`` begins with the names that they have in ``rows``, unless those are taken."""
-    added = extended.columns[len(rows.columns) :]
-    kept = [F.col(place).alias(name) for place, name in zip(_places(rows), rows.columns) if name.lower() not in added]
-    return extended.select(*kept, *added)
+    """Name the columns that ``extended`` begins with as in ``rows``. A later one of the same name takes the place."""
+    added = {name.lower(): F.col(name) for name in extended.columns[len(rows.columns) :]}
+    kept = [added.pop(name.lower(), F.col(place).alias(name)) for place, name in zip(_places(rows), rows.columns)]
+    return extended.select(*kept, *added.values())

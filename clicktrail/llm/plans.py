@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import bpe, language, maxent, simhash
+from clicktrail.llm import bpe, decontamination, language, licenses, line_templates, maxent, nn_descent, simhash, wrappers
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -67,6 +67,55 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the lines whose template recurs across documents."""
+    cleaned = line_templates.clean_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", F.size("dropped_lines").cast("long").alias("n_dropped"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that point in nearly the same direction, and mark the one of each to keep."""
+    return nn_descent.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell of every document which benchmark items it holds, word for word or with other numbers, names and units."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(docs, items).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without what its site puts around it."""
+    pages, text = wrappers.extract_main_text(read_table(spark, data_dir, "pages")), F.array_join("blocks", " ")
+    return pages.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"), "n_template")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that every document names or quotes, beside what a plain search for three phrases finds."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    spans, base = F.col("spans"), F.filter("spans", lambda span: span["base"])
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(found["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).cast("long").alias("first_word"),
+        F.array_max(base["first_word"]).cast("long").alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(spans).alias("labels"),
+        F.coalesce(F.array_max(spans["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the language of every document and of its passages, having learned from two thirds of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
