@@ -94,6 +94,13 @@ class OwnPath(Folder):
         """Remove the note, or the folder with everything that this run wrote into it."""
         self._fs.delete(self._location, True)
 
+    def discard_at_exit(self) -> None:
+        """Discard it when the Spark application ends."""
+        self._fs.deleteOnExit(self._location)
+
+    def __truediv__(self, name: str) -> "OwnPath":
+        return OwnPath(self.spark, f"{self.path}/{name}")
+
 
 def shared_root(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session falls back on a temporary one."""
@@ -125,12 +132,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
 def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a new Parquet table and read it back, which cuts the lineage and outlives any executor."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a table in the shared folder, for a plan that needs them several times.
 
-    Unlike a checkpoint, the table tells the planner its true size and lets readers skip columns.
+    Unlike a checkpoint, the table tells the planner its true size and lets readers skip columns. It is
+    discarded when the application ends.
     """
-    return store(rows, new_work_dir(rows.sparkSession, "step"))
+    folder = shared_root(rows.sparkSession).fresh("step-")
+    stored = store(rows, folder.path)
+    folder.discard_at_exit()
+    return stored
