@@ -1,8 +1 @@
 """Preparing text corpora for the training of language models. Nothing else in the library depends on this."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need the dependencies but not the library itself.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
