@@ -9,7 +9,14 @@ from clicktrail.schemas import Schema
 MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 MILLISECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
-_STANDARD_JSON = {"timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A time must be ISO-8601 with a full date. Left to itself, Spark would also take a bare year or time of day.
+_STANDARD_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd[['T'][' ']HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
+    "enableDateTimeParsingFallback": "false",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 _ANY_OBJECT = "map<string,string>"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -22,13 +29,26 @@ def _text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def _ends_with_first_object(text: Column) -> Column:
+    """Spark's parser stops at the end of the first object. This tells whether the text stops there too."""
+
+    def deeper(depth: Column, brace: Column) -> Column:
+        """The depth turns null for good if anything follows the brace that closes the first one."""
+        return F.when(depth > 0, depth + F.when(brace == "{", 1).otherwise(-1))
+
+    braces = F.split(F.substr(F.regexp_replace(text, _STRING_LITERAL + '|[^{}"]++', ""), F.lit(2)), "")
+    is_closed_last = F.rtrim(text, F.lit(" \t\r\n")).endswith("}") & (F.aggregate(braces, F.lit(1), deeper) == 0)
+    # Nearly every payload has just one closing brace, as its last byte, and needs no closer look.
+    return (F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)) | is_closed_last
+
+
 def parse_payload(payload: Column, schema: Schema) -> Column:
     """Parse UTF-8 JSON into a struct without ever failing.
 
-    A missing or mistyped field is null and leaves the others intact. If the payload is no JSON object,
-    all fields are null.
+    A missing or mistyped field is null and leaves the others intact. Unless the payload is one JSON object
+    and nothing more, all fields are null. A time is ISO-8601 text or a whole number of epoch seconds.
     """
-    return F.from_json(_text(payload), schema, _STANDARD_JSON)
+    return F.from_json(F.when(_ends_with_first_object(payload.cast("string")), _text(payload)), schema, _STANDARD_JSON)
 
 
 def is_json_object(payload: Column) -> Column:
@@ -56,7 +76,7 @@ def field_types(payload: Column) -> Column:
     """
     marked = F.regexp_replace(_text(payload), _STRING_LITERAL, '"s$1"')
     return F.transform(
-        F.map_entries(F.from_json(marked, _ANY_OBJECT, _STANDARD_JSON)),
+        F.map_entries(parse_payload(marked, _ANY_OBJECT)),
         lambda field: F.struct(
             F.substr(field["key"], F.lit(2)).alias("field_name"),
             _json_type(F.substring(field["value"], 1, 1)).alias("json_type"),

@@ -7,6 +7,8 @@ possible way, with no regard for scale, and give times as UTC without a zone.
 # The attribution rule, between a purchase ``p`` and a click ``c``.
 MATCHES = "p.user_id = c.user_id AND c.event_time <= p.event_time AND p.event_time < c.event_time + INTERVAL 1 MINUTE"
 
+_ISO_TIME = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)?)?"
+
 
 def _archive(table: str) -> str:
     return f"""
@@ -27,7 +29,8 @@ def _decoded(table: str) -> str:
                payload ->> 'event_id' AS event_id,
                coalesce(
                    make_timestamp({_whole_number("event_time", "BIGINT")} * 1000000),
-                   CASE WHEN regexp_matches(payload ->> 'event_time', 'T.*[Z+-]')
+                   CASE WHEN NOT regexp_full_match(payload ->> 'event_time', '{_ISO_TIME}') THEN NULL
+                        WHEN regexp_matches(payload ->> 'event_time', '[T ].*[Z+-]')
                         THEN timezone('UTC', try_cast(payload ->> 'event_time' AS TIMESTAMPTZ))
                         ELSE try_cast(payload ->> 'event_time' AS TIMESTAMP) END) AS event_time,
                {_whole_number("user_id", "INTEGER")} AS user_id,

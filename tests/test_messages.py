@@ -32,6 +32,17 @@ def payload(**changes) -> bytes:
         (payload(event_time=1_704_067_207), ("a", at(7), 3, 4), None),
         (payload(event_time="soon"), ("a", None, 3, 4), "event_time"),
         (payload(event_time="now"), ("a", None, 3, 4), "event_time"),
+        (payload(event_time="08:15:02"), ("a", None, 3, 4), "event_time"),
+        (payload(event_time="12345"), ("a", None, 3, 4), "event_time"),
+        (payload(event_time="2024-01"), ("a", None, 3, 4), "event_time"),
+        (payload(event_time="2024-01-01"), ("a", at(0), 3, 4), None),
+        (payload(event_time="2024-01-01T05:31+0530"), ("a", at(60), 3, 4), None),
+        (payload(event_time="2024-01-01T00:00:00.123456789Z"), ("a", at(0.123456), 3, 4), None),
+        (payload(event_id='}{"}') + b" \r\n", ('}{"}', at(1.000002), 3, 4), None),
+        (payload() + b" junk", (None, None, None, None), "unreadable"),
+        (payload(extra={}) + b"}", (None, None, None, None), "unreadable"),
+        (payload() + b' "}', (None, None, None, None), "unreadable"),
+        (payload() + payload(), (None, None, None, None), "unreadable"),
         (payload(user_id="3"), ("a", at(1.000002), None, 4), "user_id"),
         (payload(action=None), ("a", at(1.000002), 3, 4), "action"),
         (payload(value=1.5), ("a", at(1.000002), 3, None), "value"),
