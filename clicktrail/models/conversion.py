@@ -7,6 +7,8 @@ stateless join with one row per user, which a stream can afford.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.defaults import HORIZON
+from clicktrail.functions.time import shifted
 from clicktrail.functions.values import plausible_value
 from clicktrail.models.fitting import Features, fit_classifier, probability
 from clicktrail.models.track_records import TrackRecords
@@ -29,13 +31,15 @@ class ConversionModel:
         with scratch_dir(clicks.sparkSession, "labelled_clicks") as scratch:
             labelled = store(with_conversion(first_arrivals(clicks), purchases), scratch)
             events = labelled.unionByName(first_arrivals(purchases), allowMissingColumns=True)
-            self._records.write(events, {name: applies.cast("int") for name, applies in counted.items()})
-            fit_classifier(self._records.as_of_arrival(labelled), _features(), converted, self.path)
+            # Whether a click converts is only settled at the end of its horizon.
+            known_at = F.when(counted["clicks"], shifted("event_time", HORIZON)).otherwise(F.col("event_time"))
+            self._records.write(events, {name: applies.cast("int") for name, applies in counted.items()}, known_at)
+            fit_classifier(self._records.before(labelled), _features(), converted, self.path)
 
     def score(self, clicks: DataFrame) -> DataFrame:
         """Add each click's ``probability`` of converting, on a table or a stream."""
         chance = probability(clicks.sparkSession, _features(), self.path)
-        return self._records.as_of_now(clicks).select(*clicks.columns, chance.alias("probability"))
+        return self._records.before(clicks).select(*clicks.columns, chance.alias("probability"))
 
 
 def _features() -> Features:

@@ -15,7 +15,7 @@ from clicktrail.functions.time import MICROSECOND
 from clicktrail.functions.values import is_plausible
 from clicktrail.models.fitting import Features, fit_regression, prediction
 from clicktrail.models.track_records import TrackRecords
-from clicktrail.operators.events import both_sources, first_arrivals, is_click, placed
+from clicktrail.operators.events import first_arrivals, placed
 from clicktrail.operators.timeline import Latest, Span, Total, measure_nearby
 
 RECENT = timedelta(minutes=5)
@@ -31,10 +31,9 @@ class PurchaseValueModel:
     def fit(self, clicks: DataFrame, purchases: DataFrame) -> None:
         """Learn from the distinct purchases that have a plausible value, and store the result."""
         clicks, purchases = (placed(events).where(is_plausible()) for events in (clicks, purchases))
-        totals = {"past_clicks": is_click().cast("int"), "past_logs": F.when(is_click(), F.log("value"))}
-        self._records.write(both_sources(clicks, purchases), totals)
+        self._records.write(clicks, {"past_clicks": F.lit(1), "past_logs": F.log("value")})
 
-        examples = _with_recent_clicks(self._records.as_of_arrival(first_arrivals(purchases)), clicks)
+        examples = _with_recent_clicks(self._records.before(first_arrivals(purchases)), clicks)
         bounds = (math.log(LEAST_VALUE), math.log(GREATEST_VALUE))
         fit_regression(examples, _features(), F.log("value"), bounds, self.path)
 
@@ -42,7 +41,7 @@ class PurchaseValueModel:
         """Add ``predicted_value`` to purchases, whether or not they have a value."""
         estimate = F.exp(prediction(wanted.sparkSession, _features(), self.path))
         value = F.least(F.greatest(estimate, F.lit(LEAST_VALUE)), F.lit(GREATEST_VALUE))
-        described = _with_recent_clicks(self._records.as_of_now(wanted), clicks.where(is_plausible()))
+        described = _with_recent_clicks(self._records.before(wanted), clicks.where(is_plausible()))
         return described.select(*wanted.columns, value.alias("predicted_value"))
 
 

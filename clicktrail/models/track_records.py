@@ -3,54 +3,36 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.functions.time import DAY, period_of
 from clicktrail.operators.skew import look_up
 
-_USER_DAY = ["user_id", "processing_date"]
-
 
 @dataclass(frozen=True)
 class TrackRecords:
-    """Running totals per user, stored in the folder ``path``.
+    """Totals per user and UTC day of event time, stored in the folder ``path`` as one row per user.
 
-    An event that arrives very late must not be judged by what its user did after it. So a record counts
-    only if all its events are older than the row that asks, and all totals are 0 otherwise.
+    A row sees only the days before that of its own event time. So nothing that happens at or after that time
+    changes its features, however late the row arrives.
     """
 
     path: str
 
-    def write(self, events: DataFrame, totals: Mapping[str, Column]) -> None:
-        """Add up ``totals`` per user, as they stood on the morning of each active day and at the very end."""
-        spark = events.sparkSession
-        merges = {**dict.fromkeys(totals, F.sum), "last_event": F.max}
-        days = events.groupBy(*_USER_DAY).agg(
-            *[F.sum(value).alias(name) for name, value in totals.items()], F.max("event_time").alias("last_event")
+    def write(self, events: DataFrame, totals: Mapping[str, Column], known_at: Column | str = "event_time") -> None:
+        """Add up ``totals``. An event counts for the day of ``known_at``, after which nothing may affect its values."""
+        days = events.groupBy("user_id", period_of(known_at, DAY).alias("day")).agg(
+            *[F.coalesce(F.sum(value), F.lit(0)).cast("double").alias(name) for name, value in totals.items()]
         )
-        in_order = Window.partitionBy("user_id").orderBy("processing_date")
-
-        def record(last_row: int) -> Column:
-            frame = in_order.rowsBetween(Window.unboundedPreceding, last_row)
-            return F.struct(*[merge(name).over(frame).alias(name) for name, merge in merges.items()])
-
-        is_last_day = F.lead("processing_date").over(in_order).isNull()
-        by_day = days.select(*_USER_DAY, record(-1).alias("record"), F.when(is_last_day, record(0)).alias("final"))
-        by_day.write.parquet(f"{self.path}/by_day")
-        final = spark.read.schema(by_day.schema).parquet(f"{self.path}/by_day").where(F.col("final").isNotNull())
-        final.select("user_id", F.col("final").alias("record")).write.parquet(f"{self.path}/final")
-
-    def as_of_arrival(self, rows: DataFrame) -> DataFrame:
-        """Add to some of the recorded events their users' totals before the day on which they arrived."""
-        return self._attach(rows, "by_day", _USER_DAY)
-
-    def as_of_now(self, rows: DataFrame) -> DataFrame:
-        """Add the users' final totals to new events, in a table or on a stream."""
-        return self._attach(rows, "final", ["user_id"])
-
-    def _attach(self, rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
-        records = rows.sparkSession.read.parquet(f"{self.path}/{table}").select(*keys, "record.*")
-        counts = F.col("last_event") < F.col("event_time")
-        totals = [name for name in records.columns if name not in (*keys, "last_event")]
-        known = [F.coalesce(F.when(counts, F.col(name)), F.lit(0)).alias(name) for name in totals]
-        return look_up(rows, records, keys).select(*rows.columns, *known)
+        record = F.sort_array(F.collect_list(F.struct("day", *totals)))
+        days.groupBy("user_id").agg(record.alias("record")).write.parquet(self.path)
+
+    def before(self, rows: DataFrame) -> DataFrame:
+        """Add to events, in a table or on a stream, their users' totals over the earlier days, or 0."""
+        records = rows.sparkSession.read.parquet(self.path)
+        _, *totals = records.schema["record"].dataType.elementType.names
+        earlier = F.filter("record", lambda entry: entry["day"] < period_of("event_time", DAY))
+        sums = {name: F.aggregate(earlier[name], F.lit(0.0), lambda total, value: total + value) for name in totals}
+        known = [F.coalesce(total, F.lit(0.0)).alias(name) for name, total in sums.items()]
+        return look_up(rows, records, ["user_id"]).select(*rows.columns, *known)

@@ -46,12 +46,38 @@ def test_a_late_click_is_not_judged_by_what_its_user_did_afterwards(spark, tmp_p
     model = ConversionModel(str(tmp_path))
     model.fit(events(spark, *visits), events(spark, *[visit for visit in visits if visit[2] == 1]))
 
-    incoming = events(spark, ("buyer", 9 * DAY, 1), ("browser", 9 * DAY, 2), ("late", DAY, 1), ("stranger", DAY, 3))
+    incoming = events(spark, ("buyer", 9 * DAY, 1), ("browser", 9 * DAY, 2), ("late", 10, 1), ("stranger", 10, 3))
     score = dict(rows(model.score(incoming), "event_id", "probability"))
     assert score["buyer"] > score["browser"]
     assert score["late"] == score["stranger"]
 
 
+def test_events_at_and_after_a_row_leave_its_scores_alone(spark, tmp_path):
+    clicks = [(f"c{user}-{day}", day * DAY + 50, user, 100 * user) for user in (1, 2, 3) for day in range(5)]
+    clicks.append(("just before midnight", 5 * DAY - 10, 1, 100))
+    purchases = [(name, time + 5, user, value) for name, time, user, value in clicks[:8]]
+    later = [("same instant", 5 * DAY + 10, 1, 900), ("later", 5 * DAY + 40, 1, 900), ("next day", 6 * DAY, 1, 900)]
+    wanted = events(spark, ("known", 5 * DAY + 10, 1, 100), ("stranger", 5 * DAY + 10, 4, 100))
+
+    def scores(kind: type, clicks: list[tuple], purchases: list[tuple]) -> list[float]:
+        """Fit anew, but keep the weights of the first fit, so that only the users' records differ."""
+        fitted, first = tmp_path / f"{kind.__name__}-{len(clicks)}", tmp_path / kind.__name__
+        kind(str(fitted)).fit(events(spark, *clicks), events(spark, *purchases))
+        if first.exists():
+            (first / "user_records").rename(first / "former_records")
+            (fitted / "user_records").rename(first / "user_records")
+        else:
+            fitted.rename(first)
+        model = kind(str(first))
+        scored = model.score(wanted) if kind is ConversionModel else model.predict(wanted, events(spark, *clicks))
+        return [row[-1] for row in rows(scored)]
+
+    for kind in (ConversionModel, PurchaseValueModel):
+        known, stranger = scores(kind, clicks, purchases)
+        assert known != stranger
+        assert scores(kind, clicks + later, purchases + later) == [known, stranger]
+
+
 def test_purchase_value_model(spark, data_dir, sample_dir):
     result = models.purchase_value_model(spark, data_dir).cache()
     assert_matches_sql(result.drop("predicted_value"), data_dir, models.LAST_DAY_PURCHASES_SQL)
