@@ -7,14 +7,14 @@ too many clicks for one task. So each timeline is cut into blocks, and the chain
 2. Per user, over those few rows only: follow the chain from block to block.
 3. Per block again, now knowing what the block before hands over: assign every click to its accepted one.
 
-Each scan reads sorted rows once and remembers at most one cooldown's worth of them.
+Each scan reads sorted rows once and remembers at most one cooldown's worth of them. It never steps
+through single clicks, but jumps from one accepted click to the next, in all blocks of a batch at once.
 """
 
-from collections import deque
 from collections.abc import Iterator
 from datetime import timedelta
-from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from clicktrail.operators.events import placed
 
 COOLDOWNS_PER_BLOCK = 60
 
+_BLOCK = ["user_id", "block"]
+
 
 def click_instants(clicks: DataFrame) -> DataFrame:
     """Merge each user's simultaneous clicks into one row with their number and their least id."""
@@ -46,7 +48,7 @@ def apply_cooldown(
     width = wait * cooldowns_per_block
     clicks = instants.withColumn("block", floor_div(F.col("at"), width))
 
-    entries = _last_accepted_by_entry(clicks.select("user_id", "block", "at"), wait)
+    entries = _last_accepted_by_entry(clicks.select(*_BLOCK, "at", F.col("at").alias("leads_to")), wait)
     last_accepted = _follow_chain(entries, ["user_id"], wait).where(F.col("leads_to") == F.col("accepted"))
     # A block's last accepted click opens the next block as a row of no clicks, if its wait reaches that far.
     handovers = last_accepted.where(floor_div(F.col("accepted") + wait - 1, width) > F.col("block")).select(
@@ -54,7 +56,7 @@ def apply_cooldown(
     )
     timeline = clicks.unionByName(handovers, allowMissingColumns=True).withColumn("leads_to", F.col("at"))
     return (
-        _follow_chain(timeline, ["user_id", "block"], wait)
+        _follow_chain(timeline, _BLOCK, wait)
         .groupBy("user_id", F.timestamp_micros("accepted").alias("click_ts"))
         .agg(
             F.min(F.when(F.col("at") == F.col("accepted"), F.col("event_id"))).alias("event_id"),
@@ -63,49 +65,65 @@ def apply_cooldown(
     )
 
 
+class _Timelines:
+    """A batch of rows with a time ``at``, sorted by it within each run of equal keys."""
+
+    def __init__(self, batch: pa.RecordBatch, keys: list[str]):
+        self.at, self.leads_to = batch["at"].to_numpy(), batch["leads_to"].to_numpy()
+        self.is_first = np.append(True, np.any([np.diff(batch[key].to_numpy()) != 0 for key in keys], axis=0))
+        self.run = np.cumsum(self.is_first) - 1
+
+    def first_from(self, times: np.ndarray) -> np.ndarray:
+        """For each row, the first row of its run at or after the given time, or the row itself if there is none."""
+        known, rows = np.unique(self.at), np.arange(len(self.at))
+        base = self.run * (len(known) + 1)
+        found = np.searchsorted(base + np.searchsorted(known, self.at), base + np.searchsorted(known, times))
+        return np.where(np.append(self.run, -1)[found] == self.run, found, rows)
+
+
 def _last_accepted_by_entry(clicks: DataFrame, wait: int) -> DataFrame:
     """Scan each block backwards. A chain that enters at or just before ``at`` ends the block at ``leads_to``."""
-    names = ["user_id", "block", "at", "leads_to"]
-
-    def entries(times_backwards: Iterator[int]) -> Iterator[tuple[int, int]]:
-        # The clicks within one wait of the current one and the first click beyond, latest first.
-        ahead: deque[tuple[int, int]] = deque()
-        for time in times_backwards:
-            while len(ahead) > 1 and ahead[1][0] >= time + wait:
-                ahead.popleft()
-            has_successor = ahead and ahead[0][0] >= time + wait
-            ahead.append((time, ahead[0][1] if has_successor else time))
-        # Of neighbours that lead to the same end, the latest stands for all.
-        return (next(run) for _, run in groupby(ahead, key=lambda entry: entry[1]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*[c.to_numpy().tolist() for c in batch.columns], strict=True))
-        found: list[tuple[int, ...]] = []
-        for block, block_rows in groupby(rows, key=lambda row: row[:2]):
-            found.extend(block + entry for entry in entries(row[2] for row in block_rows))
-            if len(found) >= 10_000:
-                yield pa.record_batch(list(zip(*found, strict=True)), names)
-                found = []
-        if found:
-            yield pa.record_batch(list(zip(*found, strict=True)), names)
-
-    ordered = clicks.repartition("user_id", "block").sortWithinPartitions("user_id", "block", F.desc("at"))
-    return ordered.mapInArrow(scan, ", ".join(f"{name} bigint" for name in names))
+        # The entries into the end of a block stand in for it when its earlier clicks come in the next batch.
+        unfinished = []
+        for backwards in batches:
+            batch = pa.concat_batches([backwards[::-1], *unfinished])
+            blocks = _Timelines(batch, _BLOCK)
+            last = blocks.first_from(blocks.leads_to + wait)
+            while (last != last[last]).any():
+                last = last[last]
+            ends = blocks.leads_to[last]
+            # A chain enters within one wait of the first click, or at the first click beyond that.
+            is_entry = blocks.is_first | (np.roll(blocks.at, 1) < blocks.at[blocks.is_first][blocks.run] + wait)
+            # Of neighbours that lead to the same end, the latest stands for all.
+            is_entry &= ~np.roll(is_entry & ~blocks.is_first & (ends == np.roll(ends, 1)), -1)
+            entries = pa.record_batch([*batch.columns[:-1], pa.array(ends)], schema=batch.schema)
+            unfinished = [entries.filter(is_entry & (blocks.run == 0))]
+            yield entries.filter(is_entry & (blocks.run > 0))
+        yield from unfinished
+
+    return clicks.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, F.desc("at")).mapInArrow(scan, clicks.schema)
 
 
 def _follow_chain(rows: DataFrame, keys: list[str], wait: int) -> DataFrame:
     """Scan each key forwards. A row past the wait moves ``accepted`` to its ``leads_to``; others inherit it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, accepted = None, 0
+        # The last row that moved the chain opens the next batch.
+        carried = []
         for batch in batches:
-            column = []
-            steps = zip(*[batch[name].to_numpy().tolist() for name in ["at", "leads_to", *keys]], strict=True)
-            for time, leads_to, *key in steps:
-                if key != current_key or time >= accepted + wait:
-                    current_key, accepted = key, leads_to
-                column.append(accepted)
-            yield batch.append_column("accepted", pa.array(column, pa.int64()))
+            extended = pa.concat_batches([*carried, batch])
+            timelines = _Timelines(extended, keys)
+            successor = timelines.first_from(timelines.leads_to + wait)
+            moves, reached = np.zeros(len(extended), bool), np.flatnonzero(timelines.is_first)
+            while len(reached):
+                moves[reached] = True
+                reached = successor[reached][successor[reached] > reached]
+            movers = np.flatnonzero(moves)
+            accepted = timelines.leads_to[movers][np.cumsum(moves) - 1]
+            yield batch.append_column("accepted", pa.array(accepted[len(carried) :]))
+            carried = [extended.slice(movers[-1], 1)]
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, "at")
     return ordered.mapInArrow(scan, f"{rows.schema.toDDL()}, accepted bigint")

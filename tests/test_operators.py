@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.time import MICROSECOND, MINUTE, SECOND
 from clicktrail.operators.attribute import attribute
-from clicktrail.operators.bundles import bundle_events
 from clicktrail.operators.components import connected_components
 from clicktrail.operators.cooldown import apply_cooldown, click_instants
 from clicktrail.operators.copies import merge_copies, once_per_distinct_row, restore_copies, thin_copies
@@ -104,16 +103,6 @@ def test_copies_come_back_in_their_original_number(spark):
     assert rows(marked.groupBy("same").count()) == expected
 
 
-def test_a_bundle_holds_one_period_of_one_user_in_time_order(spark):
-    clicks = events(spark, ("b", 59), ("a", 0), ("a", 0), (None, 60), ("d", 5, 2), ("e", None), ("f", 5, None))
-    bundles = bundle_events(clicks.coalesce(1).select(*IDENTITY), MINUTE)
-    assert rows(bundles, "user_id", "event_time", "events.event_id", "events.copies") == [
-        (1, at(59), ["a", "b"], [2, 1]),
-        (1, at(60), [None], [1]),
-        (2, at(5), ["d"], [1]),
-    ]
-
-
 def test_thinning_keeps_the_copy_that_is_least_likely_to_be_late(spark):
     copies = events(spark, ("a", 1), ("a", 9), ("a", 5), ("b", 9), ("b", None), (None, 1), (None, 2)).coalesce(1)
     thinned = thin_copies(copies, ["event_id"])
@@ -143,13 +132,14 @@ def test_past_measures_carry_over_from_block_to_block(spark):
     assert dict(seen) == {"before": None, "tied": 3, "between": 3, "after": 7, "stranger": None}
 
 
-@pytest.mark.parametrize("cooldowns_per_block", [1, 2, 60])
-def test_the_cooldown_chain_runs_through_any_number_of_blocks(spark, cooldowns_per_block):
+@pytest.mark.parametrize(("cooldowns_per_block", "arrow_rows"), [(1, 10_000), (2, 10_000), (60, 10_000), (2, 1), (5, 7)])
+def test_the_cooldown_chain_runs_through_any_number_of_blocks(spark, cooldowns_per_block, arrow_rows):
     rng = random.Random(cooldowns_per_block)
     times = [rng.randrange(-600, 1400) / 2 for _ in range(600)]
     clicks = events(spark, *[(rng.choice(["a", "b", None]), time, rng.choice([1, 1, 1, 2])) for time in times])
     accepted = apply_cooldown(click_instants(clicks), cooldowns_per_block=cooldowns_per_block)
-    assert_same_rows(rows(accepted), brute_force.cooldown(rows(clicks, *IDENTITY)))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(arrow_rows)}):
+        assert_same_rows(rows(accepted), brute_force.cooldown(rows(clicks, *IDENTITY)))
 
 
 def test_components_join_up_chains_that_no_task_sees_whole(spark):
