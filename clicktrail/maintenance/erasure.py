@@ -1,5 +1,7 @@
 """Taking the personal data of chosen users out of the enriched clicks."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from clicktrail.schemas import PERSONAL_FIELDS
 from clicktrail.sources.files import scratch_dir, store
 from clicktrail.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
-def erase_profiles(enriched: VersionedTable, users: DataFrame) -> None:
+def erase_profiles(enriched: VersionedTable, users: DataFrame) -> list[str]:
     """Blank the profile columns on all clicks of ``users``. The clicks stay, so no total changes.
 
     Only the dates that still hold such data are rewritten, and a second run finds none. The replaced files
-    remain until the table's owner clears them; see :meth:`VersionedTable.unused_folders`.
+    are purged as far as this run wrote them. The library never removes others: it warns of them and returns
+    their folders, and the erasure is complete only once the table's owner has deleted those.
     """
     with scratch_dir(enriched.spark, "erased_users") as scratch:
         listed = store(users.select("user_id", F.lit(True).alias("_erase")).distinct(), scratch)
@@ -25,3 +30,6 @@ def erase_profiles(enriched: VersionedTable, users: DataFrame) -> None:
             blanked = {name: F.when(F.col("_erase").isNull(), F.col(name)) for name in PERSONAL_FIELDS}
             rows = marked.where(F.col("processing_date").isin(days)).withColumns(blanked)
             enriched.replace_partitions(days, rows.select(*stored.columns))
+    if left_over := enriched.purge():
+        log.warning("Erased data may remain until these replaced folders are deleted: %s", ", ".join(left_over))
+    return left_over

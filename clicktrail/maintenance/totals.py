@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.time import utc_date
-from clicktrail.functions.values import sum_or_zero
 from clicktrail.operators.events import arrived_on
 from clicktrail.operators.skew import Merge
 from clicktrail.operators.windows import flatten_window, window_totals
@@ -42,56 +42,49 @@ class WindowTotals:
         additions = flatten_window(window_totals(purchases.where(arrived_on(day)), by=[])).withColumns(
             {"loads": F.lit(1), "last_load": F.lit(day), "window_date": utc_date("window_start")}
         )
-        notes = {"loaded_days": [*loaded, day.isoformat()]}
-        _merge_into(self.table, additions, ["window_start", "window_end"], self._MERGES, notes)
+        with cached(additions):
+            touched = [row[0] for row in additions.select("window_date").distinct().collect()]
+            stored = self.table.read().where(F.col("window_date").isin(touched))
+            # A date has a bounded number of windows, so the shuffle that lays out the files can merge them as well.
+            both = stored.unionByName(additions).repartition("window_date")
+            merged = _merged(both, ["window_date", "window_start", "window_end"], self._MERGES)
+            self.table.replace_partitions(touched, merged, {"loaded_days": [*loaded, day.isoformat()]})
 
 
 class UserTotals:
-    """Lifetime purchase totals per user, partitioned into a fixed number of buckets of users."""
+    """Lifetime purchase totals per user, at a cost per batch that depends on the batch and not on the table.
+
+    A batch appends the totals of its own buyers to tier 0, and readers add up what there is of each user. So that
+    this stays little, every ``writes_per_tier``-th write to a tier instead merges the tier into the next one.
+    """
 
     _SCHEMA = (
         "user_id bigint, purchases bigint, spend bigint, "
-        "first_purchase_ts timestamp, last_purchase_ts timestamp, bucket int"
+        "first_purchase_ts timestamp, last_purchase_ts timestamp, tier int"
     )
     _MERGES = {"purchases": F.sum, "spend": F.sum, "first_purchase_ts": F.min, "last_purchase_ts": F.max}
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.table = VersionedTable(spark, path, "bucket", self._SCHEMA)
-        self._buckets = self.table.notes().get("buckets", buckets or spark.sparkContext.defaultParallelism)
+    def __init__(self, spark: SparkSession, path: str, writes_per_tier: int = 8):
+        if writes_per_tier < 2:
+            raise ValueError("writes_per_tier must be at least 2")
+        self.table = VersionedTable(spark, path, "tier", self._SCHEMA)
+        self._writes_per_tier = writes_per_tier
 
     def read(self) -> DataFrame:
         """The totals, one row per user."""
-        return self.table.read().drop("bucket")
+        return _merged(self.table.read().drop("tier"), ["user_id"], self._MERGES)
 
     def add(self, purchases: DataFrame, notes: Notes) -> None:
         """Add purchases that haven't been counted yet, updating known users and inserting new ones."""
-        additions = (
-            purchases.groupBy(F.col("user_id").cast("bigint").alias("user_id"))
-            .agg(
-                F.count("*").alias("purchases"),
-                sum_or_zero("value").alias("spend"),
-                F.min("event_time").alias("first_purchase_ts"),
-                F.max("event_time").alias("last_purchase_ts"),
-            )
-            .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(self._buckets)).cast("int"))
-        )
-        _merge_into(self.table, additions, ["user_id"], self._MERGES, {**notes, "buckets": self._buckets})
-
-
-def _merge_into(
-    table: VersionedTable, additions: DataFrame, keys: Sequence[str], merges: Mapping[str, Merge], notes: Notes
-) -> None:
-    """Merge partial totals into the partitions that they touch, and commit those in one step."""
-    partition = table.partition_by
-    with cached(additions):
-        touched = [row[0] for row in additions.select(partition).distinct().collect()]
-        stored = table.read().where(F.col(partition).isin(touched))
-        # Both sides have one row per key, so the shuffle that lays out the files can do the merging as well.
-        merged = (
-            stored.unionByName(additions)
-            .repartition(partition)
-            .groupBy(partition, *keys)
-            .agg(*[merge(name).alias(name) for name, merge in merges.items()])
-            .select(*[F.col(field.name).cast(field.dataType) for field in stored.schema])
-        )
-        table.replace_partitions(touched, merged, notes)
+        write = self.table.version() + 1
+        tier = next(tier for tier in count() if write % self._writes_per_tier ** (tier + 1))
+        full_tiers = self.table.read().where(F.col("tier") < tier).drop("tier")
+        singles = purchases.select("user_id", F.lit(1), F.coalesce("value", F.lit(0)), "event_time", "event_time")
+        merged = _merged(full_tiers.union(singles), ["user_id"], self._MERGES)
+        self.table.replace_partitions(range(tier), merged.withColumn("tier", F.lit(tier)), notes)
+
+
+def _merged(totals: DataFrame, keys: Sequence[str], merges: Mapping[str, Merge]) -> DataFrame:
+    """Merge partial totals into one row per key, with the same columns and types."""
+    merged = totals.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in merges.items()])
+    return merged.select(*[F.col(field.name).cast(field.dataType) for field in totals.schema])

@@ -98,6 +98,21 @@ class VersionedTable:
             unused += sorted(partitions - set(current.folders))
         return [f"{self._root.path}/{folder}" for folder in unused]
 
+    def purge(self) -> list[str]:
+        """Remove at once the replaced rows and old manifests that this object wrote. Readers of them will fail.
+
+        What earlier runs wrote is never removed. Those folders are returned, for the owner to clear.
+        """
+        current = self._current()
+        for own in list(self._last_used):
+            if own.name not in {*current.writes, _manifest_name(current.version)}:
+                own.discard()
+                del self._last_used[own]
+            elif own.name in current.writes and self.partition_by:
+                for folder in set(self._partitions(own)) - set(current.folders):
+                    (own / folder.rpartition("/")[2]).discard()
+        return self.unused_folders()
+
     def _change(
         self,
         rows: DataFrame,

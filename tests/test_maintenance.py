@@ -1,7 +1,9 @@
 """Table upkeep can be repeated and can fail without harm."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from clicktrail.maintenance.archive import merge_messages, rebuild_enriched_day
 from clicktrail.maintenance.compaction import CompactionError, compact, require_same_rows
 from clicktrail.maintenance.erasure import erase_profiles
 from clicktrail.maintenance.profiles import apply_export
-from clicktrail.maintenance.totals import WindowTotals
+from clicktrail.maintenance.totals import UserTotals, WindowTotals
 from clicktrail.operators.enrich import enrich
 from clicktrail.operators.events import latest_date
 from clicktrail.plans.backfills import enrich_clicks
@@ -77,6 +79,39 @@ def test_erasure_rewrites_only_the_days_that_hold_the_users_data(spark, shop, ta
     assert table.version() == 2
 
 
+def names_on_disk(folder: Path) -> set[str]:
+    return {name for file in folder.rglob("*.parquet") for name in pq.read_table(file)["name"].to_pylist()}
+
+
+def test_erasure_leaves_no_trace_in_any_file_of_the_table(spark, shop, table, tmp_path):
+    clicks = events(spark, ("a", 0, 5, 1, 0), ("b", 0, 9, 1, 0), ("c", 0, 9, 1, 86_400))
+    for _ in range(2):
+        table.overwrite(enrich(clicks, shop.profiles()))
+    assert erase_profiles(table, frame(spark, "user_id bigint", [(5,)])) == []
+    assert names_on_disk(tmp_path) == {"Eve", None}
+    assert [file.name for file in (tmp_path / "table" / "_manifests").glob("version-*")] == ["version-0000000003.json"]
+
+
+def test_erasure_names_the_replaced_folders_of_earlier_runs_and_leaves_them_to_the_owner(spark, shop, table, tmp_path):
+    table.overwrite(enrich(events(spark, ("a", 0, 5, 1, 0), ("c", 0, 9, 1, 86_400)), shop.profiles()))
+    later_run = VersionedTable(spark, str(tmp_path / "table"), "processing_date")
+    [left_over] = erase_profiles(later_run, frame(spark, "user_id bigint", [(5,)]))
+    assert names_on_disk(Path(left_over)) == {"Di"}
+    assert rows(later_run.read(), "name") == [("Eve",), (None,)]
+
+
+def test_a_batch_of_a_few_buyers_rewrites_nobody_elses_totals(spark, tmp_path):
+    totals = UserTotals(spark, str(tmp_path), writes_per_tier=3)
+    totals.add(events(spark, *[("p", 0, user, 5) for user in range(50)]), {})
+    stored = data_files(totals.table.read())
+    totals.add(events(spark, ("q", 9, 1, None)), {})
+    assert stored < data_files(totals.table.read()) and totals.table.read().count() == 51
+
+    totals.add(events(spark, ("r", None, 1, 2)), {})
+    assert totals.table.read().count() == 50
+    assert rows(totals.read())[:2] == [(0, 1, 5, at(0), at(0)), (1, 3, 7, at(0), at(9))]
+
+
 def test_a_late_purchase_restates_its_windows_and_a_repeated_load_counts_once(spark, tmp_path):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     purchases = events(spark, ("on time", 1, 1, 10, 1), ("late", 6, 1, None, 86_400))
