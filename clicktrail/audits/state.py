@@ -8,10 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.audits.lateness import CANDIDATE_DELAYS
-from clicktrail.functions.time import SECOND, floor_time
+from clicktrail.defaults import HORIZON
+from clicktrail.functions.time import SECOND, floor_div, micros, period_of
 from clicktrail.functions.values import sum_or_zero
+from clicktrail.operators.events import SOURCES, both_sources, is_click
 from clicktrail.operators.sweep import sweep
-from clicktrail.operators.timeline import Span, Total, measure_among
+from clicktrail.operators.timeline import BLOCK, accumulate
+from clicktrail.sources.files import cut_lineage
+
+# The front, in microseconds, while one of the inputs has yet to deliver.
+_NO_FRONT = -(2**62)
 
 
 def stored_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -45,23 +51,53 @@ def stored_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def peak_state_by_delay(
-    events: DataFrame, kept_for: timedelta = timedelta(0), delays: Sequence[timedelta] = CANDIDATE_DELAYS
+    clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON, delays: Sequence[timedelta] = CANDIDATE_DELAYS
 ) -> DataFrame:
-    """Give for each lateness bound the most events that a join must hold at once, and the first second of that.
+    """Give per input and lateness bound the most events that attribution holds at once, and when that first happens.
+
+    Events are replayed in order of arrival, one batch per instant. The *front* of a batch is the newest time that
+    the slower input has delivered before it, and the watermark trails that by the bound. An event that isn't
+    late waits until the watermark reaches its time, or for a click the end of its horizon.
 
-    An event waits for the lateness bound and for ``kept_for`` more, which for clicks is the horizon. This
-    is the least that a stream needs: long batches and an idle second input hold rows for longer.
+    The front never falls, so arrivals and evictions can both be laid out along it, and their running sum is what
+    is held.
     """
-    # All events are counted per second and then make up a single timeline.
-    seconds = events.groupBy(floor_time("event_time", SECOND).alias("event_time")).count()
-    spans = {f"held_{index}": Total("count", Span.before(delay + kept_for)) for index, delay in enumerate(delays)}
-    held = measure_among(seconds.withColumn("user_id", F.lit(0)), spans)
+    at, front, delay, events = F.col("at"), F.col("front"), F.col("delay"), F.col("count")
+    expiry = at + F.when(is_click(), micros(horizon)).otherwise(0) + delay
+    arrival = F.struct(front, F.lit(True).alias("arrives"), events.alias("change"))
+    eviction = F.struct(expiry.alias("front"), F.lit(False).alias("arrives"), (-events).alias("change"))
+    changes = (
+        _with_fronts(both_sources(clicks, purchases))
+        .withColumn("delay", F.explode(F.lit([micros(each) for each in delays])))
+        .where(at > front - delay)
+        .select("source", "delay", "processing_ts", F.inline(F.array(arrival, eviction)))
+        .groupBy("source", "delay", "front", "arrives")
+        .agg(F.sum("change").alias("change"), F.max("processing_ts").alias("processing_ts"))
+    )
+    totals = {"held": (F.sum, F.col("change"))}
+    held = accumulate(changes, ["source", "delay"], floor_div(front, micros(BLOCK)), ["front", "arrives"], totals)
+    first_peak = F.min(F.struct((-F.col("held")).alias("rank"), "processing_ts", "held"))
+    peaks = held.where("arrives").groupBy("source", "delay").agg(first_peak.alias("peak"))
 
-    def outcome(name: str, delay: timedelta) -> dict[str, Column]:
+    def outcome(source: str, bound: timedelta) -> dict[str, Column]:
+        peak = F.min(F.when((F.col("source") == source) & (delay == micros(bound)), F.col("peak")))
         return {
-            "delay_seconds": F.lit(delay // SECOND),
-            "peak_events": F.coalesce(F.max(name), F.lit(0)),
-            "peak_time": F.min(F.struct(-F.col(name), "event_time"))["event_time"],
+            "source": F.lit(source),
+            "delay_seconds": F.lit(bound // SECOND),
+            "peak_events": F.coalesce(peak["held"], F.lit(0)),
+            "peak_time": peak["processing_ts"],
         }
 
-    return sweep(held, map(outcome, spans, delays))
+    return sweep(peaks, [outcome(source, bound) for source in SOURCES for bound in delays])
+
+
+def _with_fronts(events: DataFrame) -> DataFrame:
+    """Count events per ``source``, arrival and time ``at``, and add the ``front`` of their batch."""
+    timed = events.where(F.col("event_time").isNotNull())
+    counted = cut_lineage(timed.groupBy("source", "processing_ts", F.unix_micros("event_time").alias("at")).count())
+    newest = [F.max(F.when(F.col("source") == source, F.col("at"))).alias(source) for source in SOURCES]
+    fronts = {f"{source}_front": (F.max, F.col(source)) for source in SOURCES}
+    batches = counted.groupBy("processing_ts").agg(*newest)
+    batches = accumulate(batches, [], period_of("processing_ts", BLOCK), ["processing_ts"], fronts, include_own=False)
+    front = F.least(*[F.coalesce(name, F.lit(_NO_FRONT)) for name in fronts])
+    return counted.join(batches.select("processing_ts", front.alias("front")), "processing_ts")

@@ -5,133 +5,171 @@ users and null times match nothing.
 
 Joining on the user alone would compare all of a user's clicks with all of their purchases, in one task.
 So the join key also holds a slice of time. Rows of one side lie in their own slice, and rows of the other
-are copied to the next slice if their horizon reaches into it. Each pair thus meets exactly once, and a very
-active user is spread over as many tasks as they have slices. Where it only matters whether a row has a
-match, no pairs are formed at all.
+are copied to every slice that their horizon reaches into. Each pair thus meets exactly once, and a very
+active user is spread over as many tasks as they have slices. A live batch spans only a slice or two, so
+streams also take a :class:`Salting`. Where it only matters whether a row has a match, no pairs are formed.
 
-Streams need a lateness bound on both sides, from which Spark works out when it may forget a row.
+Streams need ``bound_lateness`` on both sides, from which Spark works out when it may forget a row.
 """
 
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.defaults import HORIZON
-from clicktrail.functions.time import MICROSECOND, micros, micros_between, period_of, plus_intervals, shifted
-from clicktrail.operators.bundles import bundle_events
-from clicktrail.operators.copies import merge_copies, restore_copies
+from clicktrail.functions.time import MICROSECOND, period_of, plus_intervals, shifted
+from clicktrail.operators.clock import CLOCK, clock_window, time_of, with_clock
+from clicktrail.operators.copies import merge_copies, repeat_rows, restore_copies
 from clicktrail.operators.deduplicate import drop_resends
-from clicktrail.operators.events import IDENTITY
-from clicktrail.operators.windows import event_window
+from clicktrail.operators.events import IDENTITY, placed
+from clicktrail.operators.skew import Salting
 from clicktrail.schemas import ATTRIBUTION
 
-# Wider slices copy fewer rows but compare more pairs that don't match.
+# Wider slices copy fewer rows but compare more pairs that don't match. A stream compares far more slowly than
+# a table, and copies only its purchases, so its slices are narrower.
 HORIZONS_PER_SLICE = 4
+LIVE_SLICES_PER_HORIZON = 2
+
+# The rows that a live join emits in a batch are settled in this many lots per core, one lot at a time.
+_LOTS_PER_CORE = 8
 
 
 def attribute(
-    purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON, click_bundle: timedelta | None = None
+    purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON, salting: Salting = Salting()
 ) -> DataFrame:
     """Give one row per purchase and matching click, and one with null click columns per unmatched purchase.
 
     Every row carries the purchase's full value, and resends on either side multiply rows.
 
     On streams a pair is emitted at once, and an unmatched purchase when no click can match it any more.
-    A purchase without a time never gets there, so a stream leaves it out.
-
-    With ``click_bundle``, a user's clicks that arrive together and fall into one such period wait as one row.
-    Some minutes about halve the work of a busy join. Unmatched purchases then wait that much longer, and a
-    late click still counts if it shares its bundle with a timely one.
+    A purchase without a time never gets there, so a stream leaves it out. Tables need no ``salting``.
     """
-    purchases, clicks = purchases.select(*IDENTITY), _touches(clicks)
     if purchases.isStreaming:
-        timed = merge_copies(purchases.where(F.col("event_time").isNotNull()), "_purchases")
-        if click_bundle:
-            pairs = _join_bundles(timed, clicks, horizon, click_bundle)
-        else:
-            pairs = _join_clicks(timed, merge_copies(clicks, "copies"), horizon, "left")
-        return restore_copies(pairs.select(*ATTRIBUTION.names, "_purchases", "copies"), "_purchases", "copies")
+        timed = purchases.where(F.col(CLOCK).isNotNull()).select("event_id", "user_id", "value", CLOCK)
+        touches = merge_copies(clicks.select("event_id", "user_id", CLOCK), "copies")
+        return _join_live(merge_copies(timed, "copies"), touches, horizon, salting)
+    purchases = purchases.select(*IDENTITY)
     # Adaptive execution can split a flood of clicks at one moment in an inner join, but not in an outer one.
-    pairs = _join_clicks(purchases, clicks, horizon, "inner")
+    pairs = _join_clicks(purchases, clicks, horizon)
     unmatched = _join_stretches(purchases, clicks, horizon, "left_anti")
     return pairs.unionByName(unmatched, allowMissingColumns=True).select(*ATTRIBUTION.names)
 
 
-def attribute_without_resends(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+def attribute_without_resends(
+    purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON, salting: Salting = Salting()
+) -> DataFrame:
     """Like :func:`attribute` on streams, except that an event counts once however often it is sent."""
-    purchases, clicks = (drop_resends(events.select(*IDENTITY)) for events in (purchases, clicks))
-    return _join_clicks(purchases, _touches(clicks), horizon, "left").select(*ATTRIBUTION.names)
+    purchases, clicks = (drop_resends(events).withColumn("copies", F.lit(1).cast("long")) for events in (purchases, clicks))
+    return _join_live(purchases, clicks, horizon, salting)
 
 
-def purchases_after_click(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+def purchases_after_click(
+    purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON, salting: Salting = Salting()
+) -> DataFrame:
     """Keep the purchases that at least one click matches. A stream emits them up to a horizon later."""
-    return _join_stretches(purchases, clicks, horizon, "left_semi")
+    return _join_stretches(purchases, clicks, horizon, "left_semi", salting)
 
 
 def clicks_without_purchase(
-    clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON, horizons_per_bundle: int = 1
+    clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON, salting: Salting = Salting()
 ) -> DataFrame:
     """Emit the streamed clicks that have a user and a time, once it is certain that they match no purchase.
 
-    A user's clicks wait in bundles. Each meets at most one row, which has the first and the last purchase of
-    every horizon that the bundle reaches into. Longer bundles are cheaper but come out later.
+    Time is cut into periods of one horizon. A click meets at most one row, which has its user's last purchase
+    in the click's own period and the first in the next.
     """
-    time, closed, period = F.col("event_time"), F.col("_closed"), horizon * horizons_per_bundle
-
-    def stretch(number: int) -> Column:
-        bought = F.when(period_of(time, horizon) - period_of("window.start", horizon) == number, time)
-        return F.struct(shifted(F.min(bought), MICROSECOND - horizon).alias("from"), F.max(bought).alias("to"))
-
+    time, clock, closed = F.col("event_time"), F.col(CLOCK), F.col("_closed")
+    in_next_period = clock >= shifted("window.start", horizon)
     sales = (
-        purchases.select(event_window(period + horizon, period), "user_id", time)
+        purchases.select(clock_window(2 * horizon, horizon), "*")
+        .select("user_id", "window", time, in_next_period.alias("is_next"))
         .groupBy("user_id", "window")
-        .agg(F.array(*map(stretch, range(horizons_per_bundle + 1))).alias("_stretches"))
-        .select("user_id", "_stretches", F.window_time("window").alias("_closed"))
+        .agg(F.max(F.when(~F.col("is_next"), time)).alias("_last"), F.min(F.when(F.col("is_next"), time)).alias("_next"))
+        .select("user_id", "_last", "_next", F.window_time("window").alias("_closed"))
     )
-    reach = (shifted(closed, MICROSECOND - horizon - period), shifted(closed, -horizon))
-    in_period = (plus_intervals(time, horizon) <= closed) & (closed < plus_intervals(time, period + horizon))
-    joined = _join_in_slices(bundle_events(clicks.select(*IDENTITY), period), sales, reach, in_period, horizon, "left")
-    converted = F.exists("_stretches", lambda bought: time.between(bought["from"], bought["to"]))
-    unconverted = joined.select("user_id", "_stretches", F.inline("events")).where(~converted.eqNullSafe(True))
-    return restore_copies(unconverted.select(*IDENTITY, "copies"), "copies")
+    reach = (shifted(time_of(closed), MICROSECOND - 2 * horizon), shifted(time_of(closed), -horizon))
+    in_period = (plus_intervals(clock, horizon) <= closed) & (closed < plus_intervals(clock, 2 * horizon))
+    waiting = placed(merge_copies(clicks.select(*IDENTITY, CLOCK), "copies"))
+    joined = _join_in_slices(waiting, sales, reach, in_period, horizon, "left", salting)
+    converted = (time <= F.col("_last")) | (shifted("_next", -horizon) < time)
+    return restore_copies(joined.where(~converted.eqNullSafe(True)).select(*IDENTITY, "copies"), "copies")
 
 
-def _touches(clicks: DataFrame) -> DataFrame:
-    return clicks.select("user_id", "event_time", F.col("event_id").alias("click_id"))
+def _join_live(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, salting: Salting) -> DataFrame:
+    """Left-join two streams whose rows each stand for a number of ``copies``.
 
+    A click waits in one *place*, a slice and a salt. A purchase waits in every place where its clicks can be.
+    """
+    clock, clicked, place = F.col(CLOCK), F.col("_clicked"), F.col("_place")
+    width, has_user = max(horizon / LIVE_SLICES_PER_HORIZON, MICROSECOND), F.col("user_id").isNotNull()
+    own_slice, salts = period_of(clock, width), salting.count()
+    slices = own_slice - period_of(shifted(clock, MICROSECOND - horizon), width) + 1
+    buyers = (
+        purchases.withColumn("_places", F.when(has_user, slices * salts).otherwise(1))
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.col("_places") - 1)))
+        .withColumn("_slice", own_slice - F.floor(place / salts))
+        # Purchases without a user meet no click, so they can wait anywhere.
+        .withColumn("_salt", F.when(has_user, place % salts).otherwise(F.hash("event_id", CLOCK)).cast("int"))
+    )
+    touches = clicks.where(has_user & clock.isNotNull()).select(
+        "user_id",
+        own_slice.alias("_slice"),
+        salting.pick("event_id", CLOCK).alias("_salt"),
+        F.col("event_id").alias("click_id"),
+        clock.alias("_clicked"),
+        F.col("copies").alias("click_copies"),
+    )
+    keys = [buyers[key] == touches[key] for key in ("user_id", "_slice", "_salt")]
+    joined = buyers.join(touches, [*keys, clicked <= clock, clock < plus_intervals(clicked, horizon)], "left")
+    rows = joined.drop(touches["user_id"]).withColumns({"click_time": F.unix_micros(clicked), "_at": F.unix_micros(clock)})
+    settled = _settle(rows.select(*ATTRIBUTION.names, "_at", "_places", "click_copies", "_place", "copies"))
+    dated = settled.withColumn("click_time", time_of(F.timestamp_micros("click_time")))
+    return repeat_rows(dated, "copies", "click_copies").select(*ATTRIBUTION.names)
 
-def _join_clicks(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, how: str) -> DataFrame:
-    time, click_time = F.col("event_time"), F.col("click_time")
-    matches = (click_time <= time) & (time < plus_intervals(click_time, horizon))
-    reach = (click_time, shifted(click_time, horizon - MICROSECOND))
-    renamed = clicks.withColumnRenamed("event_time", "click_time")
-    return _join_in_slices(purchases, renamed, reach, matches, horizon, how)
 
+def _settle(joined: DataFrame) -> DataFrame:
+    """Pass the pairs on, and keep a purchase without a click only if all its places have let it go like that.
+
+    They do so in the same batch, since they share a watermark. So this step needs no state.
+    """
+    purchase = joined.drop("_place", "copies").columns
+
+    def settle(lot: pa.Table) -> pa.Table:
+        is_pair = lot["click_time"].is_valid()
+        alone = lot.filter(pc.invert(is_pair)).group_by(purchase, use_threads=False)
+        alone = alone.aggregate([("_place", "count_distinct"), ("copies", "sum")])
+        alone = alone.filter(pc.equal(alone["_place_count_distinct"], alone["_places"]))
+        alone = alone.select(purchase).append_column("copies", pc.divide(alone["copies_sum"], alone["_places"]))
+        return pa.concat_tables([lot.filter(is_pair).select(alone.column_names).cast(alone.schema), alone])
 
-def _join_bundles(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, period: timedelta) -> DataFrame:
-    time, last = F.col("event_time"), F.col("_last")
+    lots = _LOTS_PER_CORE * joined.sparkSession.sparkContext.defaultParallelism
+    dealt = joined.withColumn("_lot", F.pmod(F.xxhash64(*purchase), F.lit(lots))).groupBy("_lot")
+    return dealt.applyInArrow(settle, ", ".join(map(" ".join, joined.drop("_place").dtypes)))
 
-    def matches(click: Column) -> Column:
-        return micros_between(click["event_time"], time).between(0, micros(horizon) - 1)
 
-    bundles = bundle_events(clicks, period).withColumnRenamed("event_time", "_last")
-    reach = (F.col("events")[0]["event_time"], shifted(last, horizon - MICROSECOND))
-    is_near = (time < plus_intervals(last, horizon)) & (last < plus_intervals(time, period))
-    joined = _join_in_slices(purchases, bundles, reach, is_near & F.exists("events", matches), horizon, "left")
-    pairs = joined.select("event_id", "user_id", "value", "_purchases", F.inline_outer(F.filter("events", matches)))
-    return pairs.withColumnRenamed("event_time", "click_time")
+def _join_clicks(purchases: DataFrame, clicks: DataFrame, horizon: timedelta) -> DataFrame:
+    time, click_time = F.col("event_time"), F.col("click_time")
+    matches = (click_time <= time) & (time < shifted(click_time, horizon))
+    reach = (click_time, shifted(click_time, horizon - MICROSECOND))
+    touches = clicks.select("user_id", time.alias("click_time"), F.col("event_id").alias("click_id"))
+    return _join_in_slices(purchases, touches, reach, matches, horizon, "inner")
 
 
-def _join_stretches(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, how: str) -> DataFrame:
-    """Join purchases to the stretches of time in which they would match a click.
+def _join_stretches(
+    purchases: DataFrame, clicks: DataFrame, horizon: timedelta, how: str, salting: Salting = Salting()
+) -> DataFrame:
+    """Filter purchases by the stretches of time in which they would match a click.
 
     However many clicks a user has within one horizon, they cover one unbroken stretch. So a purchase meets
     at most two, and a very active user costs no more per purchase than any other.
     """
-    time, closed = F.col("event_time"), F.col("_closed")
+    time, clock, closed = F.col("event_time"), F.col(CLOCK), F.col("_closed")
     stretches = (
-        clicks.groupBy("user_id", event_window(horizon, horizon))
+        with_clock(clicks)
+        .groupBy("user_id", clock_window(horizon, horizon))
         .agg(F.min(time).alias("_from"), shifted(F.max(time), horizon - MICROSECOND).alias("_to"))
         .select("user_id", "_from", "_to", F.window_time("window").alias("_closed"))
     )
@@ -139,17 +177,27 @@ def _join_stretches(purchases: DataFrame, clicks: DataFrame, horizon: timedelta,
     is_covered = time.between(*reach)
     if purchases.isStreaming:
         # This follows from the rest, but it is what tells Spark how long either side must wait for the other.
-        is_covered &= (time < plus_intervals(closed, horizon)) & (closed < plus_intervals(time, horizon))
-    return _join_in_slices(purchases, stretches, reach, is_covered, horizon, how)
+        is_covered &= (clock < plus_intervals(closed, horizon)) & (closed < plus_intervals(clock, horizon))
+    return _join_in_slices(purchases, stretches, reach, is_covered, horizon, how, salting)
 
 
 def _join_in_slices(
-    rows: DataFrame, others: DataFrame, reach: tuple[Column, Column], condition: Column, horizon: timedelta, how: str
+    rows: DataFrame,
+    others: DataFrame,
+    reach: tuple[Column, Column],
+    condition: Column,
+    horizon: timedelta,
+    how: str,
+    salting: Salting = Salting(),
 ) -> DataFrame:
     """Join rows to ``others`` of the same user, each of which can only match times within its ``reach``."""
     width = horizon * HORIZONS_PER_SLICE
     slices = F.when(F.col("user_id").isNotNull(), F.sequence(*[period_of(end, width) for end in reach]))
-    sliced = others.withColumn("_slice", F.explode(slices)).withColumnRenamed("user_id", "_other_user")
+    others = others.withColumn("_slice", F.explode(slices))
+    if salting.users:
+        others = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), salting.count() - 1)))
+        condition &= salting.pick("event_id", "event_time") == F.col("_salt")
     # Under plain equality Spark would drop null users ahead of the watermark, which they must still advance.
     same_user = F.col("user_id").eqNullSafe(F.col("_other_user"))
-    return rows.join(sliced, same_user & (period_of("event_time", width) == F.col("_slice")) & condition, how)
+    same_slice = period_of("event_time", width) == F.col("_slice")
+    return rows.join(others.withColumnRenamed("user_id", "_other_user"), same_user & same_slice & condition, how)

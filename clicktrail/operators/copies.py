@@ -42,8 +42,12 @@ def merge_copies(stream: DataFrame, count: str) -> DataFrame:
 
 
 def restore_copies(rows: DataFrame, *counts: str) -> DataFrame:
-    """Spread rows over all tasks, and repeat each by the product of the columns ``counts``, where null is 1."""
-    rows = rows.hint("rebalance")
+    """Spread rows over all tasks, and only then repeat them."""
+    return repeat_rows(rows.hint("rebalance"), *counts)
+
+
+def repeat_rows(rows: DataFrame, *counts: str) -> DataFrame:
+    """Repeat each row by the product of the columns ``counts``, where null is 1."""
     for count in counts:
         rows = rows.withColumn(count, F.explode_outer(F.sequence(F.lit(1), count)))
     return rows.drop(*counts)

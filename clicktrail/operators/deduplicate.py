@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.operators.clock import CLOCK, end_of_clock, with_clock
 from clicktrail.operators.copies import thin_copies
 from clicktrail.operators.events import IDENTITY
 
@@ -34,12 +35,15 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str] = ("event_id",), forget:
     unreadable messages, would all go to one task.
     """
     thinned = thin_copies(stream, keys)
-    return thinned.dropDuplicatesWithinWatermark(list(keys)) if forget else thinned.dropDuplicates(list(keys))
+    first = thinned.dropDuplicatesWithinWatermark(list(keys)) if forget else thinned.dropDuplicates(list(keys))
+    # This keeps every row. But if nothing read the clock from here on, Spark would prune it, and the lateness bound too.
+    return first.where(~F.col(CLOCK).eqNullSafe(end_of_clock())) if CLOCK in first.columns else first
 
 
-def drop_resends(stream: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:
-    """Pass on each event of a stream once, however often it is sent, and forget it when it would be late.
+def drop_resends(stream: DataFrame) -> DataFrame:
+    """Pass on the identity and clock of each event once, however often it is sent, and forget it when it would be late.
 
     Events without a time could never be forgotten, so they are left out.
     """
-    return drop_repeats(stream.where(F.col("event_time").isNotNull()), keys)
+    timed = with_clock(stream).where(F.col("event_time").isNotNull()).select(*IDENTITY, CLOCK)
+    return drop_repeats(timed, timed.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.time import DAY, utc_date
 from clicktrail.functions.values import sum_or_zero
+from clicktrail.operators.clock import CLOCK
 
 # Deliveries that agree in these columns are resends of one event.
 IDENTITY = ("event_id", "event_time", "user_id", "value")
@@ -31,13 +32,13 @@ def from_archive(archive: DataFrame) -> DataFrame:
 
 
 def as_clicks(events: DataFrame) -> DataFrame:
-    """Name the event time as the stored click tables do."""
-    return events.withColumnRenamed("event_time", "click_ts")
+    """Give events the columns of the stored click tables."""
+    return events.drop(CLOCK).withColumnRenamed("event_time", "click_ts")
 
 
 def as_purchases(events: DataFrame) -> DataFrame:
-    """Name the event time as the stored purchase tables do."""
-    return events.withColumnRenamed("event_time", "purchase_ts")
+    """Give events the columns of the stored purchase tables."""
+    return events.drop(CLOCK).withColumnRenamed("event_time", "purchase_ts")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Steps that stay parallel when one group holds much of the data."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,17 +16,36 @@ SALTS = 1024
 _MOST_HOT_KEYS = 500
 
 
+@dataclass(frozen=True)
+class Salting:
+    """The ``users`` whose rows a stream join spreads over a number of ``salts``.
+
+    It decides where rows wait, so a query must keep it for as long as its checkpoint.
+    """
+
+    users: Sequence[int] = ()
+    salts: int = 1
+
+    def count(self) -> Column:
+        """The number of salts of the row's user."""
+        return F.when(F.col("user_id").isin(list(self.users)), self.salts).otherwise(1)
+
+    def pick(self, *spread_by: str) -> Column:
+        """One of the salts of the row's user."""
+        return F.pmod(F.hash(*spread_by), self.count())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Look up the most frequent values of a whole-number column, from a sketch of fixed size."""
+def find_hot_keys(rows: DataFrame, key: str, one_in: int = _MOST_HOT_KEYS) -> list[int]:
+    """Look up the values of a whole-number column that have ``one_in`` so many rows, from a sketch of fixed size."""
     top = F.call_function("approx_top_k", F.col(key), F.lit(_MOST_HOT_KEYS), F.lit(20 * _MOST_HOT_KEYS))
     frequent, total = rows.where(F.col(key).isNotNull()).agg(top, F.count("*")).first()
-    return [value for value, count in frequent or [] if count * _MOST_HOT_KEYS >= total]
+    return [value for value, count in frequent or [] if count * one_in >= total]
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: list[str], hot_keys: Sequence[int] | None = None) -> DataFrame:
@@ -35,19 +55,22 @@ def look_up(rows: DataFrame, table: DataFrame, on: list[str], hot_keys: Sequence
     number of the task that read them, which splits even identical rows and is the same on a retry, and the
     table's rows for hot keys are copied to every salt.
 
-    Hot keys are looked up unless they are given. A stream can't be searched for them in advance; those
-    that it isn't told about are split by adaptive execution, which covers streams without state.
+    Hot keys are looked up unless they are given. A stream can't be searched for them in advance. If it is told
+    them, the table is shuffled once and cached for all its batches. If not, every batch shuffles both sides, so
+    that adaptive execution can split whatever turns out to be hot.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, "left")
-    key = on[0]
+    key, keys, serves_many_batches = on[0], [*on, "_salt"], rows.isStreaming and hot_keys is not None
     if hot_keys is None:
         hot_keys = [] if rows.isStreaming else find_hot_keys(rows, key)
     is_hot = F.col(key).isin(list(hot_keys))
     salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*on, "_salt"], "left")
-    return salted.drop("_salt")
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+    if serves_many_batches:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        table = table.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    return rows.withColumn("_salt", salt).join(table, keys, "left").drop("_salt")
 
 
 def with_group_totals(

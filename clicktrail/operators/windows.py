@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.defaults import WINDOW_SIZE, WINDOW_SLIDE
 from clicktrail.functions.time import duration_text
+from clicktrail.operators.clock import clock_window, in_event_time, with_clock
 
 
 def event_window(size: timedelta = WINDOW_SIZE, slide: timedelta = WINDOW_SLIDE) -> Column:
@@ -25,9 +26,8 @@ def window_totals(
 
     Each task adds up its own rows before the shuffle, so a crowded window costs no more than a quiet one.
     """
-    return purchases.groupBy(*by, event_window(size, slide)).agg(
-        F.count("*").alias("purchases_cnt"), F.sum("value").alias("purchases_sum")
-    )
+    windows = with_clock(purchases).groupBy(*by, clock_window(size, slide))
+    return in_event_time(windows.agg(F.count("*").alias("purchases_cnt"), F.sum("value").alias("purchases_sum")))
 
 
 def flatten_window(rows: DataFrame) -> DataFrame:

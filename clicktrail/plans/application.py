@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.defaults import ATTRIBUTION_TOPIC, CLICK_TOPIC, HORIZON, PURCHASE_TOPIC
+from clicktrail.defaults import ATTRIBUTION_TOPIC, CLICK_TOPIC, PURCHASE_TOPIC
 from clicktrail.functions.values import sum_or_zero
-from clicktrail.operators.attribute import HORIZONS_PER_SLICE
 from clicktrail.operators.events import arrived_before, latest_date
 from clicktrail.operators.messages import decode_topic
 from clicktrail.operators.windows import flatten_window
@@ -30,7 +29,6 @@ from clicktrail.streaming.application import (
 from clicktrail.streaming.config import AppConfig
 from clicktrail.streaming.lateness import UNLIMITED_LATENESS, end_marker_message
 from clicktrail.streaming.replay import FinishedTopic
-from clicktrail.streaming.state import state_sized_for
 
 
 def capture_config(shop: Shop, with_users: bool = True) -> AppConfig:
@@ -43,16 +41,13 @@ def capture_config(shop: Shop, with_users: bool = True) -> AppConfig:
         output_dir=f"{work_dir}/output",
         checkpoint_dir=f"{work_dir}/checkpoints",
         users_dir=shop.restore_user_export() if with_users else None,
-        # Nothing in a backlog is late, so bundling changes no result.
-        click_bundle=HORIZON * HORIZONS_PER_SLICE,
         console_transcript=True,
     )
 
 
 def _drained(shop: Shop, jobs: Sequence[str]) -> Application:
     app = Application(shop.spark, capture_config(shop, with_users=CLICKS_ENRICHED in jobs))
-    with state_sized_for(shop.messages()):
-        app.drain(jobs)
+    app.drain(jobs)
     return app
 
 
@@ -151,11 +146,10 @@ def stream_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Waiting clicks and open windows stay few, while deduplication keeps every id that it has seen.
     """
     shop = Shop(spark, data_dir)
-    config = replace(capture_config(shop, with_users=False), click_bundle=None)
+    config = capture_config(shop, with_users=False)
     app = Application(spark, replace(config, clicks=shop.click_topic(), purchases=shop.purchase_topic()))
     jobs = [ATTRIBUTED_TOPIC, AGGREGATED_PURCHASES, DEDUPLICATED_CLICKS]
-    with state_sized_for(shop.messages()):
-        app.drain(jobs)
+    app.drain(jobs)
     return app.state(jobs)
 
 
@@ -186,8 +180,7 @@ def restart_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = [job for job in JOBS if job != ATTRIBUTED_CONSOLE]
 
     side_by_side(spark, lambda topic: topic.publish(captures[topic].where(is_early)), captures)
-    with state_sized_for(shop.messages()):
-        app.drain(jobs)
+    app.drain(jobs)
     rows_at_stop = side_by_side(spark, lambda job: app.delivered(job).count(), jobs)
 
     ending = end_marker_message(spark)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.audits.lateness import attribution_outcomes, deduplication_balance, losses_by_delay, window_losses
 from clicktrail.audits.state import peak_state_by_delay
-from clicktrail.defaults import HORIZON
 from clicktrail.operators.attribute import attribute
 from clicktrail.operators.deduplicate import drop_repeats
 from clicktrail.operators.events import as_clicks, both_sources, is_click, is_purchase
@@ -67,7 +66,7 @@ def stream_late_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = DailyReplay(events, "live_attribution", ending=both_sources(marker, marker))
     purchases = bound_lateness(replay.stream.where(is_purchase()))
     clicks = bound_lateness(replay.stream.where(is_click()))
-    return replay.run_to_table(attribute(purchases, clicks))
+    return replay.run_to_table(attribute(purchases, clicks, salting=replay.salting(shop.clicks())))
 
 
 TIMELY_ATTRIBUTION_SQL = statement(f"""
@@ -109,23 +108,32 @@ LOSSES_BY_DELAY_SQL = statement("""
 def join_state_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many events the attribution join must hold at its peak under each candidate lateness bound."""
     shop = Shop(spark, data_dir)
-    peaks = both_sources(peak_state_by_delay(shop.clicks(), HORIZON), peak_state_by_delay(shop.purchases()))
-    return peaks.select("source", "delay_seconds", "peak_events", "peak_time")
+    return peak_state_by_delay(shop.clicks(), shop.purchases())
 
 
 PEAK_STATE_BY_DELAY_SQL = statement("""
     WITH delays AS (
         SELECT source, unnest([5, 10, 20, 60, 300, 3600]) AS delay_seconds
         FROM unnest(['clicks', 'purchases']) AS sources(source)),
-    seconds AS (
-        SELECT source, date_trunc('second', event_time) AS second, count(*) AS events
-        FROM both_archives WHERE event_time IS NOT NULL GROUP BY ALL)
-    SELECT source, delay_seconds, coalesce(max(held), 0)::BIGINT AS peak_events,
-           first(second ORDER BY held DESC, second) AS peak_time
-    FROM (SELECT *, sum(events) OVER (PARTITION BY source, delay_seconds ORDER BY epoch(second)
-                                      RANGE delay_seconds + if(source = 'clicks', 60, 0) - 1 PRECEDING) AS held
-          FROM delays LEFT JOIN seconds USING (source))
-    GROUP BY source, delay_seconds
+    fronts AS (
+        SELECT *, max(event_time) FILTER (source = 'clicks') OVER earlier AS click_front,
+               max(event_time) FILTER (source = 'purchases') OVER earlier AS purchase_front
+        FROM both_archives WHERE event_time IS NOT NULL
+        WINDOW earlier AS (ORDER BY processing_ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)),
+    admitted AS (
+        SELECT *, if(click_front < purchase_front, click_front, if(click_front >= purchase_front, purchase_front, NULL))
+                  - to_seconds(delay_seconds) AS watermark,
+               event_time + to_seconds(if(source = 'clicks', 60, 0)) AS expiry
+        FROM fronts JOIN delays USING (source) WHERE (event_time <= watermark) IS NOT TRUE),
+    arrived AS (SELECT *, count(*) OVER (PARTITION BY source, delay_seconds ORDER BY processing_ts) AS n FROM admitted),
+    evicted AS (SELECT *, count(*) OVER (PARTITION BY source, delay_seconds ORDER BY expiry) AS n FROM admitted),
+    held AS (
+        SELECT a.source, a.delay_seconds, a.processing_ts, a.n - coalesce(e.n, 0) AS events
+        FROM arrived a ASOF LEFT JOIN evicted e
+        ON a.source = e.source AND a.delay_seconds = e.delay_seconds AND a.watermark >= e.expiry)
+    SELECT source, delay_seconds, coalesce(max(events), 0) AS peak_events,
+           first(processing_ts ORDER BY events DESC, processing_ts) AS peak_time
+    FROM delays LEFT JOIN held USING (source, delay_seconds) GROUP BY source, delay_seconds
 """)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.defaults import CLICK_TOPIC
 from clicktrail.maintenance.totals import UserTotals
-from clicktrail.operators.attribute import HORIZONS_PER_SLICE, attribute_without_resends, clicks_without_purchase
+from clicktrail.operators.attribute import attribute_without_resends, clicks_without_purchase
 from clicktrail.operators.enrich import user_cities
 from clicktrail.operators.events import arrived_before, as_clicks, latest_date
 from clicktrail.operators.messages import decode_events
@@ -30,8 +30,10 @@ _ACTIVITY = """
 
 def stream_deduplicated_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resends from both streams before attributing, so that they no longer inflate the result."""
-    backlog = Backlog(Shop(spark, data_dir), "deduplicated_attribution")
-    return backlog.run_to_table(attribute_without_resends(backlog.purchases(), backlog.clicks()))
+    shop = Shop(spark, data_dir)
+    backlog = Backlog(shop, "deduplicated_attribution")
+    salting = backlog.salting(shop.clicks())
+    return backlog.run_to_table(attribute_without_resends(backlog.purchases(), backlog.clicks(), salting=salting))
 
 
 DEDUPLICATED_ATTRIBUTION_SQL = statement(f"""
@@ -54,8 +56,10 @@ LIVE_LAST_TOUCH_SQL = f"SELECT * FROM ({LAST_TOUCH_SQL}) WHERE purchase_ts IS NO
 
 def stream_attributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain attribution into the sliding totals, to see how much of each window's revenue followed a click."""
-    backlog = Backlog(Shop(spark, data_dir), "attributed_revenue")
-    return backlog.run_to_table(activity.attributed_revenue(backlog.purchases(), backlog.clicks()))
+    shop = Shop(spark, data_dir)
+    backlog = Backlog(shop, "attributed_revenue")
+    salting = backlog.salting(shop.purchases())
+    return backlog.run_to_table(activity.attributed_revenue(backlog.purchases(), backlog.clicks(), salting=salting))
 
 
 ATTRIBUTED_REVENUE_SQL = statement(f"""
@@ -69,8 +73,9 @@ ATTRIBUTED_REVENUE_SQL = statement(f"""
 
 def stream_unconverted_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the clicks that no purchase followed within a minute, for follow-up."""
-    backlog = Backlog(Shop(spark, data_dir), "unconverted_clicks")
-    unconverted = clicks_without_purchase(backlog.clicks(), backlog.purchases(), horizons_per_bundle=HORIZONS_PER_SLICE)
+    shop = Shop(spark, data_dir)
+    backlog = Backlog(shop, "unconverted_clicks")
+    unconverted = clicks_without_purchase(backlog.clicks(), backlog.purchases(), salting=backlog.salting(shop.clicks()))
     return backlog.run_to_table(as_clicks(unconverted))
 
 

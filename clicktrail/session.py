@@ -12,6 +12,7 @@ Result = TypeVar("Result")
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Noting the Python line of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,7 +21,8 @@ _SESSION_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session that shows times in UTC. Without ``master``, ``spark-submit`` decides where it runs.
 
-    The library works on any session: no result depends on the session's time zone.
+    The library works on any session: no result depends on the session's time zone. Spark's web page is
+    off unless ``settings`` turn it on.
     """
     builder = SparkSession.builder.appName("clicktrail")
     if master:
@@ -33,12 +35,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def executor_heap_bytes(spark: SparkSession) -> int:
-    """The heap of each process that runs tasks."""
-    context = spark.sparkContext._jsc.sc()
-    return spark._jvm.Runtime.getRuntime().maxMemory() if context.isLocal() else context.executorMemory() * 2**20
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session's owner has left open."""

@@ -5,52 +5,51 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.defaults import HORIZON, SESSION_GAP
+from clicktrail.defaults import HORIZON, SESSION_GAP, WINDOW_SIZE, WINDOW_SLIDE
 from clicktrail.functions.time import HOUR, MINUTE, duration_text
 from clicktrail.functions.values import sum_or_zero
 from clicktrail.operators.attribute import purchases_after_click
+from clicktrail.operators.clock import CLOCK, clock_window, in_event_time, with_clock
 from clicktrail.operators.deduplicate import drop_resends
-from clicktrail.operators.events import IDENTITY, activity_totals, both_sources, placed
-from clicktrail.operators.skew import fits_broadcast
-from clicktrail.operators.windows import event_window, flatten_window
+from clicktrail.operators.events import activity_totals, both_sources, placed
+from clicktrail.operators.skew import Salting
+from clicktrail.operators.windows import flatten_window
 from clicktrail.reports.audience import SKETCH_SIZE_LOG2
 
 
-def attributed_revenue(purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+def attributed_revenue(
+    purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON, salting: Salting = Salting()
+) -> DataFrame:
     """Total the distinct purchases of each sliding window, and those of them that followed a click.
 
     Every purchase enters once unmarked, and once more, marked, if a semi join finds a click for it. An
     outer join could find it twice.
     """
     attributed = F.col("attributed")
-    sales = drop_resends(purchases.select(*IDENTITY))
+    sales = drop_resends(purchases)
     entries = sales.withColumn("attributed", F.lit(False)).unionByName(
-        purchases_after_click(sales, clicks, horizon).withColumn("attributed", F.lit(True))
+        purchases_after_click(sales, clicks, horizon, salting).withColumn("attributed", F.lit(True))
     )
-    windows = entries.groupBy(event_window()).agg(
+    windows = entries.groupBy(clock_window(WINDOW_SIZE, WINDOW_SLIDE)).agg(
         F.count_if(~attributed).alias("purchases_cnt"),
         sum_or_zero(F.when(~attributed, F.col("value"))).alias("purchases_sum"),
         F.count_if(attributed).alias("attributed_cnt"),
         sum_or_zero(F.when(attributed, F.col("value"))).alias("attributed_sum"),
     )
-    return flatten_window(windows)
+    return flatten_window(in_event_time(windows))
 
 
 def city_traffic(clicks: DataFrame, purchases: DataFrame, cities: DataFrame, every: timedelta = MINUTE) -> DataFrame:
     """Count clicks, purchases and revenue per city and window. ``cities`` has one row per user.
 
-    A small city table is broadcast to the events. A large one needs a shuffle by user, and a query with
-    state gets no adaptive help against skew, so the events are then first added up per user and window.
+    A large city table needs a shuffle by user, and a query with state gets no adaptive help against skew. So
+    the events are first added up per user and window, whatever the size of the table is at this start.
     """
-    events = both_sources(clicks, purchases)
-    window = event_window(every, every)
-    if fits_broadcast(cities):
-        totals = events.join(F.broadcast(cities), "user_id", "left").groupBy(window, "city").agg(*activity_totals())
-    else:
-        per_user = events.groupBy(window, "user_id").agg(*activity_totals())
-        sums = [F.sum(name).alias(name) for name in ("clicks", "purchases", "revenue")]
-        totals = per_user.join(cities, "user_id", "left").groupBy("window", "city").agg(*sums)
-    return flatten_window(totals).drop("window_end")
+    events = with_clock(both_sources(clicks, purchases))
+    per_user = events.groupBy(clock_window(every, every), "user_id").agg(*activity_totals())
+    sums = [F.sum(name).alias(name) for name in ("clicks", "purchases", "revenue")]
+    totals = per_user.join(cities, "user_id", "left").groupBy("window", "city").agg(*sums)
+    return flatten_window(in_event_time(totals)).drop("window_end")
 
 
 def user_sessions(clicks: DataFrame, purchases: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -60,9 +59,9 @@ def user_sessions(clicks: DataFrame, purchases: DataFrame, gap: timedelta = SESS
     reaches the shuffle as a few rows.
     """
     sessions = (
-        placed(both_sources(clicks, purchases))
+        placed(with_clock(both_sources(clicks, purchases)))
         .withColumn("at", F.unix_micros("event_time"))
-        .groupBy("user_id", F.session_window("event_time", duration_text(gap)))
+        .groupBy("user_id", F.session_window(CLOCK, duration_text(gap)))
         .agg(
             F.timestamp_micros(F.min("at")).alias("session_start"),
             F.timestamp_micros(F.max("at")).alias("session_end"),
@@ -75,5 +74,6 @@ def user_sessions(clicks: DataFrame, purchases: DataFrame, gap: timedelta = SESS
 def active_users(clicks: DataFrame, every: timedelta = HOUR) -> DataFrame:
     """Count clicks per window exactly, and estimate their distinct users from a sketch of bounded size."""
     users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_SIZE_LOG2))
-    windows = clicks.groupBy(event_window(every, every)).agg(F.count("*").alias("clicks"), users.alias("active_users"))
-    return flatten_window(windows).drop("window_end")
+    totals = [F.count("*").alias("clicks"), users.alias("active_users")]
+    windows = with_clock(clicks).groupBy(clock_window(every, every)).agg(*totals)
+    return flatten_window(in_event_time(windows)).drop("window_end")

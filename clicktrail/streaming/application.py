@@ -12,7 +12,7 @@ Each job has its own checkpoint, so any of them can be left out, fail or catch u
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +23,17 @@ from clicktrail.operators.attribute import attribute, attribute_without_resends
 from clicktrail.operators.deduplicate import drop_repeats
 from clicktrail.operators.enrich import enrich
 from clicktrail.operators.events import as_clicks
-from clicktrail.operators.messages import decode_events, encode_attributions
+from clicktrail.operators.messages import decode_events, encode_attributions, payload_columns
+from clicktrail.operators.skew import fits_broadcast
 from clicktrail.operators.windows import window_totals
+from clicktrail.sources.files import cut_lineage
 from clicktrail.sources.topics import Subscribable
 from clicktrail.sources.user_files import read_users
 from clicktrail.sources.versioned import VersionedTable
 from clicktrail.streaming import runner, sinks
 from clicktrail.streaming.config import AppConfig
 from clicktrail.streaming.lateness import bound_lateness, correct_fast_clocks, without_end_marker
+from clicktrail.streaming.state import find_hot_users, kept_salting
 
 CLICKS_ENRICHED = "clicks_enriched"
 ATTRIBUTED_TOPIC = "attributed_topic"
@@ -42,7 +45,7 @@ JOBS = (CLICKS_ENRICHED, *STATEFUL_JOBS)
 
 
 class Application:
-    """Runs the streaming jobs side by side in one session."""
+    """Runs the streaming jobs side by side in one session. The user files are read once, when first needed."""
 
     def __init__(self, spark: SparkSession, config: AppConfig):
         self.spark = spark
@@ -97,18 +100,28 @@ class Application:
         }
         return plans[job](job)
 
-    def _enriched_clicks(self, job: str) -> DataFrame:
+    @cached_property
+    def _users(self) -> DataFrame:
         if self.config.users_dir is None:
-            raise ValueError(f"The job {job} needs users_dir")
-        clicks = without_end_marker(self._events(self.config.clicks, job))
-        return enrich(as_clicks(clicks), read_users(self.spark, self.config.users_dir), self.config.hot_users)
+            raise ValueError(f"The job {CLICKS_ENRICHED} needs users_dir")
+        return cut_lineage(read_users(self.spark, self.config.users_dir))
+
+    @cached_property
+    def _hot_users(self) -> Sequence[int]:
+        if self.config.hot_users is not None:
+            return self.config.hot_users
+        return find_hot_users(self.config.clicks.read(self.spark).select(payload_columns("user_id bigint")))
+
+    def _enriched_clicks(self, job: str) -> DataFrame:
+        clicks = as_clicks(without_end_marker(self._events(self.config.clicks, job)))
+        return enrich(clicks, self._users, () if fits_broadcast(self._users) else self._hot_users)
 
     def _attributed_purchases(self, job: str) -> DataFrame:
         purchases = self._timely_events(self.config.purchases, job)
         clicks = self._timely_events(self.config.clicks, job)
-        if self.config.drop_resends:
-            return attribute_without_resends(purchases, clicks, self.config.horizon)
-        return attribute(purchases, clicks, self.config.horizon, self.config.click_bundle)
+        salting = kept_salting(self.spark, self._checkpoint(job), lambda: self._hot_users)
+        join = attribute_without_resends if self.config.drop_resends else attribute
+        return join(purchases, clicks, self.config.horizon, salting)
 
     def _purchase_totals(self, job: str) -> DataFrame:
         purchases = self._timely_events(self.config.purchases, job)

@@ -28,14 +28,13 @@ class AppConfig:
         output_dir: Holds one table per job that stores its rows.
         checkpoint_dir: Holds one checkpoint per job.
         users_dir: The folder of user CSV files. Only enrichment needs it.
-        hot_users: Very active users, whose clicks are salted once the user files are too large to broadcast.
+        hot_users: Very active users, whose clicks the joins spread over many tasks. By default they are looked up,
+            in one pass over what the click topic holds. Attribution keeps those of its first start.
         event_schema: The schema of both input topics, field by field or as SQL text.
         lateness: How far an event may trail the newest one.
         max_clock_lead: An event dated further than this after its arrival counts as of its arrival, so that
             a wrong clock can't make all other events late. By default every clock is trusted.
         horizon: How long after a click a purchase is still attributed to it.
-        click_bundle: A user's clicks within such a period wait for purchases as one row. Some minutes make
-            attribution much cheaper, but delay unmatched purchases by as much and let some late clicks count.
         window_size: The length of the purchase windows.
         window_slide: The distance between their starts.
         batch_interval: The least time from one batch to the next.
@@ -50,12 +49,11 @@ class AppConfig:
     output_dir: str
     checkpoint_dir: str
     users_dir: str | None = None
-    hot_users: Sequence[int] = ()
+    hot_users: Sequence[int] | None = None
     event_schema: Schema = EVENT
     lateness: timedelta = defaults.LATENESS
     max_clock_lead: timedelta | None = None
     horizon: timedelta = defaults.HORIZON
-    click_bundle: timedelta | None = None
     window_size: timedelta = defaults.WINDOW_SIZE
     window_slide: timedelta = defaults.WINDOW_SLIDE
     batch_interval: timedelta = timedelta(0)
@@ -64,7 +62,7 @@ class AppConfig:
     console_transcript: bool = False
 
     def __post_init__(self) -> None:
-        for name in ("lateness", "max_clock_lead", "click_bundle", "batch_interval"):
+        for name in ("lateness", "max_clock_lead", "batch_interval"):
             if (getattr(self, name) or timedelta(0)) < timedelta(0):
                 raise ValueError(f"{name} must not be negative")
         if self.horizon <= timedelta(0):

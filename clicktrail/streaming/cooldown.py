@@ -13,9 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicktrail.defaults import COOLDOWN
 from clicktrail.functions.time import micros, micros_between
+from clicktrail.operators.clock import CLOCK, clock_window, time_of
 from clicktrail.operators.cooldown import apply_cooldown
 from clicktrail.operators.events import placed
-from clicktrail.operators.windows import event_window
 from clicktrail.session import cached
 from clicktrail.sources.versioned import Notes, VersionedTable
 from clicktrail.streaming.sinks import to_versioned_table
@@ -53,10 +53,10 @@ class CooldownTable:
         it only leaves a row without a user, which later announces that its wait is over even if nobody
         clicks again.
         """
-        in_first_window = micros_between("event_time", "window.end") <= micros(self.cooldown)
+        in_first_window = micros_between(CLOCK, "window.end") <= micros(self.cooldown)
         return (
             placed(clicks)
-            .select(event_window(2 * self.cooldown, self.cooldown), "*")
+            .select(clock_window(2 * self.cooldown, self.cooldown), "*")
             .select(
                 "window",
                 F.when(in_first_window, F.col("user_id").cast("bigint")).alias("user_id"),
@@ -65,7 +65,7 @@ class CooldownTable:
             )
             .groupBy("window", "user_id", "at")
             .agg(F.min("event_id").alias("event_id"), F.count("*").alias("clicks"))
-            .withColumn("complete_until", F.unix_micros("window.end"))
+            .withColumn("complete_until", F.unix_micros(time_of("window.end")))
             .drop("window")
         )
 

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicktrail.defaults import HORIZON
 from clicktrail.functions.time import micros, micros_between
+from clicktrail.operators.clock import CLOCK, clock_window
 from clicktrail.operators.events import both_sources, is_click, is_purchase
-from clicktrail.operators.windows import event_window
 from clicktrail.reports.attribution import last_touch
 from clicktrail.session import cached
 from clicktrail.sources.versioned import Notes, VersionedTable
@@ -24,10 +24,10 @@ def to_last_touch_table(
     purchases: DataFrame, clicks: DataFrame, table: VersionedTable, horizon: timedelta = HORIZON
 ) -> DataStreamWriter:
     """Append each purchase that has a time once, with its latest matching click. Both streams need a lateness bound."""
-    in_second_half = micros_between("event_time", "window.end") <= micros(horizon)
+    in_second_half = micros_between(CLOCK, "window.end") <= micros(horizon)
     released = (
         both_sources(clicks, purchases)
-        .select(event_window(2 * horizon, horizon), "*")
+        .select(clock_window(2 * horizon, horizon), "*")
         .where(is_click() | in_second_half)
         .groupBy("window", "source", "event_id", F.unix_micros("event_time").alias("at"), "user_id", "value")
         .count()

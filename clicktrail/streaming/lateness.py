@@ -8,12 +8,13 @@ Everything after a marker is late, so a checkpoint that has seen one is finished
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktrail.defaults import LATENESS
 from clicktrail.functions.time import duration_text, micros, micros_between
+from clicktrail.operators.clock import CLOCK, clock_of, end_of_clock
 from clicktrail.operators.messages import payload_columns
 from clicktrail.schemas import ENVELOPE
 from clicktrail.sources.files import Folder
@@ -24,14 +25,21 @@ _END_OF_INPUT = 9_000_000_000_000
 # The marker has an id and a user, so that filters on those let it through. It has no time of arrival.
 _END_PAYLOAD = f'{{"event_id":"end","event_time":{_END_OF_INPUT},"user_id":0}}'
 _END_FILE = "end.json"
+_ARRIVAL = ("processing_ts", "processing_date")
 
 # A bound under which no real event is late, while an end marker still finishes the stream.
 UNLIMITED_LATENESS = timedelta(days=36_500_000)
 
 
 def bound_lateness(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """Let stateful steps drop events, and forget state, that trail the newest event by ``lateness``."""
-    return without_end_marker(events.withWatermark("event_time", duration_text(lateness)))
+    """Let stateful steps drop events, and forget state, that trail the newest event by ``lateness``.
+
+    The watermark is on an added column; see :mod:`clicktrail.operators.clock`.
+    """
+    reading = F.when(_is_end_marker(events), end_of_clock()).otherwise(clock_of("event_time"))
+    bounded = events.withColumn(CLOCK, reading).withWatermark(CLOCK, duration_text(lateness))
+    # Spark never moves a filter on the watermark's column ahead of the watermark.
+    return bounded.where(~F.col(CLOCK).eqNullSafe(end_of_clock()))
 
 
 def correct_fast_clocks(events: DataFrame, max_lead: timedelta) -> DataFrame:
@@ -44,8 +52,8 @@ def correct_fast_clocks(events: DataFrame, max_lead: timedelta) -> DataFrame:
 
 
 def without_end_marker(events: DataFrame) -> DataFrame:
-    """Drop end markers. Spark never moves a filter on the event time ahead of the watermark."""
-    return events.where(~F.col("event_time").eqNullSafe(F.timestamp_seconds(F.lit(_END_OF_INPUT))))
+    """Drop end markers from a stream that has no use for them."""
+    return events.where(~_is_end_marker(events))
 
 
 def end_marker_message(spark: SparkSession) -> DataFrame:
@@ -66,6 +74,12 @@ def as_typed_marker(marker: DataFrame, schema: StructType) -> DataFrame:
     return marker.select(payload_columns(schema))
 
 
+def _is_end_marker(events: DataFrame) -> Column:
+    """A real event may claim the marker's time, but unlike the marker it has arrived."""
+    arrival = F.coalesce(*[F.col(name).cast("date") for name in _ARRIVAL if name in events.columns], F.lit(None))
+    return F.col("event_time").eqNullSafe(F.timestamp_seconds(F.lit(_END_OF_INPUT))) & arrival.isNull()
+
+
 def _in_envelope(payloads: DataFrame) -> DataFrame:
     sources = {"value": "value"}
     return payloads.selectExpr(

@@ -50,8 +50,8 @@ class Quarantine:
         messages = both_sources(
             self.clicks.subscribe(self.spark, checkpoint), self.purchases.subscribe(self.spark, checkpoint)
         )
-        checked = without_end_marker(with_fault(messages))
-        dated = with_processing_date(checked.withColumn("processing_ts", F.col("msg_timestamp")))
+        checked = with_fault(messages).withColumn("processing_ts", F.col("msg_timestamp"))
+        dated = with_processing_date(without_end_marker(checked))
         if table == SOUND_EVENTS:
             sound = dated.where(F.col("reason").isNull())
             return sound.select("source", *EVENT.names, "processing_ts", "processing_date")

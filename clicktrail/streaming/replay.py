@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clicktrail.operators.events import from_archive
+from clicktrail.operators.skew import Salting
 from clicktrail.sources.file_streams import watch_folder
 from clicktrail.sources.files import Folder, new_work_dir
 from clicktrail.sources.shop import Shop
@@ -16,7 +17,7 @@ from clicktrail.sources.topics import Subscribable
 from clicktrail.streaming.lateness import as_typed_marker, bound_lateness, end_marker_stream
 from clicktrail.streaming.runner import await_all, running, start
 from clicktrail.streaming.sinks import read_table, to_table
-from clicktrail.streaming.state import state_sized_for
+from clicktrail.streaming.state import find_hot_users, kept_salting
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,10 @@ class FinishedTopic:
 
     topic: Subscribable
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages of the topic."""
+        return self.topic.read(spark)
+
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Stream the topic's messages together with an end marker."""
         marker = end_marker_stream(spark, f"{checkpoint}/end_marker")
@@ -48,6 +53,10 @@ class Replay(ABC):
     def run(self, writer: DataStreamWriter) -> None:
         """Deliver all events to a query that was built on this replay's streams."""
 
+    def salting(self, events: DataFrame) -> Salting:
+        """The salting for a join in which these stored events are going to wait."""
+        return kept_salting(self.spark, self.checkpoint, lambda: find_hot_users(events))
+
     def run_to_table(self, result: DataFrame) -> DataFrame:
         """Deliver all events, appending ``result`` to a new table, and return the stored rows."""
         self.run(to_table(result, self.table_dir))
@@ -71,8 +80,7 @@ class Backlog(Replay):
 
     def run(self, writer: DataStreamWriter) -> None:
         """Deliver all events to a query that was built on :meth:`clicks` and :meth:`purchases`."""
-        with state_sized_for(self._shop.click_archive().union(self._shop.purchase_archive())):
-            await_all([start(self.spark, writer, self.name, self.checkpoint, drain=True)])
+        await_all([start(self.spark, writer, self.name, self.checkpoint, drain=True)])
 
     def _finished(self, archive: DataFrame) -> DataFrame:
         marker = as_typed_marker(end_marker_stream(self.spark, f"{self.work_dir}/end_marker"), archive.schema)
@@ -104,9 +112,8 @@ class DailyReplay(Replay):
         try:
             days = self._pack_days()
             stop = max(1, len(days) - 1)
-            with state_sized_for(self._events):
-                self._deliver(writer, days[:stop])
-                self._deliver(writer, days[stop:] + self._pack_ending())
+            self._deliver(writer, days[:stop])
+            self._deliver(writer, days[stop:] + self._pack_ending())
         finally:
             self._input.discard()
 

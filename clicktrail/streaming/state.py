@@ -1,24 +1,29 @@
 """Where streaming queries keep their state. A setting that the session already has always wins."""
 
-from contextlib import AbstractContextManager
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.session import default_settings, executor_heap_bytes, is_local
+from clicktrail.operators.skew import Salting, find_hot_keys
+from clicktrail.session import is_local
 from clicktrail.sources.files import Folder
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 IN_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
-# An event in the state of a join takes about 600 bytes. The rest is room for other queries and for the tasks.
-HEAP_BYTES_PER_EVENT = 4096
+_SALTING_NOTE = "salting.json"
+
+# Every purchase of a hot user waits once per salt, so there are never more salts than this.
+_MOST_SALTS = 256
 
 # Seen ids and waiting clicks can outgrow any heap, so state lies in RocksDB and only its changes are uploaded.
 _STATE_SETTINGS = {
     PROVIDER: IN_ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each of the many stores reserves tens of megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -31,23 +36,31 @@ _MOUNTED_DISK_SETTINGS = {
 }
 
 
-def state_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """The settings that a query starts with.
+def state_partitions(spark: SparkSession) -> int:
+    """The number of state partitions of a new query, which is then frozen in its checkpoint.
 
-    The number of state partitions is frozen in the checkpoint. Set ``spark.sql.shuffle.partitions`` before
-    the first start if the cluster is going to grow.
+    Set ``spark.sql.shuffle.partitions`` before the first start if the cluster is going to grow.
     """
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    return int(spark.conf.get(setting, None) or (cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))))
+
+
+def state_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The settings that a query starts with. They are the same for any size of input."""
     storage = _MOUNTED_DISK_SETTINGS if Folder(spark, checkpoint).is_mounted() else {}
-    return {**_STATE_SETTINGS, **storage, "spark.sql.shuffle.partitions": str(partitions)}
+    return {**_STATE_SETTINGS, **storage, "spark.sql.shuffle.partitions": str(state_partitions(spark))}
 
 
-def state_sized_for(whole_input: DataFrame) -> AbstractContextManager[None]:
-    """Let the queries started in this block keep their state on the heap, if one executor could hold it all.
+def find_hot_users(events: DataFrame) -> list[int]:
+    """Look up the users in a table of events who would each fill a state partition."""
+    return find_hot_keys(events, "user_id", one_in=state_partitions(events.sparkSession))
 
-    The heap is about three times faster than RocksDB, but only a finite input can be shown to fit.
-    """
-    spark = whole_input.sparkSession
-    fits = whole_input.count() * HEAP_BYTES_PER_EVENT <= executor_heap_bytes(spark)
-    return default_settings(spark, {PROVIDER: ON_HEAP} if fits else {})
+
+def kept_salting(spark: SparkSession, checkpoint: str, hot_users: Callable[[], Sequence[int]]) -> Salting:
+    """The salting of a query. It is settled at the first start and stored with the checkpoint, whose state it fits."""
+    folder = Folder(spark, checkpoint)
+    if _SALTING_NOTE not in folder.names():
+        # With more salts than partitions, it matters less which of them happen to share one.
+        salts = min(3 * state_partitions(spark) // 2, _MOST_SALTS)
+        folder.write_note(_SALTING_NOTE, json.dumps({"users": sorted(hot_users()), "salts": salts}))
+    return Salting(**json.loads(folder.read_note(_SALTING_NOTE)))

@@ -22,6 +22,9 @@ TABLES = {
 
 MIDNIGHT = datetime(2024, 2, 28, tzinfo=UTC)
 
+# What senders with an unset clock say, in seconds since the epoch.
+UNSET_CLOCKS = (0, 0, -1, -30, -86_400 * 200)
+
 PROFILES = [
     (1, "Ada", "Ash", "Northam", "+999-100-000-0001"),
     (1, "Ada", "Ash", "Northam", "+999-100-000-0001"),
@@ -88,6 +91,10 @@ DAMAGED_PAYLOADS = [
     b'{"event_id": "r3", "event_time": "2024-02-28T00:00:05Z", "user_id": " 2", "userId": 2, "value": 5}',
     b'{"a:": "b", ": 12": 3, "k\\": 12": "x\\": \\"y", "n1": 10.5e3, "zero": 0}',
     b'{"event_id": "leading zero", "user_id": 007}',
+    b'{"event_id": "no date", "event_time": "08:15:02", "user_id": 2, "action": "click", "value": 5}',
+    b'{"event_id": "quoted seconds", "event_time": "12345", "user_id": 2, "action": "click", "value": 5}',
+    b'{"event_id": "text after it", "user_id": 2} junk',
+    b'{"event_id": "first of two"}{"event_id": "second of two"}',
 ]
 
 
@@ -137,6 +144,9 @@ def _events(rng: random.Random, action: str, count: int) -> list[tuple]:
         rows.append((*row, arrival))
         while rng.random() < 0.15:
             rows.append((*row, arrival + timedelta(hours=rng.choice([0, 0, 3, 24]))))
+    first_arrival = min(row[-1] for row in rows)
+    for number, seconds in enumerate(UNSET_CLOCKS):
+        rows.append((f"unset{number}", datetime.fromtimestamp(seconds, UTC), 2, action, 7, first_arrival))
     rng.shuffle(rows)
     return rows
 

@@ -1,7 +1,9 @@
 """Slow and obvious versions of the jobs that SQL can't state. Events are (id, time, user, value, ...) tuples."""
 
+import heapq
 from collections import defaultdict
 from datetime import timedelta
+from itertools import groupby
 
 from clicktrail.plans.sql_inputs import statement
 from tests.helpers import sql_rows
@@ -78,3 +80,21 @@ def components(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
         merged = groups.get(one, {one}) | groups.get(other, {other})
         groups.update(dict.fromkeys(merged, merged))
     return sorted((node, min(group)) for node, group in groups.items() if node != min(group))
+
+
+def peak_join_state(arrivals: list[tuple], delay: timedelta) -> list[tuple]:
+    """Feed sorted rows of arrival, input and event time to a join's two buffers, one instant at a time."""
+    kept_for = {"clicks": timedelta(minutes=1), "purchases": timedelta(0)}
+    waiting, peaks, newest = {source: [] for source in kept_for}, dict.fromkeys(kept_for, (0, None)), {}
+    for arrival, batch in groupby((row for row in arrivals if row[2] is not None), key=lambda row: row[0]):
+        watermark = min(newest.values()) - delay if len(newest) == 2 else None
+        for _, source, time in batch:
+            newest[source] = max(time, newest.get(source, time))
+            if watermark is None or time > watermark:
+                heapq.heappush(waiting[source], time + kept_for[source])
+        for source, expiries in waiting.items():
+            while watermark and expiries and expiries[0] <= watermark:
+                heapq.heappop(expiries)
+            if len(expiries) > peaks[source][0]:
+                peaks[source] = (len(expiries), arrival)
+    return [(source, delay.seconds, *peak) for source, peak in peaks.items()]

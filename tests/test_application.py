@@ -15,7 +15,6 @@ from pyspark.sql.streaming.listener import QueryProgressEvent
 from clicktrail import cli
 from clicktrail.sources.shop import Shop
 from clicktrail.sources.topics import FolderTopic, KafkaTopic
-from clicktrail.streaming import state
 from clicktrail.streaming.application import (
     AGGREGATED_PURCHASES,
     ATTRIBUTED_CONSOLE,
@@ -27,7 +26,8 @@ from clicktrail.streaming.application import (
 )
 from clicktrail.streaming.config import AppConfig
 from clicktrail.streaming.progress import ProgressLog
-from tests.helpers import at, messages, rows, settings
+from clicktrail.streaming.replay import FinishedTopic
+from tests.helpers import NO_BROADCAST, at, messages, rows, settings
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -175,12 +175,34 @@ def test_running_jobs_leaves_the_settings_of_the_session_alone(spark, config):
     assert spark.conf.getAll == before
 
 
-def test_state_goes_to_the_heap_only_if_the_whole_input_fits(spark, monkeypatch):
-    with state.state_sized_for(spark.range(10)):
-        assert spark.conf.get(state.PROVIDER, None) == state.ON_HEAP
-    monkeypatch.setattr(state, "HEAP_BYTES_PER_EVENT", 2**40)
-    with state.state_sized_for(spark.range(10)):
-        assert spark.conf.get(state.PROVIDER, None) is None
+def test_a_restart_keeps_the_salting_that_waiting_clicks_were_stored_under(spark, config):
+    send(spark, config.clicks, *[(f"c{second}", second) for second in range(10)])
+    Application(spark, replace(config, hot_users=[1])).drain([ATTRIBUTED_TOPIC])
+    send(spark, config.purchases, ("p", 30))
+    restarted = Application(spark, replace(config, hot_users=[]))
+    restarted.drain([ATTRIBUTED_TOPIC])
+    assert restarted.delivered(ATTRIBUTED_TOPIC).count() == 10
+
+
+def test_a_real_click_that_claims_the_time_of_the_end_marker_stays(spark, config):
+    config.clicks.publish(messages(spark, b'{"event_id": "real", "event_time": 9000000000000, "user_id": 1}'))
+    app = Application(spark, replace(config, clicks=FinishedTopic(config.clicks)))
+    app.drain([CLICKS_ENRICHED, DEDUPLICATED_CLICKS])
+    assert rows(app.delivered(CLICKS_ENRICHED), "event_id", "city") == [("real", "Northam")]
+    assert rows(app.delivered(DEDUPLICATED_CLICKS), "event_id") == [("real",)]
+
+
+@pytest.mark.parametrize(("size", "way"), [({}, "BroadcastHashJoin"), (NO_BROADCAST, "InMemoryTableScan")])
+def test_enrichment_batches_parse_no_user_files(spark, config, capsys, size, way):
+    send(spark, config.clicks, ("c", 0))
+    with settings(spark, size):
+        app = Application(spark, config)
+        [query] = app.start([CLICKS_ENRICHED], drain=True)
+        query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert way in plan and "csv" not in plan.lower()
+    assert rows(app.delivered(CLICKS_ENRICHED), "city") == [("Northam",)]
 
 
 def test_the_example_configurations_are_valid():

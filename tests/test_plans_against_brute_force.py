@@ -3,8 +3,12 @@
 from collections import defaultdict
 from datetime import timedelta
 
+from clicktrail.audits.lateness import CANDIDATE_DELAYS
+from clicktrail.operators.attribute import LIVE_SLICES_PER_HORIZON
 from clicktrail.plans import application, attribution, lateness, streams
-from clicktrail.plans.ingestion import DECODED_CLICKS_SQL, LANDED_CLICKS_SQL
+from clicktrail.plans.ingestion import DECODED_CLICKS_SQL, LANDED_CLICKS_SQL, decode_clicks
+from clicktrail.plans.sql_inputs import statement
+from clicktrail.streaming.state import find_hot_users, kept_salting
 from tests import brute_force
 from tests.brute_force import read_events
 from tests.helpers import assert_same_rows, rows, sql_rows
@@ -27,6 +31,12 @@ def test_cooldown_equals_walking_each_timeline(spark, data_dir):
     assert_same_rows(rows(result), brute_force.cooldown(read_events(data_dir, "clicks")))
 
 
+def test_the_peak_state_equals_a_replay_in_order_of_arrival(spark, data_dir):
+    arrivals = sql_rows(data_dir, statement("SELECT processing_ts, source, event_time FROM both_archives"))
+    expected = [row for delay in CANDIDATE_DELAYS for row in brute_force.peak_join_state(arrivals, delay)]
+    assert_same_rows(rows(lateness.join_state_sweep(spark, data_dir)), expected)
+
+
 def test_deduplication_keeps_one_whole_message_per_id(spark, data_dir):
     delivered = sql_rows(data_dir, DECODED_CLICKS_SQL)
     kept = rows(application.deduplicated_clicks_job(spark, data_dir))
@@ -56,11 +66,13 @@ def test_bounded_deduplication_forgets_exactly_the_expired_ids(spark, data_dir):
         remembered = {key: time for key, time in [*remembered.items(), *emitted[day]] if watermark < time + bound}
 
 
-def test_the_state_report_counts_every_seen_id_and_only_recent_events(spark, data_dir):
+def test_the_state_report_counts_every_seen_id_and_only_recent_events(spark, data_dir, tmp_path):
     [(ids, purchases, clicks)] = sql_rows(data_dir, application.STATE_BOUNDS_SQL)
     report = rows(application.stream_state_report(spark, data_dir), "job", "side", "entries")
     entries = {(job, side): count for job, side, count in report}
     assert entries["deduplicated_clicks", None] == ids
-    assert bool(purchases) <= entries["attributed_topic", "left"] <= purchases
-    # A click near the end of a slice of time also waits in the next one.
-    assert bool(clicks) <= entries["attributed_topic", "right"] <= 2 * clicks
+    assert bool(clicks) <= entries["attributed_topic", "right"] <= clicks
+    # A purchase waits in every slice that its horizon reaches into, and a hot user's under each salt as well.
+    salting = kept_salting(spark, str(tmp_path), lambda: find_hot_users(decode_clicks(spark, data_dir)))
+    places = (LIVE_SLICES_PER_HORIZON + 1) * (salting.salts if salting.users else 1)
+    assert bool(purchases) <= entries["attributed_topic", "left"] <= places * purchases

@@ -1,5 +1,7 @@
 """What only matters on large data: the shape of plans, the spread of hot keys and the ways beyond a size check."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +13,16 @@ from clicktrail.operators.skew import with_group_totals
 from clicktrail.operators.timeline import measure_past
 from clicktrail.plans import application, attribution, audits, backfills, business, ingestion, lateness, streams
 from clicktrail.reports.attribution import credit_by_rule, exclusive_touch, last_touch, with_conversion
+from clicktrail.sources.file_streams import watch_folder
+from clicktrail.sources.files import store
 from clicktrail.sources.shop import Shop
-from clicktrail.streaming import state
+from clicktrail.streaming.lateness import bound_lateness
+from clicktrail.streaming.runner import drain_to_table
+from clicktrail.streaming.state import find_hot_users, kept_salting
 from tests.helpers import NO_BROADCAST, START, assert_matches_sql, plan_of, rows, settings
 from tests.test_plans_against_sql import STATED_JOBS
 
-# The jobs that take another way once a table is too large to broadcast or their state too large for the heap.
+# The jobs that take another way once a table is too large to broadcast.
 SIZE_DEPENDENT_JOBS = [
     application.run_all_streams,
     attribution.linked_account_attribution,
@@ -44,7 +50,7 @@ PER_USER_STEPS = {
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT_JOBS, ids=lambda job: job.__name__)
 def test_the_way_for_large_data_gives_the_same_result(spark, awkward_dir, job):
-    with settings(spark, {**NO_BROADCAST, state.PROVIDER: state.IN_ROCKSDB}):
+    with settings(spark, NO_BROADCAST):
         assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATED_JOBS[job])
 
 
@@ -62,6 +68,29 @@ def test_a_user_with_half_of_all_events_is_spread_over_the_tasks(spark, step):
     assert tasks.value_counts(normalize=True).max() < 0.25
 
 
+def test_a_user_with_a_third_of_a_live_batch_is_spread_over_the_state(spark, tmp_path):
+    def burst(name: str, count: int, start: int) -> tuple[DataFrame, DataFrame]:
+        events = spark.range(count, numPartitions=4).selectExpr(
+            "string(id) AS event_id",
+            f"timestamp_micros({start} * 1000000L + id * 10000000 div {count}) AS event_time",
+            "if(id % 3 = 0, 7, id % 3000 + 10) AS user_id",
+            "1 AS value",
+        )
+        stream = watch_folder(spark, f"{tmp_path}/{name}", (stored := store(events, f"{tmp_path}/{name}")).schema)
+        return stored, bound_lateness(stream)
+
+    (stored_clicks, clicks), (_, purchases) = burst("clicks", 60_000, 3), burst("purchases", 6_000, 123)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        salting = kept_salting(spark, f"{tmp_path}/checkpoint", lambda: find_hot_users(stored_clicks))
+        assert drain_to_table(attribute(purchases, clicks, salting=salting), "pairs", str(tmp_path)).isEmpty()
+    left, right = (spark.read.format("statestore").load(f"{tmp_path}/checkpoint", joinSide=side) for side in ("left", "right"))
+    held = Counter(rows(left, "partition_id") + rows(right, "partition_id"))
+    assert salting.users == [7] and right.count() == 60_000
+    assert max(held.values()) < 2 * held.total() / 16
+    # Clicks and purchases that are minutes apart share no key, so none of them were compared.
+    assert left.select("key.*").intersect(right.select("key.*")).isEmpty()
+
+
 def test_the_user_table_is_broadcast_only_while_it_is_small(spark, sample_dir):
     assert "BroadcastHashJoin" in plan_of(backfills.enrich_clicks(spark, sample_dir))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

@@ -36,6 +36,16 @@ def test_kafka_topics_hand_the_right_options_to_the_connector():
     messages.select.assert_called_with("value")
     messages.select().writeStream.format().options.assert_called_with(topic="clicks", **shared)
 
+    assert topic.read(spark) is spark.read.format.return_value.options.return_value.load.return_value
+    spark.read.format.assert_called_with("kafka")
+    spark.read.format().options.assert_called_with(subscribe="clicks", **shared)
+
+    topic.publish(messages)
+    messages.select.assert_called_with("value")
+    messages.select().write.format.assert_called_with("kafka")
+    messages.select().write.format().options.assert_called_with(topic="clicks", **shared)
+    messages.select().write.format().options().save.assert_called_once_with()
+
 
 def test_a_folder_topic_gives_every_message_its_own_position(spark, tmp_path):
     topic = FolderTopic("news", str(tmp_path / "news"))

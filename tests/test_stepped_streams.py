@@ -9,21 +9,24 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clicktrail.functions.time import MINUTE
 from clicktrail.maintenance.totals import UserTotals
 from clicktrail.operators.attribute import attribute, attribute_without_resends, clicks_without_purchase
 from clicktrail.operators.deduplicate import drop_repeats
 from clicktrail.operators.events import from_archive
+from clicktrail.operators.skew import Salting
 from clicktrail.operators.windows import flatten_window, window_totals
 from clicktrail.schemas import ARCHIVED_EVENT
 from clicktrail.sources.file_streams import watch_folder
+from clicktrail.sources.files import store
 from clicktrail.sources.versioned import VersionedTable
 from clicktrail.streaming import activity, runner, sinks
 from clicktrail.streaming.cooldown import CooldownTable
 from clicktrail.streaming.last_touch import to_last_touch_table
 from clicktrail.streaming.lateness import bound_lateness
 from clicktrail.streaming.live_tables import to_user_totals
-from tests.helpers import at, delivery, frame, rows, settings
+from tests.helpers import NO_BROADCAST, at, delivery, frame, rows, settings
+
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class Inputs:
@@ -104,11 +107,39 @@ def test_a_click_waits_for_a_horizon_of_days_and_is_then_forgotten(inputs):
     assert inputs.state_rows(joinSide="right") == 0
 
 
-@pytest.mark.parametrize(("bundle", "credited"), [(None, ["timely"]), (MINUTE, ["late", "timely"])])
-def test_a_late_click_counts_only_in_a_bundle_with_a_timely_one(inputs, bundle, credited):
-    step = inputs.stepper(attribute(inputs.purchases, inputs.clicks, click_bundle=bundle), "click_id")
-    assert step(clicks=[("tick", 30, 2)], purchases=[("p", 30)]) == []
-    assert step(clicks=[("late", 10), ("timely", 11)]) == [(click,) for click in credited]
+@pytest.mark.parametrize("arrow_rows", ["1", "10000"])
+def test_a_late_click_is_not_attributed_whatever_it_arrives_with(spark, inputs, arrow_rows):
+    with settings(spark, {ARROW_ROWS: arrow_rows}):
+        step = inputs.stepper(attribute(inputs.purchases, inputs.clicks), "click_id")
+        assert step(clicks=[("tick", 30, 2)], purchases=[("p", 30)]) == []
+        assert step(clicks=[("late", 10), ("timely", 11)]) == [("timely",)]
+
+
+@pytest.mark.parametrize("arrow_rows", ["1", "10000"])
+def test_a_late_click_is_not_reported_as_unconverted_whatever_it_arrives_with(spark, inputs, arrow_rows):
+    with settings(spark, {ARROW_ROWS: arrow_rows}):
+        step = inputs.stepper(clicks_without_purchase(inputs.clicks, inputs.purchases), "event_id")
+        assert step(clicks=[("tick", 30, None)], purchases=[("tick", 30, 2)]) == []
+        ending = [("tick", 500, None)]
+        assert step(clicks=[("late", 10), ("timely", 11), *ending], purchases=ending) == [("timely",)]
+
+
+def test_a_salted_purchase_is_unmatched_only_if_no_salt_has_a_click(inputs):
+    step = inputs.stepper(attribute(inputs.purchases, inputs.clicks, salting=Salting([1], 5)), "event_id", "click_id")
+    assert step(clicks=[("c1", 0)], purchases=[("p1", 59), ("alone", 60), ("p2", 70)]) == [("p1", "c1")]
+    assert step(clicks=[("c2", 65), ("c3", 66)], purchases=[("alone", 60)]) == [("p2", "c2"), ("p2", "c3")]
+    assert step(clicks=[("tick", 500, None)], purchases=[("open", 500)]) == [("alone", None)] * 2
+
+
+def test_city_traffic_resumes_after_the_user_table_has_outgrown_a_broadcast(spark, inputs, tmp_path):
+    cities = store(frame(spark, "user_id bigint, city string", [(1, "Northam")]), f"{tmp_path}/cities")
+
+    def step(**arrivals: list[tuple]) -> list[tuple]:
+        return inputs.stepper(activity.city_traffic(inputs.clicks, inputs.purchases, cities))(**arrivals)
+
+    assert step(clicks=[("c1", 0)], purchases=[("p1", 5, 1, 7)]) == []
+    with settings(spark, NO_BROADCAST):
+        assert step(clicks=[("c2", 9), ("tick", 500)], purchases=[("tick", 500)]) == [(at(0), "Northam", 2, 1, 7)]
 
 
 def test_resends_are_recognised_in_later_batches(inputs):

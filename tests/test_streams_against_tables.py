@@ -1,13 +1,12 @@
 """Events that arrive out of order over many batches, but never late, give the same results as a table of them."""
 
 import random
-from functools import partial
 
 import pytest
 
-from clicktrail.functions.time import SECOND
 from clicktrail.operators.attribute import attribute, clicks_without_purchase
 from clicktrail.operators.events import IDENTITY, both_sources, is_click, is_purchase
+from clicktrail.operators.skew import Salting
 from clicktrail.reports.attribution import last_touch, with_conversion
 from clicktrail.sources.versioned import VersionedTable
 from clicktrail.streaming.activity import attributed_revenue
@@ -20,6 +19,8 @@ from tests.helpers import assert_same_rows, events, rows, settings
 
 SECONDS_PER_BATCH = 40
 
+HALF_THE_USERS = Salting(range(50), 3)
+
 
 class Traffic:
     """Five minutes of events on and next to every bound. Each batch is given an arrival date of its own."""
@@ -46,14 +47,16 @@ def traffic(spark):
         yield Traffic(spark)
 
 
-@pytest.mark.parametrize("operator", [attribute, partial(attribute, click_bundle=90 * SECOND), attributed_revenue])
-def test_attribution(traffic, operator):
-    streamed = traffic.replay.run_to_table(operator(traffic.live_purchases, traffic.live_clicks))
+@pytest.mark.parametrize("salting", [Salting(), HALF_THE_USERS], ids=["plain", "salted"])
+@pytest.mark.parametrize("operator", [attribute, attributed_revenue])
+def test_attribution(traffic, operator, salting):
+    streamed = traffic.replay.run_to_table(operator(traffic.live_purchases, traffic.live_clicks, salting=salting))
     assert rows(streamed) == rows(operator(traffic.purchases, traffic.clicks))
 
 
 def test_unconverted_clicks(traffic):
-    streamed = traffic.replay.run_to_table(clicks_without_purchase(traffic.live_clicks, traffic.live_purchases))
+    unconverted = clicks_without_purchase(traffic.live_clicks, traffic.live_purchases, salting=HALF_THE_USERS)
+    streamed = traffic.replay.run_to_table(unconverted)
     assert rows(streamed) == rows(with_conversion(traffic.clicks, traffic.purchases).where("NOT converted"), *IDENTITY)
 
 
