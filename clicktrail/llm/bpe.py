@@ -29,6 +29,9 @@ from clicktrail.sources.files import Folder, new_work_dir, scratch_dir, store
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
+# A space or line feed, plain or as a byte-level vocabulary writes it, behind a visible character.
+_ACROSS_WORDS = re.compile("[!-~][ \nĠĊ]")
+
 # Byte-level vocabularies write these bytes as themselves, and the others as the code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
@@ -166,8 +169,12 @@ def _check_supported(spec: dict) -> None:
     if model["type"] != "BPE" or last_step.get("type") != "ByteLevel" or last_step["add_prefix_space"]:
         raise ValueError("Only byte-level BPE tokenizers that add no leading space are supported")
     unsupported = [option for option in _UNSUPPORTED_OPTIONS if model.get(option)]
-    unsupported += [option for token in spec["added_tokens"] for option in _UNSUPPORTED_TOKEN_OPTIONS if token[option]]
+    for token in spec["added_tokens"]:
+        unsupported += [option for option in _UNSUPPORTED_TOKEN_OPTIONS if token[option]]
+        unsupported += ["normalized"] if token["normalized"] and spec["normalizer"] else []
     if spec["decoder"] is not None and spec["decoder"]["type"] != "ByteLevel":
         unsupported.append("decoder")
     if unsupported:
         raise ValueError(f"The tokenizer's setting of {', '.join(unsupported)} is not supported")
+    if any(map(_ACROSS_WORDS.search, chain(model["vocab"], (token["content"] for token in spec["added_tokens"])))):
+        raise ValueError("Tokenizers whose tokens reach across words are not supported")

@@ -27,7 +27,9 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # Tags, and words of a class, id or role, that mark something else than the main text.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice
@@ -138,7 +140,8 @@ class _Builder:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._open[-1][1], self._block_regions[-1], 2 * self._linked > len(text)))
+                is_mostly_links = 2 * self._linked > len(text)
+                self.blocks.append(Block(text, self._open[-1][1], self._block_regions[-1], is_mostly_links))
             self._pieces, self._linked = [], 0
 
 

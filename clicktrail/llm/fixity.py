@@ -36,9 +36,10 @@ def merkle_trees(records: DataFrame, shape: TreeShape = TreeShape()) -> DataFram
     levels = []
     for level in range(shape.height + 1):
         children = F.sort_array(F.collect_set(F.format_string("%020d:%s", "node", "hash")))
+        digest = F.sha2(F.concat_ws(" ", F.lit(str(level)), children), 256)
         below = (
             below.groupBy("replica", "file", _parent(level, shape).alias("parent"))
-            .agg(F.sha2(F.concat_ws(" ", F.lit(str(level)), children), 256).alias("hash"), F.min("sound").alias("sound"))
+            .agg(digest.alias("hash"), F.min("sound").alias("sound"))
             .withColumnRenamed("parent", "node")
         )
         levels.append(below.withColumn("level", F.lit(level)))
@@ -79,7 +80,8 @@ def audit(archives: DataFrame, replicas: Sequence[str], shape: TreeShape = TreeS
     trees = cut_lineage(merkle_trees(records, shape))
     roots = trees.where(F.col("level") == shape.height).groupBy("file")
     files = roots.agg(F.map_from_entries(F.collect_list(F.struct("replica", "hash"))).alias("roots"))
-    suspects = _below(records, disputed_ranges(trees, len(replicas), shape), F.floor(F.col("offset") / shape.range_bytes))
+    ranges = disputed_ranges(trees, len(replicas), shape)
+    suspects = _below(records, ranges, F.floor(F.col("offset") / shape.range_bytes))
     faults = _faults(_versions(suspects, replicas).join(files, "file"), replicas)
     return (
         files.withColumn("replica", F.explode(F.lit(replicas)))
@@ -103,14 +105,15 @@ def _versions(records: DataFrame, replicas: list[str]) -> DataFrame:
     """Gather what each replica holds of a record. Unreadable bytes belong to the record that others have there."""
     trusted_id = F.when(F.col("sound"), F.col("record_id"))
     name = F.coalesce(trusted_id, F.min(trusted_id).over(Window.partitionBy("file", "offset")), "record_id")
-    rank = F.array_position(F.lit(replicas), F.col("replica"))
+    repeat = F.row_number().over(Window.partitionBy("file", "name", "replica").orderBy("offset", "hash"))
+    rank = F.array_position(F.lit(replicas), F.col("replica")).alias("rank")
     return (
         records.distinct()
         .withColumn("record_id", name)
         .withColumn("name", F.coalesce("record_id", F.col("offset").cast("string")))
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("file", "name", "replica").orderBy("offset", "hash")))
+        .withColumn("repeat", repeat)
         .groupBy("file", "name", "record_id", "repeat")
-        .agg(F.collect_list(F.struct(rank.alias("rank"), "replica", "offset", "length", "sound", "hash")).alias("versions"))
+        .agg(F.collect_list(F.struct(rank, "replica", "offset", "length", "sound", "hash")).alias("versions"))
     )
 
 
@@ -124,8 +127,9 @@ def _faults(records: DataFrame, replicas: list[str]) -> DataFrame:
 
     own, right = F.col("own"), F.col("right")
     is_extra = 2 * F.size("versions") < F.size("roots")
+    is_genuine, lacks_file = right["sound"] & ~is_extra, ~F.map_contains_key("roots", F.col("replica"))
     status = (
-        F.when(own.isNull(), F.when(right["sound"] & ~is_extra | ~F.map_contains_key("roots", F.col("replica")), "missing"))
+        F.when(own.isNull(), F.when(is_genuine | lacks_file, "missing"))
         .when(~own["sound"], "corrupt")
         .when(is_extra, "extra")
         .when(own["hash"] != right["hash"], "altered")
@@ -141,7 +145,7 @@ def _faults(records: DataFrame, replicas: list[str]) -> DataFrame:
             status.alias("status"),
             "record_id",
             *[F.coalesce(own, right)[name].alias(name) for name in ("offset", "length")],
-            F.when(right["sound"] & ~is_extra, right["replica"]).alias("restore_from"),
+            F.when(is_genuine, right["replica"]).alias("restore_from"),
         )
         .where(F.col("status").isNotNull())
     )

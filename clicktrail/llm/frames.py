@@ -48,21 +48,35 @@ def attach(
     return _restore_names(rows, _unpacked(extended) if unpack else extended)
 
 
-def tiled(members: DataFrame, node: str, part_size: int) -> DataFrame:
-    """Deal the members of each ``bucket`` to tiles of bounded size, such that any two of them share a tile.
+def in_parts(members: DataFrame, part_size: int) -> DataFrame:
+    """Cut each ``bucket`` of ``node`` into as many ``parts`` of about ``part_size`` as it needs, each a tile.
 
-    A bucket is cut into parts of about ``part_size``. A tile, named by the columns ``TILE``, holds one part or
-    two, and ``part`` says which is the member's. Members that are alone in their bucket are left out.
+    A tile is named by the columns ``TILE``. Members that are alone in their bucket are left out.
     """
     sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
     # With the sizes in a table, the join has two plain inputs, and adaptive execution can split a hot bucket.
-    sizes = cut_lineage(sizes.select("bucket", F.ceil(F.col("count") / part_size).cast("int").alias("parts")))
+    sizes = cut_lineage(sizes.select("bucket", _parts(F.col("count"), part_size).alias("parts")))
+    return members.join(sizes, "bucket").withColumns(dict.fromkeys(["part", *TILE[1:]], _one_of("parts")))
+
+
+def in_pairs_of_parts(members: DataFrame, part_size: int) -> DataFrame:
+    """Like :func:`in_parts`, with a tile for every two parts too, so that any two members of a bucket share one.
+
+    Only two members that are both ``settled`` need not meet. They get parts of their own, so a bucket costs its
+    size times the number of unsettled members, and not its size squared. ``part`` is the member's own.
+    """
+    settled, open_parts, settled_parts = F.col("settled"), F.col("open_parts"), F.col("settled_parts")
+    sizes = members.groupBy("bucket").agg(
+        _parts(F.count_if(~settled), part_size).alias("open_parts"),
+        _parts(F.count_if(settled), part_size).alias("settled_parts"),
+    )
+    partners = F.when(settled, open_parts).otherwise(open_parts + settled_parts)
     return (
-        members.join(sizes, "bucket")
-        .withColumn("part", F.pmod(F.hash(node), F.col("parts")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        members.join(cut_lineage(sizes.where(open_parts > 0)), "bucket")
+        .withColumn("part", F.when(settled, open_parts + _one_of("settled_parts")).otherwise(_one_of("open_parts")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
-        .drop("parts", "partner")
+        .drop("settled", "open_parts", "settled_parts", "partner")
     )
 
 
@@ -97,6 +111,15 @@ def least_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return with_group_totals(rooted, ["parent"], ["node"], {"component_id": (F.min, F.col("least_id"))}).drop("parent")
 
 
+def _parts(members: Column, part_size: int) -> Column:
+    return F.ceil(members / part_size).cast("int")
+
+
+def _one_of(parts: str) -> Column:
+    """A node's part. Nodes that share several buckets are dealt anew in each."""
+    return F.pmod(F.hash("node", "bucket"), F.col(parts))
+
+
 def _places(rows: DataFrame) -> list[str]:
     return [f"_{place}" for place in range(len(rows.columns))]
 

@@ -29,6 +29,7 @@ NGRAM_LENGTH = 3
 HASHED_FEATURES = 2**16
 LEXICON_WORDS = 1000
 
+_LETTER = r"\p{L}"
 _LEAST_LEXICON_COUNT = 3
 _MEAN_PASSAGE_WORDS = 16
 _PASSAGES_PER_SEQUENCE = 4
@@ -121,14 +122,19 @@ def tag_languages(docs: DataFrame, tagger: LanguageTagger, text: str = "text") -
 
 
 def drop_unidentified(docs: DataFrame, tagger: LanguageTagger, text: str = "text", min_score: float = 0.4) -> DataFrame:
-    """Keep the rows, unchanged, in which one language has at least ``min_score`` of the words."""
+    """Keep the rows, unchanged, in which one language has at least ``min_score`` of the words.
+
+    A tagger that knows no language has no grounds to reject any text but those without a letter.
+    """
+    if not tagger.languages:
+        return docs.where(F.col(text).rlike(_LETTER))
     tagged = tag_languages(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), tagger)
     return tagged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
 
 def _sample(docs: DataFrame, text: str, label: str, max_rows: int, max_chars: int, max_languages: int) -> pa.Table:
     labelled = docs.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
-    labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
     hashed = labelled.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
     sizes = hashed.groupBy("label").agg(F.approx_count_distinct("hash").alias("texts"))
     sizes = dict(sizes.orderBy(F.desc("texts"), "label").take(min(max_languages, max_rows)))
@@ -155,7 +161,7 @@ def _letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, tu
     spellings, codes = distinct(words.strings)
     lowered, lowered_codes = distinct(pc.utf8_lower(spellings))
     has_letter = pc.utf8_is_alpha(spellings).to_numpy(zero_copy_only=False)
-    has_letter[~has_letter] = [bool(regex.search(r"\p{L}", w)) for w in python_strings(spellings.filter(~has_letter))]
+    has_letter[~has_letter] = [bool(regex.search(_LETTER, w)) for w in python_strings(spellings.filter(~has_letter))]
     kept = np.flatnonzero(has_letter[codes])
     starts, codes = words.starts[kept], codes[kept]
     ends = starts + pc.binary_length(spellings).to_numpy()[codes]
@@ -211,10 +217,11 @@ def _tag(texts: pa.Array, tagger: LanguageTagger) -> pa.Array:
     spans = offsets_of_equal(text, likeliest)
     first, last = spans[:-1], spans[1:] - 1
     start, end = _in_characters(texts, text[first], np.stack([starts[first], ends[last]]))
+    passages = as_structs(start=start, end=end, lang=names.take(likeliest[first]))
     return as_structs(
         lang_pred=names.take(np.where(counts > 0, shares.argmax(axis=1), len(tagger.languages))),
         score=shares.max(axis=1).clip(0, 1),
-        spans=as_lists(np.searchsorted(first, offsets), as_structs(start=start, end=end, lang=names.take(likeliest[first]))),
+        spans=as_lists(np.searchsorted(first, offsets), passages),
     )
 
 

@@ -64,7 +64,9 @@ def _once(fields: Column) -> Column:
     return F.inline(F.array(fields))
 
 
-def _template_table(spark: SparkSession, templates: Sequence[Template], gram_words: int, edit_percent: int) -> DataFrame:
+def _template_table(
+    spark: SparkSession, templates: Sequence[Template], gram_words: int, edit_percent: int
+) -> DataFrame:
     """One row per template. ``width`` is the length of its runs, and ``edits`` the number that it allows."""
     rows = [
         F.struct(F.lit(number), F.lit(each.label), F.lit(each.base), F.lit(each.wording), F.lit(each.key or ""))
@@ -87,11 +89,12 @@ def _votes(docs: DataFrame, text: str, wordings: DataFrame, widths: list[int]) -
     Every text also has one row without a template, for the sake of ``n_words``.
     """
     at, reach = F.col("at"), max(widths)
+    following = [F.coalesce(F.get("words", at + step), F.lit("")) for step in range(reach)]
+    grams = [F.xxhash64(*following[:width]) for width in widths]
+    places = wordings.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("wording") - F.col("width"))))
     # An array hashes like its elements one after the other.
-    template_grams = wordings.select(
-        "template", "wording", "width", F.explode(F.sequence(F.lit(0), F.size("wording") - F.col("width"))).alias("place")
-    ).select("template", "place", F.xxhash64(F.slice("wording", F.col("place") + 1, F.col("width"))).alias("gram"))
-    grams = [F.xxhash64(*[F.coalesce(F.get("words", at + step), F.lit("")) for step in range(width)]) for width in widths]
+    template_gram = F.xxhash64(F.slice("wording", F.col("place") + 1, F.col("width")))
+    template_grams = places.select("template", "place", template_gram.alias("gram"))
     texts = docs.select(_once(F.struct(*named(text_key(text)), _words(text).alias("words"))))
     is_hit, first = F.col("template").isNotNull(), F.greatest(at - reach, F.lit(0))
     around = F.when(is_hit, F.struct(first.alias("first"), F.slice("words", first + 1, 3 * reach).alias("words")))
@@ -146,10 +149,11 @@ def _verified(spans: DataFrame, wordings: DataFrame, longest: int) -> DataFrame:
     length = F.col("end") - F.col("first")
     score = 1 - F.col("distance") / F.greatest(length, F.size("wording"))
     span = F.struct(F.col("first").alias("first_word"), length.alias("n_words"), "label", "base", score.alias("score"))
+    words = F.transform(F.sequence("first", F.col("end") - 1), lambda at: F.col("seen")[at])
     return (
         spans.join(F.broadcast(wordings), "template")
         .select("*", _once(F.struct(seen.alias("seen"))))
-        .withColumn("spelled", spelled(F.transform(F.sequence("first", F.col("end") - 1), lambda at: F.col("seen")[at])))
+        .withColumn("spelled", spelled(words))
         .withColumn("distance", F.levenshtein("spelled", spelled("wording")))
         .where((F.col("distance") <= F.col("edits")) & F.col("spelled").contains(spelled("key")))
         .select(*TEXT_KEY, span.alias("span"))

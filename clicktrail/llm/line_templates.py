@@ -78,7 +78,8 @@ def remove_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text: str
     """Apply :func:`clean_lines` without adding a column, and drop the rows of which it leaves only white space."""
     others = F.struct("*").withField(text, F.lit(""))
     packed = docs.select(others.alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text"))
-    kept = clean_lines(packed, "id", "text", **options).where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
+    cleaned = clean_lines(packed, "id", "text", **options)
+    kept = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
     return kept.select(F.col("row").withField(text, F.col("text")).alias("row")).select("row.*")
 
 
@@ -107,8 +108,8 @@ def _parse(texts: pa.Array, depth: int) -> pa.Array:
 
 def _with_templates(lines: DataFrame, tree: TemplateTree, min_docs: int, scratch: str) -> DataFrame:
     """Put the ``template`` in place of leaf and tokens. Leaves with too few lines for any to recur are left out."""
-    sizes = lines.groupBy("leaf").agg((F.sum(F.length("tokens")) / _TOKEN.itemsize).alias("size"), F.count("*").alias("n"))
-    crowded = sizes.where((F.col("size") > tree.tokens_per_task) & (F.col("n") >= min_docs))
+    sizes = lines.groupBy("leaf").agg(F.sum(F.length("tokens")).alias("bytes"), F.count("*").alias("lines"))
+    crowded = sizes.where((F.col("bytes") > tree.tokens_per_task * _TOKEN.itemsize) & (F.col("lines") >= min_docs))
     marked = look_up(lines, store(crowded.select("leaf", F.lit(True).alias("crowded")), f"{scratch}/crowded"), ["leaf"])
     schema = StructType([*lines.drop("leaf", "tokens").schema]).add("template", "long")
     generalise = partial(_generalise_in_task, tree=tree, min_lines=min_docs)
@@ -136,7 +137,8 @@ def _generalise_in_task(
 def _generalise_by_joins(lines: DataFrame, tree: TemplateTree, scratch: str) -> DataFrame:
     """Do what :func:`_generalise_in_task` does, with one row per token, so that a leaf spreads over all tasks."""
     lines, width = lines.withColumn("wording", F.xxhash64("leaf", "tokens")), _TOKEN.itemsize
-    tokens = F.transform(F.sequence(F.lit(1), F.length("tokens"), F.lit(width)), lambda at: F.substring("tokens", at, width))
+    starts = F.sequence(F.lit(1), F.length("tokens"), F.lit(width))
+    tokens = F.transform(starts, lambda start: F.substring("tokens", start, width))
     fields = lines.dropDuplicates(["wording"]).select("wording", "leaf", F.posexplode(tokens).alias("place", "token"))
     supported = with_group_totals(fields, ["leaf", "place", "token"], ["wording"], {"support": (F.sum, F.lit(1))})
     field = F.struct(-F.col("support"), "place", F.xxhash64("leaf", "place", "token").alias("hash"))

@@ -1,4 +1,4 @@
-"""The merge step of byte-pair encoding: join the neighbouring pair of lowest rank, leftmost first, until none is left."""
+"""The merges of byte-pair encoding: join the neighbouring pair of lowest rank, leftmost first, while there is one."""
 
 import heapq
 from collections.abc import Sequence
@@ -45,7 +45,8 @@ class Merges:
             rank[live[stale]] = self._rank(ids[live[stale]], ids[live[stale + 1]])
             rank[live[is_last]], changed[live] = self.no_rank, False
             offsets = np.append(0, np.flatnonzero(is_last) + 1)
-            best, at = np.divmod(np.minimum.reduceat(rank[live] * len(live) + np.arange(len(live)), offsets[:-1]), len(live))
+            rank_then_place = rank[live] * len(live) + np.arange(len(live))
+            best, at = np.divmod(np.minimum.reduceat(rank_then_place, offsets[:-1]), len(live))
             merges = best < self.no_rank
             at = at[merges]
             ids[live[at]], stays[live[at + 1]] = self.made[best[merges]], False

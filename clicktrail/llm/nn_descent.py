@@ -8,10 +8,12 @@ brute force shows that the lists are complete enough. The entries that reach the
 
 A list that fills up with links is enlarged, up to a bound. A node that saturates even the longest list is
 *crowded*: it lies in a heap of near copies whose pairs are too many to write down. Cells still report which of
-these nodes are connected, and the links among them are then counted exactly, tile by tile.
+these nodes are connected, and the links among them are then counted exactly: by the triangle inequality in the
+core of the heap, and tile by tile for the rest.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.arrays import as_lists, stars
-from clicktrail.llm.frames import TILE, attach, least_ids, map_groups, tiled
+from clicktrail.llm.arrays import as_lists, offsets_of, run_sums, stars
+from clicktrail.llm.frames import TILE, attach, in_pairs_of_parts, in_parts, least_ids, map_groups
 from clicktrail.operators.skew import with_group_totals
 from clicktrail.sources.files import cut_lineage, scratch_dir, store
 
@@ -31,6 +33,7 @@ log = logging.getLogger(__name__)
 
 _PLANES_PER_TREE = 40
 _MAX_TREES = 64
+_ROUNDING = 1e-9
 _ENTRY = "node long, other long, cosine double, copies long, other_copies long"
 
 
@@ -44,7 +47,7 @@ class Search:
         max_neighbours: The length beyond which no list grows.
         trees: Random projections per round. They double after every round that fails the audit.
         leaf_size: The least mean number of nodes in their leaves.
-        part_size: A larger cell is cut into tiles of two such parts.
+        part_size: A larger leaf is cut into random parts of this size, and a tile holds two such parts.
         audit_nodes: How many nodes, chosen by their hash, are compared with all others to measure recall.
         min_recall: The share of its links that an audited node's list must hold on average.
         max_rounds: After this many rounds the search ends with a warning, whatever the recall.
@@ -115,7 +118,7 @@ def neighbour_graph(nodes: DataFrame, search: Search) -> NeighbourGraph:
     lists, trees = None, search.trees
     with scratch_dir(nodes.sparkSession, "descent") as scratch:
         for number in range(search.max_rounds):
-            cells = tiled(_projection_cells(nodes, number, trees, search), "node", search.part_size)
+            cells = in_parts(_projection_cells(nodes, number, trees, search), search.part_size)
             if number:
                 cells = cells.select("node", *TILE).unionByName(_neighbourhood_cells(lists, number - 1, search))
             members = cells.join(nodes.select("node", "vector", "copies"), "node")
@@ -132,7 +135,8 @@ def neighbour_graph(nodes: DataFrame, search: Search) -> NeighbourGraph:
             log.warning("NN-descent ends after %d rounds at a recall of %.4f", search.max_rounds, recall)
         all_met = nodes.sparkSession.read.schema(met.schema).parquet(f"{scratch}/met")
         bridges = all_met.where(F.col("cosine").isNull()).select("node", "other")
-        return NeighbourGraph(cut_lineage(lists.where(F.col("cosine") >= search.threshold)), cut_lineage(bridges), recall)
+        links = lists.where(F.col("cosine") >= search.threshold)
+        return NeighbourGraph(cut_lineage(links), cut_lineage(bridges), recall)
 
 
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
@@ -140,11 +144,17 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return cut_lineage(with_group_totals(nodes, ["group"], ["node"], {"group_size": (F.sum, F.lit(1))}))
 
 
+def _unit_runs(vectors: pa.Array) -> np.ndarray:
+    """The components of vectors, end to end, with each vector scaled to length one without overflow."""
+    lengths = vectors.value_lengths().to_numpy()
+    values, offsets = vectors.flatten().to_numpy().astype(np.float64), offsets_of(lengths)
+    values /= np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), lengths)
+    return values / np.repeat(np.sqrt(np.add.reduceat(values**2, offsets[:-1])), lengths)
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as the rows of a matrix, scaled to length one without overflow."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    """Vectors with equally many components as the rows of a matrix, scaled to length one."""
+    return _unit_runs(vectors).reshape(len(vectors), -1)
 
 
 def _projection_cells(nodes: DataFrame, seed: int, trees: int, search: Search) -> DataFrame:
@@ -160,25 +170,30 @@ def _projection_cells(nodes: DataFrame, seed: int, trees: int, search: Search) -
         return as_lists(np.arange(len(vectors) + 1) * trees, codes.ravel())
 
     planes = F.greatest(F.floor(F.log2(F.col("group_size") / search.leaf_size)), F.lit(0))
-    coded = nodes.select("node", "group", planes.alias("planes"), F.arrow_udf(sides, "array<long>")("vector").alias("codes"))
+    codes = F.arrow_udf(sides, "array<long>")("vector")
+    coded = nodes.select("node", "group", planes.alias("planes"), codes.alias("codes"))
     leaf = F.col("code") % F.pow(F.lit(2), "planes").cast("long")
     return (
         coded.select("*", F.posexplode_outer("codes").alias("tree", "code"))
         .where((F.col("planes") > 0) | (F.col("tree") == 0))
-        .select("node", F.xxhash64("group", "tree", leaf).alias("bucket"))
+        .select("node", F.xxhash64("group", F.lit(seed), "tree", leaf).alias("bucket"))
     )
 
 
 def _neighbourhood_cells(lists: DataFrame, last_round: int, search: Search) -> DataFrame:
-    """One cell per node that isn't crowded and has gained a neighbour, or become a near one, in the last round."""
-    forward = lists.select(F.col("node").alias("bucket"), F.col("other").alias("member"), "since", "crowded")
+    """One cell per node that has gained a neighbour, or become a near one, in the last round.
+
+    A crowded node needs no better list, so it only gets a cell for the sake of other nodes that link with it.
+    """
+    is_open = ~F.col("crowded")
+    forward = lists.select("node", "other", "since", is_open).toDF("bucket", "member", "since", "needed")
     nearness = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("cosine"), "node"))
-    reverse = lists.withColumn("rank", nearness).where(F.col("rank") <= search.neighbours)
+    reverse = lists.where(is_open).withColumn("rank", nearness).where(F.col("rank") <= search.neighbours)
     return (
-        forward.union(reverse.select("other", "node", "since", F.lit(False)))
+        forward.union(reverse.select("other", "node", "since", F.col("cosine") >= search.threshold))
         .groupBy("bucket")
-        .agg(F.collect_set("member").alias("members"), F.max("since").alias("since"), F.max("crowded").alias("crowded"))
-        .where((F.col("since") == last_round) & ~F.col("crowded"))
+        .agg(F.collect_set("member").alias("members"), F.max("since").alias("since"), F.max("needed").alias("needed"))
+        .where((F.col("since") == last_round) & F.col("needed"))
         .select(F.explode(F.array_append("members", F.col("bucket"))).alias("node"), "bucket")
         .withColumns({"low_part": F.lit(0), "high_part": F.lit(0)})
     )
@@ -266,13 +281,35 @@ def _link_counts(nodes: DataFrame, links: DataFrame, components: DataFrame, sear
     complete = links.where(~F.col("crowded"))
     both_ways = complete.select("node", "other", "other_copies").union(complete.select("other", "node", "copies"))
     crowded = components.join(links.where("crowded").select("node").distinct(), "node")
-    members = crowded.join(nodes, "node").select("node", F.xxhash64("group", "component_id").alias("bucket"))
-    tiles = tiled(members, "node", search.part_size).join(nodes.select("node", "vector", "copies"), "node")
-    among_crowded = map_groups(tiles, TILE, partial(_count_in_tiles, search=search), "node long, rows long")
-    counts = own_copies.union(both_ways.distinct().drop("other")).union(among_crowded)
+    heap = F.xxhash64("group", "component_id").alias("bucket")
+    heaps = cut_lineage(crowded.join(nodes, "node").select(heap, "node", "vector", "copies"))
+    counts = own_copies.union(both_ways.distinct().drop("other"))
+    if not heaps.isEmpty():
+        counts = counts.union(_count_in_heaps(heaps, search))
     return counts.groupBy("node").agg(F.sum("rows").alias("n_links"))
 
 
+def _count_in_heaps(heaps: DataFrame, search: Search) -> DataFrame:
+    """Nodes within half the threshold's angle of their heap's centre all link, so only the others are compared."""
+    values = heaps.select("bucket", F.posexplode("vector").alias("axis", "value"))
+    sums = values.groupBy("bucket", "axis").agg(F.sum("value").alias("value"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
+    centres = cut_lineage(sums.groupBy("bucket").agg(centre.alias("centre")))
+    least_cosine = math.cos(math.acos(search.threshold) / 2) + _ROUNDING
+
+    def is_in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        offsets = offsets_of(vectors.value_lengths())
+        with np.errstate(invalid="ignore"):
+            return pa.array(run_sums(_unit_runs(vectors) * _unit_runs(centres), offsets) >= least_cosine)
+
+    settled = F.arrow_udf(is_in_core, "boolean")("vector", "centre").alias("settled")
+    members = cut_lineage(heaps.join(centres, "bucket").select(*heaps.columns, settled))
+    tiles = in_pairs_of_parts(members, search.part_size)
+    compared = map_groups(tiles, TILE, partial(_count_in_tiles, search=search), "node long, rows long")
+    core = with_group_totals(members.where("settled"), ["bucket"], ["node"], {"core": (F.sum, F.col("copies"))})
+    return compared.union(core.select("node", F.col("core") - F.col("copies")))
+
+
 def _count_in_tiles(tiles: pa.RecordBatch, offsets: np.ndarray, search: Search) -> Iterator[pa.RecordBatch]:
     for tile in (tiles[first:end] for first, end in pairwise(offsets)):
         is_link, part = _cosines(tile["vector"]) >= search.threshold, tile["part"].to_numpy()

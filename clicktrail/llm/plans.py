@@ -5,7 +5,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import bpe, decontamination, language, licenses, line_templates, maxent, nn_descent, simhash, wrappers
+from clicktrail.llm import (
+    bpe,
+    decontamination,
+    language,
+    licenses,
+    line_templates,
+    maxent,
+    nn_descent,
+    simhash,
+    wrappers,
+)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -93,7 +103,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page, without what its site puts around it."""
     pages, text = wrappers.extract_main_text(read_table(spark, data_dir, "pages")), F.array_join("blocks", " ")
-    return pages.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"), "n_template")
+    n_chars = F.length(text).cast("long")
+    return pages.select("page_id", "url", text.alias("text"), n_chars.alias("n_chars"), "n_template")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

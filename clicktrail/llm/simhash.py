@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.arrays import offsets_of, owners, positions, run_sums, stars
-from clicktrail.llm.frames import TILE, attach, least_ids, map_groups, tiled
+from clicktrail.llm.frames import TILE, attach, in_pairs_of_parts, in_parts, least_ids, map_groups
 from clicktrail.llm.text import per_text, split_words, utf8_bytes
+from clicktrail.operators.components import connected_components
 from clicktrail.sources.files import cut_lineage
 
 BITS = 64
@@ -79,8 +80,9 @@ def fingerprint_links(
     """Give pairs that connect exactly what the links connect among distinct fingerprints in the column ``node``.
 
     More ``key_segments`` mean more keys and smaller buckets: at four bits, three segments make 25 keys of 26
-    bits, and four make 70 of 32 bits. A crowded bucket is compared in tiles of two times ``part_size``, and a
-    tile gives at most one pair per fingerprint. Neither setting changes what is connected.
+    bits, and four make 70 of 32 bits. A bucket beyond ``part_size`` is first compared within random parts of that
+    size, which connects most of a heap of near copies. Only its other members then have to meet all the rest.
+    Neither setting changes what is connected, and a tile gives at most one pair per fingerprint.
     """
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"max_distance must lie between 0 and {BITS // 2 - 1}, not {max_distance}")
@@ -90,8 +92,25 @@ def fingerprint_links(
         for start in range(len(ring))
         for mask in _key_masks(ring[start:] + ring[:start], key_segments)
     ]
-    members = fingerprints.select("node", F.inline(F.array(*keys)))
-    return map_groups(tiled(members, "node", part_size), TILE, partial(_link_tiles, ring=ring), "node long, other long")
+
+    def links_within(tiles: DataFrame) -> DataFrame:
+        return map_groups(tiles, TILE, partial(_link_tiles, ring=ring), "node long, other long")
+
+    members = cut_lineage(in_parts(fingerprints.select("node", F.inline(F.array(*keys))), part_size))
+    crowded = members.where(F.col("parts") > 1).select("bucket", "node", "start")
+    if crowded.isEmpty():
+        return links_within(members)
+    connected = connected_components(links_within(members))
+    return links_within(in_pairs_of_parts(_with_settled(crowded, connected), part_size)).union(connected)
+
+
+def _with_settled(members: DataFrame, connected: DataFrame) -> DataFrame:
+    """Mark the members of the largest known component in each bucket. No link between them would add anything."""
+    rooted = cut_lineage(members.join(connected, "node", "left").withColumn("parent", F.coalesce("parent", "node")))
+    sizes = rooted.groupBy("bucket", "parent").count()
+    largest = cut_lineage(sizes.groupBy("bucket").agg(F.max(F.struct("count", "parent"))["parent"].alias("largest")))
+    settled = (F.col("parent") == F.col("largest")).alias("settled")
+    return rooted.join(largest, "bucket").select(*members.columns, settled)
 
 
 def _components(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -24,7 +24,13 @@ _FIELD = re.compile(rb"\n(content-length|warc-record-id|warc-block-digest):[ \t]
 _READ_BYTES = 2**16
 _INFLATE_BYTES = 2**20
 
-_RECORD = {"offset": pa.int64(), "length": pa.int64(), "record_id": pa.string(), "sound": pa.bool_(), "hash": pa.string()}
+_RECORD = {
+    "offset": pa.int64(),
+    "length": pa.int64(),
+    "record_id": pa.string(),
+    "sound": pa.bool_(),
+    "hash": pa.string(),
+}
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str], pattern: str = "*.{warc,warc.gz}") -> DataFrame:

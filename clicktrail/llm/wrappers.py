@@ -93,7 +93,8 @@ def _template_keys(counts: DataFrame) -> DataFrame:
     known = with_group_totals(recurring, ["host"], ["slot", "text"], {"host_pages": (F.max, pages)})
     host_pages, evidence = F.col("host_pages"), F.lit(EVIDENCE_PAGES)
     rotates = F.col("slot_texts") * evidence <= pages
-    is_constant = pages >= F.greatest(CONSTANT_SHARE * F.col("slot_pages"), F.least(evidence, CONSTANT_SHARE * host_pages))
+    has_evidence = pages >= F.least(evidence, CONSTANT_SHARE * host_pages)
+    is_constant = has_evidence & (pages >= CONSTANT_SHARE * F.col("slot_pages"))
     is_fixed = ~is_slot & (pages >= F.greatest(evidence, FIXED_SHARE * host_pages))
     return (
         known.where((pages >= LAYOUT_SHARE * host_pages) & F.when(is_slot, rotates).otherwise(is_constant))
@@ -115,7 +116,8 @@ def _slotted(pages: pa.Array, seeds: pa.Array) -> Iterator[list[tuple[dom.Block,
     for page, seed in zip(pages, python_strings(seeds.fill_null('["", []]'))):
         shape, blocks = dom.parse(page.as_py())
         if (slots := alignments.get((seed, shape))) is None:
-            slots = alignments[seed, shape] = {path: _key(name) for path, name in align(shape, json.loads(seed)).items()}
+            names = align(shape, json.loads(seed))
+            slots = alignments[seed, shape] = {path: _key(name) for path, name in names.items()}
         yield [(block, slot := slots[block.node.path], _key(block.text, slot)) for block in blocks]
 
 
@@ -135,8 +137,9 @@ def _content(pages: pa.Array, seeds: pa.Array, templates: pa.Array, fixed_texts:
     for blocks, template, fixed in zip(_slotted(pages, seeds), *keys):
         varying = _varying(blocks, set(template.tolist()), set(fixed.tolist()))
         best = max([dom.UNMARKED, *(block.region for block in varying)])
-        main = [block for block in varying if block.region == best and (best == dom.ARTICLE or not block.is_mostly_links)]
-        content.append(([block.text for block in main], len(blocks) - len(varying)))
+        ranked_best = [block for block in varying if block.region == best]
+        main = [block.text for block in ranked_best if best == dom.ARTICLE or not block.is_mostly_links]
+        content.append((main, len(blocks) - len(varying)))
     return pa.array(content, pa.struct({"blocks": pa.list_(pa.string()), "n_template": pa.int32()}))
 
 

@@ -17,6 +17,7 @@ from clicktrail.llm.transducer import Lexicon, compile_lexicon
 from tests.llm.corpus import ODD_TEXTS, numbered, records, stored, with_clashing_columns
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+SHORT_WORDS = st.binary(max_size=4)
 PARTS = [*" \n\t\r \u0085  　́'sΣİé7.!", "  ", "'ll", "the", "aaaaa", "<|endoftext|>", "<|startoftext|>"]
 
 
@@ -32,7 +33,7 @@ def expected(library: Tokenizer, texts: list[str | None]) -> list[tuple[list[int
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.binary(max_size=4), st.lists(st.integers(0, 3), max_size=3).map(tuple)), st.lists(st.binary(max_size=4)))
+@given(st.dictionaries(SHORT_WORDS, st.lists(st.integers(0, 3), max_size=3).map(tuple)), st.lists(SHORT_WORDS))
 def test_the_transducer_knows_exactly_its_entries(entries, others):
     words = [*others, *entries, *[word[:-1] for word in entries]]
     known, ids = Lexicon(compile_lexicon(entries)).look_up(*utf8_bytes(pa.array(words, pa.binary())))

@@ -7,7 +7,10 @@ from clicktrail.llm.decontamination import drop_contaminated, flag_contamination
 from tests.helpers import NO_BROADCAST, frame, settings
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, records, stored, with_clashing_columns
 
-QUESTION = "{0} walks {2} {4} each day and {1} walks {3} {4} each day. After {5} days, how many {4} has {6} walked more than {7}?"
+QUESTION = (
+    "{0} walks {2} {4} each day and {1} walks {3} {4} each day. "
+    "After {5} days, how many {4} has {6} walked more than {7}?"
+)
 ITEMS = [
     (1, QUESTION.format("Ann", "Bob", 5, 3, "miles", 7, "Ann", "Bob")),
     (2, "Which river flows through the old town, past the paper mill, and finally empties into the northern sea?"),
@@ -25,17 +28,20 @@ def items(spark, rows=ITEMS):
 
 def test_items_are_found_verbatim_and_with_consistent_new_values(spark):
     filler = prose(random.Random(0), 30_000)
+    new_values = QUESTION.format("Mary Jane", "Zoë", "12.5", "twenty-one", "km", "1,000", "Mary Jane", "Zoë")
+    in_part = "“Which river flows through the old\ntown — past the paper mill and finally”, he asked."
     cases = {
         f"{filler} {ITEMS[0][1].upper()}": [(1, True)],
-        f"A riddle: {QUESTION.format('Mary Jane', 'Zoë', '12.5', 'twenty-one', 'km', '1,000', 'Mary Jane', 'Zoë')}": [(1, False)],
+        f"A riddle: {new_values}": [(1, False)],
         QUESTION.format("Cy", "Di", 9, 2, "km", 4, "Eve", "Flo"): [],
-        "“Which river flows through the old\ntown — past the paper mill and finally”, he asked. why is the SKY blue": [(2, True), (3, True)],
+        f"{in_part} why is the SKY blue": [(2, True), (3, True)],
         "It runs past the paper mill, and finally empties into a lake. Yes or no?": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
     with settings(spark, NO_BROADCAST):
         found = records(flag_contamination(with_clashing_columns(numbered(spark, list(cases) * 2)), items(spark)))
-    assert [[(match["item_id"], match["verbatim"]) for match in row["matches"]] for row in found] == list(cases.values()) * 2
+    matches = [[(match["item_id"], match["verbatim"]) for match in row["matches"]] for row in found]
+    assert matches == list(cases.values()) * 2
     assert all(row["contaminated"] == bool(row["matches"]) for row in found)
     # The template's first window is mostly slots, so nothing covers the first of its 25 tokens.
     assert [row["matches"][0]["coverage"] for row in found[:2]] == [1, 24 / 25]
@@ -49,4 +55,5 @@ def test_the_job_flags_exactly_the_documents_that_hold_an_item(spark, sample_dir
     passages = [" ".join(item["text"].lower().split()) for item in stored(sample_dir, "benchmark")]
     texts = [" ".join(doc["text"].lower().split()) for doc in stored(sample_dir, "documents")]
     holds = [any(passage in text for passage in passages) for text in texts]
-    assert any(holds) and [row["contaminated"] for row in records(plans.benchmark_contamination(spark, sample_dir))] == holds
+    found = records(plans.benchmark_contamination(spark, sample_dir))
+    assert any(holds) and [row["contaminated"] for row in found] == holds

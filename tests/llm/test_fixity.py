@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -22,8 +23,8 @@ ARCHIVES = "replica string, file string, content binary"
 def record(number: int, block: bytes | None = None) -> bytes:
     block = f"Page {number}, which quotes\r\n\r\nWARC/1.0 in its text.".encode() if block is None else block
     digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
-    header = f"WARC/1.0\r\nWARC-Record-ID: <{number}>\r\nWARC-Block-Digest: sha1:{digest}\r\nContent-Length: {len(block)}"
-    return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    fields = [f"WARC-Record-ID: <{number}>", f"WARC-Block-Digest: sha1:{digest}", f"Content-Length: {len(block)}"]
+    return "\r\n".join(["WARC/1.0", *fields]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def zipped(data: bytes) -> bytes:
@@ -55,10 +56,12 @@ def test_large_empty_and_nested_records_are_sound(pack):
 def test_every_kind_of_damage_is_located_in_stored_replicas(spark, tmp_path):
     plain = [record(number) for number in range(10, 50)]
     packed = list(map(zipped, plain))
-    files = {"fine.warc.gz": packed, "2024/rot.warc.gz": packed, "edit.warc": plain, "gap.warc": plain, "lost.warc": plain[:1]}
+    files = {"fine.warc.gz": packed, "2024/rot.warc.gz": packed, "edit.warc": plain, "gap.warc": plain}
+    files["lost.warc"] = plain[:1]
+    blanked = record(13, bytes(len(plain[3].split(b"\r\n\r\n", 1)[1]) - 4))
     damage = {
         ("a", "2024/rot.warc.gz"): [*packed[:7], flipped(packed[7], 1), *packed[8:]],
-        ("b", "edit.warc"): [*plain[:3], record(13, bytes(len(plain[3].split(b"\r\n\r\n", 1)[1]) - 4)), *plain[4:], record(99)],
+        ("b", "edit.warc"): [*plain[:3], blanked, *plain[4:], record(99)],
         ("c", "edit.warc"): [*plain[:30], flipped(plain[30], -9), *plain[31:]],
         ("a", "gap.warc"): [*plain[:38], plain[39]],
         ("c", "lost.warc"): None,
@@ -70,7 +73,8 @@ def test_every_kind_of_damage_is_located_in_stored_replicas(spark, tmp_path):
                 (tmp_path / replica / name).write_bytes(b"".join(members))
 
     archives = read_replicas(spark, {replica: str(tmp_path / replica) for replica in "abc"})
-    found = rows(audit(archives, "abc", SHAPE), "status", "replica", "file", "record_id", "offset", "restore_from", "root")
+    report = audit(archives, "abc", SHAPE)
+    found = rows(report, "status", "replica", "file", "record_id", "offset", "restore_from", "root")
     size = len(plain[0])
     assert [row[:-1] for row in found if row[0] != "intact"] == [
         ("altered", "b", "edit.warc", "<13>", 3 * size, "a"),
@@ -81,19 +85,21 @@ def test_every_kind_of_damage_is_located_in_stored_replicas(spark, tmp_path):
         ("missing", "c", "lost.warc", "<10>", 0, "a"),
         ("moved", "a", "gap.warc", "<49>", 38 * size, "b"),
     ]
-    assert {row[1:3] for row in found if row[0] == "intact"} == {(r, name) for r in "abc" for name in files} - set(damage)
+    assert {row[1:3] for row in found if row[0] == "intact"} == set(product("abc", files)) - set(damage)
     assert len({row[-1] for row in found if row[2] == "fine.warc.gz"}) == 1
 
 
 def test_the_descent_ends_in_the_one_range_that_differs(spark):
     whole = b"".join(map(record, range(100, 200)))
     at = 60 * len(record(100))
-    trees = merkle_trees(hash_records(frame(spark, ARCHIVES, [("a", "f", whole), ("b", "f", flipped(whole, at + 27))])), SHAPE)
+    archives = frame(spark, ARCHIVES, [("a", "f", whole), ("b", "f", flipped(whole, at + 27))])
+    trees = merkle_trees(hash_records(archives), SHAPE)
     assert rows(disputed_ranges(cut_lineage(trees), 2, SHAPE)) == [("f", at // SHAPE.range_bytes)]
 
 
 def test_nulls_repeated_rows_ties_and_no_rows(spark):
-    data = [("a", "tie", record(1, b"x")), ("b", "tie", record(1, b"y")), ("a", None, None), ("b", None, b""), (None, "f", b"?")]
+    data = [("a", "tie", record(1, b"x")), ("b", "tie", record(1, b"y"))]
+    data += [("a", None, None), ("b", None, b""), (None, "f", b"?")]
     assert rows(audit(with_clashing_columns(frame(spark, ARCHIVES, data * 2)), "ab"), "file", "replica", "status") == [
         ("", "a", "corrupt"),
         ("", "b", "corrupt"),

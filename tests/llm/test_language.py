@@ -19,12 +19,14 @@ def tagger(spark):
     rng = random.Random(0)
     labelled = [(prose(rng, 40, language), language) for language in SYLLABLES for _ in range(40)]
     useless = [(None, "aa"), ("1 2 3", "digits"), ("no label", None)]
-    return train_tagger(with_clashing_columns(frame(spark, "text string, lang string", labelled * 2 + useless)), steps=40)
+    docs = frame(spark, "text string, lang string", labelled * 2 + useless)
+    return train_tagger(with_clashing_columns(docs), steps=40)
 
 
 def test_forward_backward_equals_summing_over_all_labellings():
     rng = np.random.default_rng(0)
-    scores, transitions, offsets = 3 * rng.standard_normal((10, 3)), rng.standard_normal((3, 3)), np.array([0, 1, 1, 6, 10])
+    scores, transitions = 3 * rng.standard_normal((10, 3)), rng.standard_normal((3, 3))
+    offsets = np.array([0, 1, 1, 6, 10])
     marginals, moves = np.zeros((10, 3)), np.zeros((3, 3))
     for first, end in pairwise(offsets):
         paths = np.array(list(product(range(3), repeat=end - first)), int)
@@ -40,7 +42,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
 
 def test_passages_of_code_switched_text_are_found_and_unknown_words_follow_their_neighbours(spark, tagger):
     rng = random.Random(1)
-    passages = {"cc": prose(rng, 10, "cc"), "bb": f"{prose(rng, 15, 'bb')} 日本 {prose(rng, 14, 'bb')}", "aa": prose(rng, 10)}
+    with_unknown_word = f"{prose(rng, 15, 'bb')} 日本 {prose(rng, 14, 'bb')}"
+    passages = {"cc": prose(rng, 10, "cc"), "bb": with_unknown_word, "aa": prose(rng, 10)}
     text = "! ".join(passages.values())
     [found] = records(tag_languages(numbered(spark, [text]), tagger))
     assert [(span["lang"], text[span["start"] : span["end"]]) for span in found["spans"]] == list(passages.items())
@@ -60,12 +63,14 @@ def test_only_texts_without_a_letter_are_undetermined_and_long_ones_count_whole(
 def test_texts_in_which_no_language_prevails_are_dropped(spark, tagger):
     rng = random.Random(3)
     texts = [prose(rng, 9), None, "1234", " ".join(prose(rng, 20, language) for language in SYLLABLES)]
-    assert [row["doc_id"] for row in records(drop_unidentified(with_clashing_columns(numbered(spark, texts)), tagger))] == [0]
+    kept = drop_unidentified(with_clashing_columns(numbered(spark, texts)), tagger)
+    assert [row["doc_id"] for row in records(kept)] == [0]
 
 
 def test_without_labels_nothing_is_determined(spark):
     tagger = train_tagger(frame(spark, "text string, lang string", [("text", None)]))
     assert [row["lang_pred"] for row in records(tag_languages(numbered(spark, ["text"]), tagger))] == ["und"]
+    assert [row["text"] for row in records(drop_unidentified(numbered(spark, ["text", "1", None]), tagger))] == ["text"]
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, sample_dir):

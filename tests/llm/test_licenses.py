@@ -21,10 +21,14 @@ def words(text: str | None) -> list[str]:
 
 def phrase_search(text: str | None) -> tuple:
     found = words(text)
-    places = [(at, label) for phrase, label in PHRASES.items() for at, word in enumerate(found)
-              if phrase.startswith(word) and found[at : at + len(phrase.split())] == phrase.split()]
-    starts = [at for at, _ in places]
-    return len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(dict(map(reversed, places))))
+    places = [
+        (at, label)
+        for phrase, label in PHRASES.items()
+        for at, word in enumerate(found)
+        if phrase.startswith(word) and found[at : at + len(phrase.split())] == phrase.split()
+    ]
+    starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
+    return len(found), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
 def test_the_job_agrees_with_a_phrase_search(spark, sample_dir, tmp_path):
@@ -41,7 +45,7 @@ def test_edited_notices_are_verified_across_diagonals(spark):
     mit, before = words(WORDINGS["mit"]), prose(random.Random(0), 100)
     edited = [*mit[:10], "two", "more", *mit[10:30], "changed", *mit[31:50], *mit[51:]]
     cases = {
-        f"{before} {WORDINGS['mit']} {before} {WORDINGS['mit']}": [(100, len(mit), "mit", 1), (200 + len(mit), len(mit), "mit", 1)],
+        f"{before} {WORDINGS['mit']} " * 2: [(100, len(mit), "mit", 1), (200 + len(mit), len(mit), "mit", 1)],
         f"{before} {' '.join(edited)} {before}": [(100, len(edited), "mit", pytest.approx(1 - 4 / len(edited)))],
         " ".join(mit[3:]): [(0, len(mit) - 3, "mit", pytest.approx(1 - 3 / len(mit)))],
         " ".join(mit[:35]): [],

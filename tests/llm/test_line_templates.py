@@ -43,7 +43,8 @@ def cleaned(texts: list[str | None]) -> list[str | None]:
 
 def test_the_job_follows_the_rule(spark, sample_dir):
     texts = [doc["text"] for doc in stored(sample_dir, "documents")]
-    assert texts != [row["text"] for row in records(plans.documents_without_recurring_lines(spark, sample_dir))] == cleaned(texts)
+    found = records(plans.documents_without_recurring_lines(spark, sample_dir))
+    assert texts != [row["text"] for row in found] == cleaned(texts)
 
 
 @pytest.mark.parametrize("tokens_per_task", [10**6, 150])
@@ -51,12 +52,14 @@ def test_crowded_leaves_and_odd_texts_follow_the_rule(spark, tokens_per_task):
     rng = random.Random(2)
 
     def line() -> str:
-        return " ".join(["the", *rng.choices(["a", "b", "c", "d", "e", "7", "x9"], [9, 5, 1, 1, 1, 1, 1], k=rng.randrange(9))])
+        tokens = rng.choices(["a", "b", "c", "d", "e", "7", "x9"], [9, 5, 1, 1, 1, 1, 1], k=rng.randrange(9))
+        return " ".join(["the", *tokens])
 
     texts = ["\n".join(rng.choice([line(), line(), " ", "1 2", "1 3"]) for _ in range(5)) for _ in range(150)]
     texts += [*ODD_TEXTS, *texts[:20], "\n".join(["the a", "kept"] * 20_000)]
     with settings(spark, NO_BROADCAST):
-        found = records(clean_lines(with_clashing_columns(numbered(spark, texts)), tree=TemplateTree(tokens_per_task=tokens_per_task)))
+        docs = with_clashing_columns(numbered(spark, texts))
+        found = records(clean_lines(docs, tree=TemplateTree(tokens_per_task=tokens_per_task)))
     assert [row["text"] for row in found] == cleaned(texts)
 
 
@@ -68,5 +71,6 @@ def test_variable_fields_are_generalised_and_emptied_rows_go(spark):
     copies = "Exact copies count as one text"
     docs = [(0, f"{bodies[0]}\n{footers[0]}"), (1, f"{footers[1]}\n\n{bodies[1]}"), (2, footers[2]), (3, None)]
     docs += [(4, copies)] * 3 + [(None, f"{bodies[3]}\n{footers[3]}")]
-    kept = remove_recurring_lines(with_clashing_columns(frame(spark, "doc_id long, text string", docs)), keep_first=False)
+    docs = with_clashing_columns(frame(spark, "doc_id long, text string", docs))
+    kept = remove_recurring_lines(docs, keep_first=False)
     assert [row["text"] for row in records(kept)] == [bodies[0], f"\n{bodies[1]}", None, *[copies] * 3, bodies[3]]

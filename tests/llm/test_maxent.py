@@ -22,7 +22,8 @@ def base_scores(texts: list[str | None], training: list[str | None]) -> list[tup
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     known = [[counts[token] for token in tokens(text)] for text in texts]
-    return [(len(each), sum(map(bool, each)), pytest.approx(sum(math.log10((c + 0.1) / total) for c in each))) for each in known]
+    scores = [sum(math.log10((count + 0.1) / total) for count in each) for each in known]
+    return [(len(each), sum(map(bool, each)), pytest.approx(score)) for each, score in zip(known, scores)]
 
 
 def digest(scored: list[dict]) -> list[tuple]:

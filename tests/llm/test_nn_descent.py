@@ -16,7 +16,8 @@ def test_pairs_chains_and_heaps_beyond_the_longest_list_are_found(spark):
     turns = np.arange(12)[:, None] * 0.25
     chain = np.cos(turns) * np.eye(32)[0] + np.sin(turns) * np.eye(32)[1]
     pairs = singles[:60] + 0.3 * rng.standard_normal((60, 32))
-    heaps = [singles[place] + 0.2 * rng.standard_normal((size, 32)) for place, size in [(100, 10), (101, 120)]]
+    shapes = [(100, 10, 0.2), (101, 120, 0.2), (102, 200, 0.02)]
+    heaps = [singles[place] + spread * rng.standard_normal((size, 32)) for place, size, spread in shapes]
     vectors = np.vstack([singles, chain, pairs, *heaps, heaps[1][:3], pairs[:3]])
     search = Search(neighbours=4, max_neighbours=16, leaf_size=32, part_size=40, min_recall=1.0)
     found = near_duplicates(frame(spark, SCHEMA, [(n, list(each), 0) for n, each in enumerate(vectors)]), search=search)
@@ -24,14 +25,17 @@ def test_pairs_chains_and_heaps_beyond_the_longest_list_are_found(spark):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     is_link = units @ units.T >= 0.93
     least = dict(brute_force.components(np.argwhere(np.triu(is_link, 1)).tolist()))
-    assert rows(found) == [(n, links - 1, least.get(n, n), n not in least, 1.0) for n, links in enumerate(is_link.sum(axis=1))]
+    n_links = is_link.sum(axis=1) - 1
+    assert rows(found) == [(n, links, least.get(n, n), n not in least, 1.0) for n, links in enumerate(n_links)]
 
 
 def test_odd_vectors_link_with_nothing_and_labels_and_lengths_keep_others_apart(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
-    data = [(0, [1.0, 2.0], 1), (1, [1e200, 2e200], 1), (2, [1e-200, 2e-200], 1), (2, [1e-200, 2e-200], 1), (None, [1.0, 2.1], 1)]
-    alone = [([1.0, 2.0], 2), ([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0, 0.0], 1), *[(each, 1) for each in unusable]]
-    found = near_duplicates(with_clashing_columns(frame(spark, SCHEMA, data + [(n, *row) for n, row in enumerate(alone, 3)])))
+    alike = [(0, [1.0, 2.0]), (1, [1e200, 2e200]), (2, [1e-200, 2e-200]), (2, [1e-200, 2e-200]), (None, [1.0, 2.1])]
+    alone = [([1.0, 2.0], 2), ([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0, 0.0], 1)]
+    alone += [(each, 1) for each in unusable]
+    data = [(*row, 1) for row in alike] + [(n, *row) for n, row in enumerate(alone, 3)]
+    found = near_duplicates(with_clashing_columns(frame(spark, SCHEMA, data)))
     assert rows(found, "vec_id", "n_links", "component_id", "kept") == [
         *[(n, 4, 0, n == 0) for n in (0, 1, 2, 2)],
         *[(n, 0, n, True) for n in range(3, 3 + len(alone))],

@@ -19,7 +19,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     item = prose(rng, 25)
     clean = {n: prose(rng, 60, ["aa", "bb"][n % 2]) for n in range(20)}
     texts = {n: f"{text}\nkaka mimi nono {n}" if n < 5 else text for n, text in clean.items()}
-    texts |= {20: None, 21: "12 34", 22: "kaka mimi nono 22", 23: clean[3], 24: f"{prose(rng, 40)} {item}", None: prose(rng, 9000)}
+    texts |= {20: None, 21: "12 34", 22: "kaka mimi nono 22", 23: clean[3], 24: f"{prose(rng, 40)} {item}"}
+    texts[None] = prose(rng, 9000)
     rows = [(n, text, None if n is None else ["aa", "bb"][n % 2], None, None) for n, text in texts.items()]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, rows[7]]).coalesce(2))
     frame(spark, BENCHMARK, [(0, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -34,7 +35,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     expected = clean | {0: texts[0], None: texts[None]}
-    assert [row["ids"] for row in kept] == [library.encode(text, add_special_tokens=False).ids for text in expected.values()]
+    encoded = library.encode_batch(list(expected.values()), add_special_tokens=False)
+    assert [row["ids"] for row in kept] == [each.ids for each in encoded]
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):

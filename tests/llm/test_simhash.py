@@ -22,17 +22,21 @@ def fingerprint(text: str | None) -> int:
 
 
 def linked(prints: list[int], distance: int) -> list[tuple[int, int]]:
-    return [(a, b) for a, b in combinations(range(len(prints)), 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
+    pairs = combinations(range(len(prints)), 2)
+    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
 
 
 def test_the_job_finds_the_components_of_all_pairs(spark, sample_dir):
     prints = [fingerprint(doc["text"]) for doc in stored(sample_dir, "documents")]
     least = dict(brute_force.components(linked(prints, 4)))
     assert least
-    assert rows(plans.near_duplicate_texts(spark, sample_dir)) == [(n, f"{each:016x}", least.get(n, n)) for n, each in enumerate(prints)]
+    expected = [(n, f"{each:016x}", least.get(n, n)) for n, each in enumerate(prints)]
+    assert rows(plans.near_duplicate_texts(spark, sample_dir)) == expected
 
 
-@pytest.mark.parametrize(("distance", "key_segments", "part_size"), [(4, 3, 1024), (4, 4, 5), (4, 1, 16), (7, 2, 1024), (1, 3, 4)])
+@pytest.mark.parametrize(
+    ("distance", "key_segments", "part_size"), [(4, 3, 1024), (4, 4, 5), (4, 1, 16), (7, 2, 1024), (1, 3, 4)]
+)
 def test_no_link_is_lost_and_none_is_invented(spark, distance, key_segments, part_size):
     rng = random.Random(distance)
 
@@ -44,7 +48,8 @@ def test_no_link_is_lost_and_none_is_invented(spark, distance, key_segments, par
     crowd = [near(centres[0], rng.randint(1, distance + 2)) for _ in range(150)]
     prints = sorted({each - 2**63 for each in [*centres, *pairs, *crowd]})
     found = simhash.fingerprint_links(frame(spark, "node long", list(zip(prints))), distance, key_segments, part_size)
-    assert brute_force.components(rows(found)) == brute_force.components([(prints[a], prints[b]) for a, b in linked(prints, distance)])
+    links = [(prints[a], prints[b]) for a, b in linked(prints, distance)]
+    assert brute_force.components(rows(found)) == brute_force.components(links)
 
 
 def test_odd_texts_have_their_stated_fingerprints(spark):
@@ -55,8 +60,9 @@ def test_odd_texts_have_their_stated_fingerprints(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     rng = random.Random(1)
     long, other, unnamed = prose(rng, 5000), prose(rng, 50), prose(rng, 50)
-    docs = [(3, long), (2, f"{long} more"), (None, long), (4, other), (4, other), (4, other.upper()), (6, None), (7, " ")]
-    docs = frame(spark, "doc_id long, text string", [*docs, (None, unnamed), (None, unnamed)])
+    docs = [(3, long), (2, f"{long} more"), (None, long), (4, other), (4, other), (4, other.upper())]
+    docs = frame(spark, "doc_id long, text string", [*docs, (6, None), (7, " "), (None, unnamed), (None, unnamed)])
     with settings(spark, NO_BROADCAST):
         kept = records(simhash.drop_near_duplicates(with_clashing_columns(docs)))
-    assert [(row["doc_id"], (row["text"] or "").lower()) for row in kept] == [(2, f"{long} more"), (4, other), (6, ""), (None, unnamed)]
+    expected = [(2, f"{long} more"), (4, other), (6, ""), (None, unnamed)]
+    assert [(row["doc_id"], (row["text"] or "").lower()) for row in kept] == expected

@@ -14,12 +14,13 @@ LONE_PAGES = {
     None: [],
     "": [],
     "plain 1 < 2 &amp; 3 &gt; 2 &#233;&#xE9; &unknown;": ["plain 1 < 2 & 3 > 2 éé &unknown;"],
-    "<P>un<b>bro</b>ken\n\t text<br>goes&nbsp;on<p>next<ul><li>a<li>b</ul>": ["unbroken text goes on", "next", "a", "b"],
+    "<P>un<b>bro</b>ken\n\t text<br>goes&nbsp;on<p>next": ["unbroken text goes on", "next"],
+    "<ul><li>a<li>b<ol><li>c</ul>d": ["a", "b", "c", "d"],
     '<title>no</title><script>a="</p><p>no"</script><style>no</style><!-- <p>no --><p title="a>b">yes': ["yes"],
     "<header>no</header><nav>no</nav><p>yes<button>no</button></p><form>no</form><aside>no</aside><footer>no": ["yes"],
     '<div class="has-sidebar"><p>yes<div id="user-comments"><article>no</article></div><p hidden>no': ["yes"],
-    '<div>no</div><article><header><h1>Title</h1></header>one<div class="ad">no</div>two</article>': ["Title", "one", "two"],
-    "<div><a href=/>Home</a> | <a href=/x>About</a></div><p>See <a href=/y>this</a> for more</p>": ["See this for more"],
+    "no<article><header><h1>Title</h1></header>one<div class=ad>no</div>two</article>": ["Title", "one", "two"],
+    "<div><a href=/>Home</a> | <a href=/x>About</a></div><p>See <a href=/y>this</a> too</p>": ["See this too"],
     "<p>cut<!-- off": ["cut"],
     '<p>cut<a href="off': ["cut"],
     "<div>" * 5000 + "deep" + "</span>" * 5000: ["deep"],
@@ -40,7 +41,8 @@ def test_tree_matching_keeps_order_and_ancestry():
 
 
 def test_a_page_without_fellows_is_read_by_its_markup(spark):
-    pages = [(url, page) for n, page in enumerate(LONE_PAGES) for url in (None, f"http://{n}.example", f"http://{n}.example")]
+    hosted = [(f"http://{n}.example", page) for n, page in enumerate(LONE_PAGES)]
+    pages = hosted * 2 + [(None, page) for page in LONE_PAGES]
     assert extracted(spark, pages) == [LONE_PAGES[page] for _, page in pages]
     assert extracted(spark, []) == []
 
@@ -52,8 +54,9 @@ def test_what_the_pages_of_a_host_share_is_template(spark):
         story = [prose(rng, 15) for _ in range(1 + n % 4)] + ["A saying that a few stories quote."] * (n % 4 == 0)
         body = "".join(f"<p>{paragraph}</p>" for paragraph in story)
         teaser = "<table><tr><td>Sale today</table>" * (n % 2)
+        plain = f"{teaser}<div>Welcome</div><h5>Offer {n % 3}</h5><div>{body}</div><div>Imprint</div>"
         pages += [
-            (f"https://Plain.example/{n}", f"{teaser}<div>Welcome</div><h5>Offer {n % 3}</h5><div>{body}</div><div>Imprint</div>"),
+            (f"https://Plain.example/{n}", plain),
             (f"http://marked.example:80/{n}", f"<article>{body}<p>Subscribe now.</p></article>"),
             (f"http://mirror.example/{n}", f"<article><p>{shared}<p>Copy {n}</article>"),
         ]
@@ -63,7 +66,8 @@ def test_what_the_pages_of_a_host_share_is_template(spark):
 
 
 def test_the_job_gives_exactly_the_articles(spark, sample_dir):
-    articles = [re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1] for page in stored(sample_dir, "pages")]
+    pages = [page["html"] for page in stored(sample_dir, "pages")]
+    articles = [re.search("<article>(.*)</article>", page, re.DOTALL)[1] for page in pages]
     texts = [" ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles]
     found = records(plans.main_texts(spark, sample_dir), "page_id")
     assert [(row["text"], row["n_chars"]) for row in found] == [(text, len(text)) for text in texts]
