@@ -20,7 +20,7 @@ from clicktrail.sources.files import shared_root, store
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, null ones included, and those in which no learned language prevails.
 
-    The languages are learned from the documents' own labels. If none has one, no document can be identified.
+    The languages are learned from the documents' own labels. If none has one, all with a letter stay.
     """
     limit_batches(spark)
     return language.drop_unidentified(docs, language.train_tagger(docs))
