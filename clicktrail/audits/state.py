@@ -51,7 +51,10 @@ def stored_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def peak_state_by_delay(
-    clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON, delays: Sequence[timedelta] = CANDIDATE_DELAYS
+    clicks: DataFrame,
+    purchases: DataFrame,
+    horizon: timedelta = HORIZON,
+    delays: Sequence[timedelta] = CANDIDATE_DELAYS,
 ) -> DataFrame:
     """Give per input and lateness bound the most events that attribution holds at once, and when that first happens.
 

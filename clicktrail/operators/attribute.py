@@ -62,7 +62,8 @@ def attribute_without_resends(
     purchases: DataFrame, clicks: DataFrame, horizon: timedelta = HORIZON, salting: Salting = Salting()
 ) -> DataFrame:
     """Like :func:`attribute` on streams, except that an event counts once however often it is sent."""
-    purchases, clicks = (drop_resends(events).withColumn("copies", F.lit(1).cast("long")) for events in (purchases, clicks))
+    once = F.lit(1).cast("long")
+    purchases, clicks = (drop_resends(events).withColumn("copies", once) for events in (purchases, clicks))
     return _join_live(purchases, clicks, horizon, salting)
 
 
@@ -85,9 +86,9 @@ def clicks_without_purchase(
     in_next_period = clock >= shifted("window.start", horizon)
     sales = (
         purchases.select(clock_window(2 * horizon, horizon), "*")
-        .select("user_id", "window", time, in_next_period.alias("is_next"))
+        .withColumns({"_last": F.when(~in_next_period, time), "_next": F.when(in_next_period, time)})
         .groupBy("user_id", "window")
-        .agg(F.max(F.when(~F.col("is_next"), time)).alias("_last"), F.min(F.when(F.col("is_next"), time)).alias("_next"))
+        .agg(F.max("_last").alias("_last"), F.min("_next").alias("_next"))
         .select("user_id", "_last", "_next", F.window_time("window").alias("_closed"))
     )
     reach = (shifted(time_of(closed), MICROSECOND - 2 * horizon), shifted(time_of(closed), -horizon))
@@ -124,7 +125,8 @@ def _join_live(purchases: DataFrame, clicks: DataFrame, horizon: timedelta, salt
     )
     keys = [buyers[key] == touches[key] for key in ("user_id", "_slice", "_salt")]
     joined = buyers.join(touches, [*keys, clicked <= clock, clock < plus_intervals(clicked, horizon)], "left")
-    rows = joined.drop(touches["user_id"]).withColumns({"click_time": F.unix_micros(clicked), "_at": F.unix_micros(clock)})
+    as_numbers = {"click_time": F.unix_micros(clicked), "_at": F.unix_micros(clock)}
+    rows = joined.drop(touches["user_id"]).withColumns(as_numbers)
     settled = _settle(rows.select(*ATTRIBUTION.names, "_at", "_places", "click_copies", "_place", "copies"))
     dated = settled.withColumn("click_time", time_of(F.timestamp_micros("click_time")))
     return repeat_rows(dated, "copies", "click_copies").select(*ATTRIBUTION.names)

@@ -36,7 +36,7 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str] = ("event_id",), forget:
     """
     thinned = thin_copies(stream, keys)
     first = thinned.dropDuplicatesWithinWatermark(list(keys)) if forget else thinned.dropDuplicates(list(keys))
-    # This keeps every row. But if nothing read the clock from here on, Spark would prune it, and the lateness bound too.
+    # This keeps every row. But if nothing read the clock any more, Spark would prune it, and the lateness bound too.
     return first.where(~F.col(CLOCK).eqNullSafe(end_of_clock())) if CLOCK in first.columns else first
 
 

@@ -42,7 +42,9 @@ def state_partitions(spark: SparkSession) -> int:
     Set ``spark.sql.shuffle.partitions`` before the first start if the cluster is going to grow.
     """
     cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
-    return int(spark.conf.get(setting, None) or (cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))))
+    if chosen := spark.conf.get(setting, None):
+        return int(chosen)
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))
 
 
 def state_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:

@@ -132,7 +132,9 @@ def test_past_measures_carry_over_from_block_to_block(spark):
     assert dict(seen) == {"before": None, "tied": 3, "between": 3, "after": 7, "stranger": None}
 
 
-@pytest.mark.parametrize(("cooldowns_per_block", "arrow_rows"), [(1, 10_000), (2, 10_000), (60, 10_000), (2, 1), (5, 7)])
+@pytest.mark.parametrize(
+    ("cooldowns_per_block", "arrow_rows"), [(1, 10_000), (2, 10_000), (60, 10_000), (2, 1), (5, 7)]
+)
 def test_the_cooldown_chain_runs_through_any_number_of_blocks(spark, cooldowns_per_block, arrow_rows):
     rng = random.Random(cooldowns_per_block)
     times = [rng.randrange(-600, 1400) / 2 for _ in range(600)]

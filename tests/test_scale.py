@@ -83,7 +83,8 @@ def test_a_user_with_a_third_of_a_live_batch_is_spread_over_the_state(spark, tmp
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         salting = kept_salting(spark, f"{tmp_path}/checkpoint", lambda: find_hot_users(stored_clicks))
         assert drain_to_table(attribute(purchases, clicks, salting=salting), "pairs", str(tmp_path)).isEmpty()
-    left, right = (spark.read.format("statestore").load(f"{tmp_path}/checkpoint", joinSide=side) for side in ("left", "right"))
+    state = spark.read.format("statestore")
+    left, right = (state.load(f"{tmp_path}/checkpoint", joinSide=side) for side in ("left", "right"))
     held = Counter(rows(left, "partition_id") + rows(right, "partition_id"))
     assert salting.users == [7] and right.count() == 60_000
     assert max(held.values()) < 2 * held.total() / 16
