@@ -4,7 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import count, groupby
 
 # A label and the shapes of the children. Neighbouring children of the same shape are listed once.
 Shape = tuple[str, tuple]
@@ -15,12 +15,13 @@ FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 # Elements nested deeper than this add no level, much as in browsers.
 MAX_DEPTH = 100
 
-# Elements that begin and end a block of text, and elements that have no content.
+# Elements that begin and end a block of text, those of them that divide a page, and elements without content.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead
     tr ul""".split()
 )
+CONTAINER_TAGS = frozenset("article div main section td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that a start tag ends by itself. Every block also ends an open paragraph.
@@ -36,7 +37,9 @@ FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sidebar sponsor sponsored subscribe""".split()
 )
 # A class with one of these words describes the layout around the element, as in "has-sidebar".
-LAYOUT_WORDS = frozenset("has no with without category tag".split())
+LAYOUT_WORDS = frozenset("has no with without layout category tag".split())
+# A header with one of these words in its class is that of the main text.
+STORY_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?: (script|style|title|textarea|noscript|iframe) (?![^\s>]) [^>]*+ (?<!/)> .*? (?:</\1\b[^>]*+>?|\Z)
@@ -47,14 +50,20 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile("[a-z]+")
+# A number that tells one page from the next, as in "post-1234", is no part of a label.
+_SERIAL = re.compile(r"[-_]\d+|\d{3,}")
 
 
 @dataclass(slots=True)
 class Node:
-    """A block element. ``path`` leads from the root to its place in the page's shape."""
+    """A block element. ``path`` leads from the root to its place in the page's shape.
+
+    ``containers`` are the label and a serial number of each container that it is or lies in. An article counts whole.
+    """
 
     tag: str
     label: str
+    containers: tuple[tuple[str, int], ...] = ()
     children: list = field(default_factory=list)
     path: tuple[int, ...] = ()
     shape: Shape = ("", ())
@@ -98,6 +107,7 @@ class _Builder:
         self._block_regions = [UNMARKED]
         self._pieces: list[str] = []
         self._linked = 0
+        self._serials = count()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
@@ -108,14 +118,13 @@ class _Builder:
             self.end_block()
             while (inner := self._open[-1][1].tag) == "p" or inner in IMPLIED_ENDS.get(tag, "").split():
                 self.end(inner)
-        _, node, region = self._open[-1]
+        _, node, around = self._open[-1]
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        region = _region(tag, values, region)
+        region = _region(tag, values, around)
         if tag in BLOCK_TAGS:
             self._block_regions.append(region)
             if len(self._block_regions) <= MAX_DEPTH:
-                kind = _WORD.findall(values.get("class", values.get("id", "")).partition(" ")[0])
-                node.children.append(node := Node(tag, ".".join([tag, *kind])))
+                node = self._add_node(node, tag, values, in_article=around == ARTICLE)
         self._open.append((tag, node, region))
         self._open_tags[tag] += 1
 
@@ -144,6 +153,12 @@ class _Builder:
                 self.blocks.append(Block(text, self._open[-1][1], self._block_regions[-1], is_mostly_links))
             self._pieces, self._linked = [], 0
 
+    def _add_node(self, parent: Node, tag: str, attributes: dict[str, str], in_article: bool) -> Node:
+        label = ".".join([tag, _SERIAL.sub("", attributes.get("class", attributes.get("id", "")).partition(" ")[0])])
+        own = ((label, next(self._serials)),) if tag in CONTAINER_TAGS and not in_article else ()
+        parent.children.append(Node(tag, label, parent.containers + own))
+        return parent.children[-1]
+
 
 def _region(tag: str, attributes: dict[str, str], around: int) -> int:
     if tag == "main" or attributes.get("role") == "main":
@@ -157,7 +172,8 @@ def _region(tag: str, attributes: dict[str, str], around: int) -> int:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
         words.update(*(each for each in map(_WORD.findall, names) if LAYOUT_WORDS.isdisjoint(each)))
     # The header of an article holds its title, while that of the page holds the site's.
-    if not FURNITURE_WORDS.isdisjoint(words) or ("header" in words and around == UNMARKED):
+    is_page_header = "header" in words and around == UNMARKED and STORY_WORDS.isdisjoint(words)
+    if is_page_header or not FURNITURE_WORDS.isdisjoint(words):
         return FURNITURE
     return ARTICLE if tag == "article" else around
 

@@ -5,11 +5,14 @@ then counts, over all pages of the host, what the slots hold. A text that most p
 and a slot that only rotates a few texts, such as adverts, is as good as constant. Both are *template*.
 
 What varies is content, as far as it belongs to the article: reader comments and teasers vary too, and no count
-can tell them apart. So of the varying blocks, those stay that the page's own markup ranks highest.
+can tell them apart. So of the varying blocks, those stay that the page's own markup ranks highest and
+that lie in the container which holds both the headline and the bulk of the text.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pyarrow as pa
 import xxhash
@@ -136,10 +139,7 @@ def _content(pages: pa.Array, seeds: pa.Array, templates: pa.Array, fixed_texts:
     content = []
     for blocks, template, fixed in zip(_slotted(pages, seeds), *keys):
         varying = _varying(blocks, set(template.tolist()), set(fixed.tolist()))
-        best = max([dom.UNMARKED, *(block.region for block in varying)])
-        ranked_best = [block for block in varying if block.region == best]
-        main = [block.text for block in ranked_best if best == dom.ARTICLE or not block.is_mostly_links]
-        content.append((main, len(blocks) - len(varying)))
+        content.append(([block.text for block in _main_blocks(varying)], len(blocks) - len(varying)))
     return pa.array(content, pa.struct({"blocks": pa.list_(pa.string()), "n_template": pa.int32()}))
 
 
@@ -153,3 +153,16 @@ def _varying(blocks: list[tuple[dom.Block, int, int]], template: set[int], fixed
         for block, slot, text in blocks
         if (text not in fixed if block.region == dom.ARTICLE else template.isdisjoint((slot, text)))
     ]
+
+
+def _main_blocks(varying: list[dom.Block]) -> list[dom.Block]:
+    """The blocks of the best region, without menus, in the headline's and the bulk's container or one just like it."""
+    best = max([dom.UNMARKED, *(block.region for block in varying)])
+    blocks = [block for block in varying if block.region == best and (best == dom.ARTICLE or not block.is_mostly_links)]
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.node.containers] += len(block.text) * (block.node.tag != "h1")
+    labels = {containers: [label for label, _ in containers] for containers in sizes}
+    headlines = [labels[block.node.containers] for block in blocks if block.node.tag == "h1"]
+    scope = commonprefix([*headlines, labels[max(sizes, key=sizes.get)]]) if headlines else []
+    return [block for block in blocks if labels[block.node.containers][: len(scope)] == scope]

@@ -21,6 +21,9 @@ LONE_PAGES = {
     '<div class="has-sidebar"><p>yes<div id="user-comments"><article>no</article></div><p hidden>no': ["yes"],
     "no<article><header><h1>Title</h1></header>one<div class=ad>no</div>two</article>": ["Title", "one", "two"],
     "<div><a href=/>Home</a> | <a href=/x>About</a></div><p>See <a href=/y>this</a> too</p>": ["See this too"],
+    "<div class=c1><h1>Title</h1><p>The story</div><div class=c2><p>A reply</div>": ["Title", "The story"],
+    "<div><h1>Title</h1><p>The story</div><div><p>goes on</div>": ["Title", "The story", "goes on"],
+    "<div class=post-header><h1>A long title</h1></div><div class=body>Story</div>": ["A long title", "Story"],
     "<p>cut<!-- off": ["cut"],
     '<p>cut<a href="off': ["cut"],
     "<div>" * 5000 + "deep" + "</span>" * 5000: ["deep"],
