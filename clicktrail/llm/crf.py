@@ -1,7 +1,5 @@
 """Forward-backward for a linear-chain conditional random field, over many sequences at once."""
 
-from itertools import pairwise
-
 import numpy as np
 
 from clicktrail.llm.arrays import offsets_of, owners, positions
@@ -24,12 +22,18 @@ class Posterior:
         self._forward = np.empty(scores.shape)
         self._forward[self._place] = np.exp(scores - scores.max(axis=1, keepdims=True))
         self._backward = self._forward.copy()
-        steps = [(slice(a, a + c - b), slice(b, c)) for (a, b), (_, c) in pairwise(pairwise(bounds.tolist()))]
-        total = np.ones((len(transitions), 1))
-        for earlier, later in steps:
+        bounds, total = bounds.tolist(), np.ones((len(transitions), 1))
+        steps = range(1, len(bounds) - 1)
+
+        def neighbours(step: int) -> tuple[slice, slice]:
+            """The elements of a step, preceded by those of the same sequences in the step before."""
+            before, first, end = bounds[step - 1 : step + 2]
+            return slice(before, before + end - first), slice(first, end)
+
+        for earlier, later in map(neighbours, steps):
             message = self._forward[earlier].dot(self._moves)
             self._forward[later] *= message / message.dot(total)
-        for earlier, later in reversed(steps):
+        for earlier, later in map(neighbours, reversed(steps)):
             message = self._backward[later].dot(self._moves.T)
             self._backward[earlier] *= message / message.dot(total)
 

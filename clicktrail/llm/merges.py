@@ -7,7 +7,7 @@ import numpy as np
 
 from clicktrail.llm.arrays import offsets_of, owners
 
-# Longer words are merged one by one, as a round over all their pairs for each merge would take quadratic time.
+# Longer words are merged one by one, as a pass over all their pairs for each merge would take quadratic time.
 _SIDE_BY_SIDE = 64
 _ID_BITS = 32
 
@@ -37,7 +37,7 @@ class Merges:
         return np.where(self.pairs[at] == pairs, self.ranks[at], self.no_rank)
 
     def _merge_side_by_side(self, ids: np.ndarray, stays: np.ndarray, word: np.ndarray, live: np.ndarray) -> None:
-        """In each round, make one merge in every word that still has one. ``live`` are the places of their ids."""
+        """In each pass, make one merge in every word that still has one. ``live`` are the places of their ids."""
         rank, changed = np.full(len(ids), self.no_rank), np.ones(len(ids), bool)
         while len(live):
             is_last = np.append(np.diff(word[live]) > 0, True)

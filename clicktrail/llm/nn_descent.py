@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by NN-descent (Dong et al., 2011).
 
-Every different vector is a *node* with a list of the nearest nodes seen so far. In each round the nodes meet in
+Every different vector is a *node* with a list of the nearest nodes seen so far. In each pass the nodes meet in
 small *cells* and improve their lists from those they meet. One kind of cell is a node with its neighbours and
 reverse neighbours, which joins neighbours of neighbours. The other is a leaf of a random projection, which seeds
-the graph and brings fresh candidates. Rounds go on until they find next to no new links and an audit against
+the graph and brings fresh candidates. Passes go on until they find next to no new links and an audit against
 brute force shows that the lists are complete enough. The entries that reach the threshold are the *links*.
 
 A list that fills up with links is enlarged, up to a bound. A node that saturates even the longest list is
@@ -45,12 +45,12 @@ class Search:
         threshold: The least cosine of a link.
         neighbours: The length of a list, unless twice the number of its links is more.
         max_neighbours: The length beyond which no list grows.
-        trees: Random projections per round. They double after every round that fails the audit.
+        trees: Random projections per pass. They double after every pass that fails the audit.
         leaf_size: The least mean number of nodes in their leaves.
         part_size: A larger leaf is cut into random parts of this size, and a tile holds two such parts.
         audit_nodes: How many nodes, chosen by their hash, are compared with all others to measure recall.
         min_recall: The share of its links that an audited node's list must hold on average.
-        max_rounds: After this many rounds the search ends with a warning, whatever the recall.
+        max_passes: After this many passes the search ends with a warning, whatever the recall.
     """
 
     threshold: float = 0.93
@@ -61,7 +61,7 @@ class Search:
     part_size: int = 384
     audit_nodes: int = 2000
     min_recall: float = 0.98
-    max_rounds: int = 20
+    max_passes: int = 20
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ def near_duplicates(
     components = cut_lineage(least_ids(nodes.select("node", "least_id"), edges))
     found = cut_lineage(components.join(_link_counts(nodes, graph.links, components, search), "node"))
     component = F.coalesce("component_id", "id")
-    return attach(
+    labelled = attach(
         keyed.select("id", "node"),
         {"node": F.col("node"), "id": F.col("id")},
         found,
@@ -109,7 +109,8 @@ def near_duplicates(
         component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"),
         F.lit(graph.recall).alias("recall"),
-    ).drop("node").withColumnRenamed("id", id_column)
+    )
+    return labelled.drop("node").withColumnRenamed("id", id_column)
 
 
 def neighbour_graph(nodes: DataFrame, search: Search) -> NeighbourGraph:
@@ -117,22 +118,22 @@ def neighbour_graph(nodes: DataFrame, search: Search) -> NeighbourGraph:
     truth = _true_link_counts(nodes, search)
     lists, trees = None, search.trees
     with scratch_dir(nodes.sparkSession, "descent") as scratch:
-        for number in range(search.max_rounds):
+        for number in range(search.max_passes):
             cells = in_parts(_projection_cells(nodes, number, trees, search), search.part_size)
             if number:
                 cells = cells.select("node", *TILE).unionByName(_neighbourhood_cells(lists, number - 1, search))
             members = cells.join(nodes.select("node", "vector", "copies"), "node")
             met = map_groups(members, TILE, partial(_join_locally, search=search), _ENTRY)
-            met = store(met.withColumn("since", F.lit(number)), f"{scratch}/met/round={number}")
+            met = store(met.withColumn("since", F.lit(number)), f"{scratch}/met/pass={number}")
             lists = store(_improved(lists, met.where(F.col("cosine").isNotNull()), search), f"{scratch}/lists-{number}")
             recall, is_settled = _audit(lists, number, truth, search)
-            log.info("Round %d of NN-descent reaches a recall of %.4f", number, recall)
+            log.info("Pass %d of NN-descent reaches a recall of %.4f", number, recall)
             if number and recall >= search.min_recall and is_settled:
                 break
             if number and recall < search.min_recall:
                 trees = max(trees, min(2 * trees, _MAX_TREES))
         else:
-            log.warning("NN-descent ends after %d rounds at a recall of %.4f", search.max_rounds, recall)
+            log.warning("NN-descent ends after %d passes at a recall of %.4f", search.max_passes, recall)
         all_met = nodes.sparkSession.read.schema(met.schema).parquet(f"{scratch}/met")
         bridges = all_met.where(F.col("cosine").isNull()).select("node", "other")
         links = lists.where(F.col("cosine") >= search.threshold)
@@ -180,8 +181,8 @@ def _projection_cells(nodes: DataFrame, seed: int, trees: int, search: Search) -
     )
 
 
-def _neighbourhood_cells(lists: DataFrame, last_round: int, search: Search) -> DataFrame:
-    """One cell per node that has gained a neighbour, or become a near one, in the last round.
+def _neighbourhood_cells(lists: DataFrame, last_pass: int, search: Search) -> DataFrame:
+    """One cell per node that has gained a neighbour, or become a near one, in the last pass.
 
     A crowded node needs no better list, so it only gets a cell for the sake of other nodes that link with it.
     """
@@ -193,7 +194,7 @@ def _neighbourhood_cells(lists: DataFrame, last_round: int, search: Search) -> D
         forward.union(reverse.select("other", "node", "since", F.col("cosine") >= search.threshold))
         .groupBy("bucket")
         .agg(F.collect_set("member").alias("members"), F.max("since").alias("since"), F.max("needed").alias("needed"))
-        .where((F.col("since") == last_round) & F.col("needed"))
+        .where((F.col("since") == last_pass) & F.col("needed"))
         .select(F.explode(F.array_append("members", F.col("bucket"))).alias("node"), "bucket")
         .withColumns({"low_part": F.lit(0), "high_part": F.lit(0)})
     )
@@ -227,7 +228,7 @@ def _join_locally(tiles: pa.RecordBatch, offsets: np.ndarray, search: Search) ->
 
 
 def _improved(lists: DataFrame | None, met: DataFrame, search: Search) -> DataFrame:
-    """Keep the best of each node's old and new entries. ``since`` is the round in which an entry was first seen."""
+    """Keep the best of each node's old and new entries. ``since`` is the pass in which an entry was first seen."""
     entries = met if lists is None else met.unionByName(lists.drop("crowded"))
     own_list = Window.partitionBy("node")
     links = F.count_if(F.col("cosine") >= search.threshold).over(own_list)
@@ -264,7 +265,7 @@ def _true_link_counts(nodes: DataFrame, search: Search) -> dict[int, int]:
 
 
 def _audit(lists: DataFrame, number: int, truth: dict[int, int], search: Search) -> tuple[float, bool]:
-    """The recall of the audited lists, as far as a list can hold links, and whether the round found few new ones."""
+    """The recall of the audited lists, as far as a list can hold links, and whether the pass found few new ones."""
     audited = F.when(F.col("node") <= max(truth, default=-(2**63)), F.col("node")).alias("audited")
     is_open = ~F.col("crowded")
     counts = F.count("*"), F.count_if(is_open), F.count_if(is_open & (F.col("since") == number))

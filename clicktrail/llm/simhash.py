@@ -175,7 +175,7 @@ def _link_tiles(tiles: pa.RecordBatch, offsets: np.ndarray, ring: list[tuple[int
 
 
 def _within_budgets(differing: np.ndarray, start: np.ndarray, segments: np.ndarray) -> np.ndarray:
-    """The candidates whose chain stays within budget up to its last segment. ``segments`` goes round twice."""
+    """The candidates whose chain stays within budget up to its last segment. ``segments`` is the ring twice."""
     viable, spent = np.arange(len(differing)), np.zeros(len(differing), np.uint8)
     for budget in range(len(segments) // 2 - 1):
         spent = spent + np.bitwise_count(differing[viable] & segments[start[viable] + budget])
