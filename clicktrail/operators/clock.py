@@ -2,7 +2,7 @@
 
 Spark's watermark starts at the epoch, so an event dated 1970 or earlier, as a sender with an unset clock dates it,
 would be late before the first batch. Watermarks, windows and the bounds of joins therefore run on the column
-``clock``, which is the event time moved some 2,700 years ahead. ``event_time`` itself is never touched.
+``_clock``, which is the event time moved some 2,700 years ahead. ``event_time`` itself is never touched.
 """
 
 from datetime import timedelta
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.time import duration_text, micros, shifted
 
-CLOCK = "clock"
+CLOCK = "_clock"
 CLOCK_LEAD = timedelta(days=1_000_000)
 
 # In seconds since the epoch. The clock stops at an event time some 288,000 years from now, so that it can't
