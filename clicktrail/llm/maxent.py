@@ -61,7 +61,6 @@ class Softmaxes:
 
     def descend(self, tokens: pa.Array, codes: np.ndarray, offsets: np.ndarray, rate: float) -> None:
         """Take gradient steps over texts, in place. A feature's steps shrink as it is seen more often."""
-        width = len(self.prior)
         for at, group, target, rows in self._choices(tokens, codes, offsets):
             gradient = self._probabilities(group, rows)
             gradient[np.arange(len(at)), target] -= 1
@@ -70,8 +69,7 @@ class Softmaxes:
                 np.add.at(self.visits, row, 1.0)
                 # The first term keeps a feature that fills the whole step from moving a logit by more than one.
                 step = -1 / (self.visits[row] - before + np.sqrt(before + 100) / rate)
-                cells = (row * width)[:, None] + np.arange(width)
-                np.add.at(self.weights.ravel(), cells.ravel(), (gradient * step.astype(np.float32)[:, None]).ravel())
+                _add_to_rows(self.weights, row, gradient * step.astype(np.float32)[:, None])
 
     def _probabilities(self, group: np.ndarray, rows: np.ndarray) -> np.ndarray:
         logits = self.weights.take(rows, axis=0).sum(axis=0)
@@ -186,6 +184,14 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
     )
 
 
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add in place, also where rows repeat. The cost is per cell, so two cells pass as one complex number."""
+    if table.shape[1] % 2 == 0:
+        table, values = table.view(np.complex64), values.view(np.complex64)
+    cells = (rows * table.shape[1])[:, None] + np.arange(table.shape[1])
+    np.add.at(table.ravel(), cells.ravel(), values.ravel())
+
+
 def _base_probability(count, tokens: int, types: int):
     return (count + SMOOTHING) / (tokens + SMOOTHING * (types + 1))
 
