@@ -110,12 +110,12 @@ def train(
     classes: int = 32,
     rows_per_feature: int = 2**13,
     frequent: int = 2**18,
-    rounds: int = 3,
+    phases: int = 3,
     rate: float = 1.0,
 ) -> LanguageModel:
     """Learn from every token of every row. A null text is empty, and a repeated row counts each time.
 
-    The texts are dealt into ``rounds``. In each, all tasks descend from the same weights over their share, and
+    The texts are dealt into ``phases``. In each, all tasks descend from the same weights over their share, and
     their updates are averaged, feature by feature, by how often each task saw it. The weights therefore depend
     a little on how the input is partitioned; the counts don't. Without rows, every token is the unknown word.
 
@@ -130,11 +130,11 @@ def train(
     words = modelled["word"].combine_chunks().cast(pa.large_string())
     softmaxes = Softmaxes(words, _prior(shares, classes), np.zeros((rows, classes), np.float32), np.zeros(rows))
     texts = docs.select(F.col(text).alias("text"))
-    # A task reads as many partitions as there are rounds, so that it learns from a partition's worth of text.
-    tasks = max(texts.rdd.getNumPartitions() // rounds, docs.sparkSession.sparkContext.defaultParallelism)
-    for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        softmaxes = _train_round(share.select(whole_text("text").alias("text")).coalesce(tasks), softmaxes, rate)
+    # A task reads as many partitions as there are phases, so that it learns from a partition's worth of text.
+    tasks = max(texts.rdd.getNumPartitions() // phases, docs.sparkSession.sparkContext.defaultParallelism)
+    for number in range(phases):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(phases)) == number)
+        softmaxes = _train_phase(share.select(whole_text("text").alias("text")).coalesce(tasks), softmaxes, rate)
     return LanguageModel(counts, head, tokens, types, softmaxes)
 
 
@@ -237,7 +237,7 @@ def _histories(context: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack(hashed)
 
 
-def _train_round(texts: DataFrame, start: Softmaxes, rate: float) -> Softmaxes:
+def _train_phase(texts: DataFrame, start: Softmaxes, rate: float) -> Softmaxes:
     shared = texts.sparkSession.sparkContext.broadcast(vars(start))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,7 +45,7 @@ def test_odd_and_repeated_rows_are_scored_exactly_through_the_join(spark):
     training = [*ODD_TEXTS, "one one two"]
     rows = [*enumerate([*ODD_TEXTS, "two new words"]), (50, "one"), (50, "two"), (None, "two"), (None, "two")]
     with settings(spark, NO_BROADCAST):
-        model = maxent.train(with_clashing_columns(numbered(spark, training)), frequent=2, rounds=1)
+        model = maxent.train(with_clashing_columns(numbered(spark, training)), frequent=2, phases=1)
         scored = records(maxent.score(with_clashing_columns(frame(spark, "doc_id long, text string", rows)), model))
     scored[-4:-2] = sorted(scored[-4:-2], key=lambda row: -row["base_score"])
     assert digest(scored) == base_scores([text for _, text in rows], training)
@@ -71,6 +71,6 @@ def test_skip_features_are_learned_and_the_next_token_has_probability_one(spark)
 
 
 def test_without_training_rows_every_token_is_the_unknown_word(spark):
-    model = maxent.train(numbered(spark, []), rounds=1)
+    model = maxent.train(numbered(spark, []), phases=1)
     assert maxent.score(numbered(spark, []), model).isEmpty()
     assert [tuple(row.values()) for row in records(maxent.score(numbered(spark, ["a b"]), model))] == [(0, 3, 0, 0, 0)]
