@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clicktrail.llm.arrays import as_lists, offsets_of
+from clicktrail.llm.arrays import as_lists, as_structs, offsets_of
+from clicktrail.llm.frames import with_fields
 from clicktrail.llm.merges import Merges
 from clicktrail.llm.text import as_strings, chunks, distinct, per_text, python_strings, utf8_bytes
 from clicktrail.llm.transducer import Lexicon, compile_lexicon
@@ -110,10 +111,13 @@ def build_lexicon(docs: DataFrame, tokenizer: BytePairs, text: str = "text", max
     return folder.write_note(f"{folder.name}.fst", compile_lexicon(entries)).uri
 
 
-def encode(docs: DataFrame, tokenizer: BytePairs, text: str = "text", lexicon: str | None = None) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: BytePairs, text: str = "text", lexicon: str | None = None, round_trip: bool = False
+) -> DataFrame:
     """Add ``ids``, the tokens of each whole text, in place of any column of that name. A null text has none.
 
     ``lexicon`` is what :func:`build_lexicon` made with the same tokenizer; by default it is built from ``docs``.
+    ``round_trip`` adds ``decoded`` too, without the second Python process per task that :func:`decode` would take.
     """
     lexicon = lexicon or build_lexicon(docs, tokenizer, text)
     # Spark hands the file to every executor, also to one that replaces a lost one.
@@ -121,9 +125,11 @@ def encode(docs: DataFrame, tokenizer: BytePairs, text: str = "text", lexicon: s
     name = lexicon.rpartition("/")[2]
 
     def encode_chunk(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts, tokenizer, Lexicon.mapped(SparkFiles.get(name)))
+        ids = encode_texts(texts, tokenizer, Lexicon.mapped(SparkFiles.get(name)))
+        return as_structs(ids=ids, decoded=tokenizer.decode(ids)) if round_trip else as_structs(ids=ids)
 
-    return docs.withColumn("ids", per_text(text, encode_chunk, "array<int>"))
+    fields = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return with_fields(docs, per_text(text, encode_chunk, fields))
 
 
 def decode(ids: Column | str, tokenizer: BytePairs) -> Column:

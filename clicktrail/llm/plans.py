@@ -62,12 +62,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give checksums by which both results can be verified."""
-    tokenizer = default_tokenizer(tokenizer_dir)
-    return bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode(docs, default_tokenizer(tokenizer_dir), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
