@@ -47,12 +47,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give ``doc_id``, the token ``ids``, their number, and a checksum of what they decode to. Null is empty."""
     limit_batches(spark)
-    tokenizer = default_tokenizer()
-    return bpe.encode(docs, tokenizer).select(
+    return bpe.encode(docs, default_tokenizer(), round_trip=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
