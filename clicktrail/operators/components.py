@@ -21,6 +21,7 @@ from clicktrail.sources.files import cut_lineage, scratch_dir, store
 
 # A task works on this many Arrow batches at a time, which is a million edges by default.
 BATCHES_AT_ONCE = 100
+_EDGES_PER_BATCH = 10_000
 
 
 def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
@@ -32,14 +33,18 @@ def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONC
     edges = _tidy(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")))
     with scratch_dir(links.sparkSession, "components") as scratch:
         for step in count():
-            edges = store(_join_within_tasks(edges, batches_at_once), f"{scratch}/edges-{step}")
+            edges = _join_within_tasks(store(edges, f"{scratch}/edges-{step}"), batches_at_once)
+            edges = store(edges, f"{scratch}/joined-{step}")
             if _all_stars(edges):
                 return cut_lineage(edges)
             edges = _merge_parents(store(_skip_parents(edges), f"{scratch}/skipped-{step}"))
 
 
 def _join_within_tasks(edges: DataFrame, batches_at_once: int) -> DataFrame:
-    """Turn each lot of edges into the stars of the components that it forms by itself."""
+    """Turn each lot of stored edges into the stars of the components that it forms by itself.
+
+    Fuller lots connect more, so there are no more tasks than lots, however finely the edges were partitioned.
+    """
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while lot := list(islice(batches, batches_at_once)):
@@ -52,7 +57,8 @@ def _join_within_tasks(edges: DataFrame, batches_at_once: int) -> DataFrame:
             has_parent = ids != ids[root]
             yield pa.record_batch([ids[has_parent], ids[root][has_parent]], ["node", "parent"])
 
-    return edges.mapInArrow(to_stars, edges.schema)
+    lots = 1 + edges.count() // (batches_at_once * _EDGES_PER_BATCH)
+    return edges.coalesce(lots).mapInArrow(to_stars, edges.schema)
 
 
 def _skip_parents(edges: DataFrame) -> DataFrame:
