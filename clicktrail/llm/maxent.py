@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.arrays import as_lists, as_structs, mix, offsets_of, positions, run_sums
-from clicktrail.llm.text import chunks, distinct, per_text, split_words, utf8_bytes, whole_text
+from clicktrail.llm.text import CHUNK_BYTES, chunks, distinct, per_text, split_words, utf8_bytes, whole_text
 from clicktrail.llm.vocabulary import count_words, frequent_words
 from clicktrail.sources.files import cut_lineage
 
@@ -61,18 +61,24 @@ class Softmaxes:
 
     def descend(self, tokens: pa.Array, codes: np.ndarray, offsets: np.ndarray, rate: float) -> None:
         """Take gradient steps over texts, in place. A feature's steps shrink as it is seen more often."""
+        # Adding to rows that may repeat costs the same for any cell, so two weights pass as one complex number.
+        cells = self.weights if len(self.prior) % 2 else self.weights.view(np.complex64)
+        numbers = np.arange(cells.size).reshape(cells.shape)
         for at, group, target, rows in self._choices(tokens, codes, offsets):
             gradient = self._probabilities(group, rows)
             gradient[np.arange(len(at)), target] -= 1
-            for row in rows:
-                before = self.visits[row]
-                np.add.at(self.visits, row, 1.0)
-                # The first term keeps a feature that fills the whole step from moving a logit by more than one.
-                step = -1 / (self.visits[row] - before + np.sqrt(before + 100) / rate)
-                _add_to_rows(self.weights, row, gradient * step.astype(np.float32)[:, None])
+            before = self.visits.take(rows)
+            np.add.at(self.visits, rows.ravel(), 1.0)
+            # The first term keeps a feature that fills the whole step from moving a logit by more than one.
+            steps = -1 / (self.visits.take(rows) - before + np.sqrt(before + 100) / rate)
+            for row, step in zip(rows, steps.astype(np.float32)):
+                moves = np.einsum("ij,i->ij", gradient, step).view(cells.dtype)
+                np.add.at(cells.ravel(), numbers.take(row, axis=0).ravel(), moves.ravel())
 
     def _probabilities(self, group: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        logits = self.weights.take(rows, axis=0).sum(axis=0)
+        logits = self.weights.take(rows[0], axis=0)
+        for row in rows[1:]:
+            logits += self.weights.take(row, axis=0)
         shares = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
         shares *= self.prior.take(group, axis=0)
         shares /= np.einsum("ij->i", shares)[:, None]
@@ -82,14 +88,15 @@ class Softmaxes:
         """Yield sparse batches: the tokens' places, their rows of the prior, the right outcomes, and the features."""
         width, section = len(self.prior), len(self.weights) // (2 * len(FEATURES))
         symbols = pc.index_in(tokens, self.words).fill_null(-width).to_numpy().astype(np.int64) + width
-        classes, members = np.divmod(symbols[codes], width)
-        histories = _histories(np.where(symbols > 0, symbols, -_endings(tokens))[codes], offsets)
-        sections = section * np.arange(len(FEATURES))[:, None]
+        classes, members = (part.take(codes) for part in np.divmod(symbols, width))
+        histories = _histories(np.where(symbols > 0, symbols, -_endings(tokens)), codes, offsets, section)
+        sections, wrapped = section * np.arange(len(FEATURES))[:, None], np.arange(section + width) % section
         for first in range(0, len(codes), _TOKENS_PER_STEP):
-            at = np.arange(first, min(first + _TOKENS_PER_STEP, len(codes)))
-            yield at, np.zeros_like(at), classes[at], histories[:, at] % section + sections
-            at = at[classes[at] > 0]
-            rows = (histories[:, at] + classes[at]) % section + sections + section * len(FEATURES)
+            batch = slice(first, min(first + _TOKENS_PER_STEP, len(codes)))
+            at = np.arange(batch.start, batch.stop)
+            yield at, np.zeros_like(at), classes[batch], histories[:, batch] + sections
+            at = first + np.flatnonzero(classes[batch])
+            rows = wrapped.take(histories.take(at, axis=1) + classes[at]) + (sections + section * len(FEATURES))
             yield at, classes[at], members[at], rows
 
 
@@ -160,7 +167,8 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
             rare=as_lists(offsets_of(run_sums(is_rare, offsets)), strings.cast(pa.string()).take(codes[is_rare])),
         )
 
-    scored = per_text(text, score_chunk, "n_tokens long, base double, lift double, rare array<string>")
+    # Arrow indexes the frequent words anew for every chunk, so these are larger than usual.
+    scored = per_text(text, score_chunk, "n_tokens long, base double, lift double, rare array<string>", 2 * CHUNK_BYTES)
     partial = docs.select(F.col(id_column).alias("id"), scored.alias("scored")).select("id", "scored.*")
     # Row numbers are only safe to join on once they are stored.
     partial = cut_lineage(partial.withColumn("row", F.monotonically_increasing_id()))
@@ -184,14 +192,6 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
     )
 
 
-def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add in place, also where rows repeat. The cost is per cell, so two cells pass as one complex number."""
-    if table.shape[1] % 2 == 0:
-        table, values = table.view(np.complex64), values.view(np.complex64)
-    cells = (rows * table.shape[1])[:, None] + np.arange(table.shape[1])
-    np.add.at(table.ravel(), cells.ravel(), values.ravel())
-
-
 def _base_probability(count, tokens: int, types: int):
     return (count + SMOOTHING) / (tokens + SMOOTHING * (types + 1))
 
@@ -225,16 +225,14 @@ def _endings(tokens: pa.Array) -> np.ndarray:
     return 1 + 256 * data[np.maximum(offsets[1:] - 2, offsets[:-1])].astype(np.int64) + data[offsets[1:] - 1]
 
 
-def _histories(context: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hash, for each feature and token, the words that it looks back on. Before a text's start they are zero."""
-    place = positions(offsets)
-    hashed = []
-    for distances in FEATURES:
-        state = np.zeros(len(context), np.uint64)
-        for distance in distances:
-            state = mix(state, np.where(place >= distance, np.roll(context, distance), 0))
-        hashed.append((state >> np.uint64(33)).astype(np.int32))
-    return np.stack(hashed)
+def _histories(context: np.ndarray, codes: np.ndarray, offsets: np.ndarray, rows: int) -> np.ndarray:
+    """Hash to a row, for each feature and token, the words that it looks back on. Before a text there are none."""
+    place, looked_back = positions(offsets), {}
+    for distance in set().union(*FEATURES):
+        looked_back[distance] = np.roll(mix(context, distance).astype(np.uint32).take(codes), distance)
+        looked_back[distance][place < distance] = 0
+    hashes = np.stack([sum(looked_back[distance] for distance in distances) for distances in FEATURES])
+    return hashes.astype(np.int64) * rows >> 32
 
 
 def _train_phase(texts: DataFrame, start: Softmaxes, rate: float) -> Softmaxes:
