@@ -9,6 +9,7 @@ replicas disagree, and looks at single records only in the ranges where the desc
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,19 +32,19 @@ def merkle_trees(records: DataFrame, shape: TreeShape = TreeShape()) -> DataFram
 
     A node is sound if all records below it are. Ranges in which no record begins have no node.
     """
-    # All levels are grouped within a file, so they share this one shuffle.
-    below = records.repartition("replica", "file").withColumnRenamed("offset", "node")
-    levels = []
-    for level in range(shape.height + 1):
+
+    def above(nodes: DataFrame, level: int) -> DataFrame:
         children = F.sort_array(F.collect_set(F.format_string("%020d:%s", "node", "hash")))
         digest = F.sha2(F.concat_ws(" ", F.lit(str(level)), children), 256)
-        below = (
-            below.groupBy("replica", "file", _parent(level, shape).alias("parent"))
+        return (
+            nodes.groupBy("replica", "file", _parent(level, shape).alias("parent"))
             .agg(digest.alias("hash"), F.min("sound").alias("sound"))
-            .withColumnRenamed("parent", "node")
+            .select("replica", "file", F.lit(level).alias("level"), F.col("parent").alias("node"), "hash", "sound")
         )
-        levels.append(below.withColumn("level", F.lit(level)))
-    return reduce(DataFrame.union, levels).select("replica", "file", "level", "node", "hash", "sound")
+
+    # The records are read once. The far fewer ranges are stored, and all higher levels share one shuffle of them.
+    ranges = cut_lineage(above(records.withColumnRenamed("offset", "node"), 0)).repartition("replica", "file")
+    return reduce(DataFrame.union, accumulate(range(1, shape.height + 1), above, initial=ranges))
 
 
 def disputed_ranges(trees: DataFrame, replicas: int, shape: TreeShape = TreeShape()) -> DataFrame:
