@@ -16,6 +16,7 @@ def align(tree: Sequence, seed: Sequence) -> dict[tuple[int, ...], str]:
     """Name every node of ``tree``, given by its path, after its partner in ``seed``. The roots are partners.
 
     A node without a partner is named after its parent and its label, so like additions to two trees get one name.
+    Each node is listed before its children.
     """
     names = {}
 

@@ -7,6 +7,9 @@ and a slot that only rotates a few texts, such as adverts, is as good as constan
 What varies is content, as far as it belongs to the article: reader comments and teasers vary too, and no count
 can tell them apart. So of the varying blocks, those stay that the page's own markup ranks highest and
 that lie in the container which holds both the headline and the bulk of the text.
+
+Pages are parsed where they are read, so HTML is never shuffled. Induction works on their outlines, and if the
+wrappers are too many to broadcast, only the outlines and the blocks outside the furniture travel to them.
 """
 
 import json
@@ -15,19 +18,18 @@ from collections.abc import Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm import dom
 from clicktrail.llm.frames import attach
-from clicktrail.llm.text import per_text, python_strings, whole_text
+from clicktrail.llm.outlines import Entry, key_of, outline, read_entries
+from clicktrail.llm.text import python_strings
 from clicktrail.llm.tree_matching import align
-from clicktrail.operators.skew import with_group_totals
-from clicktrail.sources.files import cut_lineage
+from clicktrail.operators.skew import look_up, with_group_totals
+from clicktrail.sources.files import cut_lineage, scratch_dir, store
 
-# The seed is the commonest shape among this many pages. It only names the slots; all pages are counted.
-SEED_CANDIDATES = 9
+# The seed is the commonest shape among the pages of a host, of those that aren't longer than this.
 MAX_SEED_CHARS = 20_000
 
 # A text is constant if it is on this share of the pages that have its slot...
@@ -42,18 +44,24 @@ LAYOUT_SHARE = 0.01
 # Entries that every page, and every slot of a page, adds once, so that one aggregation counts those too.
 _ANY = 0
 
+# A block, the key of its slot, and the key of its text in this slot.
+Slotted = tuple[Entry, int, int]
+
 
 def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Store one wrapper per ``host``: its ``seed`` tree and the keys of its ``template`` and ``fixed`` blocks.
 
     Pages with the same text outside their furniture count once, so copies don't turn an article into template.
     """
-    pages = pages.select(_host(url).alias("host"), whole_text(html).alias("html")).where(F.col("host").isNotNull())
-    seeds = cut_lineage(_seeds(pages))
+    hosted = pages.where(_host(url).isNotNull()).select(_host(url).alias("host"), outline(html).alias("page"))
     fillings = F.arrow_udf(_fillings, "page long, entries array<struct<slot long, text long>>").asNondeterministic()
-    filled = attach(pages, {"host": F.col("host")}, seeds, "seed").select("host", fillings("html", "seed").alias("of"))
-    counts = filled.select("host", "of.page", F.inline("of.entries")).distinct().groupBy("host", "slot", "text").count()
-    return cut_lineage(seeds.join(_template_keys(cut_lineage(counts)), "host", "left"))
+    with scratch_dir(pages.sparkSession, "wrappers") as scratch:
+        outlines = store(hosted.select("host", "page.shape", "page.entries"), f"{scratch}/outlines")
+        seeds = store(_seeds(outlines), f"{scratch}/seeds")
+        filled = look_up(outlines, seeds, ["host"]).select("host", fillings("shape", "entries", "seed").alias("of"))
+        entries = filled.select("host", "of.page", F.inline("of.entries")).distinct()
+        counts = store(entries.groupBy("host", "slot", "text").count(), f"{scratch}/counts")
+        return cut_lineage(seeds.join(_template_keys(counts), "host", "full"))
 
 
 def extract_main_text(
@@ -66,9 +74,16 @@ def extract_main_text(
     only its markup decides. Repeated rows get the same result.
     """
     wrappers = induce_wrappers(pages, url, html) if wrappers is None else wrappers
-    content = F.arrow_udf(_content, "blocks array<string>, n_template int").asNondeterministic()
-    keys = {"host": _host(url), "html": whole_text(html)}
-    return attach(pages, keys, wrappers, content("html", "seed", "template", "fixed"), unpack=True)
+    choose = F.arrow_udf(_choose_blocks, "numbers array<int>, n_template int").asNondeterministic()
+    choice = choose("page.shape", "page.entries", "seed", "template", "fixed")
+
+    def with_texts(chosen: Column) -> Column:
+        blocks = F.transform(chosen["numbers"], lambda number: F.col("page.texts")[number])
+        return F.struct(blocks.alias("blocks"), chosen["n_template"].alias("n_template"))
+
+    keys = {"host": _host(url), "page": outline(html, with_texts=True)}
+    # As the argument of a lambda, the choice is made once for both of its fields.
+    return attach(pages, keys, wrappers, F.transform(F.array(choice), with_texts)[0], unpack=True)
 
 
 def _host(url: str) -> Column:
@@ -77,15 +92,10 @@ def _host(url: str) -> Column:
     return F.when(name != "", F.xxhash64(name))
 
 
-def _seeds(pages: DataFrame) -> DataFrame:
-    def shapes(chunk: pa.Array) -> pa.Array:
-        return pa.array([json.dumps(dom.parse(page)[0]) for page in python_strings(chunk)], pa.string())
-
-    # Spark applies the limit within each task first, so only a few pages per host are shuffled.
-    lot = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("html")))
-    candidates = pages.withColumn("lot", lot).where(F.col("lot") <= SEED_CANDIDATES)
-    shaped = candidates.select("host", per_text("html", shapes, "string").alias("seed"))
-    return shaped.where(F.length("seed") <= MAX_SEED_CHARS).groupBy("host").agg(F.mode("seed", True).alias("seed"))
+def _seeds(outlines: DataFrame) -> DataFrame:
+    """A host without a seed still gets a wrapper, whose slots are named by the labels that lead to them."""
+    shapes = outlines.where(F.length("shape") <= MAX_SEED_CHARS).groupBy("host", "shape").count()
+    return shapes.groupBy("host").agg(F.max(F.struct("count", "shape"))["shape"].alias("seed"))
 
 
 def _template_keys(counts: DataFrame) -> DataFrame:
@@ -109,43 +119,41 @@ def _template_keys(counts: DataFrame) -> DataFrame:
     )
 
 
-def _key(text: str, within: int = 0) -> int:
-    return xxhash.xxh64_intdigest(text.encode(), within) >> 1
-
-
-def _slotted(pages: pa.Array, seeds: pa.Array) -> Iterator[list[tuple[dom.Block, int, int]]]:
-    """For each page, list its blocks with the key of their slot and that of their text in this slot."""
+def _slotted(shapes: pa.Array, entries: pa.Array, seeds: pa.Array) -> Iterator[list[Slotted]]:
+    """Put the blocks of each page in their slots. Pages of one shape and seed share an alignment."""
     alignments = {}
-    for page, seed in zip(pages, python_strings(seeds.fill_null('["", []]'))):
-        shape, blocks = dom.parse(page.as_py())
+    for shape, listed, seed in zip(*map(python_strings, (shapes, entries, seeds.fill_null('["", []]')))):
         if (slots := alignments.get((seed, shape))) is None:
-            names = align(shape, json.loads(seed))
-            slots = alignments[seed, shape] = {path: _key(name) for path, name in names.items()}
-        yield [(block, slot := slots[block.node.path], _key(block.text, slot)) for block in blocks]
+            names = align(json.loads(shape), json.loads(seed))
+            slots = alignments[seed, shape] = [key_of(f"\n{name}") for name in names.values()]
+        # No block holds a line feed, so a text never cancels the name of its slot.
+        yield [(block, slots[block.node], slots[block.node] ^ block.text) for block in read_entries(listed)]
 
 
-def _fillings(pages: pa.Array, seeds: pa.Array) -> pa.Array:
+def _fillings(shapes: pa.Array, entries: pa.Array, seeds: pa.Array) -> pa.Array:
     filled = []
-    for blocks in _slotted(pages, seeds):
-        own_text = "\n".join(block.text for block, _, _ in blocks if block.region != dom.FURNITURE)
-        entries = {(_ANY, _ANY)} | {(slot, each) for _, slot, text in blocks for each in (text, _ANY)}
-        filled.append((_key(own_text), list(entries)))
-    entry = pa.struct({"slot": pa.int64(), "text": pa.int64()})
-    return pa.array(filled, pa.struct({"page": pa.int64(), "entries": pa.list_(entry)}))
+    for blocks in _slotted(shapes, entries, seeds):
+        own_texts = [block.text for block, _, _ in blocks if block.region != dom.FURNITURE]
+        pairs = {(_ANY, _ANY)} | {(slot, each) for _, slot, text in blocks for each in (text, _ANY)}
+        filled.append((key_of(str(own_texts)), list(pairs)))
+    pair = pa.struct({"slot": pa.int64(), "text": pa.int64()})
+    return pa.array(filled, pa.struct({"page": pa.int64(), "entries": pa.list_(pair)}))
 
 
-def _content(pages: pa.Array, seeds: pa.Array, templates: pa.Array, fixed_texts: pa.Array) -> pa.Array:
+def _choose_blocks(
+    shapes: pa.Array, entries: pa.Array, seeds: pa.Array, templates: pa.Array, fixed_texts: pa.Array
+) -> pa.Array:
     keys = (lists.fill_null([]).to_numpy(zero_copy_only=False) for lists in (templates, fixed_texts))
-    content = []
-    for blocks, template, fixed in zip(_slotted(pages, seeds), *keys):
+    chosen = []
+    for blocks, template, fixed in zip(_slotted(shapes, entries, seeds), *keys):
         varying = _varying(blocks, set(template.tolist()), set(fixed.tolist()))
-        content.append(([block.text for block in _main_blocks(varying)], len(blocks) - len(varying)))
-    return pa.array(content, pa.struct({"blocks": pa.list_(pa.string()), "n_template": pa.int32()}))
+        chosen.append(([block.number for block in _main_blocks(varying)], len(blocks) - len(varying)))
+    return pa.array(chosen, pa.struct({"numbers": pa.list_(pa.int32()), "n_template": pa.int32()}))
 
 
-def _varying(blocks: list[tuple[dom.Block, int, int]], template: set[int], fixed: set[int]) -> list[dom.Block]:
+def _varying(blocks: list[Slotted], template: set[int], fixed: set[int]) -> list[Entry]:
     """The blocks that aren't template. An article that is mostly fixed is one of many near copies, and stays whole."""
-    article = [(len(block.text), text in fixed) for block, _, text in blocks if block.region == dom.ARTICLE]
+    article = [(block.size, text in fixed) for block, _, text in blocks if block.region == dom.ARTICLE]
     if 2 * sum(size for size, is_fixed in article if is_fixed) > sum(size for size, _ in article):
         fixed = set()
     return [
@@ -155,14 +163,14 @@ def _varying(blocks: list[tuple[dom.Block, int, int]], template: set[int], fixed
     ]
 
 
-def _main_blocks(varying: list[dom.Block]) -> list[dom.Block]:
+def _main_blocks(varying: list[Entry]) -> list[Entry]:
     """The blocks of the best region, without menus, in the headline's and the bulk's container or one just like it."""
     best = max([dom.UNMARKED, *(block.region for block in varying)])
     blocks = [block for block in varying if block.region == best and (best == dom.ARTICLE or not block.is_mostly_links)]
     sizes = Counter()
     for block in blocks:
-        sizes[block.node.containers] += len(block.text) * (block.node.tag != "h1")
-    labels = {containers: [label for label, _ in containers] for containers in sizes}
-    headlines = [labels[block.node.containers] for block in blocks if block.node.tag == "h1"]
+        sizes[block.container] += 0 if block.is_headline else block.size
+    labels = {block.container: block.labels for block in blocks}
+    headlines = [block.labels for block in blocks if block.is_headline]
     scope = commonprefix([*headlines, labels[max(sizes, key=sizes.get)]]) if headlines else []
-    return [block for block in blocks if labels[block.node.containers][: len(scope)] == scope]
+    return [block for block in blocks if block.labels[: len(scope)] == scope]

@@ -6,7 +6,7 @@ import re
 
 from clicktrail.llm import plans
 from clicktrail.llm.tree_matching import align, matching_size
-from clicktrail.llm.wrappers import extract_main_text
+from clicktrail.llm.wrappers import MAX_SEED_CHARS, extract_main_text
 from tests.helpers import NO_BROADCAST, frame, settings
 from tests.llm.corpus import prose, records, stored, with_clashing_columns
 
@@ -68,6 +68,22 @@ def test_what_the_pages_of_a_host_share_is_template(spark):
         assert extracted(spark, [*pages, ("http://other.example", "<div>Welcome</div>")]) == [*expected, ["Welcome"]]
 
 
+def test_a_host_whose_pages_are_too_intricate_for_a_seed_still_gets_a_template(spark):
+    rng = random.Random(1)
+    grid = "".join(f"<div class={prose(rng, 1)}></div>" for _ in range(MAX_SEED_CHARS // 10))
+    stories = [prose(rng, 20) for _ in range(6)]
+    pages = [("http://grid.example", f"<div>Welcome</div>{grid}<p>{story}") for story in stories]
+    assert extracted(spark, pages) == [[story] for story in stories]
+
+
+def test_html_is_not_shuffled_when_the_wrappers_cannot_be_broadcast(spark, sample_dir):
+    with settings(spark, NO_BROADCAST):
+        texts = plans.main_texts(spark, sample_dir)
+        plan = spark._jvm.PythonSQLUtils.explainString(texts._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not any("html#" in columns for columns in shuffled)
+
+
 def test_the_job_gives_exactly_the_articles(spark, sample_dir):
     pages = [page["html"] for page in stored(sample_dir, "pages")]
     articles = [re.search("<article>(.*)</article>", page, re.DOTALL)[1] for page in pages]
