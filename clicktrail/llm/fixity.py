@@ -60,7 +60,7 @@ def disputed_ranges(trees: DataFrame, replicas: int, shape: TreeShape = TreeShap
 
 
 def audit(archives: DataFrame, replicas: Sequence[str], shape: TreeShape = TreeShape()) -> DataFrame:
-    """Locate the damage in files given as ``replica``, ``file`` and ``content``. Other replicas are ignored.
+    """Locate damage in files given as ``replica``, ``file`` and ``content`` or ``uri``. Other replicas are ignored.
 
     Each file and replica gets its ``root`` hash, null if it lacks the file, and either one row with the ``status``
     ``intact``, or one row per faulty record with its ``record_id``, ``offset`` and ``length``:

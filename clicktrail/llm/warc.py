@@ -3,24 +3,32 @@
 import base64
 import hashlib
 import re
+import string
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.sources.files import Folder
 
+WARC_FILES = "*.{warc,warc.gz}"
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _RECORD_END = b"\r\n\r\n"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/\d")
+_LONGEST_START = len("WARC/1")
 _HEADER = re.compile(rb"WARC/\d+\.\d+\r\n(?:[^\r\n]++\r\n)++\r\n")
 _FIELD = re.compile(rb"\n(content-length|warc-record-id|warc-block-digest):[ \t]*([^\r]*)", re.IGNORECASE)
 
-# Compressed records are read and inflated in pieces of these sizes, so a huge one needs no more memory.
+# Files are fetched, read and inflated in pieces of these sizes, so a huge file or record needs no more memory.
+_FETCH_BYTES = 2**23
 _READ_BYTES = 2**16
 _INFLATE_BYTES = 2**20
 
@@ -33,56 +41,116 @@ _RECORD = {
 }
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str], pattern: str = "*.{warc,warc.gz}") -> DataFrame:
-    """Give the ``replica``, the ``file`` below its folder and the ``content`` of all WARC files.
+class FileBytes:
+    """Slices of an open file, served from a window that moves along it."""
 
-    A task holds one file at a time. Spark reads none above 2 GB, which is twice the size that the standard advises.
+    def __init__(self, file: pa.NativeFile, window_bytes: int = _FETCH_BYTES):
+        self._file, self._size, self._window_bytes = file, file.size(), window_bytes
+        self._start, self._window = 0, memoryview(b"")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> memoryview:
+        start, stop, _ = span.indices(self._size)
+        if start < self._start or stop > self._start + len(self._window):
+            fetched = self._file.read_at(max(stop - start, self._window_bytes), start)
+            self._start, self._window = start, memoryview(fetched)
+        return self._window[start - self._start : stop - self._start]
+
+
+def list_replicas(spark: SparkSession, folders: Mapping[str, str], pattern: str = WARC_FILES) -> DataFrame:
+    """Give the ``replica``, the ``file`` below its folder and the ``uri`` of all WARC files, without reading them.
+
+    Tasks then stream the files through Arrow's file systems (mounted disks, HDFS, S3 and the like), in a few
+    megabytes of memory whatever their size. Like all of Spark's readers, this passes over empty files.
     """
+    return _replica_files(spark, folders, pattern).drop("content")
 
-    def read(replica: str, folder: str) -> DataFrame:
-        files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-        below = F.substr("path", F.lit(len(Folder(spark, folder).uri) + 2))
-        return files.select(F.lit(replica).alias("replica"), below.alias("file"), "content")
 
-    return reduce(DataFrame.union, map(read, folders, folders.values()))
+def read_replicas(spark: SparkSession, folders: Mapping[str, str], pattern: str = WARC_FILES) -> DataFrame:
+    """Like :func:`list_replicas` with the ``content`` in place of the ``uri``, for stores that only Spark can reach.
+
+    A task holds one file at a time. Spark reads none above 2 GB, which is twice the size that the standard advises.
+    """
+    return _replica_files(spark, folders, pattern).drop("uri")
 
 
 def hash_records(archives: DataFrame) -> DataFrame:
     """Give ``replica``, ``file``, ``offset``, ``length``, ``record_id``, ``sound`` and the SHA-256 ``hash`` per record.
 
+    The bytes of a file are in the column ``content`` or, if there is no such column, at its ``uri``.
+
     Every stored byte is in exactly one record. A record is sound if its header, its length, its end, and its
     gzip checksum and block digest where it has them, are right. One that isn't reaches up to the next readable
-    header. Null or empty content is one empty record that isn't sound, and a null file name is the empty one.
+    header. Null or empty content is one empty record that isn't sound, as is a null address. A null file name
+    is the empty one.
     """
+    source = "content" if "content" in archives.columns else "uri"
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, content in enumerate(batch["content"]):
-                for records in batched(split_records(memoryview(content.as_buffer()).cast("B")), 10_000):
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            with _opened(file[source][0]) as data:
+                for records in batched(split_records(data), 10_000):
                     columns = [pa.array(column, kind) for column, kind in zip(zip(*records), _RECORD.values())]
-                    names = batch.select(["replica", "file"]).take([row] * len(records))
+                    names = file.select(["replica", "file"]).take([0] * len(records))
                     yield pa.record_batch([*names.columns, *columns], [*names.column_names, *_RECORD])
 
-    files = archives.select(
-        "replica", F.coalesce("file", F.lit("")).alias("file"), F.coalesce("content", F.lit(b"")).alias("content")
-    )
+    files = archives.select("replica", F.coalesce("file", F.lit("")).alias("file"), source)
     schema = "replica string, file string, offset long, length long, record_id string, sound boolean, hash string"
     return files.mapInArrow(split, schema)
 
 
-def split_records(data: memoryview) -> Iterator[tuple[int, int, str | None, bool, str]]:
+def split_records(data: memoryview | FileBytes) -> Iterator[tuple[int, int, str | None, bool, str]]:
     """The offset, length, id, soundness and hash of each record of one file."""
     at = 0
     while True:
         check, end = _read_record(data, at)
         if not check.is_sound:
-            starts = (match.start() for match in _START.finditer(data, at + 1))
-            end = next((start for start in starts if _read_record(data, start)[0].has_header), len(data))
-        yield at, end - at, check.record_id, check.is_sound, hashlib.sha256(data[at:end]).hexdigest()
+            end = next((start for start in _starts(data, at + 1) if _read_record(data, start)[0].has_header), len(data))
+        hasher = hashlib.sha256()
+        for piece in _pieces(data, at, end):
+            hasher.update(piece)
+        yield at, end - at, check.record_id, check.is_sound, hasher.hexdigest()
         if (at := end) == len(data):
             return
 
 
+def _replica_files(spark: SparkSession, folders: Mapping[str, str], pattern: str) -> DataFrame:
+    def read(replica: str, folder: str) -> DataFrame:
+        files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+        below = F.substr("path", F.lit(len(Folder(spark, folder).uri) + 2))
+        uri = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:")
+        return files.select(F.lit(replica).alias("replica"), below.alias("file"), uri.alias("uri"), "content")
+
+    return reduce(DataFrame.union, map(read, folders, folders.values()))
+
+
+@contextmanager
+def _opened(source: pa.Scalar) -> Iterator[memoryview | FileBytes]:
+    """The bytes of a file that is given by its content or by its address."""
+    if not source.is_valid:
+        yield memoryview(b"")
+    elif isinstance(source, pa.StringScalar):
+        # Spark leaves letters beyond ASCII in an address as they are, but Arrow wants them escaped.
+        file_system, path = FileSystem.from_uri(quote(source.as_py(), safe=string.punctuation))
+        with file_system.open_input_file(path) as file:
+            yield FileBytes(file)
+    else:
+        yield memoryview(source.as_buffer()).cast("B")
+
+
+def _pieces(data: memoryview | FileBytes, start: int, end: int) -> Iterator[memoryview]:
+    return (data[at : min(at + _READ_BYTES, end)] for at in range(start, min(end, len(data)), _READ_BYTES))
+
+
+def _starts(data: memoryview | FileBytes, first: int) -> Iterator[int]:
+    """The offsets from ``first`` on at which a record may begin. Pieces overlap, so that none is cut in two."""
+    for at in range(first, len(data), _READ_BYTES):
+        matches = _START.finditer(data[at : at + _READ_BYTES + _LONGEST_START])
+        yield from (at + match.start() for match in matches if match.start() < _READ_BYTES)
+
+
 class _RecordCheck:
     """Holds the bytes of a record, which are fed in pieces, against what its header says."""
 
@@ -115,11 +183,12 @@ class _RecordCheck:
         return self._digest.rstrip(b"=") == base64.b32encode(self._hasher.digest()).lower().rstrip(b"=")
 
 
-def _read_record(data: memoryview, at: int) -> tuple[_RecordCheck, int]:
+def _read_record(data: memoryview | FileBytes, at: int) -> tuple[_RecordCheck, int]:
     """Check the record that begins at an offset, and tell where it ends if it is sound."""
     if data[at : at + len(_GZIP_MAGIC)] != _GZIP_MAGIC:
         check = _RecordCheck(data[at : at + _READ_BYTES])
-        check.feed(data[at : at + check.size])
+        for piece in _pieces(data, at, at + check.size):
+            check.feed(piece)
         return check, at + check.size
     inflater, check = zlib.decompressobj(wbits=31), None
     try:

@@ -4,14 +4,16 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clicktrail.llm.fixity import TreeShape, audit, disputed_ranges, merkle_trees
-from clicktrail.llm.warc import hash_records, read_replicas, split_records
+from clicktrail.llm.warc import FileBytes, hash_records, list_replicas, read_replicas, split_records
 from clicktrail.sources.files import cut_lineage
 from tests.helpers import frame, rows
 from tests.llm.corpus import with_clashing_columns
@@ -53,11 +55,33 @@ def test_large_empty_and_nested_records_are_sound(pack):
     assert [each[2:4] for each in found] == [(f"<{n}>", True) for n in range(4)]
 
 
-def test_every_kind_of_damage_is_located_in_stored_replicas(spark, tmp_path):
+@pytest.mark.parametrize("pack", [bytes, zipped])
+@pytest.mark.parametrize("gap", range(2**16 - 6, 2**16 + 3))
+def test_a_streamed_file_splits_like_a_whole_one_wherever_a_piece_ends(pack, gap):
+    members = [pack(record(0)), bytes(gap), pack(record(1, random.Random(0).randbytes(200_000))), pack(record(2))[:-9]]
+    whole = b"".join(members)
+    streamed = list(split_records(FileBytes(pa.BufferReader(whole), window_bytes=70_000)))
+    assert streamed == list(split_records(memoryview(whole)))
+    assert [each[-1] for each in streamed] == [hashlib.sha256(member).hexdigest() for member in members]
+    assert [each[3] for each in streamed] == [True, False, True, False]
+
+
+def test_a_streamed_record_is_never_held_whole():
+    file = pa.BufferReader(record(0, bytes(2**26)))
+    tracemalloc.start()
+    try:
+        assert [each[3] for each in split_records(FileBytes(file, window_bytes=2**20))] == [True]
+        assert tracemalloc.get_traced_memory()[1] < 2**22
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("reader", [list_replicas, read_replicas])
+def test_every_kind_of_damage_is_located_in_stored_replicas(spark, tmp_path, reader):
     plain = [record(number) for number in range(10, 50)]
     packed = list(map(zipped, plain))
     files = {"fine.warc.gz": packed, "2024/rot.warc.gz": packed, "edit.warc": plain, "gap.warc": plain}
-    files["lost.warc"] = plain[:1]
+    files |= {"lost.warc": plain[:1], "100% naïve #1+.warc": plain[:2]}
     blanked = record(13, bytes(len(plain[3].split(b"\r\n\r\n", 1)[1]) - 4))
     damage = {
         ("a", "2024/rot.warc.gz"): [*packed[:7], flipped(packed[7], 1), *packed[8:]],
@@ -72,7 +96,7 @@ def test_every_kind_of_damage_is_located_in_stored_replicas(spark, tmp_path):
             if members := damage.get((replica, name), members):
                 (tmp_path / replica / name).write_bytes(b"".join(members))
 
-    archives = read_replicas(spark, {replica: str(tmp_path / replica) for replica in "abc"})
+    archives = reader(spark, {replica: str(tmp_path / replica) for replica in "abc"})
     report = audit(archives, "abc", SHAPE)
     found = rows(report, "status", "replica", "file", "record_id", "offset", "restore_from", "root")
     size = len(plain[0])
