@@ -7,7 +7,8 @@ the item repeats a value, the document repeats its replacement. "Ann has 3 pens.
 has 7 pens. Bob sells 7", but not "Bob has 7 pens. Eve sells 2", which is another question.
 
 A Bloom filter of fixed size keeps nearly all windows of the corpus out of the join, and never one that matches.
-The benchmark itself is not broadcast, so it can be of any size.
+The benchmark itself is not broadcast, so it can be of any size. Texts with the same *pattern* of hits are aligned
+once, so a stock phrase that many items and many documents share doesn't pair each of those with each of these.
 """
 
 from collections.abc import Callable
@@ -22,6 +23,7 @@ from clicktrail.llm.arrays import as_lists, as_structs, mix, offsets_of, owners,
 from clicktrail.llm.frames import TEXT_KEY, attach, named, text_key
 from clicktrail.llm.slots import canonical_forms
 from clicktrail.llm.text import per_text
+from clicktrail.operators.skew import look_up
 from clicktrail.sources.files import cut_lineage
 
 # The filter has this many 64-bit words. A window's low bits choose the word, and three higher fields its bits.
@@ -68,15 +70,24 @@ def flag_contamination(
     and empty texts hold nothing, and such items are never found. Items that share an id, or have none, are
     searched apart and reported together.
     """
-    findings = _findings(docs, text, _item_windows(items, item_id, item_text, overlap), overlap)
+    findings = cut_lineage(_findings(docs, text, _item_windows(items, item_id, item_text, overlap), overlap))
     matches = F.coalesce("matches", F.array().cast(findings.schema["matches"].dataType))
     return attach(docs, text_key(text), findings, (F.size(matches) > 0).alias("contaminated"), matches.alias("matches"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
-    """Keep the rows, unchanged, in which :func:`flag_contamination` finds nothing with these options."""
-    flagged = flag_contamination(docs.select(F.struct("*").alias("row")), items, f"row.{text}", **options)
-    return flagged.where(~F.col("contaminated")).select("row.*")
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+    overlap: Overlap = Overlap(),
+) -> DataFrame:
+    """Keep the rows, unchanged, in which :func:`flag_contamination` finds nothing. No items are listed per text."""
+    findings = _findings(docs, text, _item_windows(items, item_id, item_text, overlap), overlap)
+    leaks = cut_lineage(findings.select(*TEXT_KEY, F.lit(True).alias("leaks")))
+    keyed = docs.select(F.struct("*").alias("row"), *named(text_key(text)))
+    return look_up(keyed, leaks, TEXT_KEY).where(F.col("leaks").isNull()).select("row.*")
 
 
 def _item_windows(items: DataFrame, item_id: str, text: str, overlap: Overlap) -> DataFrame:
@@ -90,24 +101,54 @@ def _item_windows(items: DataFrame, item_id: str, text: str, overlap: Overlap) -
 
 
 def _findings(docs: DataFrame, text: str, item_windows: DataFrame, overlap: Overlap) -> DataFrame:
-    """Store the ``matches`` of each different text that has any."""
+    """The ``matches`` of each different text that has any."""
+    hits = cut_lineage(_hits(docs, text, item_windows, overlap))
+    patterns = hits.dropDuplicates(["pattern"]).select("pattern", F.inline("hits"))
+    matches = cut_lineage(_matches(patterns, item_windows, overlap))
+    found = look_up(hits.select(*TEXT_KEY, "pattern"), matches, ["pattern"])
+    return found.where(F.col("matches").isNotNull()).drop("pattern")
+
+
+def _hits(docs: DataFrame, text: str, item_windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """Per different text, the windows that an item has too, counted from the first of their form, and their hash."""
+    verbatim, at = F.col("verbatim"), F.col("at")
+
+    def from_first(hit: Column) -> Column:
+        first = F.when(hit["verbatim"], F.col("first_verbatim")).otherwise(F.col("first_template"))
+        return hit.withField("at", hit["at"] - first).dropFields("verbatim")
+
+    return (
+        _likely_windows(docs, text, item_windows, overlap)
+        .join(item_windows, "window", "left_semi")
+        .groupBy(*TEXT_KEY)
+        .agg(
+            F.collect_set(F.struct("window", "verbatim", "at", "slots")).alias("hits"),
+            F.min(F.when(verbatim, at)).alias("first_verbatim"),
+            F.min(F.when(~verbatim, at)).alias("first_template"),
+        )
+        .select(*TEXT_KEY, F.sort_array(F.transform("hits", from_first)).alias("hits"))
+        .withColumn("pattern", F.xxhash64("hits"))
+    )
+
+
+def _matches(patterns: DataFrame, item_windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """From one row per ``pattern`` and hit, list the ``matches`` of each pattern that has any."""
     covered = F.sequence("item_at", F.col("item_at") + F.size("slots") - 1)
     replacements = F.arrays_zip("item_slots", "slots")
     alignments = (
-        _likely_windows(docs, text, item_windows, overlap)
-        .join(item_windows, "window")
-        .groupBy(*TEXT_KEY, "item_id", "item", "verbatim", "tokens", F.col("at") - F.col("item_at"))
+        patterns.join(item_windows, "window")
+        .groupBy("pattern", "item_id", "item", "verbatim", "tokens", F.col("at") - F.col("item_at"))
         .agg(_union(covered).alias("covered"), _union(replacements).alias("replacements"))
         .where(F.size(F.array_distinct("replacements.item_slots")) == F.size("replacements"))
     )
     coverage = F.col("covered") / F.col("tokens")
-    return cut_lineage(
-        alignments.groupBy(*TEXT_KEY, "item_id", "item", "verbatim", "tokens")
+    return (
+        alignments.groupBy("pattern", "item_id", "item", "verbatim", "tokens")
         .agg(F.size(_union(F.col("covered"))).alias("covered"))
         .where((F.col("covered") >= overlap.min_tokens) | (coverage >= overlap.min_share))
-        .groupBy(*TEXT_KEY, "item_id")
+        .groupBy("pattern", "item_id")
         .agg(F.max(F.struct(coverage.alias("coverage"), "verbatim")).alias("best"))
-        .groupBy(*TEXT_KEY)
+        .groupBy("pattern")
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "best.coverage", "best.verbatim"))).alias("matches"))
     )
 
@@ -117,7 +158,7 @@ def _union(elements: Column) -> Column:
 
 
 def _likely_windows(docs: DataFrame, text: str, item_windows: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows that pass the filter, once for all copies of a text."""
+    """The windows that pass the filter."""
     lengths = [length for (length,) in item_windows.select(F.size("item_slots")).distinct().collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows))
 
@@ -126,7 +167,7 @@ def _likely_windows(docs: DataFrame, text: str, item_windows: DataFrame, overlap
         return np.all([words >> (hashes >> shift & 63) & 1 for shift in _FILTER_SHIFTS], axis=0)
 
     listed = docs.select(*named(text_key(text)), _windows(text, lengths, wanted, overlap.min_literals).alias("windows"))
-    return listed.select(*TEXT_KEY, F.inline("windows")).drop("verbatim", "tokens").distinct()
+    return listed.select(*TEXT_KEY, F.inline("windows"))
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:

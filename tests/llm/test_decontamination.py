@@ -2,7 +2,7 @@
 
 import random
 
-from clicktrail.llm import plans
+from clicktrail.llm import decontamination, plans
 from clicktrail.llm.decontamination import drop_contaminated, flag_contamination
 from tests.helpers import NO_BROADCAST, frame, settings
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, records, stored, with_clashing_columns
@@ -47,6 +47,23 @@ def test_items_are_found_verbatim_and_with_consistent_new_values(spark):
     assert [row["matches"][0]["coverage"] for row in found[:2]] == [1, 24 / 25]
 
 
+def test_a_stock_phrase_is_aligned_once_for_all_the_documents_that_have_it(spark, monkeypatch):
+    rng, stock = random.Random(1), "choose the one answer that fits the question best"
+    questions = [f"{stock} {prose(rng, 30, 'bb')}" for _ in range(300)]
+    texts = [f"{'12.5 ka ' * (n % 7)}{prose(rng, 5 + n % 11)} {stock} {prose(rng, 9)}" for n in range(900)]
+    aligned, align = [], decontamination._matches
+
+    def counted(patterns, *others):
+        aligned.append(patterns.select("pattern").distinct().count())
+        return align(patterns, *others)
+
+    monkeypatch.setattr(decontamination, "_matches", counted)
+    with settings(spark, NO_BROADCAST):
+        docs = with_clashing_columns(numbered(spark, [*texts, questions[5]]))
+        kept = records(drop_contaminated(docs, items(spark, list(enumerate(questions)))))
+    assert [row["text"] for row in kept] == texts and aligned == [2]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(numbered(spark, ODD_TEXTS), items(spark, [])).count() == len(ODD_TEXTS)
 
