@@ -1,9 +1,9 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
 A text is its words, with A-Z in lower case, followed by one end token. The probability of a token is that of
-its class given the words before, times that of the token within its class. Frequent words are dealt into
-classes by rank, and both factors are softmaxes over hashed n-gram and skip features. All other words form one
-more class, within which their exact corpus counts decide.
+its class given the words before, times that of its *symbol* within the class. Both factors are softmaxes over
+hashed n-gram and skip features. A frequent word is a symbol of its own. The other words share one symbol per
+ending, which tells much about their language and part of speech, and within it their exact corpus counts decide.
 
 The softmaxes start from the smoothed unigram model, the *base*. So the model's score is the base score plus
 what the features add, and only the base needs the vocabulary, which grows with the corpus and stays a table.
@@ -32,6 +32,10 @@ SMOOTHING = 0.1
 # How far back the words of each feature lie: a bigram, a trigram, and skips over one and two words.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
+# This many of the classes hold frequent words, and the others hold endings.
+_WORD_CLASS_PERCENT = 75
+_ENDINGS = 1 + 256**2
+
 _TOKENS_PER_STEP = 2048
 _ROWS_PER_BLOCK = 128
 _MAX_LOGIT = 30
@@ -41,32 +45,35 @@ _MAX_LOGIT = 30
 class Softmaxes:
     """The part of the model that has a fixed size.
 
-    A *symbol* is the rank of a word in ``words``, plus the number of classes. Divided by that number it gives
-    the class and the member, and all other words are symbol 0. Row 0 of ``prior`` is the base's distribution
-    over classes, and row ``c`` that within class ``c``. ``weights`` has one row of logits per hashed feature.
+    A symbol is the rank of a word in ``words``, or else what ``endings`` has for its ending. Divided by the
+    number of classes it gives the class and the member. Row 0 of ``prior`` is the base's distribution over
+    classes, and row ``1 + c`` that within class ``c``. Each shared symbol leaves room for an unknown word, so
+    the base probabilities add up to a ``mass`` a little above one. ``weights`` has a row of logits per hashed feature.
     """
 
     words: pa.Array
+    endings: np.ndarray
     prior: np.ndarray
+    mass: float
     weights: np.ndarray
     visits: np.ndarray
 
     def lift(self, tokens: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """What the features add to the log10 probability of each text."""
-        lifts = np.zeros(len(codes))
+        lifts = np.full(len(codes), -np.log10(self.mass))
         for at, group, target, rows in self._choices(tokens, codes, offsets):
-            chosen = self._probabilities(group, rows)[np.arange(len(at)), target]
+            chosen = self._probabilities(group, rows)[np.arange(len(target)), target]
             lifts[at] += np.log10(chosen / self.prior[group, target])
         return run_sums(lifts, offsets)
 
     def descend(self, tokens: pa.Array, codes: np.ndarray, offsets: np.ndarray, rate: float) -> None:
         """Take gradient steps over texts, in place. A feature's steps shrink as it is seen more often."""
         # Adding to rows that may repeat costs the same for any cell, so two weights pass as one complex number.
-        cells = self.weights if len(self.prior) % 2 else self.weights.view(np.complex64)
+        cells = self.weights if self.weights.shape[1] % 2 else self.weights.view(np.complex64)
         numbers = np.arange(cells.size).reshape(cells.shape)
-        for at, group, target, rows in self._choices(tokens, codes, offsets):
+        for _, group, target, rows in self._choices(tokens, codes, offsets):
             gradient = self._probabilities(group, rows)
-            gradient[np.arange(len(at)), target] -= 1
+            gradient[np.arange(len(target)), target] -= 1
             before = self.visits.take(rows)
             np.add.at(self.visits, rows.ravel(), 1.0)
             # The first term keeps a feature that fills the whole step from moving a logit by more than one.
@@ -86,18 +93,17 @@ class Softmaxes:
 
     def _choices(self, tokens: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Yield sparse batches: the tokens' places, their rows of the prior, the right outcomes, and the features."""
-        width, section = len(self.prior), len(self.weights) // (2 * len(FEATURES))
-        symbols = pc.index_in(tokens, self.words).fill_null(-width).to_numpy().astype(np.int64) + width
+        width, section = self.weights.shape[1], len(self.weights) // (2 * len(FEATURES))
+        ranks, endings = pc.index_in(tokens, self.words).fill_null(-1).to_numpy(), _endings(tokens)
+        symbols = np.where(ranks < 0, self.endings[endings], ranks).astype(np.int64)
         classes, members = (part.take(codes) for part in np.divmod(symbols, width))
-        histories = _histories(np.where(symbols > 0, symbols, -_endings(tokens)), codes, offsets, section)
+        histories = _histories(np.where(ranks < 0, -endings, ranks), codes, offsets, section)
         sections, wrapped = section * np.arange(len(FEATURES))[:, None], np.arange(section + width) % section
         for first in range(0, len(codes), _TOKENS_PER_STEP):
-            batch = slice(first, min(first + _TOKENS_PER_STEP, len(codes)))
-            at = np.arange(batch.start, batch.stop)
-            yield at, np.zeros_like(at), classes[batch], histories[:, batch] + sections
-            at = first + np.flatnonzero(classes[batch])
-            rows = wrapped.take(histories.take(at, axis=1) + classes[at]) + (sections + section * len(FEATURES))
-            yield at, classes[at], members[at], rows
+            at = slice(first, first + _TOKENS_PER_STEP)
+            yield at, np.zeros_like(classes[at]), classes[at], histories[:, at] + sections
+            rows = wrapped.take(histories[:, at] + classes[at]) + (sections + section * len(FEATURES))
+            yield at, 1 + classes[at], members[at], rows
 
 
 @dataclass(frozen=True)
@@ -131,11 +137,8 @@ def train(
     counts = cut_lineage(count_words(docs, text, _all_tokens))
     tokens, types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     head = frequent_words(counts, frequent)
-    modelled = head[: (classes - 1) * classes]
-    shares = _base_probability(modelled["count"].to_numpy(), tokens, types)
-    rows = 2 * len(FEATURES) * rows_per_feature
-    words = modelled["word"].combine_chunks().cast(pa.large_string())
-    softmaxes = Softmaxes(words, _prior(shares, classes), np.zeros((rows, classes), np.float32), np.zeros(rows))
+    words = head[: classes * _WORD_CLASS_PERCENT // 100 * classes]
+    softmaxes = _untrained(words, counts, classes, rows_per_feature, tokens, types)
     texts = docs.select(F.col(text).alias("text"))
     # A task reads as many partitions as there are phases, so that it learns from a partition's worth of text.
     tasks = max(texts.rdd.getNumPartitions() // phases, docs.sparkSession.sparkContext.defaultParallelism)
@@ -196,12 +199,36 @@ def _base_probability(count, tokens: int, types: int):
     return (count + SMOOTHING) / (tokens + SMOOTHING * (types + 1))
 
 
+def _untrained(
+    frequent: pa.Table, counts: DataFrame, classes: int, rows_per_feature: int, tokens: int, types: int
+) -> Softmaxes:
+    """Deal out the symbols: to frequent words, to the commonest endings of the others, and one to all the rest."""
+    words, word_counts = frequent["word"].combine_chunks().cast(pa.large_string()), frequent["count"].to_numpy()
+    by_ending = _smoothed_counts_by_ending(counts, words, word_counts)
+    commonest = np.argsort(-by_ending, kind="stable")[: min(classes**2 - len(words) - 1, np.count_nonzero(by_ending))]
+    shared = np.full(_ENDINGS, len(commonest), np.int32)
+    shared[commonest] = np.arange(len(commonest))
+    shares = _base_probability(np.concatenate([word_counts, np.bincount(shared, by_ending)]), tokens, types)
+    rows = 2 * len(FEATURES) * rows_per_feature
+    weights = np.zeros((rows, classes), np.float32)
+    return Softmaxes(words, len(words) + shared, _prior(shares, classes), shares.sum(), weights, np.zeros(rows))
+
+
+def _smoothed_counts_by_ending(counts: DataFrame, left_out: pa.Array, their_counts: np.ndarray) -> np.ndarray:
+    """Add up the whole vocabulary, but for a few words, under a fixed number of endings."""
+    last_bytes = F.substring(F.col("word").cast("binary"), -2, 2)
+    endings, *sums = counts.groupBy(last_bytes).agg(F.sum("count"), F.count("*")).toArrow().columns
+    totals = np.zeros((_ENDINGS, 2), np.int64)
+    np.add.at(totals, _endings(endings.combine_chunks()), np.column_stack(sums))
+    np.subtract.at(totals, _endings(left_out), np.column_stack([their_counts, np.ones_like(their_counts)]))
+    return totals @ [1, SMOOTHING]
+
+
 def _prior(shares: np.ndarray, classes: int) -> np.ndarray:
-    """Lay out the base probabilities of the modelled words as the distributions that the softmaxes start from."""
-    table = np.zeros((classes, classes))
+    """Lay out the base probabilities of the symbols as the distributions that the softmaxes start from."""
+    table = np.zeros((1 + classes, classes))
     table.flat[classes : classes + len(shares)] = shares
-    table[0] = table.sum(axis=1)
-    table[0, 0] = 1 - shares.sum()
+    table[0] = table[1:].sum(axis=1)
     totals = table.sum(axis=1, keepdims=True)
     return (table / np.where(totals > 0, totals, 1)).astype(np.float32)
 
@@ -220,7 +247,7 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _endings(tokens: pa.Array) -> np.ndarray:
-    """A positive number for the last two bytes of each token. It stands for a rare word in a history."""
+    """A positive number for the last two bytes of each token. It stands for a word that isn't frequent."""
     data, offsets = utf8_bytes(tokens)
     return 1 + 256 * data[np.maximum(offsets[1:] - 2, offsets[:-1])].astype(np.int64) + data[offsets[1:] - 1]
 
@@ -250,7 +277,7 @@ def _train_phase(texts: DataFrame, start: Softmaxes, rate: float) -> Softmaxes:
 
     schema = "first_row int, updates binary"
     summed = texts.mapInArrow(descend, schema).repartition("first_row").mapInArrow(_add_blocks, schema)
-    totals = np.zeros((len(start.weights), len(start.prior) + 1), np.float32)
+    totals = np.zeros((len(start.weights), start.weights.shape[1] + 1), np.float32)
     for first, updates in summed.collect():
         totals[first : first + _ROWS_PER_BLOCK].flat = np.frombuffer(updates, np.float32)
     shared.destroy()

@@ -38,7 +38,7 @@ def test_the_job_counts_exactly_and_beats_the_base_on_held_out_texts(spark, samp
     assert digest(scored) == base_scores([doc["text"] for doc in docs], training)
     assert {row["train_tokens"] for row in scored} == {sum(len(tokens(text)) for text in training)}
     gain, length = np.sum([(row["score"] - row["base_score"], row["n_tokens"]) for row in scored if row["held_out"]], 0)
-    assert gain / length > 0.15
+    assert gain / length > 0.3
 
 
 def test_odd_and_repeated_rows_are_scored_exactly_through_the_join(spark):
@@ -59,7 +59,8 @@ def test_skip_features_are_learned_and_the_next_token_has_probability_one(spark)
     right, wrong = records(maxent.score(numbered(spark, ["a new new x", "a new new y"]), model))
     assert right["base_score"] == pytest.approx(wrong["base_score"]) and right["score"] > wrong["score"] + 0.5
 
-    counts = dict(model.counts.collect()) | {"unknown": 0}
+    unknown = {model.softmaxes.endings[1 + 257 * ord(last)]: f"new{last}{last}" for last in "abxypqrstuz"}
+    counts = dict(model.counts.collect()) | dict.fromkeys(unknown.values(), 0)
     words, history = pa.array(list(counts), pa.large_string()), [list(counts).index(word) for word in "apq"]
 
     def lift(codes: list[int]) -> float:
@@ -70,6 +71,14 @@ def test_skip_features_are_learned_and_the_next_token_has_probability_one(spark)
     assert (base * 10**lifts).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_the_words_before_also_tell_the_ending_of_a_rare_or_unknown_word(spark):
+    texts = [f"{first} {stem}{ending}" for first, ending in (("is", "ing"), ("has", "ed")) for stem in range(3000)]
+    model = maxent.train(numbered(spark, texts), classes=4)
+    scored = records(maxent.score(numbered(spark, ["is 777ing", "is 777ed", "has newed", "has newing"]), model))
+    for right, wrong in (scored[:2], scored[2:]):
+        assert right["base_score"] == pytest.approx(wrong["base_score"]) and right["score"] > wrong["score"] + 0.5
+
+
 def test_without_training_rows_every_token_is_the_unknown_word(spark):
     model = maxent.train(numbered(spark, []), phases=1)
     assert maxent.score(numbered(spark, []), model).isEmpty()
