@@ -62,34 +62,35 @@ class Softmaxes:
         """What the features add to the log10 probability of each text."""
         lifts = np.full(len(codes), -np.log10(self.mass))
         for at, group, target, rows in self._choices(tokens, codes, offsets):
-            chosen = self._probabilities(group, rows)[np.arange(len(target)), target]
-            lifts[at] += np.log10(chosen / self.prior[group, target])
+            odds, totals = self._odds(group, rows)
+            lifts[at] += np.log10(odds.take(_cells(odds, target)) / (totals * self.prior[group, target]))
         return run_sums(lifts, offsets)
 
     def descend(self, tokens: pa.Array, codes: np.ndarray, offsets: np.ndarray, rate: float) -> None:
         """Take gradient steps over texts, in place. A feature's steps shrink as it is seen more often."""
-        # Adding to rows that may repeat costs the same for any cell, so two weights pass as one complex number.
-        cells = self.weights if self.weights.shape[1] % 2 else self.weights.view(np.complex64)
-        numbers = np.arange(cells.size).reshape(cells.shape)
+        sums = _RowSums(*self.weights.shape)
         for _, group, target, rows in self._choices(tokens, codes, offsets):
-            gradient = self._probabilities(group, rows)
-            gradient[np.arange(len(target)), target] -= 1
-            before = self.visits.take(rows)
-            np.add.at(self.visits, rows.ravel(), 1.0)
-            # The first term keeps a feature that fills the whole step from moving a logit by more than one.
-            steps = -1 / (self.visits.take(rows) - before + np.sqrt(before + 100) / rate)
-            for row, step in zip(rows, steps.astype(np.float32)):
-                moves = np.einsum("ij,i->ij", gradient, step).view(cells.dtype)
-                np.add.at(cells.ravel(), numbers.take(row, axis=0).ravel(), moves.ravel())
-
-    def _probabilities(self, group: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            odds, totals = self._odds(group, rows)
+            gradient = np.einsum("ij,i->ij", odds, 1 / totals)
+            gradient.ravel()[_cells(gradient, target)] -= 1
+            for feature_rows in rows:
+                touched, visits, summed = sums.by_row(feature_rows, gradient)
+                before = self.visits.take(touched)
+                self.visits[touched] = before + visits
+                # The first term keeps a feature that fills the whole step from moving a logit by more than one.
+                steps = -1 / (visits + np.sqrt(before + 100) / rate)
+                moved = np.einsum("ij,i->ij", summed, steps.astype(np.float32))
+                moved += self.weights.take(touched, axis=0)
+                _whole_rows(self.weights).put(touched, _whole_rows(moved))
+
+    def _odds(self, group: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each choice, numbers in proportion to the probabilities of its outcomes, and their total."""
         logits = self.weights.take(rows[0], axis=0)
         for row in rows[1:]:
             logits += self.weights.take(row, axis=0)
-        shares = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        shares *= self.prior.take(group, axis=0)
-        shares /= np.einsum("ij->i", shares)[:, None]
-        return shares
+        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        odds *= self.prior.take(group, axis=0)
+        return odds, np.einsum("ij->i", odds)
 
     def _choices(self, tokens: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Yield sparse batches: the tokens' places, their rows of the prior, the right outcomes, and the features."""
@@ -99,13 +100,37 @@ class Softmaxes:
         classes, members = (part.take(codes) for part in np.divmod(symbols, width))
         histories = _histories(np.where(ranks < 0, -endings, ranks), codes, offsets, section)
         sections, wrapped = section * np.arange(len(FEATURES))[:, None], np.arange(section + width) % section
-        for first in range(0, len(codes), _TOKENS_PER_STEP):
-            at = slice(first, first + _TOKENS_PER_STEP)
+        steps = [slice(first, first + _TOKENS_PER_STEP) for first in range(0, len(codes), _TOKENS_PER_STEP)]
+        # The two softmaxes share no weights. Finishing one before the other keeps its rows in the processor's cache.
+        for at in steps:
             yield at, np.zeros_like(classes[at]), classes[at], histories[:, at] + sections
+        for at in steps:
             rows = wrapped.take(histories[:, at] + classes[at]) + (sections + section * len(FEATURES))
             yield at, 1 + classes[at], members[at], rows
 
 
+class _RowSums:
+    """Adds up the gradients of a step per row of the weights, in arrays that are no larger than the step."""
+
+    def __init__(self, rows: int, width: int):
+        # Adding to places that may repeat costs the same for any cell, so two numbers pass as one complex one.
+        self._cell, cells = (np.float32, width) if width % 2 else (np.complex64, width // 2)
+        self._numbers = np.arange(_TOKENS_PER_STEP * cells).reshape(-1, cells)
+        self._marks = np.zeros(rows, np.int32)
+
+    def by_row(self, rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The different rows, how often each is named, and the sum of its gradients."""
+        self._marks[rows] = places = np.arange(len(rows), dtype=np.int32)
+        is_marked = self._marks.take(rows) == places
+        leading, others = np.flatnonzero(is_marked), np.flatnonzero(~is_marked)
+        touched = rows.take(leading)
+        self._marks[touched] = places[: len(touched)]
+        into, sums = self._marks.take(rows.take(others)), gradient.take(leading, axis=0)
+        added = gradient.take(others, axis=0).view(self._cell)
+        np.add.at(sums.view(self._cell).ravel(), self._numbers.take(into, axis=0).ravel(), added.ravel())
+        return touched, 1 + np.bincount(into, minlength=len(touched)), sums
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model: the stored ``counts`` of all tokens, those of the ``frequent`` ones, and the softmaxes."""
@@ -195,6 +220,16 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
     )
 
 
+def _cells(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat places of one cell in each row."""
+    return np.arange(0, matrix.size, matrix.shape[1]) + columns
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with one element per row, which NumPy copies much faster than a row of numbers."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
+
+
 def _base_probability(count, tokens: int, types: int):
     return (count + SMOOTHING) / (tokens + SMOOTHING * (types + 1))
 
