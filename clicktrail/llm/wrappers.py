@@ -8,25 +8,28 @@ What varies is content, as far as it belongs to the article: reader comments and
 can tell them apart. So of the varying blocks, those stay that the page's own markup ranks highest and
 that lie in the container which holds both the headline and the bulk of the text.
 
-Pages are parsed where they are read, so HTML is never shuffled. Induction works on their outlines, and if the
-wrappers are too many to broadcast, only the outlines and the blocks outside the furniture travel to them.
+Pages are parsed where they are read, so HTML is never shuffled. Induction works on their outlines. Templates are
+rows of a table and may have any size. If they are too many to broadcast, the blocks' keys are joined with them, and
+only the outlines and the blocks outside the furniture travel to the matches.
 """
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from dataclasses import dataclass
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm import dom
-from clicktrail.llm.frames import attach
+from clicktrail.llm.arrays import as_lists, offsets_of, owners, positions, run_sums
+from clicktrail.llm.frames import TEXT_KEY, attach, named, text_key
 from clicktrail.llm.outlines import Entry, key_of, outline, read_entries
 from clicktrail.llm.text import python_strings
 from clicktrail.llm.tree_matching import align
-from clicktrail.operators.skew import look_up, with_group_totals
+from clicktrail.operators.skew import fits_broadcast, look_up, with_group_totals
 from clicktrail.sources.files import cut_lineage, scratch_dir, store
 
 # The seed is the commonest shape among the pages of a host, of those that aren't longer than this.
@@ -36,36 +39,38 @@ MAX_SEED_CHARS = 20_000
 CONSTANT_SHARE = 0.6
 # ...and on this many pages, or that share of a smaller host's. A slot rotates at this many pages per text.
 EVIDENCE_PAGES = 5
-# Within a marked article, a text is template only if it is on this share of all the host's pages.
+# Within a marked article, a text is template only if it is on this share of the pages with an article in that place.
 FIXED_SHARE = 0.9
-# A slot on a smaller share of the host's pages is no part of its layout. This bounds the size of a wrapper.
-LAYOUT_SHARE = 0.01
 
-# Entries that every page, and every slot of a page, adds once, so that one aggregation counts those too.
+# Entries that every page, and every article and slot of a page, adds once, so that one aggregation counts those too.
 _ANY = 0
 
-# A block, the key of its slot, and the key of its text in this slot.
-Slotted = tuple[Entry, int, int]
+# The keys of the place of the article that a block lies in, if any, of its slot, and of its text.
+_FILLING = ["article", "slot", "text"]
 
+_CHOICE = "numbers array<int>, n_template int"
 
-def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Store one wrapper per ``host``: its ``seed`` tree and the keys of its ``template`` and ``fixed`` blocks.
+
+@dataclass(frozen=True)
+class Wrappers:
+    """Stored tables: the ``seeds`` of the hosts, and a row of ``template`` per constant text and rotating slot."""
+
+    seeds: DataFrame
+    template: DataFrame
+
+
+def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Wrappers:
+    """Store the wrapper of every host. A slot is judged by the pages that have it, however few of the host's they are.
 
     Pages with the same text outside their furniture count once, so copies don't turn an article into template.
     """
-    hosted = pages.where(_host(url).isNotNull()).select(_host(url).alias("host"), outline(html).alias("page"))
-    fillings = F.arrow_udf(_fillings, "page long, entries array<struct<slot long, text long>>").asNondeterministic()
     with scratch_dir(pages.sparkSession, "wrappers") as scratch:
-        outlines = store(hosted.select("host", "page.shape", "page.entries"), f"{scratch}/outlines")
-        seeds = store(_seeds(outlines), f"{scratch}/seeds")
-        filled = look_up(outlines, seeds, ["host"]).select("host", fillings("shape", "entries", "seed").alias("of"))
-        entries = filled.select("host", "of.page", F.inline("of.entries")).distinct()
-        counts = store(entries.groupBy("host", "slot", "text").count(), f"{scratch}/counts")
-        return cut_lineage(seeds.join(_template_keys(counts), "host", "full"))
+        seeds, slotted = _slotted_pages(pages, url, html, None, scratch)
+        return Wrappers(seeds, _template(slotted, scratch))
 
 
 def extract_main_text(
-    pages: DataFrame, url: str = "url", html: str = "html", wrappers: DataFrame | None = None
+    pages: DataFrame, url: str = "url", html: str = "html", wrappers: Wrappers | None = None
 ) -> DataFrame:
     """Add ``blocks``, the main text's blocks in page order, and ``n_template``, the number that the wrapper removed.
 
@@ -73,17 +78,26 @@ def extract_main_text(
     same pages. A null page has no blocks. A page that is alone on its host, or has no URL, has no template, so
     only its markup decides. Repeated rows get the same result.
     """
-    wrappers = induce_wrappers(pages, url, html) if wrappers is None else wrappers
-    choose = F.arrow_udf(_choose_blocks, "numbers array<int>, n_template int").asNondeterministic()
-    choice = choose("page.shape", "page.entries", "seed", "template", "fixed")
+    with scratch_dir(pages.sparkSession, "wrappers") as scratch:
+        slotted = None
+        if wrappers is None:
+            seeds, slotted = _slotted_pages(pages, url, html, None, scratch)
+            wrappers = Wrappers(seeds, _template(slotted, scratch))
+        if fits_broadcast(wrappers.template):
+            keys, table, choice = {"host": _host(url)}, wrappers.seeds, _choice_in_task(wrappers.template)
+        else:
+            if slotted is None:
+                _, slotted = _slotted_pages(pages, url, html, wrappers, scratch)
+            keys, table = _page_key(url, html), cut_lineage(_matches(slotted, wrappers.template))
+            choice = F.arrow_udf(_choose_blocks, _CHOICE).asNondeterministic()("page.entries", "template", "fixed")
 
     def with_texts(chosen: Column) -> Column:
         blocks = F.transform(chosen["numbers"], lambda number: F.col("page.texts")[number])
         return F.struct(blocks.alias("blocks"), chosen["n_template"].alias("n_template"))
 
-    keys = {"host": _host(url), "page": outline(html, with_texts=True)}
+    keys |= {"page": outline(html, with_texts=True)}
     # As the argument of a lambda, the choice is made once for both of its fields.
-    return attach(pages, keys, wrappers, F.transform(F.array(choice), with_texts)[0], unpack=True)
+    return attach(pages, keys, table, F.transform(F.array(choice), with_texts)[0], unpack=True)
 
 
 def _host(url: str) -> Column:
@@ -92,75 +106,147 @@ def _host(url: str) -> Column:
     return F.when(name != "", F.xxhash64(name))
 
 
+def _page_key(url: str, html: str) -> dict[str, Column]:
+    """Hashes that stand for a page's HTML on its host."""
+    key = text_key(html)
+    return key | {"text_hash": F.xxhash64(_host(url), key["text_hash"])}
+
+
+def _slotted_pages(
+    pages: DataFrame, url: str, html: str, wrappers: Wrappers | None, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """The seeds, given or found, and each page that has a host with the keys of its ``content`` and its ``blocks``."""
+    hosted = pages.where(_host(url).isNotNull())
+    hosted = hosted.select(_host(url).alias("host"), *named(_page_key(url, html)), outline(html).alias("page"))
+    outlines = store(hosted.select("host", *TEXT_KEY, "page.shape", "page.entries"), f"{scratch}/outlines")
+    seeds = cut_lineage(_seeds(outlines)) if wrappers is None else wrappers.seeds
+    fillings = F.arrow_udf(_fillings, "content long, blocks array<struct<article long, slot long, text long>>")
+    filled = fillings.asNondeterministic()("shape", "entries", "seed")
+    slotted = look_up(outlines, seeds, ["host"]).withColumn("filled", filled).select("host", *TEXT_KEY, "filled.*")
+    return seeds, store(slotted, f"{scratch}/slotted")
+
+
 def _seeds(outlines: DataFrame) -> DataFrame:
     """A host without a seed still gets a wrapper, whose slots are named by the labels that lead to them."""
     shapes = outlines.where(F.length("shape") <= MAX_SEED_CHARS).groupBy("host", "shape").count()
     return shapes.groupBy("host").agg(F.max(F.struct("count", "shape"))["shape"].alias("seed"))
 
 
-def _template_keys(counts: DataFrame) -> DataFrame:
-    """From the number of pages per host, slot and text, list the rotating slots and constant texts of each host."""
+def _page_counts(slotted: DataFrame) -> DataFrame:
+    """Count the different pages of each host, and those with each article, each slot, and each text in a slot."""
+
+    def entry(*keys: Column) -> Column:
+        padded = [*keys, *[F.lit(_ANY).cast("long")] * len(_FILLING)]
+        return F.struct(*named(dict(zip(_FILLING, padded))))
+
+    def entries(block: Column) -> Column:
+        article, slot, text = (block[name] for name in _FILLING)
+        return F.array(entry(article), entry(article, slot), entry(article, slot, text))
+
+    listed = F.array_append(F.flatten(F.transform("blocks", entries)), entry())
+    return slotted.select("host", "content", F.inline(listed)).distinct().groupBy("host", *_FILLING).count()
+
+
+def _template(slotted: DataFrame, scratch: str) -> DataFrame:
+    """Store the ``host``, ``slot`` and ``text`` of all constant texts, and of rotating slots, which take any text."""
+    counts = store(_page_counts(slotted), f"{scratch}/counts")
     pages, is_slot = F.col("count"), F.col("text") == _ANY
     per_slot = {"slot_pages": (F.max, pages), "slot_texts": (F.sum, (~is_slot).cast("long"))}
-    recurring = with_group_totals(counts, ["host", "slot"], ["text"], per_slot).where(pages > 1)
-    known = with_group_totals(recurring, ["host"], ["slot", "text"], {"host_pages": (F.max, pages)})
-    host_pages, evidence = F.col("host_pages"), F.lit(EVIDENCE_PAGES)
+    recurring = with_group_totals(counts, ["host", "slot"], ["article", "text"], per_slot).where(pages > 1)
+    known = store(recurring, f"{scratch}/recurring")
+    known = with_group_totals(known, ["host", "article"], _FILLING, {"article_pages": (F.max, pages)})
+    known = with_group_totals(known, ["host"], _FILLING, {"host_pages": (F.max, pages)})
+    evidence = F.lit(EVIDENCE_PAGES)
     rotates = F.col("slot_texts") * evidence <= pages
-    has_evidence = pages >= F.least(evidence, CONSTANT_SHARE * host_pages)
+    has_evidence = pages >= F.least(evidence, CONSTANT_SHARE * F.col("host_pages"))
     is_constant = has_evidence & (pages >= CONSTANT_SHARE * F.col("slot_pages"))
-    is_fixed = ~is_slot & (pages >= F.greatest(evidence, FIXED_SHARE * host_pages))
-    return (
-        known.where((pages >= LAYOUT_SHARE * host_pages) & F.when(is_slot, rotates).otherwise(is_constant))
-        .groupBy("host")
-        .agg(
-            F.collect_list(F.when(is_slot, F.col("slot")).otherwise(F.col("text"))).alias("template"),
-            F.collect_list(F.when(is_fixed, F.col("text"))).alias("fixed"),
-        )
-    )
-
-
-def _slotted(shapes: pa.Array, entries: pa.Array, seeds: pa.Array) -> Iterator[list[Slotted]]:
+    is_fixed = ~is_slot & (pages >= F.greatest(evidence, FIXED_SHARE * F.col("article_pages")))
+    template = known.where((F.col("slot") != _ANY) & F.when(is_slot, rotates).otherwise(is_constant))
+    return cut_lineage(template.select("host", "slot", "text", is_fixed.alias("is_fixed")))
+
+
+def _matches(slotted: DataFrame, template: DataFrame) -> DataFrame:
+    """List the numbers of the ``template`` and the ``fixed`` blocks of each page that has any."""
+    blocks = slotted.select("host", *TEXT_KEY, F.posexplode("blocks").alias("number", "block"))
+    texts = F.explode(F.array("block.text", F.lit(_ANY))).alias("text")
+    blocks = blocks.select("host", *TEXT_KEY, "number", "block.slot", texts)
+    # Salting goes by the first key. With this one, a hot text copies its own row and not its host's whole template.
+    on = ["host", "slot", "text"]
+    blocks, template = (rows.withColumn("key", F.xxhash64(*on)) for rows in (blocks, template))
+    matched = look_up(blocks, template, ["key", *on]).where(F.col("is_fixed").isNotNull())
+    fixed = F.when(F.col("is_fixed"), F.col("number"))
+    return matched.groupBy(TEXT_KEY).agg(F.collect_set("number").alias("template"), F.collect_set(fixed).alias("fixed"))
+
+
+def _choice_in_task(template: DataFrame) -> Column:
+    """Choose a page's blocks as by :func:`_matches`, but from a broadcast template, so that no text is shuffled."""
+    rows = template.toArrow()
+    keys, firsts = np.unique(_packed(rows["host"], rows["slot"], rows["text"]), return_index=True)
+    shared = template.sparkSession.sparkContext.broadcast((keys, keys[rows["is_fixed"].to_numpy()[firsts]]))
+
+    def choose(hosts: pa.Array, shapes: pa.Array, entries: pa.Array, seeds: pa.Array) -> pa.Array:
+        blocks = _fillings(shapes, entries, seeds).field("blocks")
+        offsets, (_, slots, texts) = blocks.offsets.to_numpy(), blocks.flatten().flatten()
+        hosts = hosts.fill_null(_ANY).take(owners(offsets))
+        asked = np.stack([_packed(hosts, slots, each) for each in (texts, np.full(len(texts), _ANY))])
+
+        def among(known: np.ndarray) -> pa.Array:
+            found = (known.searchsorted(asked, "right") > known.searchsorted(asked)).any(axis=0)
+            return as_lists(offsets_of(run_sums(found, offsets)), positions(offsets)[found])
+
+        return _choose_blocks(entries, *map(among, shared.value))
+
+    return F.arrow_udf(choose, _CHOICE).asNondeterministic()("host", "page.shape", "page.entries", "seed")
+
+
+def _packed(*keys) -> np.ndarray:
+    """One string of bytes per row of 64-bit keys, which NumPy can sort and search."""
+    return np.column_stack(keys).view(f"S{8 * len(keys)}").ravel()
+
+
+def _slots(shape: dom.Shape, seed: dom.Shape) -> list[tuple[int, int]]:
+    """For each node, the keys of the slot of the outermost article that it is or lies in, and of its own slot."""
+    nodes, slots = {}, []
+    for path, name in align(shape, seed).items():
+        node, article, slot = shape, _ANY, key_of(name)
+        if path:
+            parent, article = nodes[path[:-1]]
+            node = parent[1][path[-1]]
+        if article == _ANY and node[0].startswith("article."):
+            article = slot
+        nodes[path] = node, article
+        slots.append((article, slot))
+    return slots
+
+
+def _fillings(shapes: pa.Array, entries: pa.Array, seeds: pa.Array) -> pa.Array:
     """Put the blocks of each page in their slots. Pages of one shape and seed share an alignment."""
-    alignments = {}
+    alignments, filled = {}, []
     for shape, listed, seed in zip(*map(python_strings, (shapes, entries, seeds.fill_null('["", []]')))):
         if (slots := alignments.get((seed, shape))) is None:
-            names = align(json.loads(shape), json.loads(seed))
-            slots = alignments[seed, shape] = [key_of(f"\n{name}") for name in names.values()]
-        # No block holds a line feed, so a text never cancels the name of its slot.
-        yield [(block, slots[block.node], slots[block.node] ^ block.text) for block in read_entries(listed)]
+            slots = alignments[seed, shape] = _slots(json.loads(shape), json.loads(seed))
+        blocks = read_entries(listed)
+        own_texts = [block.text for block in blocks if block.region != dom.FURNITURE]
+        filled.append((key_of(str(own_texts)), [(*slots[block.node], block.text) for block in blocks]))
+    filling = pa.struct(dict.fromkeys(_FILLING, pa.int64()))
+    return pa.array(filled, pa.struct({"content": pa.int64(), "blocks": pa.list_(filling)}))
 
 
-def _fillings(shapes: pa.Array, entries: pa.Array, seeds: pa.Array) -> pa.Array:
-    filled = []
-    for blocks in _slotted(shapes, entries, seeds):
-        own_texts = [block.text for block, _, _ in blocks if block.region != dom.FURNITURE]
-        pairs = {(_ANY, _ANY)} | {(slot, each) for _, slot, text in blocks for each in (text, _ANY)}
-        filled.append((key_of(str(own_texts)), list(pairs)))
-    pair = pa.struct({"slot": pa.int64(), "text": pa.int64()})
-    return pa.array(filled, pa.struct({"page": pa.int64(), "entries": pa.list_(pair)}))
-
-
-def _choose_blocks(
-    shapes: pa.Array, entries: pa.Array, seeds: pa.Array, templates: pa.Array, fixed_texts: pa.Array
-) -> pa.Array:
-    keys = (lists.fill_null([]).to_numpy(zero_copy_only=False) for lists in (templates, fixed_texts))
+def _choose_blocks(entries: pa.Array, templates: pa.Array, fixed_blocks: pa.Array) -> pa.Array:
+    numbers = (lists.fill_null([]).to_numpy(zero_copy_only=False) for lists in (templates, fixed_blocks))
     chosen = []
-    for blocks, template, fixed in zip(_slotted(shapes, entries, seeds), *keys):
+    for blocks, template, fixed in zip(map(read_entries, python_strings(entries)), *numbers):
         varying = _varying(blocks, set(template.tolist()), set(fixed.tolist()))
         chosen.append(([block.number for block in _main_blocks(varying)], len(blocks) - len(varying)))
     return pa.array(chosen, pa.struct({"numbers": pa.list_(pa.int32()), "n_template": pa.int32()}))
 
 
-def _varying(blocks: list[Slotted], template: set[int], fixed: set[int]) -> list[Entry]:
+def _varying(blocks: list[Entry], template: set[int], fixed: set[int]) -> list[Entry]:
     """The blocks that aren't template. An article that is mostly fixed is one of many near copies, and stays whole."""
-    article = [(block.size, text in fixed) for block, _, text in blocks if block.region == dom.ARTICLE]
+    article = [(block.size, block.number in fixed) for block in blocks if block.region == dom.ARTICLE]
     if 2 * sum(size for size, is_fixed in article if is_fixed) > sum(size for size, _ in article):
         fixed = set()
-    return [
-        block
-        for block, slot, text in blocks
-        if (text not in fixed if block.region == dom.ARTICLE else template.isdisjoint((slot, text)))
-    ]
+    return [block for block in blocks if block.number not in (fixed if block.region == dom.ARTICLE else template)]
 
 
 def _main_blocks(varying: list[Entry]) -> list[Entry]:

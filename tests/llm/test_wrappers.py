@@ -6,7 +6,7 @@ import re
 
 from clicktrail.llm import plans
 from clicktrail.llm.tree_matching import align, matching_size
-from clicktrail.llm.wrappers import MAX_SEED_CHARS, extract_main_text
+from clicktrail.llm.wrappers import MAX_SEED_CHARS, extract_main_text, induce_wrappers
 from tests.helpers import NO_BROADCAST, frame, settings
 from tests.llm.corpus import prose, records, stored, with_clashing_columns
 
@@ -68,6 +68,28 @@ def test_what_the_pages_of_a_host_share_is_template(spark):
         assert extracted(spark, [*pages, ("http://other.example", "<div>Welcome</div>")]) == [*expected, ["Welcome"]]
 
 
+def test_small_sections_of_a_large_host_get_their_own_template(spark):
+    rng = random.Random(2)
+    layouts = ["<section><p>{story}</section>"] * 2500
+    layouts += ["<div>Welcome</div><h5>Offer {offer}</h5><div><p>{story}</div><div>Imprint</div>"] * 20
+    layouts += ["<article><p>{story}<p>Subscribe now.</article>"] * 14
+    layouts += ["<article><p>{story}<p>Subscribe now.<blockquote>A saying</blockquote></article>"] * 6
+    stories = [prose(rng, 12) for _ in layouts]
+    pages = [("http://large.example", layout.format(story=stories[n], offer=n % 3)) for n, layout in enumerate(layouts)]
+    expected = [[story] for story in stories[:-6]] + [[story, "A saying"] for story in stories[-6:]]
+    assert extracted(spark, pages) == expected
+    with settings(spark, NO_BROADCAST):
+        assert extracted(spark, pages) == expected
+
+
+def test_stored_wrappers_apply_to_new_pages_of_their_host(spark):
+    pages = [("http://a.example", f"<div>Welcome</div><p>Story {n}") for n in range(7)]
+    wrappers = induce_wrappers(frame(spark, "url string, html string", pages[:6]))
+    new = frame(spark, "url string, html string", [pages[6], ("http://b.example", pages[6][1])])
+    found = records(extract_main_text(new, wrappers=wrappers), "url")
+    assert [(row["blocks"], row["n_template"]) for row in found] == [(["Story 6"], 1), (["Welcome", "Story 6"], 0)]
+
+
 def test_a_host_whose_pages_are_too_intricate_for_a_seed_still_gets_a_template(spark):
     rng = random.Random(1)
     grid = "".join(f"<div class={prose(rng, 1)}></div>" for _ in range(MAX_SEED_CHARS // 10))
