@@ -5,6 +5,8 @@ the order of siblings is kept. A tree is a label and a sequence of trees.
 """
 
 from collections.abc import Sequence
+from itertools import takewhile
+from operator import eq
 
 
 def matching_size(first: Sequence, second: Sequence) -> int:
@@ -45,7 +47,10 @@ def _table(firsts: Sequence, seconds: Sequence) -> list[list[int]]:
 
 def _partners(firsts: Sequence, seconds: Sequence) -> dict[int, int]:
     """Trace the best matching back through the table. In a tie, the earlier trees are paired."""
-    table, i, j, partners = _table(firsts, seconds), len(firsts), len(seconds), {}
+    # Equal trees at the start are always partners, so a large page needs no table as far as it agrees with its seed.
+    same = sum(takewhile(bool, map(eq, firsts, seconds)))
+    firsts, seconds, partners = firsts[same:], seconds[same:], {place: place for place in range(same)}
+    table, i, j = _table(firsts, seconds), len(firsts), len(seconds)
     while i and j:
         if table[i][j] == table[i - 1][j]:
             i -= 1
@@ -53,5 +58,5 @@ def _partners(firsts: Sequence, seconds: Sequence) -> dict[int, int]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            partners[i] = j
+            partners[same + i] = same + j
     return partners

@@ -32,9 +32,6 @@ from clicktrail.llm.tree_matching import align
 from clicktrail.operators.skew import fits_broadcast, look_up, with_group_totals
 from clicktrail.sources.files import cut_lineage, scratch_dir, store
 
-# The seed is the commonest shape among the pages of a host, of those that aren't longer than this.
-MAX_SEED_CHARS = 20_000
-
 # A text is constant if it is on this share of the pages that have its slot...
 CONSTANT_SHARE = 0.6
 # ...and on this many pages, or that share of a smaller host's. A slot rotates at this many pages per text.
@@ -119,17 +116,20 @@ def _slotted_pages(
     hosted = pages.where(_host(url).isNotNull())
     hosted = hosted.select(_host(url).alias("host"), *named(_page_key(url, html)), outline(html).alias("page"))
     outlines = store(hosted.select("host", *TEXT_KEY, "page.shape", "page.entries"), f"{scratch}/outlines")
-    seeds = cut_lineage(_seeds(outlines)) if wrappers is None else wrappers.seeds
+    seeds = cut_lineage(_seeds(outlines, scratch)) if wrappers is None else wrappers.seeds
     fillings = F.arrow_udf(_fillings, "content long, blocks array<struct<article long, slot long, text long>>")
     filled = fillings.asNondeterministic()("shape", "entries", "seed")
     slotted = look_up(outlines, seeds, ["host"]).withColumn("filled", filled).select("host", *TEXT_KEY, "filled.*")
     return seeds, store(slotted, f"{scratch}/slotted")
 
 
-def _seeds(outlines: DataFrame) -> DataFrame:
-    """A host without a seed still gets a wrapper, whose slots are named by the labels that lead to them."""
-    shapes = outlines.where(F.length("shape") <= MAX_SEED_CHARS).groupBy("host", "shape").count()
-    return shapes.groupBy("host").agg(F.max(F.struct("count", "shape"))["shape"].alias("seed"))
+def _seeds(outlines: DataFrame, scratch: str) -> DataFrame:
+    """The commonest shape of each host, of whatever length. Shapes are counted by hash, so only the winners travel."""
+    shapes = outlines.select("host", "shape", F.xxhash64("host", "shape").alias("hash"))
+    counts = shapes.groupBy("host", "hash").count()
+    winners = counts.groupBy("host").agg(F.max(F.struct("count", "hash")).alias("best")).select("best.*")
+    found = look_up(shapes, store(winners, f"{scratch}/winners"), ["hash"]).where(F.col("count").isNotNull())
+    return found.groupBy("host").agg(F.max("shape").alias("seed"))
 
 
 def _page_counts(slotted: DataFrame) -> DataFrame:

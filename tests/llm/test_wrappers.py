@@ -6,7 +6,7 @@ import re
 
 from clicktrail.llm import plans
 from clicktrail.llm.tree_matching import align, matching_size
-from clicktrail.llm.wrappers import MAX_SEED_CHARS, extract_main_text, induce_wrappers
+from clicktrail.llm.wrappers import extract_main_text, induce_wrappers
 from tests.helpers import NO_BROADCAST, frame, settings
 from tests.llm.corpus import prose, records, stored, with_clashing_columns
 
@@ -90,14 +90,23 @@ def test_stored_wrappers_apply_to_new_pages_of_their_host(spark):
     assert [(row["blocks"], row["n_template"]) for row in found] == [(["Story 6"], 1), (["Welcome", "Story 6"], 0)]
 
 
-def test_a_host_whose_pages_are_too_intricate_for_a_seed_still_gets_a_template(spark):
+def test_a_host_whose_pages_are_intricate_still_gets_a_template(spark):
     rng = random.Random(1)
-    grid = "".join(f"<div class={prose(rng, 1)}></div>" for _ in range(MAX_SEED_CHARS // 10))
+    grid = "".join(f"<div class={prose(rng, 1)}></div>" for _ in range(2000))
     stories = [prose(rng, 20) for _ in range(6)]
     pages = [("http://grid.example", f"<div>Welcome</div>{grid}<p>{story}") for story in stories]
     assert extracted(spark, pages) == [[story] for story in stories]
 
 
+def test_large_pages_are_aligned_so_that_an_advert_beside_the_story_rotates(spark):
+    rng = random.Random(3)
+    grid = "".join(f"<div class={prose(rng, 1)}></div>" for _ in range(2000))
+    stories = [prose(rng, 20) for _ in range(10)]
+    layout = "<div><p>Offer {}</p><ul></ul></div><div><p>{}</div>"
+    pages = [("http://grid.example", grid + layout.format(n % 2, story)) for n, story in enumerate(stories)]
+    assert extracted(spark, pages) == [[story] for story in stories]
+
+
 def test_html_is_not_shuffled_when_the_wrappers_cannot_be_broadcast(spark, sample_dir):
     with settings(spark, NO_BROADCAST):
         texts = plans.main_texts(spark, sample_dir)
