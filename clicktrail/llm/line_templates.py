@@ -26,8 +26,8 @@ from clicktrail.llm.text import distinct, hashes, per_text, split_words, utf8_by
 from clicktrail.operators.skew import look_up, with_group_totals
 from clicktrail.sources.files import cut_lineage, scratch_dir, store
 
-# Tokens travel as short hashes, since they are only ever compared with those in the same place of the same leaf.
-_TOKEN = np.dtype("<u2")
+# A single token may be all that tells the templates of a leaf apart, so tokens travel as full hashes.
+_TOKEN = np.dtype("<u8")
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,8 @@ def clean_lines(
     parse = per_text(text, partial(_parse, depth=tree.depth), "array<struct<line int, leaf long, tokens binary>>")
     parsed = docs.select(F.col(id_column).alias("id"), *named(text_key(text)), parse.alias("lines"))
     with scratch_dir(docs.sparkSession, "lines") as scratch:
-        lines = store(parsed.select("id", *TEXT_KEY, F.inline("lines")), f"{scratch}/parsed")
+        # The hashes are larger than the text, so lines are parsed again rather than stored.
+        lines = parsed.select("id", *TEXT_KEY, F.inline("lines"))
         holders = _with_templates(lines, tree, min_docs, scratch).groupBy("template", *TEXT_KEY)
         holders = store(holders.agg(F.min("id").alias("id"), F.collect_set("line").alias("lines")), f"{scratch}/held")
         dropped = cut_lineage(_lines_to_drop(holders, min_docs, keep_first))
@@ -110,11 +111,15 @@ def _with_templates(lines: DataFrame, tree: TemplateTree, min_docs: int, scratch
     """Put the ``template`` in place of leaf and tokens. Leaves with too few lines for any to recur are left out."""
     sizes = lines.groupBy("leaf").agg(F.sum(F.length("tokens")).alias("bytes"), F.count("*").alias("lines"))
     crowded = sizes.where((F.col("bytes") > tree.tokens_per_task * _TOKEN.itemsize) & (F.col("lines") >= min_docs))
-    marked = look_up(lines, store(crowded.select("leaf", F.lit(True).alias("crowded")), f"{scratch}/crowded"), ["leaf"])
+    crowded = store(crowded.select("leaf", F.lit(True).alias("crowded")), f"{scratch}/crowded")
     schema = StructType([*lines.drop("leaf", "tokens").schema]).add("template", "long")
     generalise = partial(_generalise_in_task, tree=tree, min_lines=min_docs)
+    if crowded.isEmpty():
+        return map_groups(lines, ["leaf"], generalise, schema)
+    marked = look_up(lines, crowded, ["leaf"])
     in_tasks = map_groups(marked.where(F.col("crowded").isNull()).drop("crowded"), ["leaf"], generalise, schema)
-    return in_tasks.union(_generalise_by_joins(marked.where("crowded"), tree, scratch).select(*schema.names))
+    by_joins = _generalise_by_joins(store(marked.where("crowded"), f"{scratch}/crowded-lines"), tree, scratch)
+    return in_tasks.union(by_joins.select(*schema.names))
 
 
 def _generalise_in_task(

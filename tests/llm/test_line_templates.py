@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -63,6 +64,14 @@ def test_crowded_leaves_and_odd_texts_follow_the_rule(spark, tokens_per_task):
     assert [row["text"] for row in found] == cleaned(texts)
 
 
+@pytest.mark.parametrize("tokens_per_task", [10**6, 150])
+def test_unrelated_short_lines_of_a_large_leaf_all_stay(spark, tokens_per_task):
+    lines = [f"see also {''.join(letters)}" for letters in product("abcdefghijkl", repeat=4)]
+    texts = ["\n".join(lines[n::50]) for n in range(50)]
+    found = records(clean_lines(numbered(spark, texts), tree=TemplateTree(tokens_per_task=tokens_per_task)))
+    assert sum(len(row["dropped_lines"]) for row in found) == 0
+
+
 def test_variable_fields_are_generalised_and_emptied_rows_go(spark):
     rng = random.Random(3)
     bodies = [prose(rng, 20) for _ in range(4)]
