@@ -52,9 +52,12 @@ def clean_lines(
     min_docs: int = 3,
     keep_first: bool = True,
     tree: TemplateTree = TemplateTree(),
+    long_line_tokens: int = 50,
 ) -> DataFrame:
     """Remove from each text the lines whose template stands in at least ``min_docs`` different texts.
 
+    A line of more than ``long_line_tokens`` isn't shared by chance, so for it two different texts are enough.
+
     With ``keep_first``, the text with the least id among them keeps its lines, so that an article which is copied
     with small changes isn't lost altogether. Null ids come last, and the hash of the text decides ties. Exact
     copies count as one text and are treated alike; removing those is the job of document deduplication.
@@ -67,9 +70,11 @@ def clean_lines(
     with scratch_dir(docs.sparkSession, "lines") as scratch:
         # The hashes are larger than the text, so lines are parsed again rather than stored.
         lines = parsed.select("id", *TEXT_KEY, F.inline("lines"))
-        holders = _with_templates(lines, tree, min_docs, scratch).groupBy("template", *TEXT_KEY)
+        is_long = F.length("tokens") > long_line_tokens * _TOKEN.itemsize
+        lines = lines.withColumn("min_docs", F.when(is_long, min(min_docs, 2)).otherwise(min_docs))
+        holders = _with_templates(lines, tree, scratch).groupBy("template", "min_docs", *TEXT_KEY)
         holders = store(holders.agg(F.min("id").alias("id"), F.collect_set("line").alias("lines")), f"{scratch}/held")
-        dropped = cut_lineage(_lines_to_drop(holders, min_docs, keep_first))
+        dropped = cut_lineage(_lines_to_drop(holders, keep_first))
     numbers = F.coalesce("dropped", F.array().cast("array<int>"))
     keys = text_key(text) | {"text": F.col(text)}
     return attach(docs, keys, dropped, _without_lines("text", "dropped").alias(text), numbers.alias("dropped_lines"))
@@ -107,13 +112,13 @@ def _parse(texts: pa.Array, depth: int) -> pa.Array:
     return as_lists(np.searchsorted(filled, line_offsets), parsed)
 
 
-def _with_templates(lines: DataFrame, tree: TemplateTree, min_docs: int, scratch: str) -> DataFrame:
+def _with_templates(lines: DataFrame, tree: TemplateTree, scratch: str) -> DataFrame:
     """Put the ``template`` in place of leaf and tokens. Leaves with too few lines for any to recur are left out."""
-    sizes = lines.groupBy("leaf").agg(F.sum(F.length("tokens")).alias("bytes"), F.count("*").alias("lines"))
-    crowded = sizes.where((F.col("bytes") > tree.tokens_per_task * _TOKEN.itemsize) & (F.col("lines") >= min_docs))
+    sizes = lines.groupBy("leaf", "min_docs").agg(F.sum(F.length("tokens")).alias("bytes"), F.count("*").alias("lines"))
+    crowded = sizes.where(F.col("bytes") > tree.tokens_per_task * _TOKEN.itemsize).where("lines >= min_docs")
     crowded = store(crowded.select("leaf", F.lit(True).alias("crowded")), f"{scratch}/crowded")
     schema = StructType([*lines.drop("leaf", "tokens").schema]).add("template", "long")
-    generalise = partial(_generalise_in_task, tree=tree, min_lines=min_docs)
+    generalise = partial(_generalise_in_task, tree=tree)
     if crowded.isEmpty():
         return map_groups(lines, ["leaf"], generalise, schema)
     marked = look_up(lines, crowded, ["leaf"])
@@ -122,10 +127,8 @@ def _with_templates(lines: DataFrame, tree: TemplateTree, min_docs: int, scratch
     return in_tasks.union(by_joins.select(*schema.names))
 
 
-def _generalise_in_task(
-    lines: pa.RecordBatch, leaves: np.ndarray, tree: TemplateTree, min_lines: int
-) -> Iterator[pa.RecordBatch]:
-    lines = lines.filter(np.repeat(np.diff(leaves) >= min_lines, np.diff(leaves)))
+def _generalise_in_task(lines: pa.RecordBatch, leaves: np.ndarray, tree: TemplateTree) -> Iterator[pa.RecordBatch]:
+    lines = lines.filter(np.repeat(np.diff(leaves), np.diff(leaves)) >= lines["min_docs"].to_numpy())
     data, bounds = utf8_bytes(lines["tokens"])
     offsets = bounds // _TOKEN.itemsize
     line, place = owners(offsets), positions(offsets)
@@ -153,11 +156,11 @@ def _generalise_by_joins(lines: DataFrame, tree: TemplateTree, scratch: str) ->
     return look_up(lines, store(templates, f"{scratch}/templates"), ["wording"])
 
 
-def _lines_to_drop(holders: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
+def _lines_to_drop(holders: DataFrame, keep_first: bool) -> DataFrame:
     """From one row per template and text that holds it, list the ``dropped`` lines of each text that loses any."""
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", *TEXT_KEY)
     totals = with_group_totals(holders, ["template"], TEXT_KEY, {"texts": (F.sum, F.lit(1)), "first": (F.min, rank)})
-    recurring = totals.where(F.col("texts") >= min_docs)
+    recurring = totals.where(F.col("texts") >= F.col("min_docs"))
     if keep_first:
         recurring = recurring.where(rank != F.col("first"))
     return recurring.groupBy(*TEXT_KEY).agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("dropped"))

@@ -37,7 +37,7 @@ def cleaned(texts: list[str | None]) -> list[str | None]:
 
     def stays(line: str, text: str) -> bool:
         held = holders[templates.get(masked(line))]
-        return len(held) < 3 or next(iter(held)) == text
+        return len(held) < (2 if len(masked(line)) > 50 else 3) or next(iter(held)) == text
 
     return [text and "\n".join(line for line in text.split("\n") if stays(line, text)) for text in texts]
 
@@ -72,6 +72,15 @@ def test_unrelated_short_lines_of_a_large_leaf_all_stay(spark, tokens_per_task):
     assert sum(len(row["dropped_lines"]) for row in found) == 0
 
 
+@pytest.mark.parametrize("tokens_per_task", [10**6, 60])
+def test_a_long_line_recurs_from_two_different_texts_on(spark, tokens_per_task):
+    rng = random.Random(4)
+    long, short, copied = prose(rng, 51), prose(rng, 50), prose(rng, 80)
+    texts = [f"one\n{long}\n{short}", f"two\n{long}\n{short}", copied, copied]
+    found = records(clean_lines(numbered(spark, texts), tree=TemplateTree(tokens_per_task=tokens_per_task)))
+    assert [row["text"] for row in found] == [texts[0], f"two\n{short}", copied, copied]
+
+
 def test_variable_fields_are_generalised_and_emptied_rows_go(spark):
     rng = random.Random(3)
     bodies = [prose(rng, 20) for _ in range(4)]
