@@ -9,7 +9,8 @@ brute force shows that the lists are complete enough. The entries that reach the
 A list that fills up with links is enlarged, up to a bound. A node that saturates even the longest list is
 *crowded*: it lies in a heap of near copies whose pairs are too many to write down. Cells still report which of
 these nodes are connected, and the links among them are then counted exactly: by the triangle inequality in the
-core of the heap, and tile by tile for the rest.
+core of the heap, and tile by tile for the rest. Two heaps are compared too wherever their centres and radii allow
+a link, and the links between them join their components. The final counts are audited against brute force.
 """
 
 import logging
@@ -34,8 +35,12 @@ log = logging.getLogger(__name__)
 _PLANES_PER_TREE = 40
 _MAX_TREES = 64
 _ROUNDING = 1e-9
+_ANGLE_ROUNDING = 1e-6
 _ENTRY = "node long, other long, cosine double, copies long, other_copies long"
 
+# For each audited node that has links, the number of other nodes that it links with, and that of their rows.
+Truth = dict[int, tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class Search:
@@ -66,11 +71,11 @@ class Search:
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The ``links`` in each node's list, ``bridges`` that connect crowded nodes, and the audited ``recall``."""
+    """The ``links`` in each node's list, ``bridges`` that connect crowded nodes, and the ``truth`` about audited nodes."""
 
     links: DataFrame
     bridges: DataFrame
-    recall: float
+    truth: Truth
 
 
 def near_duplicates(
@@ -85,6 +90,7 @@ def near_duplicates(
     Vectors are compared, in double precision, if they have the same label and length. One that is null, empty,
     zero or has a null or non-finite component links with nothing, as does one with a null label. Equal vectors
     link with each other, so a repeated row counts as another vector. A row without an id is never ``kept``.
+    ``recall`` is the mean share of an audited vector's links with different vectors, however many, in its ``n_links``.
     """
     values, labels = F.col(vector), F.col(label)
     is_finite = F.forall(values, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
@@ -99,7 +105,15 @@ def near_duplicates(
     graph = neighbour_graph(nodes, search)
     edges = graph.links.select("node", "other").union(graph.bridges)
     components = cut_lineage(least_ids(nodes.select("node", "least_id"), edges))
-    found = cut_lineage(components.join(_link_counts(nodes, graph.links, components, search), "node"))
+    counts, heaps = _listed_counts(nodes, graph.links), _heaps(nodes, graph.links, components)
+    if not heaps.isEmpty():
+        centres = _centres(heaps)
+        across = cut_lineage(_compare_heaps(heaps, centres, search))
+        counts = counts.union(_count_in_heaps(heaps, centres, search)).union(across.select("node", "rows"))
+        if not across.isEmpty():
+            edges = edges.union(across.where(F.col("node") != F.col("other")).select("node", "other"))
+            components = least_ids(nodes.select("node", "least_id"), edges)
+    found = cut_lineage(components.join(counts.groupBy("node").agg(F.sum("rows").alias("n_links")), "node"))
     component = F.coalesce("component_id", "id")
     labelled = attach(
         keyed.select("id", "node"),
@@ -108,7 +122,7 @@ def near_duplicates(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"),
-        F.lit(graph.recall).alias("recall"),
+        F.lit(_final_recall(nodes, found, graph.truth, search)).alias("recall"),
     )
     return labelled.drop("node").withColumnRenamed("id", id_column)
 
@@ -137,7 +151,7 @@ def neighbour_graph(nodes: DataFrame, search: Search) -> NeighbourGraph:
         all_met = nodes.sparkSession.read.schema(met.schema).parquet(f"{scratch}/met")
         bridges = all_met.where(F.col("cosine").isNull()).select("node", "other")
         links = lists.where(F.col("cosine") >= search.threshold)
-        return NeighbourGraph(cut_lineage(links), cut_lineage(bridges), recall)
+        return NeighbourGraph(cut_lineage(links), cut_lineage(bridges), truth)
 
 
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
@@ -243,7 +257,7 @@ def _improved(lists: DataFrame | None, met: DataFrame, search: Search) -> DataFr
     )
 
 
-def _true_link_counts(nodes: DataFrame, search: Search) -> dict[int, int]:
+def _true_link_counts(nodes: DataFrame, search: Search) -> Truth:
     """Compare the audited nodes with all nodes, block by block. Give the number of links of those that have any."""
     # Nodes are hashes, so the least ones are a random sample, and few others pass this filter.
     share = 2 * (search.audit_nodes + 10) / max(nodes.count(), 1)
@@ -252,50 +266,111 @@ def _true_link_counts(nodes: DataFrame, search: Search) -> dict[int, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, group, vectors = (column.combine_chunks() for column in audited.value.columns)
-        node, group, links = node.to_numpy(), group.to_numpy(), np.zeros(len(node), np.int64)
+        node, group, links = node.to_numpy(), group.to_numpy(), np.zeros((2, len(node)), np.int64)
         for block in (batch[first : first + 2048] for batch in batches for first in range(0, len(batch), 2048)):
             for shared in np.intersect1d(group, block["group"]):
                 asking, others = group == shared, block.filter(block["group"].to_numpy() == shared)
                 is_link = _unit_rows(vectors.filter(asking)) @ _unit_rows(others["vector"]).T >= search.threshold
-                links[asking] += (is_link & (node[asking, None] != others["node"].to_numpy())).sum(axis=1)
-        yield pa.record_batch({"node": node[links > 0], "links": links[links > 0]})
+                is_link &= node[asking, None] != others["node"].to_numpy()
+                links[:, asking] += is_link.sum(axis=1), is_link @ others["copies"].to_numpy()
+        yield pa.record_batch({"node": node, "links": links[0], "rows": links[1]}).filter(links[0] > 0)
 
-    counts = nodes.select("node", "group", "vector").mapInArrow(count, "node long, links long")
-    return dict(counts.groupBy("node").sum("links").collect())
+    counts = nodes.select("node", "group", "vector", "copies").mapInArrow(count, "node long, links long, rows long")
+    return {node: (links, rows) for node, links, rows in counts.groupBy("node").sum("links", "rows").collect()}
 
 
-def _audit(lists: DataFrame, number: int, truth: dict[int, int], search: Search) -> tuple[float, bool]:
+def _audit(lists: DataFrame, number: int, truth: Truth, search: Search) -> tuple[float, bool]:
     """The recall of the audited lists, as far as a list can hold links, and whether the pass found few new ones."""
     audited = F.when(F.col("node") <= max(truth, default=-(2**63)), F.col("node")).alias("audited")
     is_open = ~F.col("crowded")
     counts = F.count("*"), F.count_if(is_open), F.count_if(is_open & (F.col("since") == number))
     rows = lists.where(F.col("cosine") >= search.threshold).groupBy(audited).agg(*counts).collect()
     listed = {node: links for node, links, _, _ in rows}
-    shares = [min(listed.get(node, 0) / min(links, search.max_neighbours), 1) for node, links in truth.items()]
+    shares = [min(listed.get(node, 0) / min(links, search.max_neighbours), 1) for node, (links, _) in truth.items()]
     links, new = (sum(row[column] for row in rows) for column in (2, 3))
     return float(np.mean(shares or [1])), new <= (1 - search.min_recall) * links
 
 
-def _link_counts(nodes: DataFrame, links: DataFrame, components: DataFrame, search: Search) -> DataFrame:
-    """Count the rows that each node links with: its own copies, listed nodes, and fellow crowded nodes."""
+def _final_recall(nodes: DataFrame, found: DataFrame, truth: Truth, search: Search) -> float:
+    """The mean share of their true links that the audited nodes have in the result, not counting their own copies."""
+    audited = found.where(F.col("node") <= max(truth, default=-(2**63))).join(nodes, "node")
+    counted = dict(audited.select("node", F.col("n_links") - F.col("copies") + 1).collect())
+    recall = float(np.mean([min(counted[node] / rows, 1) for node, (_, rows) in truth.items()] or [1]))
+    if recall < search.min_recall:
+        log.warning("The counted links reach a recall of only %.4f", recall)
+    return recall
+
+
+def _listed_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Portions of the ``rows`` that each node links with: its copies, and links with an end that isn't crowded."""
     own_copies = nodes.select("node", (F.col("copies") - 1).alias("rows"))
     complete = links.where(~F.col("crowded"))
     both_ways = complete.select("node", "other", "other_copies").union(complete.select("other", "node", "copies"))
+    return own_copies.union(both_ways.distinct().drop("other"))
+
+
+def _heaps(nodes: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
+    """Store the crowded nodes, with one ``bucket`` per component."""
     crowded = components.join(links.where("crowded").select("node").distinct(), "node")
     heap = F.xxhash64("group", "component_id").alias("bucket")
-    heaps = cut_lineage(crowded.join(nodes, "node").select(heap, "node", "vector", "copies"))
-    counts = own_copies.union(both_ways.distinct().drop("other"))
-    if not heaps.isEmpty():
-        counts = counts.union(_count_in_heaps(heaps, search))
-    return counts.groupBy("node").agg(F.sum("rows").alias("n_links"))
+    return cut_lineage(crowded.join(nodes, "node").select(heap, "group", "node", "vector", "copies"))
 
 
-def _count_in_heaps(heaps: DataFrame, search: Search) -> DataFrame:
-    """Nodes within half the threshold's angle of their heap's centre all link, so only the others are compared."""
+def _centres(heaps: DataFrame) -> DataFrame:
     values = heaps.select("bucket", F.posexplode("vector").alias("axis", "value"))
     sums = values.groupBy("bucket", "axis").agg(F.sum("value").alias("value"))
     centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
-    centres = cut_lineage(sums.groupBy("bucket").agg(centre.alias("centre")))
+    return cut_lineage(sums.groupBy("bucket").agg(centre.alias("centre")))
+
+
+def _angles(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    """The angle between each vector and a centre. It is the widest possible if the centre has no direction."""
+    with np.errstate(invalid="ignore"):
+        cosines = run_sums(_unit_runs(vectors) * _unit_runs(centres), offsets_of(vectors.value_lengths()))
+    return pa.array(np.arccos(np.nan_to_num(cosines, nan=-1).clip(-1, 1)))
+
+
+def _compare_heaps(heaps: DataFrame, centres: DataFrame, search: Search) -> DataFrame:
+    """Find all links between heaps, as portions of the ``rows`` of a ``node`` and an ``other`` that it is connected to.
+
+    By the triangle inequality, a node can only link with a heap within its radius plus the threshold's angle.
+    """
+    reach, angle = math.acos(search.threshold) + _ANGLE_ROUNDING, F.arrow_udf(_angles, "double")("vector", "centre")
+
+    def near_pairs(tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for tile in (tiles[first:end] for first, end in pairwise(offsets)):
+            heap, radius = tile["node"].to_numpy(), tile["radius"].to_numpy()
+            with np.errstate(invalid="ignore"):
+                is_far = np.arccos(_cosines(tile["centre"]).clip(-1, 1)) > radius[:, None] + radius + reach
+            own, other = np.nonzero(~is_far & _meeting(tile) & (heap[:, None] != heap))
+            yield pa.record_batch({"heap": heap[own], "facing": heap[other]})
+
+    angles = heaps.join(centres, "bucket").select("bucket", "group", angle.alias("angle"))
+    balls = angles.groupBy("bucket", "group").agg(F.max("angle").alias("radius")).join(centres, "bucket")
+    balls = cut_lineage(balls.toDF("node", "bucket", "radius", "centre"))
+    tiles = in_pairs_of_parts(balls.withColumn("settled", F.lit(False)), search.part_size)
+    pairs = cut_lineage(map_groups(tiles, TILE, near_pairs, "heap long, facing long"))
+    facing = pairs.join(balls.select(F.col("node").alias("facing"), "radius", "centre"), "facing")
+    near = heaps.withColumnRenamed("bucket", "heap").join(facing, "heap").where(angle <= F.col("radius") + reach)
+    pair = F.xxhash64(F.least("heap", "facing"), F.greatest("heap", "facing")).alias("bucket")
+    members = near.select(pair, "heap", "node", "vector", "copies", (F.col("heap") > F.col("facing")).alias("settled"))
+    tiles = in_pairs_of_parts(cut_lineage(members), search.part_size)
+    return map_groups(tiles, TILE, partial(_link_across, search=search), "node long, other long, rows long")
+
+
+def _link_across(tiles: pa.RecordBatch, offsets: np.ndarray, search: Search) -> Iterator[pa.RecordBatch]:
+    for tile in (tiles[first:end] for first, end in pairwise(offsets)):
+        node, heap = tile["node"].to_numpy(), tile["heap"].to_numpy()
+        is_link = (_cosines(tile["vector"]) >= search.threshold) & (heap[:, None] != heap)
+        if is_link.any():
+            other, rows = node.copy(), is_link @ tile["copies"].to_numpy()
+            own, root = stars(np.stack(np.nonzero(np.triu(is_link))))
+            other[own] = node[root]
+            yield pa.record_batch({"node": node, "other": other, "rows": rows}).filter(rows > 0)
+
+
+def _count_in_heaps(heaps: DataFrame, centres: DataFrame, search: Search) -> DataFrame:
+    """Nodes within half the threshold's angle of their heap's centre all link, so only the others are compared."""
     least_cosine = math.cos(math.acos(search.threshold) / 2) + _ROUNDING
 
     def is_in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
@@ -313,7 +388,11 @@ def _count_in_heaps(heaps: DataFrame, search: Search) -> DataFrame:
 
 def _count_in_tiles(tiles: pa.RecordBatch, offsets: np.ndarray, search: Search) -> Iterator[pa.RecordBatch]:
     for tile in (tiles[first:end] for first, end in pairwise(offsets)):
-        is_link, part = _cosines(tile["vector"]) >= search.threshold, tile["part"].to_numpy()
-        if tile["low_part"][0] != tile["high_part"][0]:
-            is_link &= part[:, None] != part
+        is_link = (_cosines(tile["vector"]) >= search.threshold) & _meeting(tile)
         yield pa.record_batch({"node": tile["node"], "rows": is_link @ tile["copies"].to_numpy()})
+
+
+def _meeting(tile: pa.RecordBatch) -> np.ndarray:
+    """Which pairs are this tile's to compare. Members of the same part meet in that part's own tile."""
+    part = tile["part"].to_numpy()
+    return (part[:, None] != part) | (tile["low_part"][0] == tile["high_part"][0])

@@ -29,6 +29,22 @@ def test_pairs_chains_and_heaps_beyond_the_longest_list_are_found(spark):
     assert rows(found) == [(n, links, least.get(n, n), n not in least, 1.0) for n, links in enumerate(n_links)]
 
 
+def touching_heaps() -> np.ndarray:
+    """Two tight heaps, each with one member that leans towards the other. Only those two link the heaps."""
+    turns = np.array([*[0.0] * 600, 0.3, 0.65, *[0.95] * 600])[:, None]
+    noise = 0.001 * np.random.default_rng(1).standard_normal((len(turns), 8))
+    return np.cos(turns) * np.eye(8)[0] + np.sin(turns) * np.eye(8)[1] + noise
+
+
+def test_a_single_link_joins_two_heaps(spark):
+    vectors = touching_heaps()
+    search = Search(neighbours=4, max_neighbours=4, trees=2, leaf_size=2000, part_size=60)
+    found = near_duplicates(frame(spark, SCHEMA, [(n, list(each), 0) for n, each in enumerate(vectors)]), search=search)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = (units @ units.T >= 0.93).sum(axis=1) - 1
+    assert rows(found) == [(n, links, 0, n == 0, 1.0) for n, links in enumerate(n_links)]
+
+
 def test_odd_vectors_link_with_nothing_and_labels_and_lengths_keep_others_apart(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     alike = [(0, [1.0, 2.0]), (1, [1e200, 2e200]), (2, [1e-200, 2e-200]), (2, [1e-200, 2e-200]), (None, [1.0, 2.1])]
