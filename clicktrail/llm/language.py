@@ -82,16 +82,18 @@ def train_tagger(
     label: str = "lang",
     max_rows: int = 6000,
     max_chars: int = 500,
-    max_languages: int = 128,
+    min_quota: int = 46,
     steps: int = 150,
 ) -> LanguageTagger:
     """Fit a tagger on a bounded sample of the rows that have a label and a letter.
 
-    The ``max_languages`` most frequent labels share ``max_rows`` different texts evenly, chosen by their hash,
-    and each text gives one stretch of ``max_chars``. The sample, and so the tagger, depends neither on the order
-    of the rows nor on their partitions. Without such rows the tagger knows no language.
+    Every label is learned. The labels share ``max_rows`` different texts evenly, chosen by their hash, but each may
+    give ``min_quota`` texts however many labels there are; the ``steps`` grow with a sample that this makes larger.
+    Each text gives one stretch of ``max_chars``. The sample, and so the tagger, depends neither on the order of the
+    rows nor on their partitions. Without such rows the tagger knows no language. Each takes half a megabyte of weights.
     """
-    sample = _sample(docs, text, label, max_rows, max_chars, max_languages)
+    sample = _sample(docs, text, label, max_rows, max_chars, min_quota)
+    steps = max(steps, steps * len(sample) // max_rows)
     languages, text_labels = distinct(sample["label"].combine_chunks())
     words, codes, offsets, _ = _letter_words(sample["text"].combine_chunks())
     labels, count = text_labels[owners(offsets)], len(languages)
@@ -132,15 +134,15 @@ def drop_unidentified(docs: DataFrame, tagger: LanguageTagger, text: str = "text
     return tagged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
 
-def _sample(docs: DataFrame, text: str, label: str, max_rows: int, max_chars: int, max_languages: int) -> pa.Table:
+def _sample(docs: DataFrame, text: str, label: str, max_rows: int, max_chars: int, min_quota: int) -> pa.Table:
     labelled = docs.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
     hashed = labelled.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
     sizes = hashed.groupBy("label").agg(F.approx_count_distinct("hash").alias("texts"))
-    sizes = dict(sizes.orderBy(F.desc("texts"), "label").take(min(max_languages, max_rows)))
+    sizes = dict(sizes.collect())
     if not sizes:
         return labelled.limit(0).toArrow()
-    quota = max_rows // len(sizes)
+    quota = max(max_rows // len(sizes), min_quota)
     # Only about twice the quota of each language gets as far as the ranking.
     share = 2 * (quota + 10) / F.create_map(*[F.lit(each) for size in sizes.items() for each in size])[F.col("label")]
     start = 1 + F.pmod("hash", F.greatest(F.length("text") - max_chars + 1, F.lit(1)))

@@ -67,6 +67,21 @@ def test_texts_in_which_no_language_prevails_are_dropped(spark, tagger):
     assert [row["doc_id"] for row in records(kept)] == [0]
 
 
+def test_every_label_is_learned_however_many_there_are(spark):
+    rng = random.Random(4)
+    # Made-up languages, each with three letters of its own.
+    alphabets = {f"l{n:03}": [chr(0x4E00 + 3 * n + k) for k in range(3)] for n in range(131)}
+
+    def text(language: str) -> str:
+        return " ".join("".join(rng.choices(alphabets[language], k=2)) for _ in range(30))
+
+    docs = frame(spark, "text string, lang string", [(text(each), each) for each in alphabets for _ in range(2)])
+    tagger = train_tagger(docs, max_rows=130, steps=5)
+    assert tagger.languages == list(alphabets)
+    found = records(tag_languages(numbered(spark, [text(each) for each in alphabets]), tagger))
+    assert [row["lang_pred"] for row in found] == list(alphabets)
+
+
 def test_without_labels_nothing_is_determined(spark):
     tagger = train_tagger(frame(spark, "text string, lang string", [("text", None)]))
     assert [row["lang_pred"] for row in records(tag_languages(numbered(spark, ["text"]), tagger))] == ["und"]
