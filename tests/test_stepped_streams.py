@@ -149,6 +149,17 @@ def test_resends_are_recognised_in_later_batches(inputs):
     assert step(**arrivals) == []
 
 
+def test_the_state_of_a_backlog_does_not_stay_in_memory(inputs):
+    clicks = [(f"c{number}", 0, number) for number in range(60_000)]
+    inputs.deliver(clicks=clicks, purchases=[("p", 5)])
+    result = attribute_without_resends(inputs.purchases, inputs.clicks)
+    query = inputs.start(sinks.to_table(result, f"{inputs.folder}/result"), drain=True)
+    query.awaitTermination()
+    seen = [step for step in query.recentProgress[0].stateOperators if step.operatorName == "dedupe"]
+    assert 0 < sum(step.memoryUsedBytes for step in seen) < 20 * len(clicks)
+    assert rows(sinks.read_table(result, f"{inputs.folder}/result"), "event_id", "click_id") == [("p", "c1")]
+
+
 def test_a_click_is_unconverted_only_once_no_purchase_can_follow(inputs):
     step = inputs.stepper(clicks_without_purchase(inputs.clicks, inputs.purchases), "event_id", restart=False)
     clicks = [("converts", 0, 1), ("lapses", 0, 2), ("lapses", 0, 2), ("recent", 200, 3)]
