@@ -131,3 +131,8 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     plan = plan_of(ingestion.decode_clicks(spark, sample_dir).where("user_id > 0 AND value > 0"))
     assert plan.count("from_json") == 1
     assert "Exchange" not in plan
+
+
+def test_counting_the_published_events_decodes_only_their_ids(spark, awkward_dir):
+    plan = plan_of(application.run_all_streams(spark, awkward_dir))
+    assert "from_json(StructField(event_id" in plan and "StructField(click_time" not in plan
