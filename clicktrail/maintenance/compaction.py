@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clicktrail.session import cached, side_by_side
+from clicktrail.session import cached, side_by_side, small_tasks
+from clicktrail.sources.files import cut_lineage
 from clicktrail.sources.versioned import VersionedTable
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -44,7 +45,8 @@ def compact(table: VersionedTable, source: DataFrame | None = None, file_bytes:
             .repartition(tasks, partition, F.pmod("_place", "_files"))
             .select(*source.columns)
         )
-        table.overwrite(regrouped, verify=lambda written: require_same_rows(source, written))
+        with small_tasks(source):
+            table.overwrite(regrouped, verify=lambda written: require_same_rows(source, written))
 
 
 def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     for name, scan in {"files_before": before, "files_after": after}.items():
         report = report.join(file_census(scan, day).select(day, F.col("files").alias(name)), day)
-    return report
+    with small_tasks(after):
+        return cut_lineage(report)
 
 
 def require_same_rows(original: DataFrame, copy: DataFrame) -> None:

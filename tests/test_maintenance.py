@@ -140,6 +140,16 @@ def test_compaction_spreads_a_large_partition_even_if_its_rows_are_identical(spa
     assert 1 < len(data_files(table.read())) <= 8
 
 
+def test_a_compacted_file_can_be_split_among_small_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr("clicktrail.session.TASK_BYTES", 2**16, raising=False)
+    table.overwrite(spark.range(30_000).selectExpr("md5(string(id)) AS id", "date '2024-01-01' AS processing_date"))
+    before = spark.conf.getAll
+    compact(table)
+    [path] = data_files(table.read())
+    assert pq.ParquetFile(path.removeprefix("file:")).num_row_groups > 8
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize("altered", [[(1, None)], [(1, None), (None, 1)], [(1, None), (2, None)]])
 def test_the_row_check_notices_a_lost_copy_a_moved_null_and_a_changed_cell(spark, altered):
     original = frame(spark, "a int, b int", [(1, None)] * 2)
