@@ -12,11 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicktrail.defaults import HORIZON
 from clicktrail.functions.time import micros, micros_between
-from clicktrail.operators.clock import CLOCK, clock_window
+from clicktrail.operators.clock import CLOCK
 from clicktrail.operators.events import both_sources, is_click, is_purchase
 from clicktrail.reports.attribution import last_touch
-from clicktrail.session import cached
+from clicktrail.session import small_tasks
+from clicktrail.sources.files import scratch_dir, store
 from clicktrail.sources.versioned import Notes, VersionedTable
+from clicktrail.streaming.packs import pack_in_windows, unpack_when_closed
 from clicktrail.streaming.sinks import to_versioned_table
 
 
@@ -25,18 +27,17 @@ def to_last_touch_table(
 ) -> DataStreamWriter:
     """Append each purchase that has a time once, with its latest matching click. Both streams need a lateness bound."""
     in_second_half = micros_between(CLOCK, "window.end") <= micros(horizon)
-    released = (
-        both_sources(clicks, purchases)
-        .select(clock_window(2 * horizon, horizon), "*")
-        .where(is_click() | in_second_half)
-        .groupBy("window", "source", "event_id", F.unix_micros("event_time").alias("at"), "user_id", "value")
-        .count()
-        .withColumn("event_time", F.timestamp_micros("at"))
-        .drop("window", "at", "count")
-    )
+    at = F.unix_micros("event_time").alias("at")
+    events = both_sources(clicks, purchases).select(CLOCK, "source", "event_id", at, "user_id", "value")
+    packs = pack_in_windows(events, horizon, by=["source"]).where(is_click() | in_second_half)
+    released = unpack_when_closed(packs, by=["source"]).drop("window", "copies")
 
     def append(batch: DataFrame, notes: Notes) -> None:
-        with cached(batch):
-            table.append(last_touch(batch.where(is_purchase()), batch.where(is_click()), horizon), notes)
+        with scratch_dir(batch.sparkSession, "released") as scratch:
+            # Once stored, the batch has a known size and is no longer tied to the partitions of the state.
+            with small_tasks(batch):
+                stored = store(batch, scratch).withColumn("event_time", F.timestamp_micros("at"))
+            with small_tasks(stored):
+                table.append(last_touch(stored.where(is_purchase()), stored.where(is_click()), horizon), notes)
 
     return to_versioned_table(released, table, append)
