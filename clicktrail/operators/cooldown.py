@@ -5,7 +5,8 @@ too many clicks for one task. So each timeline is cut into blocks, and the chain
 
 1. Per block: for every click at which the chain could enter, find the last click that it would accept.
 2. Per user, over those few rows only: follow the chain from block to block.
-3. Per block again, now knowing what the block before hands over: assign every click to its accepted one.
+3. Per block again, now knowing what the block before hands over: count the clicks of every accepted one. For
+   this the block also sees the first cooldown of the next, so no count has to be put together afterwards.
 
 Each scan reads sorted rows once and remembers at most one cooldown's worth of them. It never steps
 through single clicks, but jumps from one accepted click to the next, in all blocks of a batch at once.
@@ -42,7 +43,8 @@ def apply_cooldown(
 ) -> DataFrame:
     """Accept a user's first click, and then each one at least ``cooldown`` after the last accepted one.
 
-    Takes rows of :func:`click_instants`. Gives one row per accepted click, with the number that it suppressed.
+    Takes rows of :func:`click_instants`, of which an instant may have several. Gives one row per accepted click,
+    with the number that it suppressed.
     """
     wait = micros(cooldown)
     width = wait * cooldowns_per_block
@@ -54,15 +56,12 @@ def apply_cooldown(
     handovers = last_accepted.where(floor_div(F.col("accepted") + wait - 1, width) > F.col("block")).select(
         "user_id", (F.col("block") + 1).alias("block"), F.col("accepted").alias("at"), F.lit(0).alias("clicks")
     )
-    timeline = clicks.unionByName(handovers, allowMissingColumns=True).withColumn("leads_to", F.col("at"))
-    return (
-        _follow_chain(timeline, _BLOCK, wait)
-        .groupBy("user_id", F.timestamp_micros("accepted").alias("click_ts"))
-        .agg(
-            F.min(F.when(F.col("at") == F.col("accepted"), F.col("event_id"))).alias("event_id"),
-            (F.sum("clicks") - 1).alias("suppressed"),
-        )
-    )
+    at = F.col("at")
+    seen = instants.withColumn("block", F.explode(F.sequence(floor_div(at - wait + 1, width), floor_div(at, width))))
+    timeline = seen.unionByName(handovers, allowMissingColumns=True).withColumn("leads_to", at)
+    accepted = _count_per_accepted(timeline, wait).where(floor_div(at, width) == F.col("block"))
+    suppressed = (F.col("clicks") - 1).alias("suppressed")
+    return accepted.select("user_id", F.timestamp_micros(at).alias("click_ts"), "event_id", suppressed)
 
 
 class _Timelines:
@@ -80,6 +79,15 @@ class _Timelines:
         found = np.searchsorted(base + np.searchsorted(known, self.at), base + np.searchsorted(known, times))
         return np.where(np.append(self.run, -1)[found] == self.run, found, rows)
 
+    def moves(self, wait: int) -> np.ndarray:
+        """Whether each row moves the chain: a run's first does, and the first that is ``wait`` past the last move."""
+        successor = self.first_from(self.leads_to + wait)
+        moves, reached = np.zeros(len(self.at), bool), np.flatnonzero(self.is_first)
+        while len(reached):
+            moves[reached] = True
+            reached = successor[reached][successor[reached] > reached]
+        return moves
+
 
 def _last_accepted_by_entry(clicks: DataFrame, wait: int) -> DataFrame:
     """Scan each block backwards. A chain that enters at or just before ``at`` ends the block at ``leads_to``."""
@@ -115,11 +123,7 @@ def _follow_chain(rows: DataFrame, keys: list[str], wait: int) -> DataFrame:
         for batch in batches:
             extended = pa.concat_batches([*carried, batch])
             timelines = _Timelines(extended, keys)
-            successor = timelines.first_from(timelines.leads_to + wait)
-            moves, reached = np.zeros(len(extended), bool), np.flatnonzero(timelines.is_first)
-            while len(reached):
-                moves[reached] = True
-                reached = successor[reached][successor[reached] > reached]
+            moves = timelines.moves(wait)
             movers = np.flatnonzero(moves)
             accepted = timelines.leads_to[movers][np.cumsum(moves) - 1]
             yield batch.append_column("accepted", pa.array(accepted[len(carried) :]))
@@ -127,3 +131,23 @@ def _follow_chain(rows: DataFrame, keys: list[str], wait: int) -> DataFrame:
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, "at")
     return ordered.mapInArrow(scan, f"{rows.schema.toDDL()}, accepted bigint")
+
+
+def _count_per_accepted(timeline: DataFrame, wait: int) -> DataFrame:
+    """Scan each block forwards. Keep the rows past the wait, each with all ``clicks`` up to the next such row."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last accepted click opens the next batch, where its count goes on.
+        carried = []
+        for batch in batches:
+            extended = pa.concat_batches([*carried, batch])
+            movers = np.flatnonzero(_Timelines(extended, _BLOCK).moves(wait))
+            clicks = pa.array(np.add.reduceat(extended["clicks"].to_numpy(), movers))
+            position = batch.schema.get_field_index("clicks")
+            accepted = extended.take(movers).set_column(position, batch.schema[position], clicks)
+            yield accepted[:-1]
+            carried = [accepted[-1:]]
+        yield from carried
+
+    ordered = timeline.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "at", F.asc_nulls_last("event_id"))
+    return ordered.mapInArrow(scan, timeline.schema)

@@ -13,11 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicktrail.defaults import COOLDOWN
 from clicktrail.functions.time import micros, micros_between
-from clicktrail.operators.clock import CLOCK, clock_window, time_of
+from clicktrail.operators.clock import CLOCK, time_of
 from clicktrail.operators.cooldown import apply_cooldown
 from clicktrail.operators.events import placed
 from clicktrail.session import cached
 from clicktrail.sources.versioned import Notes, VersionedTable
+from clicktrail.streaming.packs import pack_in_windows, unpack_when_closed
 from clicktrail.streaming.sinks import to_versioned_table
 
 _FINAL, _WAITING = "final", "waiting"
@@ -47,27 +48,18 @@ class CooldownTable:
         return self._table.read().where(F.col("status") == status).drop("status")
 
     def _in_time_order(self, clicks: DataFrame) -> DataFrame:
-        """Release clicks, merged per instant, with the time ``complete_until`` which all have been released.
+        """Release counted ``clicks``, with the time ``complete_until`` which all have been released.
 
         Each click lies in two overlapping windows. It is released when the first one closes. In the second
         it only leaves a row without a user, which later announces that its wait is over even if nobody
         clicks again.
         """
         in_first_window = micros_between(CLOCK, "window.end") <= micros(self.cooldown)
-        return (
-            placed(clicks)
-            .select(clock_window(2 * self.cooldown, self.cooldown), "*")
-            .select(
-                "window",
-                F.when(in_first_window, F.col("user_id").cast("bigint")).alias("user_id"),
-                F.when(in_first_window, F.unix_micros("event_time")).alias("at"),
-                "event_id",
-            )
-            .groupBy("window", "user_id", "at")
-            .agg(F.min("event_id").alias("event_id"), F.count("*").alias("clicks"))
-            .withColumn("complete_until", F.unix_micros(time_of("window.end")))
-            .drop("window")
-        )
+        user, at = F.col("user_id").cast("bigint"), F.unix_micros("event_time").alias("at")
+        packs = pack_in_windows(placed(clicks).select(CLOCK, user, at, "event_id"), self.cooldown, least=["event_id"])
+        released = unpack_when_closed(packs.withColumn("pack", F.when(in_first_window, F.col("pack"))))
+        complete_until = F.unix_micros(time_of("window.end")).alias("complete_until")
+        return released.select("user_id", "at", "event_id", F.col("copies").alias("clicks"), complete_until)
 
     def _advance(self, released: DataFrame, notes: Notes) -> None:
         with cached(released):

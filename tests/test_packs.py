@@ -1,6 +1,7 @@
 """Events that wait in windows share state entries, and are still late or timely each on its own."""
 
 from clicktrail.sources.versioned import VersionedTable
+from clicktrail.streaming.cooldown import CooldownTable
 from clicktrail.streaming.last_touch import to_last_touch_table
 from tests.helpers import rows
 from tests.test_stepped_streams import Inputs
@@ -15,3 +16,12 @@ def test_last_touch_holds_a_crowd_in_a_few_entries(spark, tmp_path):
     assert inputs.state_rows() == 4
     inputs.run(writer, clicks=[("tick", 500)], purchases=[("late", -61), ("tick", 500)])
     assert rows(table.read(), "event_id", "click_id") == [("next minute", "c900"), ("p", "c7")]
+
+
+def test_the_cooldown_holds_a_crowd_in_a_few_entries(spark, tmp_path):
+    inputs, table = Inputs(spark, tmp_path), CooldownTable(spark, f"{tmp_path}/result")
+    for _ in range(2):
+        inputs.run(table.writer(inputs.clicks), clicks=CROWD)
+    assert inputs.state_rows() == 2
+    inputs.run(table.writer(inputs.clicks), clicks=[("late", -21), ("tick", 500)])
+    assert rows(table.accepted(), "user_id", "event_id", "suppressed") == [(user, name, 1) for name, _, user in CROWD]
