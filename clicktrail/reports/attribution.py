@@ -38,6 +38,8 @@ from clicktrail.operators.timeline import (
     overlapping_blocks,
     running_total,
 )
+from clicktrail.session import small_tasks
+from clicktrail.sources.files import cut_lineage
 
 CANDIDATE_HORIZONS = tuple(timedelta(seconds=seconds) for seconds in (10, 30, 60, 300, 3600, 86400))
 
@@ -176,7 +178,9 @@ def horizon_sweep(
         }
 
     everything = answers.unionByName(unplaced(sales).select(F.lit(0).alias("moment")), allowMissingColumns=True)
-    return sweep(everything, [outcome(moment, horizon) for moment, horizon in enumerate(horizons, 1)])
+    report = sweep(everything, [outcome(moment, horizon) for moment, horizon in enumerate(horizons, 1)])
+    with small_tasks(purchases, clicks):
+        return cut_lineage(report)
 
 
 def with_conversion(clicks: DataFrame, purchases: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
