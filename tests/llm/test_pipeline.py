@@ -20,6 +20,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     clean = {n: prose(rng, 60, ["aa", "bb"][n % 2]) for n in range(20)}
     texts = {n: f"{text}\nkaka mimi nono {n}" if n < 5 else text for n, text in clean.items()}
     texts |= {20: None, 21: "12 34", 22: "kaka mimi nono 22", 23: clean[3], 24: f"{prose(rng, 40)} {item}"}
+    texts[25] = clean[9]
     texts[None] = prose(rng, 9000)
     rows = [(n, text, None if n is None else ["aa", "bb"][n % 2], None, None) for n, text in texts.items()]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, rows[7]]).coalesce(2))
@@ -31,7 +32,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         docs = cut_lineage(stage(spark, docs, str(tmp_path)))
         kept = records(docs)
         removed.append(ids - (ids := {row["doc_id"] for row in kept}))
-    assert removed == [{20, 21}, {22}, {23}, {24}, set()]
+    assert removed == [{20, 21}, {22, 23}, {25}, {24}, set()]
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     expected = clean | {0: texts[0], None: texts[None]}
