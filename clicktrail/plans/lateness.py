@@ -66,7 +66,7 @@ def stream_late_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = DailyReplay(events, "live_attribution", ending=both_sources(marker, marker))
     purchases = bound_lateness(replay.stream.where(is_purchase()))
     clicks = bound_lateness(replay.stream.where(is_click()))
-    return replay.run_to_table(attribute(purchases, clicks, salting=replay.salting(shop.clicks())))
+    return replay.run_to_table(attribute(purchases, clicks, salting=replay.salting(shop.clicks()), packed=True))
 
 
 TIMELY_ATTRIBUTION_SQL = statement(f"""

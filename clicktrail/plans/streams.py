@@ -33,7 +33,8 @@ def stream_deduplicated_attribution(spark: SparkSession, data_dir: str) -> DataF
     shop = Shop(spark, data_dir)
     backlog = Backlog(shop, "deduplicated_attribution")
     salting = backlog.salting(shop.clicks())
-    return backlog.run_to_table(attribute_without_resends(backlog.purchases(), backlog.clicks(), salting=salting))
+    pairs = attribute_without_resends(backlog.purchases(), backlog.clicks(), salting=salting, packed=True)
+    return backlog.run_to_table(pairs)
 
 
 DEDUPLICATED_ATTRIBUTION_SQL = statement(f"""
