@@ -1,5 +1,6 @@
 """Attribution whose events wait in packs: the same rows at the same time, from far fewer state entries."""
 
+import json
 from datetime import timedelta
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clicktrail.operators.attribute import attribute
 from clicktrail.operators.skew import Salting
-from clicktrail.plans import lateness, streams
+from clicktrail.plans import application, lateness, streams
 from tests.awkward_shop import write_shop
 from tests.helpers import assert_matches_sql, at, delivery, settings
 from tests.test_plans_against_sql import STATED_JOBS
@@ -79,3 +80,14 @@ def test_replayed_archives_take_no_state_entry_per_event(spark, tmp_path, entrie
     shop = write_shop(tmp_path, click_events=clicks, purchase_events=purchases)
     assert_matches_sql(job(spark, shop), shop, STATED_JOBS[job])
     assert 0 < entries_written() < 40
+
+
+def test_a_restarted_application_takes_no_state_entry_per_event(spark, tmp_path, entries_written):
+    def topic(count: int, users: int) -> list[tuple]:
+        """Messages made up for the test, every third of which arrives after the restart."""
+        sent = [{"event_id": f"e{n}", "event_time": at(n).isoformat(), "user_id": n % users} for n in range(count)]
+        return [(None, json.dumps(e).encode(), "any", 0, n, at(0 if n % 3 else 86_400), 0) for n, e in enumerate(sent)]
+
+    shop = write_shop(tmp_path, click_messages=topic(3000, 50), purchase_messages=topic(1000, 70))
+    assert_matches_sql(application.restart_all_streams(spark, shop), shop, application.COUNTS_AROUND_RESTART_SQL)
+    assert 0 < entries_written() < 40
