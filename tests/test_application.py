@@ -144,6 +144,17 @@ def test_a_half_written_batch_is_invisible_and_is_written_once_after_a_restart(s
     assert app.delivered(CLICKS_ENRICHED).count() == 32
 
 
+@pytest.mark.parametrize("run", [Application.run, Application.drain])
+def test_a_failed_run_leaves_no_user_table_on_the_executors(spark, config, run):
+    send(spark, config.clicks, ("poison", 0))
+    app = Application(spark, replace(config, clicks=FailingTopic("clicks", config.clicks.path)))
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    with settings(spark, NO_BROADCAST), pytest.raises(StreamingQueryException, match="planned failure"):
+        run(app, [CLICKS_ENRICHED])
+    assert set(cached()) <= before
+
+
 def test_resends_can_be_dropped_before_attribution(spark, config):
     send(spark, config.clicks, ("c", 0), ("c", 0))
     send(spark, config.purchases, ("p", 90), ("p", 90))
